@@ -1,0 +1,84 @@
+"""Decoding of HTML5 character references, such as ``&amp;``, ``&eacute`` and ``&#8217;``."""
+
+import html
+import sys
+from html.entities import html5
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from haulmail.functions.expressions import let
+
+# HTML5 reassigns many numbers below this one, mostly to their Windows-1252 meaning.
+_FIRST_PLAIN_CODE = 0xA0
+# A few old names also work without their semicolon; the longest that fits wins.
+_BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+
+_NAME = "^[A-Za-z0-9]+;"
+_BARE_NAME = f"^(?:{'|'.join(_BARE_NAMES)})"
+_NUMBER = "^#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
+
+# The names travel in the plan as one string, which costs Catalyst far less than a map of two
+# thousand entries. ASCII's record and unit separators delimit it; no name stands for either.
+_RECORD, _UNIT = "\x1e", "\x1f"
+
+
+def decode_character_references(text: Column, line_feed: str = "\n") -> Column:
+    """Decode each reference once, so ``&amp;lt;`` becomes ``&lt;``. Unknown names stay.
+
+    References to a line feed become `line_feed`.
+    """
+
+    def decode(piece: Column, position: Column) -> Column:
+        return F.when(position == 0, piece).otherwise(
+            F.coalesce(
+                _named(piece, _NAME, _name_table(list(html5), line_feed)),
+                _numbered(piece, line_feed),
+                _named(piece, _BARE_NAME, _name_table(_BARE_NAMES, line_feed)),
+                F.concat(F.lit("&"), piece),
+            )
+        )
+
+    return F.array_join(F.transform(F.split(text, "&"), decode), "")
+
+
+def _name_table(names: list[str], line_feed: str) -> Column:
+    """The table is searched from its end, so the names of everyday characters come last."""
+    ordered = sorted(names, key=lambda name: max(html5[name]), reverse=True)
+    records = "".join(f"{_RECORD}{name}{_UNIT}{html5[name]}" for name in ordered)
+    return F.lit(records.replace("\n", line_feed))
+
+
+def _named(piece: Column, pattern: str, table: Column) -> Column:
+    """`piece` with its leading name decoded; null unless it starts with a name of the table."""
+
+    def replace(name: Column) -> Column:
+        key = F.concat(F.lit(_RECORD), name, F.lit(_UNIT))
+        after_key = F.call_function("substring_index", table, key, F.lit(-1))
+        characters = F.nullif(F.substring_index(after_key, _RECORD, 1), F.lit(""))
+        return F.when(name != "", F.concat(characters, F.substr(piece, F.length(name) + 1)))
+
+    return let(F.regexp_extract(piece, pattern, 0), replace)
+
+
+def _numbered(piece: Column, line_feed: str) -> Column:
+    """`piece` with its leading decimal or hexadecimal number decoded; null without one."""
+    # Eight significant digits are already past the last code point, so more change nothing.
+    code = F.coalesce(
+        F.regexp_extract(piece, "^#0*([0-9]{1,8})", 1).try_cast("bigint"),
+        F.conv(F.regexp_extract(piece, "^#[xX]0*([0-9a-fA-F]{1,8})", 1), 16, 10).cast("bigint"),
+    )
+    character = let(code, lambda bound: _character(bound, line_feed))
+    return F.when(piece.rlike(_NUMBER), F.concat(character, F.regexp_replace(piece, _NUMBER, "")))
+
+
+def _character(code: Column, line_feed: str) -> Column:
+    low = [html.unescape(f"&#{n};").replace("\n", line_feed) for n in range(_FIRST_PLAIN_CODE)]
+    reassigned = F.get(F.split(F.lit(_RECORD.join(low)), _RECORD), code.cast("int"))
+    plain = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return (
+        F.when(code < _FIRST_PLAIN_CODE, reassigned)
+        .when(code.between(0xD800, 0xDFFF) | (code > sys.maxunicode), "\N{REPLACEMENT CHARACTER}")
+        .when(code == 0xFEFF, "\N{ZERO WIDTH NO-BREAK SPACE}")
+        .otherwise(F.regexp_replace(plain, r"\p{IsNoncharacter_Code_Point}", ""))
+    )

@@ -1,0 +1,158 @@
+"""Graph algorithms over memberships: distinct non-null ``(member, group)`` rows.
+
+Two members are neighbours if they share a group. A group of n members stands for n² such pairs,
+so the algorithms work on the memberships and never list the pairs. Each reads its input several
+times; pass a materialized table.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from haulmail.operators.joins import lookup_join
+from haulmail.sources.workspace import materialize
+
+_WORD_BITS = 64
+# Score propagation cuts its lineage after this many steps, to keep the plans small.
+_STEPS_PER_TABLE = 2
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """``(member, component)`` for the members that have a neighbour.
+
+    The component is named after one of its members. Each step merges every node into the
+    neighbour with the smallest hash. In a hashed order even a long chain shrinks by a constant
+    factor each time, so the number of steps is logarithmic and their cost falls geometrically
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    hubs = memberships.groupBy("group").agg(F.min_by("member", _ranked("member")).alias("hub"))
+    edges = _distinct_edges(lookup_join(memberships, hubs, ["group"]), "member", "hub")
+    merges = [_leaders(edges)]
+    while not (edges := _contracted(edges, merges[-1])).isEmpty():
+        merges.append(_leaders(edges))
+
+    components = merges.pop()
+    for leaders in reversed(merges):
+        components = lookup_join(leaders, components.toDF("leader", "final"), ["leader"]).select(
+            "node", F.coalesce("final", "leader")
+        )
+    return components.toDF("member", "component")
+
+
+def _ranked(node: str) -> Column:
+    return F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("node"))
+
+
+def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
+    return materialize(pairs.where(F.col(one) != F.col(other)).select(*ends).distinct(), "edges")
+
+
+def _leaders(edges: DataFrame) -> DataFrame:
+    """``(node, leader)``: the first in hashed order among the node and its neighbours."""
+    offers = edges.select(
+        F.explode(F.array("low", "high")).alias("node"),
+        F.least(_ranked("low"), _ranked("high")).alias("offer"),
+    )
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("low", "high"):
+        edges = lookup_join(edges, leaders.toDF(end, f"{end}_leader"), [end])
+    return _distinct_edges(edges, "low_leader", "high_leader")
+
+
+def shared_memberships(memberships: DataFrame) -> DataFrame:
+    """The memberships of groups with several members, with that number as ``size``."""
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    return lookup_join(memberships, sizes, ["group"], "inner")
+
+
+def count_neighbours(shared: DataFrame) -> DataFrame:
+    """``(member, neighbours)``: the exact number of distinct neighbours in `shared_memberships`.
+
+    A member's largest group is its home, and everybody there is counted by the group's size alone.
+    Only the visitors that its other groups add need to be told apart. They are held in bit sets,
+    with members of one home on adjacent bits.
+    """
+    homes = shared.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
+    seats = materialize(
+        homes.orderBy("largest.group", "member").select(
+            "member",
+            F.col("largest.group").alias("home"),
+            F.col("largest.size").alias("home_size"),
+            F.monotonically_increasing_id().alias("seat"),
+        ),
+        "seats",
+    )
+    seated = lookup_join(shared, seats, ["member"], "inner")
+    words = seated.groupBy("group", F.expr(f"seat div {_WORD_BITS}").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int(seat % {_WORD_BITS}))")).alias("bits")
+    )
+
+    away = seated.where(F.col("group") != F.col("home")).select("member", "home", "group")
+    met = lookup_join(away.select("home", "group").distinct(), words, ["group"], "inner")
+    not_at_home = F.bitwise_not(F.coalesce("home_bits", F.lit(0)))
+    visitors = (
+        lookup_join(met, words.toDF("home", "word", "home_bits"), ["home", "word"])
+        .select("home", "group", "word", F.col("bits").bitwiseAND(not_at_home).alias("bits"))
+        .where("bits != 0")
+    )
+    counted = (
+        lookup_join(away, visitors, ["home", "group"], "inner")
+        .groupBy("member", "word")
+        .agg(F.bit_count(F.bit_or("bits")).cast("bigint").alias("neighbours"))
+        .drop("word")
+    )
+    at_home = seats.select("member", (F.col("home_size") - 1).alias("neighbours"))
+    return (
+        at_home.unionByName(counted).groupBy("member").agg(F.sum("neighbours").alias("neighbours"))
+    )
+
+
+def propagate_scores(shared: DataFrame, fixed: DataFrame, start: float, steps: int) -> DataFrame:
+    """Let every free member repeatedly take the mean score of its neighbours.
+
+    A neighbour counts once for each shared group. The sum over a member's neighbours is the sum
+    of its groups' totals minus its own share in them, so a step is linear in the memberships.
+
+    Args:
+        shared: The result of `shared_memberships`.
+        fixed: ``(member, score)`` for the members whose score never changes.
+        start: The first score of all other members.
+        steps: How often they all update at once.
+
+    Returns:
+        ``(member, score)`` for the free members of `shared`.
+    """
+    scored = lookup_join(shared, fixed, ["member"])
+    settled = scored.groupBy("group").agg(F.sum("score").alias("settled"))
+    free = lookup_join(scored.where(F.col("score").isNull()), settled, ["group"])
+    # A member's own share is taken out through a pool that holds only itself, with a negative
+    # weight. This link also carries the two sums that are the same in every step.
+    own_links = free.groupBy("member").agg(
+        F.lit(True).alias("is_own"),
+        F.col("member").cast("string").alias("pool"),
+        (-F.count("*")).alias("weight"),
+        F.sum(F.coalesce("settled", F.lit(0.0))).alias("settled"),
+        F.sum(F.col("size") - 1).alias("degree"),
+    )
+    group_links = free.select(
+        "member",
+        F.lit(False).alias("is_own"),
+        F.col("group").cast("string").alias("pool"),
+        F.lit(1).alias("weight"),
+    )
+    links = materialize(own_links.unionByName(group_links, allowMissingColumns=True), "links")
+
+    pool = ["is_own", "pool"]
+    mean = (F.sum(F.col("weight") * F.col("total")) + F.sum("settled")) / F.sum("degree")
+    scores = links.where("is_own").select("member", F.lit(start).alias("score"))
+    for step in range(1, steps + 1):
+        totals = lookup_join(links, scores, ["member"]).groupBy(*pool).agg(
+            F.sum("score").alias("total")
+        )
+        scores = lookup_join(links, totals, pool).groupBy("member").agg(mean.alias("score"))
+        if step % _STEPS_PER_TABLE == 0:
+            scores = materialize(scores, "scores")
+    return scores
