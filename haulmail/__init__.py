@@ -1,6 +1,6 @@
 """Freight mail analytics on Spark: whom to contact at each carrier, and how sure that is."""
 
 from haulmail.settings import Settings, Thresholds
-from haulmail.sources.warehouse import Warehouse
+from haulmail.sources.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 
-__all__ = ["Settings", "Thresholds", "Warehouse"]
+__all__ = ["CatalogWarehouse", "FolderWarehouse", "Settings", "Thresholds", "Warehouse"]

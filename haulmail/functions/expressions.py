@@ -16,7 +16,7 @@ def no_strings() -> Column:
     return F.array().cast("array<string>")
 
 
-def sorted_set(values: Column) -> Column:
+def sorted_set(values: Column | str) -> Column:
     """The distinct non-null elements of an array, ascending."""
     return F.sort_array(F.array_except(values, F.array(F.lit(None))))
 

@@ -4,18 +4,20 @@ The patterns are generous on purpose. A false find, such as ``OAD`` from ``LOAD`
 because only finds that equal a real reference number are used.
 """
 
-import operator
 import re
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulmail.functions.expressions import let, no_strings
+from haulmail.functions.bodies import passages
+from haulmail.functions.expressions import let
 from haulmail.functions.text import without_line_feeds
 
+# The letters outside ASCII whose upper case holds ASCII letters, as "ß" becomes "SS".
+_ASCII_IN_UPPER_CASE = "(?-i:[ßıŉſǰẖ-ẚﬀ-ﬆ])"
+
 
 class Pattern(NamedTuple):
     """One way to write a shipment number in upper-case text.
@@ -23,7 +25,8 @@ class Pattern(NamedTuple):
     Attributes:
         number: How reports refer to the pattern.
         regex: Its group 1 is the identifier.
-        labels: The words of which one announces the identifier, if the pattern needs any.
+        labels: The words of which one announces the identifier. A pattern without any needs at
+            least six digits in a row.
         in_bodies: Whether the pattern is also precise enough for running text.
     """
 
@@ -47,7 +50,7 @@ def subject_patterns(load_prefixes: Sequence[str]) -> list[Pattern]:
         Pattern(6, r"(?:SHIPMENT|SHIP)[:\s#]*([A-Z0-9]{6,12})", ("SHIPMENT", "SHIP")),
         Pattern(7, rf"\b(?:{any_prefix})[:\-\s]?([A-Z0-9]+)\b", prefixes),
         Pattern(8, r"\b(\d{6,7})\b", in_bodies=False),
-        Pattern(9, r"#\s*(\d{6,12})\b", ("#",)),
+        Pattern(9, r"#\s*(\d{6,12})\b"),
     ]
 
 
@@ -56,9 +59,9 @@ def body_patterns(load_prefixes: Sequence[str]) -> list[Pattern]:
     return [pattern for pattern in subject_patterns(load_prefixes) if pattern.in_bodies]
 
 
-def subject_finds(subject: Column, load_prefixes: Sequence[str]) -> Column:
+def subject_finds(subject: Column | str, load_prefixes: Sequence[str]) -> Column:
     """For each of `subject_patterns`, the array of its finds in a raw subject."""
-    return _finds(F.upper(without_line_feeds(subject)), subject_patterns(load_prefixes))
+    return _finds(without_line_feeds(subject), subject_patterns(load_prefixes))
 
 
 def body_finds(clean_body: Column, load_prefixes: Sequence[str]) -> Column:
@@ -67,43 +70,31 @@ def body_finds(clean_body: Column, load_prefixes: Sequence[str]) -> Column:
     Single characters and plain words are left out.
     """
     patterns = body_patterns(load_prefixes)
-    finds = _finds(_without_plain_prose(F.upper(clean_body), patterns), patterns)
+    finds = _finds(passages(clean_body, _promising_passage(patterns)), patterns)
     return F.transform(finds, lambda found: F.filter(found, lambda x: ~x.rlike("^(?:.|[A-Z]+)$")))
 
 
-def identifiers_in_subject(subject: Column, load_prefixes: Sequence[str]) -> Column:
-    """The distinct finds in a raw subject, ascending; empty for a null subject."""
-    return distinct_finds(subject_finds(subject, load_prefixes))
-
-
-def identifiers_in_body(clean_body: Column, load_prefixes: Sequence[str]) -> Column:
-    """The distinct finds in a cleaned body, ascending."""
-    return distinct_finds(body_finds(clean_body, load_prefixes))
-
-
-def distinct_finds(finds: Column) -> Column:
+def distinct_finds(finds: Column | str) -> Column:
     """Merge the finds of all patterns into one ascending array without repeats."""
     return F.sort_array(F.array_distinct(F.flatten(finds)))
 
 
-def _finds(upper: Column, patterns: Sequence[Pattern]) -> Column:
-    def search(text: Column, pattern: Pattern) -> Column:
-        found = F.regexp_extract_all(text, F.lit(f"(?U){pattern.regex}"))
-        if not pattern.labels:
-            return found
-        # A substring test is many times cheaper than the pattern, and mostly says no.
-        labelled = reduce(operator.or_, map(text.contains, pattern.labels))
-        return F.when(labelled, found).otherwise(no_strings())
+def _finds(text: Column, patterns: Sequence[Pattern]) -> Column:
+    def search(upper: Column) -> Column:
+        return F.array(*[F.regexp_extract_all(upper, F.lit(f"(?U){p.regex}")) for p in patterns])
 
-    return let(upper, lambda text: F.array(*[search(text, pattern) for pattern in patterns]))
+    return let(F.upper(text), search)
 
 
-def _without_plain_prose(upper: Column, patterns: Sequence[Pattern]) -> Column:
-    """Drop the runs of words that cannot affect any find with a digit; most of a body is such.
+def _promising_passage(patterns: Sequence[Pattern]) -> str:
+    """A pattern for the parts of a body that can yield a find with a digit. It misses none.
 
-    A match crosses a space only after a label or a separator. At every other space the text falls
-    into parts that are searched independently, and a part without digits yields only plain words.
+    A find crosses a space only after a label or a separator. At every other space the text falls
+    into parts that are searched independently. One fast pass over the whole body picks the parts
+    with six digits or a labelled digit, which leaves the exact patterns a tenth of the text.
     """
-    endings = {word[-1] for each in patterns for label in each.labels for word in label.split()}
-    gap = rf" (?<![{re.escape(''.join(sorted(endings)))}:\s#] )"
-    return F.regexp_replace(upper, rf"(?U){gap}\D*{gap}", " ")
+    labels = [label for pattern in patterns for label in pattern.labels]
+    label_ends = re.escape("".join(sorted({word[-1] for each in labels for word in each.split()})))
+    part = rf"(?:[{label_ends}:#] |{_ASCII_IN_UPPER_CASE} |[^ ])*"
+    labelled_digit = rf"(?:{'|'.join(map(re.escape, labels))})[:\s#-]*[A-Z]*\d"
+    return rf"(?i){part}(?:\p{{Nd}}{{6}}|{labelled_digit}|{_ASCII_IN_UPPER_CASE} ?){part}"

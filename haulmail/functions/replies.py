@@ -1,98 +1,52 @@
-"""Separation of what an author newly wrote from the signature and the quoted history."""
+"""Separation of what an author newly wrote from the signature and the quoted history.
+
+The functions work on text whose lines are trimmed and end in line feeds.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulmail.functions.expressions import let
-from haulmail.functions.text import DISCLAIMER_LINE, collapse_white_space, visible_text
-
-# Lines with which mail programs introduce the message that is answered or forwarded.
+# Lines with which mail programs introduce the message that is answered or forwarded. A "From:"
+# without an address counts only if another header field follows, since it may name a town.
 _HISTORY_OPENERS = (
-    r"(?:From|De|Von) ?:.*@.*",
-    r"(?:On|El|Le|Am) .{5,300}(?:wrote|escribió|a écrit|schrieb[^:]{0,200}) ?:",
+    r"(?:From|De|Von) ?:[^@\n]*@.*",
+    r"From:.*\n+(?:(?:Sent|Date|Subject|Cc):|To:[^@\n]*@).*",
+    r"(?:On|El|Le|Am) .{5,300}(?:wrote|escribió|a écrit|schrieb[^:\n]{0,200}) ?:",
     r"-{2,20} ?(?:Original Message|Forwarded message|Mensaje original) ?-{2,20}",
     r"Begin forwarded message:",
 )
-# A "From:" without an address opens the history only if another header field follows it.
-_BARE_FROM = r"(?i)^From:"
-_NEXT_HEADER = r"(?i)^(?:Sent|Date|Subject|Cc):|^To:.*@"
 
 # Lines that can only be the start of a signature.
-_SIGNATURE_OPENERS = (
+_CLOSINGS = (
     r"--",
     r"(?:(?:Best|Kind|Warm) )?regards[,.]?",
     r"(?:Thanks|Thank you|Best|Cheers|Sincerely|Saludos|Gracias|Cordialement),",
     r"Sent (?:from my|by a) .{1,60}",
 )
-# A person's or a desk's name on a line of its own.
-_NAME = r"^\p{Lu}[\p{L}'’-]{1,30}(?: \p{Lu}\.| \p{Lu}[\p{L}'’-]{1,30}){1,3}$"
-# Prose ends with a sentence mark and has a few words, unlike a title, a firm or a phone number.
-_SENTENCE = r"^(?!.{0,60} \| [^|]*$)\S+ \S+ \S.*[.?!]$"
-
-
-def _whole_line(patterns: tuple[str, ...]) -> str:
-    return f"(?iu)^(?:{'|'.join(patterns)})$"
 
+# A person's or a desk's name that stands alone after an empty line.
+_LONE_NAME = r"\n\p{Lu}[\p{L}'’-]{1,30}(?: \p{Lu}\.| \p{Lu}[\p{L}'’-]{1,30}){1,3}$"
 
-def new_text(body: Column) -> Column:
-    """Split a raw body into the author's own words and the rest.
-
-    The history starts at the first quoted header or attribution line; lines marked with '>' are
-    quoted wherever they stand. The signature starts at a closing formula, or at the last name
-    that stands alone after an empty line, and ends where prose resumes, so that a postscript or a
-    table below it stays. Disclaimers count as signature.
-
-    Returns a struct of ``new_text``, ``signature_lines`` and ``quoted_lines``.
-    """
-    lines = F.transform(
-        F.split(visible_text(body), r"\r\n?|\n"), lambda line: collapse_white_space(line)
-    )
-    return let(lines, lambda every: let(_before_history(every), lambda own: _summary(every, own)))
+# What no signature holds: a sentence, unless it is "title | firm, Inc.", or a row about a load.
+_CONTENT = r"(?!.{0,60} \| [^|\n]*$)\S++ \S++ \S.*[.?!]$|\d{8,12} |P\.?S\b"
 
 
-def _summary(lines: Column, own_lines: Column) -> Column:
-    def filled(some: Column) -> Column:
-        return F.size(F.array_remove(some, ""))
+def before_history(text: Column) -> Column:
+    """The text up to the first quoted header or attribution line, without lines marked by '>'."""
+    own = F.split(text, f"(?dimu)^(?:{'|'.join(_HISTORY_OPENERS)})$", 2)[0]
+    return F.regexp_replace(own, r"(?dm)^>.*\n?", "")
 
-    return let(
-        _without_signature(own_lines),
-        lambda kept: F.struct(
-            F.array_join(kept, "\n").alias("new_text"),
-            (filled(own_lines) - F.size(kept)).alias("signature_lines"),
-            (filled(lines) - filled(own_lines)).alias("quoted_lines"),
-        ),
-    )
 
+def without_signature(text: Column) -> Column:
+    """Cut from a closing formula, or from the last lone name, to where content resumes.
 
-def _before_history(lines: Column) -> Column:
-    def opens_history(line: Column, index: Column) -> Column:
-        # HTML puts up to two empty lines between two fields of a header.
-        followed = F.exists(F.slice(lines, index + 2, F.lit(3)), lambda x: x.rlike(_NEXT_HEADER))
-        opens = line.rlike(_whole_line(_HISTORY_OPENERS)) | (line.rlike(_BARE_FROM) & followed)
-        return F.when(opens, index)
-
-    end = F.coalesce(F.array_min(F.transform(lines, opens_history)), F.size(lines))
-    return F.filter(F.slice(lines, F.lit(1), end), lambda line: ~line.startswith(">"))
-
-
-def _without_signature(lines: Column) -> Column:
-    def closing(line: Column, index: Column) -> Column:
-        return F.when(line.rlike(_whole_line(_SIGNATURE_OPENERS)), index)
-
-    def lone_name(line: Column, index: Column) -> Column:
-        return F.when((F.get(lines, index - 1) == "") & line.rlike(_NAME), index)
-
-    def cut_from(start: Column) -> Column:
-        def prose(line: Column, index: Column) -> Column:
-            resumes = (index > start) & line.rlike(_SENTENCE) & ~line.rlike(DISCLAIMER_LINE)
-            return F.when(resumes, index)
+    A postscript or a table below the signature therefore stays.
+    """
+    last_name = f"{_LONE_NAME}(?!(?s:.*?)\n{_LONE_NAME})"
+    opening = f"\n(?:(?iu:{'|'.join(_CLOSINGS)})$|{last_name})"
+    return F.regexp_replace(text, f"(?dm){opening}(?:\n(?!{_CONTENT}).*)*+", "")
 
-        end = F.coalesce(F.array_min(F.transform(lines, prose)), F.size(lines))
-        return F.concat(F.slice(lines, F.lit(1), start), F.slice(lines, end + 1, F.size(lines)))
 
-    start = F.coalesce(
-        F.array_min(F.transform(lines, closing)),
-        F.array_max(F.transform(lines, lone_name)),
-        F.size(lines),
-    )
-    return F.filter(let(start, cut_from), lambda line: (line != "") & ~line.rlike(DISCLAIMER_LINE))
+def without_empty_lines(text: Column) -> Column:
+    """The non-empty lines, joined by line feeds."""
+    return F.array_join(F.array_remove(F.split(text, "\n"), ""), "\n")

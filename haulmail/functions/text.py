@@ -1,128 +1,14 @@
-"""Cleaning of HTML and plain-text e-mail bodies.
-
-Bodies can be very long and their markup is often broken, so every pattern here reads the text in
-linear time and none can fail. White space is Unicode's throughout.
-"""
+"""Basic tidying of text columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulmail.functions.entities import decode_character_references
-from haulmail.functions.expressions import let
-
-# Fields that mail programs print above a quoted message.
-HEADER_FIELDS = ("From", "To", "Sent", "Date", "Subject", "Cc", "Bcc")
-
-# Legal boilerplate. Each entry lists phrases that follow one another with any text in between.
-DISCLAIMERS = (
-    ("This email", "confidential", "intended recipient"),
-    ("CONFIDENTIALITY NOTICE:",),
-    ("This message", "confidential"),
-    ("If you are not the intended recipient",),
-    ("Please consider the environment before printing this email",),
-)
-
-# Elements whose content a reader never sees, and tags at which a new line starts.
-HIDDEN_ELEMENTS = ("script", "style", "head")
-LINE_BREAK_TAGS = ("br", "p", "div", "tr", "li", "hr", "blockquote")
-
-
-def _in_turn(phrases: tuple[str, ...]) -> str:
-    """A pattern that moves on to each phrase in turn and never backtracks."""
-    return "".join(f"(?>.*?{phrase})" for phrase in phrases)
-
 
-# Markup that is never closed runs to the end of the text.
-_NAME_END = r"(?![^\s/>])"
-_TAG_REST = "[^>]*>?"
-_COMMENT = r"!--.*?(?:-->|\z)"
-_HIDDEN = "|".join(
-    f"{name}{_NAME_END}[^<]*(?:<(?!/{name}{_NAME_END})[^<]*)*+{_TAG_REST}"
-    for name in HIDDEN_ELEMENTS
-)
-_MARKUP = f"<(?is:{_COMMENT}|{_HIDDEN}|[a-z/!?]{_TAG_REST})"
-_BREAK_NAME = f"(?i:/?(?:{'|'.join(LINE_BREAK_TAGS)}){_NAME_END})"
-
-HEADER_LINE = f"(?iu)^(?:{'|'.join(HEADER_FIELDS)}):"
-DISCLAIMER_LINE = f"(?isu)^(?:{'|'.join(map(_in_turn, DISCLAIMERS))})"
-
-
-def without_line_feeds(text: Column) -> Column:
+def without_line_feeds(text: Column | str) -> Column:
     """Delete line feeds, leaving nothing in their place; null becomes ''."""
     return F.replace(F.coalesce(text, F.lit("")), F.lit("\n"))
 
 
 def strip_white_space(text: Column) -> Column:
-    """Remove white space of any kind from both ends."""
+    """Remove Unicode white space of any kind from both ends."""
     return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
-
-
-def collapse_white_space(text: Column) -> Column:
-    """Turn each run of white space into one space and trim the ends."""
-    return F.array_join(F.regexp_extract_all(text, F.lit(r"(?U)\S+(?: \S+)*+"), 0), " ")
-
-
-def flat_body(body: Column) -> Column:
-    """A raw body as one line of readable text, without markup and disclaimers.
-
-    Line feeds are deleted first. A body that opens with a header field therefore counts as one
-    long header line and becomes '', and a disclaimer goes only if a carriage return ends it.
-    `structured_body` has neither limitation.
-    """
-    # No line feed is left in the text, which frees that character to mark where markup stood.
-    marked = F.regexp_replace(without_line_feeds(body), f"{_MARKUP}(?:{_MARKUP})*+", "\n")
-    decoded = decode_character_references(marked, line_feed="\r")
-    stripped_pieces = F.regexp_extract_all(decoded, F.lit(r"(?U)\S(?:[^\n]*\S)?"), 0)
-    readable = let(
-        F.array_join(stripped_pieces, " "),
-        lambda text: F.when(text.rlike(HEADER_LINE), "")
-        .when(text.contains("\r"), _without_disclaimers(text))
-        .otherwise(text),
-    )
-    return collapse_white_space(readable)
-
-
-def _without_disclaimers(text: Column) -> Column:
-    for phrases in DISCLAIMERS:
-        opening, ending = phrases[0], rf"{_in_turn(phrases[1:])}[^\r]*\r+"
-        # If one opening finds no ending, no later one can: the captures put back all the rest.
-        text = F.regexp_replace(text, f"(?isu){opening}(?:{ending}|(?<=({opening}))(.*))", "$1$2")
-    return text
-
-
-def visible_text(body: Column) -> Column:
-    """A raw body with line feeds for its line-breaking tags and spaces for all other markup."""
-    # Markup has to be found in a single pass. That pass leaves a bare "<" and "/" for each
-    # breaking tag, a pair that cannot survive otherwise because it would itself open a tag.
-    breaking_tag = f"(<){_BREAK_NAME}{_TAG_REST}"
-    marked = F.regexp_replace(F.coalesce(body, F.lit("")), f"{breaking_tag}|{_MARKUP}", "<!$1/")
-    broken = F.replace(F.replace(marked, F.lit("<!</"), F.lit("\n")), F.lit("<!/"), F.lit(" "))
-    return decode_character_references(broken)
-
-
-def structured_body(body: Column) -> Column:
-    """Clean a raw body line by line.
-
-    Returns a struct: ``email_text_clean`` holds the non-empty lines that are neither quoted
-    headers nor disclaimers; ``header_lines`` and ``disclaimer_lines`` count those dropped.
-    """
-
-    def sort_out(lines: Column) -> Column:
-        kept = F.filter(lines, lambda line: ~(line.rlike(HEADER_LINE) | line.rlike(DISCLAIMER_LINE)))
-        headers = F.size(F.filter(lines, lambda line: line.rlike(HEADER_LINE)))
-        return let(
-            kept,
-            lambda text_lines: F.struct(
-                F.array_join(text_lines, "\n").alias("email_text_clean"),
-                headers.alias("header_lines"),
-                (F.size(lines) - F.size(text_lines) - headers).alias("disclaimer_lines"),
-            ),
-        )
-
-    non_empty = F.regexp_extract_all(visible_text(body), F.lit(r"(?U)\S[^\r\n]*"), 0)
-    return let(F.transform(non_empty, lambda line: collapse_white_space(line)), sort_out)
-
-
-def clean_body(body: Column, by_line: bool = False) -> Column:
-    """The readable text of a raw body, flattened or line by line."""
-    return structured_body(body)["email_text_clean"] if by_line else flat_body(body)

@@ -54,6 +54,11 @@ def whole_seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000)
 
 
+def hours_after(instant: Column | str, hours: int) -> Column:
+    """The instant that many elapsed hours later, whatever clocks do in between."""
+    return F.timestamp_micros(F.unix_micros(instant) + hours * HOUR_SECONDS * 1_000_000)
+
+
 def next_month(day: date) -> date:
     """The first day of the month after that of `day`."""
     return date(day.year + day.month // 12, day.month % 12 + 1, 1)

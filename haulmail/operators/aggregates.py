@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from haulmail.functions.ratios import percent
 
+RowSpec = Mapping[str, Column | str | int]
+
 
 def distribution(rows: DataFrame, column: str, count: str) -> DataFrame:
     """How many rows have each value of a column of counts, and their share as ``share_pct``.
@@ -23,14 +25,14 @@ def distribution(rows: DataFrame, column: str, count: str) -> DataFrame:
     )
 
 
-def describe_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key: the number of ``rows``, and the ``count``, ``mean`` and ``median`` of `value`.
+def median_and_sums(rows: DataFrame, keys: Sequence[str], value: str, **sums: Column) -> DataFrame:
+    """Per key: the ``count`` and ``median`` of the non-null `value`, and the sum of each of `sums`.
 
-    Nulls count as rows only. The median is exact and is read off a histogram, so a key's work is
-    bounded by the range of the whole numbers in `value`, not by its rows.
+    The median is exact and is read off a histogram, so a key's work is bounded by the range of
+    the whole numbers in `value`, not by its rows.
     """
     histogram = rows.groupBy(*keys, value).agg(
-        F.count("*").alias("rows"), F.count(value).alias("count")
+        F.count(value).alias("count"), *[F.sum(each).alias(name) for name, each in sums.items()]
     )
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -39,20 +41,37 @@ def describe_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     )
     lower_middle = F.min(F.when(F.col("_through") * 2 >= F.col("_all"), F.col(value)))
     upper_middle = F.min(F.when(F.col("_through") * 2 > F.col("_all"), F.col(value)))
-    total = F.sum(F.col(value).cast("double") * F.col("count"))
     return placed.groupBy(*keys).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("count").alias("count"),
-        F.try_divide(total, F.sum("count")).alias("mean"),
         ((lower_middle + upper_middle) / 2).alias("median"),
+        *[F.sum(name).alias(name) for name in ("count", *sums)],
     )
 
 
-def unfold(totals: DataFrame, rows: Sequence[Mapping[str, Column | str | int]]) -> DataFrame:
-    """Lay one row of totals out as several rows, each given as column name to value.
+def summary_rows(rows: DataFrame, specs: Sequence[RowSpec]) -> DataFrame:
+    """Aggregate `rows` in one pass into one row per spec, even if there is no input.
+
+    A spec maps each column name to a constant or to an aggregate over `rows`.
+    """
+    return rows.agg(_as_array(specs).alias("rows")).select(F.inline("rows"))
+
+
+def with_blank_rows(rows: DataFrame, specs: Sequence[RowSpec]) -> DataFrame:
+    """Add a row per spec, null in all other columns, so that its group appears even if empty."""
+    blanks = rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(_as_array(specs)))
+    return rows.unionByName(blanks, allowMissingColumns=True)
 
-    A value is a constant or an expression over `totals`. A report built this way has all its rows
-    even if the input was empty.
+
+def explode_once(rows: DataFrame, array: Column | str, into: str) -> DataFrame:
+    """One row per element, or a single row with null for none.
+
+    The flag ``is_lead`` is true for exactly one of the rows that an input row gives. One
+    aggregation can then count both the input rows and their elements.
     """
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
-    return totals.select(F.inline(F.array(*structs)))
+    exploded = rows.select("*", F.posexplode_outer(array).alias("is_lead", into))
+    return exploded.withColumn("is_lead", F.coalesce("is_lead", F.lit(0)) == 0)
+
+
+def _as_array(specs: Sequence[RowSpec]) -> Column:
+    return F.array(
+        *[F.struct(*[F.lit(value).alias(name) for name, value in spec.items()]) for spec in specs]
+    )

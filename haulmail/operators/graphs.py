@@ -16,6 +16,25 @@ _WORD_BITS = 64
 _STEPS_PER_TABLE = 2
 
 
+def clusters(pairs: DataFrame) -> DataFrame:
+    """``(member, cluster, members, groups)``: the sets of members that chains of groups connect.
+
+    A cluster is named after its smallest member. `pairs` may repeat rows, and lists a member
+    without groups under the null group.
+    """
+    pairs = materialize(pairs.distinct(), "memberships")
+    components = connected_components(pairs.where("group IS NOT NULL"))
+    labelled = lookup_join(pairs, components, ["member"])
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "member")), "labels")
+    totals = labelled.groupBy("component").agg(
+        F.min("member").alias("cluster"),
+        F.count_distinct("member").alias("members"),
+        F.count_distinct("group").alias("groups"),
+    )
+    members = labelled.select("member", "component").distinct()
+    return lookup_join(members, totals, ["component"]).drop("component")
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """``(member, component)`` for the members that have a neighbour.
 

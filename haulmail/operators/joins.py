@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulmail.operators.aggregates import explode_once
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -71,19 +73,16 @@ def look_up_elements(
     """
     on = lookup.columns[0]
     others = [column for column in rows.columns if column != key]
-    probes = rows.select(
-        key, F.struct(*others).alias("_row"), F.posexplode_outer(elements).alias("_position", on)
-    )
     # The row travels with its first element only, which spares reading it again to join it back.
-    leads = F.coalesce("_position", F.lit(0)) == 0
-    probes = probes.select(key, on, F.when(leads, F.col("_row")).alias("_row"))
+    probes = explode_once(rows, elements, on).selectExpr(
+        key, on, *[f"if(is_lead, {column}, null) AS {column}" for column in others]
+    )
     hits = lookup.select(on, F.struct(*lookup.columns).alias("_hit"))
     return (
         lookup_join(probes, hits, [on])
         .groupBy(key)
         .agg(
-            F.first("_row", ignorenulls=True).alias("_row"),
+            *[F.expr(f"any_value({column}, true) AS {column}") for column in others],
             F.sort_array(F.collect_list("_hit")).alias(into),
         )
-        .select(key, "_row.*", into)
     )

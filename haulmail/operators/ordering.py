@@ -1,15 +1,16 @@
 """Operators that depend on the order of a key's rows, without sorting a whole key in one task.
 
-Picking and top-k reduce each partition before the shuffle. Numbering and as-of joins cut every key
-into clock hours, work on the hours in parallel, and pass one summary row from hour to hour.
+Picking and top-k reduce each partition before the shuffle. Running aggregates and as-of joins cut
+the ordered rows into even slices and pass one summary row per key from slice to slice.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulmail.functions.times import epoch_hour
+from haulmail.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -35,7 +36,8 @@ def top_per_key(
 ) -> DataFrame:
     """Each key's first `count` rows, numbered from 1 in the column `rank`.
 
-    For a `count` of up to 1,000, Spark cuts every input partition down before the shuffle.
+    For a `count` of up to 1,000, Spark cuts every input partition down to that many rows per key
+    before the shuffle (``WindowGroupLimit`` in the plan), so a hot key never meets whole.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
@@ -54,58 +56,76 @@ def top_rows(rows: DataFrame, ascending: Order, count: int, rank: str) -> DataFr
     )
 
 
-def number_in_time_order(
-    rows: DataFrame, key: str, time: str, tie_break: str, into: str
+class Running(NamedTuple):
+    """A running aggregate: ``F.sum``, ``F.min`` or ``F.max`` of a value."""
+
+    combine: Callable[[str], Column]
+    value: Column
+
+
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Running
 ) -> DataFrame:
-    """Number each key's rows from 1 by their non-null `time`, then `tie_break`. Reads twice."""
-    hours = rows.withColumn("_hour", epoch_hour(time))
-    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        hours.groupBy(key, "_hour")
-        .count()
-        .select(key, "_hour", F.sum("count").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
+    """Add aggregates over each key's rows up to and including the current one.
+
+    This is a window from the start of the partition to the current row, except that a hot key is
+    spread over as many tasks as its size calls for. The slices are written out, because their
+    bounds come from a sample and both passes must see the same ones.
+    """
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    values = materialize(sliced, "slices").withColumns(
+        {name: running.value for name, running in aggregates.items()}
+    )
+    combined = {name: running.combine(name) for name, running in aggregates.items()}
+
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = (
+        values.groupBy(*keys, "_slice")
+        .agg(*[total.alias(name) for name, total in combined.items()])
+        .select(
+            *keys,
+            "_slice",
+            *[total.over(earlier).alias(name) for name, total in combined.items()],
+            (F.row_number().over(slices) > 1).alias("_carried"),
+        )
+        .where("_carried")
+    )
+    so_far = (
+        Window.partitionBy(*keys, "_slice")
+        .orderBy(F.desc_nulls_last("_carried"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        values.unionByName(carried_over, allowMissingColumns=True)
+        .withColumns({name: total.over(so_far) for name, total in combined.items()})
+        .where(F.col("_carried").isNull())
+        .drop("_slice", "_carried")
     )
-    within_hour = F.row_number().over(Window.partitionBy(key, "_hour").orderBy(time, tie_break))
-    number = (F.coalesce("_offset", F.lit(0)) + within_hour).cast("int")
-    return hours.join(offsets, [key, "_hour"], "left").select(*rows.columns, number.alias(into))
 
 
 def join_next(
-    rows: DataFrame,
-    candidates: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    into: str,
-    *,
-    inclusive: bool,
+    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], time: str, into: str
 ) -> DataFrame:
-    """As-of join: add to each row the earliest candidate of its key that follows it in time.
+    """As-of join: add to each row the earliest candidate of its key at or after the row's time.
 
     Args:
-        rows: The rows to extend. Read twice.
+        rows: The rows to extend.
         candidates: `keys`, `time` and further columns, of which the smallest values, from left to
-            right, win a tie. Read twice.
+            right, win a tie.
         keys: Non-null columns of both frames.
-        time: A non-null timestamp column of both frames.
+        time: A non-null column of both frames.
         into: Name of the new column: a struct of the candidate's time and further columns, or
             null if there is none.
-        inclusive: Whether a candidate at the same instant counts.
     """
-    return _join_nearest(rows, candidates, keys, time, into, inclusive, F.desc, F.min)
+    return _join_nearest(rows, candidates, keys, time, into, F.desc(time), F.min)
 
 
 def join_previous(
-    rows: DataFrame,
-    candidates: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    into: str,
-    *,
-    inclusive: bool,
+    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], time: str, into: str
 ) -> DataFrame:
-    """Like `join_next`, for the latest earlier candidate. The greatest values win a tie."""
-    return _join_nearest(rows, candidates, keys, time, into, inclusive, F.asc, F.max)
+    """Like `join_next`, for the latest candidate at or before. The greatest values win a tie."""
+    return _join_nearest(rows, candidates, keys, time, into, F.asc(time), F.max)
 
 
 def _join_nearest(
@@ -114,35 +134,17 @@ def _join_nearest(
     keys: Sequence[str],
     time: str,
     into: str,
-    inclusive: bool,
-    sweep: Callable[[str], Column],
+    sweep: Column,
     nearest: Callable[[str], Column],
 ) -> DataFrame:
     """Sweep through time towards each row, remembering the nearest candidate passed so far."""
     details = [column for column in candidates.columns if column not in (*keys, time)]
-    place = [*keys, time, epoch_hour(time).alias("_hour")]
-    timeline = rows.select(*place, F.struct(*rows.columns).alias("_row")).unionByName(
-        candidates.select(*place, F.struct(time, *details).alias(into)), allowMissingColumns=True
-    )
-
-    by_hour = Window.partitionBy(*keys).orderBy(sweep("_hour"))
-    from_other_hours = (
-        timeline.groupBy(*keys, "_hour")
-        .agg(nearest(into).alias(into))
-        .withColumn(into, nearest(into).over(by_hour.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.col(into).isNotNull())
-        .withColumn(time, F.col(into)[time])
-    )
-
-    is_row = F.col("_row").isNotNull()
-    so_far = (
-        Window.partitionBy(*keys, "_hour")
-        .orderBy(sweep(time), is_row if inclusive else ~is_row)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.unionByName(from_other_hours, allowMissingColumns=True)
-        .select("_row", nearest(into).over(so_far).alias(into))
-        .where(is_row)
-        .select("_row.*", into)
+    others = [column for column in rows.columns if column not in (*keys, time)]
+    timeline = rows.select(*keys, time, F.struct(*others).alias("_row")).unionByName(
+        candidates.select(*keys, time, F.struct(time, *details).alias("_candidate")),
+        allowMissingColumns=True,
     )
+    # At the same instant the candidates come first, because their `_row` is null.
+    order = [sweep, "_row", "_candidate"]
+    swept = with_running(timeline, keys, order, **{into: Running(nearest, F.col("_candidate"))})
+    return swept.where(F.col("_row").isNotNull()).select(*keys, time, "_row.*", into)

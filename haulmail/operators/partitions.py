@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits to keep even half of the cores busy.
+def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows that come from too few splits to keep even half of the cores busy.
 
-    A large table already has enough splits and passes through without a shuffle.
+    A large table already has enough splits and passes through without a shuffle. For a stream,
+    `scan` must give the same table as a batch.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits <= cores else rows

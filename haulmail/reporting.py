@@ -1,8 +1,13 @@
 """Run reports. Jobs state their figures on the ``haulmail`` logger."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation
 
 log = logging.getLogger("haulmail")
+log.addHandler(logging.NullHandler())
 
 
 def report(title: str, /, level: int = logging.INFO, **figures: object) -> None:
@@ -16,3 +21,11 @@ def report(title: str, /, level: int = logging.INFO, **figures: object) -> None:
         for name, value in figures.items()
     )
     log.log(level, "%s: %s", title, shown, extra={"title": title, "figures": figures})
+
+
+@contextmanager
+def reported(rows: DataFrame, title: str, /, **figures: Column) -> Iterator[DataFrame]:
+    """Yield `rows` to be written once, and report aggregates that Spark takes during that write."""
+    observation = Observation()
+    yield rows.observe(observation, *[figure.alias(name) for name, figure in figures.items()])
+    report(title, **observation.get)

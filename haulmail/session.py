@@ -13,6 +13,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics that readers can prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The streams remember every notification, which is more than a heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -23,10 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
+def entry_names(spark: SparkSession, folder: str, must_exist: bool = False) -> list[str]:
     """The sorted names of the files and folders directly in `folder`; none if it is missing."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
+        if must_exist:
+            raise FileNotFoundError(folder)
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 

@@ -5,6 +5,7 @@ parts are read in the order of their names.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +24,25 @@ _CSV_DIALECT = {
 }
 _CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # What a spreadsheet can hold: characters in one cell, with a margin, and rows below the header.
 SPREADSHEET_CELL_LENGTH = 32_000
 SPREADSHEET_ROWS = 1_048_575
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write or replace a Parquet output and return what it now holds."""
     _replacing(rows, path).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Replace those partitions of a Parquet table that `rows` have, and return the whole table."""
+    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write or replace a CSV output and return what it now holds. Nested values become JSON."""
     flat = _flattened(rows)
@@ -59,8 +67,11 @@ def write_by_suffix(rows: DataFrame, path: str) -> DataFrame:
     return write(rows, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV file or folder. A header or a value that does not fit `schema` is an error."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    """Read a CSV file or folder. A header or a value that does not fit `schema` is an error.
+
+    Without a schema, all columns are text.
+    """
     return spark.read.options(**_CSV_DIALECT).csv(
         path,
         schema=schema,

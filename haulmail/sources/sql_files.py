@@ -6,9 +6,26 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from haulmail.settings import Settings
 from haulmail.sources.schemas import SCHEMAS
 from haulmail.sources.warehouse import Warehouse
 
+# The two extracts as plain statements, for analysts to copy and adapt.
+_STORED = Path(__file__).parents[1] / "sql"
+EMAIL_EXTRACT_SQL = _STORED / "staff_tracking_emails.sql"
+REFERENCE_EXTRACT_SQL = _STORED / "load_references.sql"
+
+
+def standard_parameters(settings: Settings) -> dict[str, object]:
+    """The settings under the names by which the stored statements know them."""
+    return {
+        "startdate": settings.start_date,
+        "enddate": settings.end_date,
+        "rundate": settings.run_date,
+        "calendarstart": settings.calendar_start,
+        "owndomain": settings.own_domain,
+    }
+
 
 def run_sql_file(
     warehouse: Warehouse,

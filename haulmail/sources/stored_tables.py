@@ -17,37 +17,36 @@ from haulmail.operators.ordering import last_per_key
 from haulmail.sources.files import entry_names, exists
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _parsed(schema)]
     return spark.range(0).select(*nulls).limit(0)
 
 
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 class AppendOnlyTable:
-    """A plain Parquet table that takes each key once, however often it is offered.
+    """A plain Parquet table to which numbered batches add rows.
+
+    The batch number is the last level of the layout, so a batch that is repeated after a stop
+    replaces its own files instead of adding its rows twice.
 
     Args:
         spark: The session.
         folder: Where the table is stored.
-        schema: Its columns, as DDL.
-        keys: The non-null columns that identify a row.
-        day: A date column to lay the table out by. All offers of a key must agree in it; the
-            search for known keys then reads only the days that a batch has.
+        schema: Its columns.
+        partition_by: Columns to lay the table out by.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        day: str | None = None,
+        self, spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema)
-        self.keys = list(keys)
-        self.day = day
+        self.schema = schema
+        self.partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -55,23 +54,15 @@ class AppendOnlyTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Append one row for each key of `rows` that the table lacks. Reads `rows` repeatedly."""
-        new = rows.select(*self.schema.names).dropDuplicates(self.keys)
-        if exists(self.spark, self.folder):
-            new = new.join(self._known_keys(rows), self.keys, "anti")
-        if self.day:
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add the rows of a batch."""
+        numbered = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
+        if self.partition_by:
             # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            new.hint("rebalance", self.day).write.parquet(self.folder, "append", self.day)
-        else:
-            new.write.parquet(self.folder, "append")
-
-    def _known_keys(self, rows: DataFrame) -> DataFrame:
-        stored = self.read()
-        if self.day:
-            days = [day for (day,) in rows.select(self.day).distinct().collect()]
-            stored = stored.where(F.col(self.day).isin(days) | F.col(self.day).isNull())
-        return stored.select(*self.keys).join(rows.select(*self.keys).distinct(), self.keys, "semi")
+            numbered = numbered.hint("rebalance", *self.partition_by)
+        numbered.write.option("partitionOverwriteMode", "dynamic").parquet(
+            self.folder, mode="overwrite", partitionBy=[*self.partition_by, "batch"]
+        )
 
 
 class _Version(NamedTuple):
@@ -94,7 +85,7 @@ class KeyedTable:
     Args:
         spark: The session.
         folder: Where the table is stored.
-        schema: Its columns, as DDL.
+        schema: Its columns.
         keys: The non-null columns that identify a row.
         snapshot_every: How many folders of changes may pile up.
     """
@@ -106,16 +97,18 @@ class KeyedTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
+        schema: StructType | str,
         keys: Sequence[str],
         snapshot_every: int = 32,
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema)
+        self.schema = _parsed(schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
+        self._stored_schema = (
+            StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
+        )
         self._versions = sorted(
             _Version(int(found[1]), found[2], found[3])
             for found in map(self._FOLDER_NAME.fullmatch, entry_names(spark, folder))

@@ -1,41 +1,28 @@
 """The broker's source tables, wherever they are stored."""
 
-from collections.abc import Callable, Hashable
-from typing import Any, Self
+from abc import ABC, abstractmethod
+from collections.abc import Hashable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from haulmail.sources.files import escape_glob, is_file
 from haulmail.sources.schemas import SCHEMAS, check_schema
 
 
-class Warehouse:
+class Warehouse(ABC):
     """The source tables by name, each with its declared columns and types.
 
     Jobs that are given the same warehouse share their intermediate results, so any number of
-    reports cost one pass over the mail. Open a new one to see data that has changed since.
-
-    Args:
-        spark: The session.
-        load: Returns the stored table of a given name.
+    reports cost one search of the mail. Open a new one to see data that has changed since.
     """
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.shared: dict[Hashable, Any] = {}
-        self._load = load
         self._tables: dict[str, DataFrame] = {}
 
-    @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str) -> Self:
-        """The tables ``<namespace>.<name>`` of any catalog the session knows, JDBC included."""
-        return cls(spark, lambda name: spark.table(f"{namespace}.{name}"))
-
-    @staticmethod
-    def from_folder(spark: SparkSession, folder: str) -> "ParquetWarehouse":
-        """The Parquet files or folders ``<folder>/<name>.parquet``."""
-        return ParquetWarehouse(spark, folder)
-
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._declared(name)
@@ -43,24 +30,69 @@ class Warehouse:
 
     def check(self, name: str) -> None:
         """Raise `SchemaMismatch` unless the stored table has its declared columns and types."""
-        check_schema(self._load(name), name)
+        check_schema(self._stored(name), name)
+
+    @abstractmethod
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """The table as a stream of the files that are added to it."""
+
+    @abstractmethod
+    def _stored(self, name: str) -> DataFrame:
+        """The table with the schema that it really has."""
 
+    @abstractmethod
     def _declared(self, name: str) -> DataFrame:
-        table = self._load(name)
-        check_schema(table, name)
-        return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
+        """The table with its declared schema."""
 
 
-class ParquetWarehouse(Warehouse):
-    """Source tables in a folder. Their schemas are declared, which saves reading file footers."""
+class FolderWarehouse(Warehouse):
+    """The Parquet files or folders ``<folder>/<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, lambda name: spark.read.parquet(self.path(name)))
+        super().__init__(spark)
         self.folder = folder
 
-    def path(self, name: str) -> str:
-        """Where the table is stored."""
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        path = self._path(name)
+        if is_file(self.spark, path):
+            # A stream reads folders and patterns only, so a single file is named by a pattern.
+            path = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.schema(SCHEMAS[name]).parquet(path)
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(name))
+
+    def _declared(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+
+class CatalogWarehouse(Warehouse):
+    """The tables ``<namespace>.<name>`` of any catalog that the session knows, JDBC included."""
+
+    def __init__(self, spark: SparkSession, namespace: str) -> None:
+        super().__init__(spark)
+        self.namespace = namespace
+
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.table(f"{self.namespace}.{name}").select(*self[name].columns)
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.namespace}.{name}")
+
     def _declared(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        self.check(name)
+        return self._stored(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+
+# What a job reads: a folder of Parquet tables, or a warehouse that several jobs share.
+Source = str | Warehouse
+
+
+def open_source(spark: SparkSession, source: Source) -> Warehouse:
+    """The warehouse behind a job's `source` argument."""
+    return source if isinstance(source, Warehouse) else FolderWarehouse(spark, str(source))
