@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulmail.functions.expressions import no_strings, sorted_set
+from haulmail.functions.expressions import let, no_strings, sorted_set
 from haulmail.functions.text import strip_white_space
 
 # What counts as an address inside free text.
@@ -68,7 +68,10 @@ def parse_address_list(text: Column, single_quotes: bool = False) -> Column:
     list. With `single_quotes`, lists printed the Python way count as arrays too.
     """
     options = {"allowSingleQuotes": str(single_quotes).lower()}
-    listed = F.when(text.rlike(r"(?s)^\s*\[.*\]\s*\z"), F.from_json(text, "array<string>", options))
+    # Spark's parser ignores whatever follows the first JSON value. With an empty array put after
+    # it, the text parses as two lists only if it is exactly one array.
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), "array<array<string>>", options)
+    listed = F.when(text.contains("["), let(pair, lambda two: F.when(F.size(two) == 2, two[0])))
     return F.when(text.isNull(), no_strings()).otherwise(
         F.coalesce(F.array_compact(listed), F.array(text))
     )

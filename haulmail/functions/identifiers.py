@@ -96,5 +96,15 @@ def _promising_passage(patterns: Sequence[Pattern]) -> str:
     labels = [label for pattern in patterns for label in pattern.labels]
     label_ends = re.escape("".join(sorted({word[-1] for each in labels for word in each.split()})))
     part = rf"(?:[{label_ends}:#] |{_ASCII_IN_UPPER_CASE} |[^ ])*"
-    labelled_digit = rf"(?:{'|'.join(map(re.escape, labels))})[:\s#-]*[A-Z]*\d"
-    return rf"(?i){part}(?:\p{{Nd}}{{6}}|{labelled_digit}|{_ASCII_IN_UPPER_CASE} ?){part}"
+    any_label = "|".join(
+        _word_start(pattern, label) + re.escape(label)
+        for pattern in patterns
+        for label in pattern.labels
+    )
+    promise = rf"\p{{Nd}}{{6}}|(?:{any_label})[:\s#-]*[A-Z]*\d|{_ASCII_IN_UPPER_CASE} ?"
+    return f"(?i){part}(?:{promise}){part}"
+
+
+def _word_start(pattern: Pattern, label: str) -> str:
+    """The pattern's leading word boundary, where RE2, which knows only ASCII words, can test it."""
+    return r"\b" if pattern.regex.startswith(r"\b") and re.match(r"(?a)\w", label) else ""

@@ -10,7 +10,12 @@ from haulmail.functions.expressions import sum_or_zero
 from haulmail.functions.ratios import percent
 from haulmail.operators.aggregates import RowSpec, median_and_sums, summary_rows, with_blank_rows
 from haulmail.operators.joins import lookup_join
-from haulmail.plans.contacts import CARRIER, customer_counts, first_outreach_counts
+from haulmail.plans.contacts import (
+    CARRIER,
+    customer_counts,
+    first_outreach_counts,
+    with_first_names,
+)
 from haulmail.plans.profiles import automation_score, is_candidate, leading_recipients, profile
 from haulmail.plans.stages import Stages
 from haulmail.reporting import reported
@@ -34,7 +39,8 @@ def carrier_automation_candidates(
 
     They are written as CSV, best first, unless there are none.
     """
-    profiles = profile(first_outreach_counts(Stages.open(spark, source, settings)))
+    stages = Stages.open(spark, source, settings)
+    profiles = with_first_names(profile(first_outreach_counts(stages)), stages.tables)
     return _publish_candidates(profiles, CARRIER, thresholds, output)
 
 

@@ -14,7 +14,7 @@ from haulmail.operators.aggregates import summary_rows
 from haulmail.operators.joins import lookup_join
 from haulmail.operators.ordering import top_rows
 from haulmail.plans import contacts
-from haulmail.plans.attribution import backfill
+from haulmail.plans.attribution import backfill, conversation_loads, with_owners
 from haulmail.plans.contacts import CARRIER
 from haulmail.plans.messages import report_funnel
 from haulmail.plans.profiles import RECIPIENT, SENDER, leading_recipients, profile
@@ -94,9 +94,10 @@ def first_outreach_carrier_analysis(
 ) -> DataFrame:
     """Per carrier, whom staff write to first. A message about three loads counts three times."""
     stages = Stages.open(spark, source, settings)
+    with_owners(conversation_loads(stages.enriched), stages.links)
     report_funnel(stages.enriched)
-    counts = contacts.first_outreach_counts(stages)
-    return _publish(_short_profile(counts, RECIPIENT), RECIPIENT, CARRIER, output)
+    profiles = _short_profile(contacts.first_outreach_counts(stages), RECIPIENT)
+    return _publish(contacts.with_first_names(profiles, stages.tables), RECIPIENT, CARRIER, output)
 
 
 def carrier_customer_recipient_analysis(

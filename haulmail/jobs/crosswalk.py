@@ -154,5 +154,5 @@ def load_email_coverage(
             F.max("time_sent_utc").alias("last_sent_utc"),
         )
     )
-    loads = shipments.load_owners(stages.links).select("loadnumber", "carrier_code")
+    loads = stages.links.select("loadnumber", "carrier_code").distinct()
     return loads.join(mail, "loadnumber", "left").fillna(0, list(counts))

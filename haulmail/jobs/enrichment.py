@@ -39,7 +39,7 @@ def enriched_emails(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every tracking message with the numbers in its subject and body and what they name."""
-    return in_thread_order(Stages.open(spark, source, settings).enriched).select(
+    return in_thread_order(Stages.open(spark, source, settings).enriched_in_full).select(
         "message_id",
         "conversation_id",
         "conversation_row_num",
@@ -138,20 +138,21 @@ def multi_load_attribution(
     a single row.
     """
     stages = Stages.open(spark, source, settings)
-    return attribution.attribute_to_loads(stages.enriched, stages.conversation_loads)
+    loads = attribution.with_owners(attribution.conversation_loads(stages.enriched), stages.links)
+    return attribution.attribute_to_loads(stages.enriched, loads)
 
 
 def multi_load_summary(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One row on how far `multi_load_attribution` multiplies rows, found without building them."""
-    stages = Stages.open(spark, source, settings)
-    messages = attribution.message_scopes(stages.enriched).select(*attribution.SCOPE, "message_id")
-    loads = attribution.load_scopes(stages.conversation_loads)
+    matched = Stages.open(spark, source, settings).enriched
+    messages = attribution.message_scopes(matched).select(*attribution.SCOPE, "message_id")
+    loads = attribution.load_scopes(attribution.conversation_loads(matched))
     scopes = (
         messages.unionByName(loads, allowMissingColumns=True)
         .groupBy(*attribution.SCOPE)
-        .agg(F.count("message_id").alias("messages"), F.count("loadnumber_final").alias("loads"))
+        .agg(F.count("message_id").alias("messages"), F.count("loadnumber").alias("loads"))
     )
     conversations = scopes.groupBy("conversation_id").agg(
         F.sum(F.col("messages") * F.greatest("loads", F.lit(1))).alias("rows"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from haulmail.functions.addresses import domain_of
 from haulmail.functions.bodies import clean_body
 from haulmail.functions.text import without_line_feeds
-from haulmail.operators.joins import lookup_join
 from haulmail.plans import shipments
 from haulmail.plans.attribution import backfill
 from haulmail.plans.extract import email_extract, merged_events, with_event_columns
@@ -100,14 +99,15 @@ def sql_file_export(
     """Run a SQL file over the source tables and save its rows; by default, the mail from staff.
 
     The statement can use the `standard_parameters` of the settings and any of `parameters`, which
-    take precedence. An output that ends in ``.parquet`` becomes Parquet and any other CSV. The
-    result is the saved output, read back.
+    take precedence. An output that ends in ``.parquet`` becomes Parquet and any other CSV. It
+    replaces an earlier export to the same path, and is returned as read back.
     """
     bound = standard_parameters(settings) | dict(parameters or {})
     result = run_sql_file(open_source(spark, source), sql_file, bound, limit)
     report("SQL export columns", columns=result.columns)
+    output = output or scratch_path(spark, "export.parquet")
     with reported(result, "SQL export", rows=F.count("*")) as rows:
-        return flat_files.write_by_suffix(rows, output or scratch_path(spark, "export.parquet"))
+        return flat_files.write_by_suffix(rows, output, replace=True)
 
 
 def spreadsheet_export(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmail.operators import graphs
+from haulmail.operators.components import clusters
 from haulmail.operators.joins import lookup_join
+from haulmail.operators.neighbours import count_neighbours, propagate_scores, shared_memberships
 from haulmail.plans.address_book import CARRIER_ROLE, entries, listed_roles
 from haulmail.plans.shipments import carriers
 from haulmail.plans.stages import Stages
@@ -24,7 +25,7 @@ def shipment_case_clusters(
     """
     matched = Stages.open(spark, source, settings).matched()
     loads = matched.select("conversation_id", F.explode_outer("loadnumbers"))
-    return graphs.clusters(loads.toDF("member", "group")).toDF(
+    return clusters(loads.toDF("member", "group")).toDF(
         "conversation_id", "case_id", "case_conversations", "case_loads"
     )
 
@@ -38,7 +39,7 @@ def carrier_contact_families(spark: SparkSession, source: Source) -> DataFrame:
     codes = carriers(tables).selectExpr("carrier_code AS partycode")
     addresses = lookup_join(entries(tables), codes, ["partycode"], "inner")
     memberships = addresses.unionByName(codes, allowMissingColumns=True)
-    families = graphs.clusters(memberships.selectExpr("partycode AS member", "address AS group"))
+    families = clusters(memberships.selectExpr("partycode AS member", "address AS group"))
     return families.drop("groups").toDF("carrier_code", "family_id", "family_size")
 
 
@@ -61,16 +62,16 @@ def address_role_propagation(
     )
     roles = materialize(listed_roles(stages.tables).toDF("member", "listed_role"), "roles")
     listed_score = (F.col("listed_role") == CARRIER_ROLE).cast("double")
-    shared = materialize(graphs.shared_memberships(memberships), "shared")
+    shared = materialize(shared_memberships(memberships), "shared")
     fixed = roles.select("member", listed_score.alias("score"))
-    scores = graphs.propagate_scores(shared, fixed, _UNDECIDED, steps)
+    scores = propagate_scores(shared, fixed, _UNDECIDED, steps)
     # Sums of rounded numbers can overshoot the range by a hair.
     estimate = F.least(F.greatest(F.coalesce("score", F.lit(_UNDECIDED)), F.lit(0.0)), F.lit(1.0))
     return (
         memberships.select("member")
         .distinct()
         .join(roles, "member", "left")
-        .join(graphs.count_neighbours(shared), "member", "left")
+        .join(count_neighbours(shared), "member", "left")
         .join(scores, "member", "left")
         .select(
             F.col("member").alias("email_address"),

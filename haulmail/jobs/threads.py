@@ -163,7 +163,8 @@ def customer_email_history(
     """
     if by not in THREAD_KEYS:
         raise ValueError(f"by must be one of {', '.join(THREAD_KEYS)}, got {by!r}")
-    messages = Stages.open(spark, source, settings).enriched
+    stages = Stages.open(spark, source, settings)
+    messages = stages.enriched_in_full if by == "refnum" else stages.enriched
     values = F.expr(THREAD_KEYS[by])
     wanted = F.lit(_most_frequent(messages, values) if value is None else value).cast("string")
     has_value = F.array_contains(values, F.upper(wanted) if by == "refnum" else wanted)

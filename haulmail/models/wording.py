@@ -1,15 +1,19 @@
-"""Classifiers that go by the words of a message: logistic regression over hashed words."""
+"""Classifiers that go by the words of a message.
+
+They are naive Bayes models over hashed words: these train in a single pass and have a fixed size
+whatever the vocabulary.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmail.functions.addresses import is_internal
-from haulmail.functions.bodies import flat_body
+from haulmail.functions.bodies import flat_body, passages
 from haulmail.functions.times import midnight
 from haulmail.models.evaluation import evaluated
 from haulmail.operators.aggregates import with_blank_rows
@@ -24,8 +28,7 @@ from haulmail.sources.warehouse import Source, open_source
 from haulmail.sources.workspace import materialize, scratch_path
 
 _HASHED_FEATURES = 2**15
-_REGULARIZATION = 0.05
-_MAX_ITERATIONS = 15
+_SMOOTHING = 0.1
 
 
 def tracking_topic_classifier(
@@ -80,8 +83,10 @@ def sender_role_classifier(
 
 
 def wording(subject: Column, body: Column) -> Column:
-    """What the classifiers read of a raw message."""
-    return F.lower(F.concat_ws(" ", subject, flat_body(body)))
+    """The words of a raw message. Numbers are left out: nearly all differ, and tell nothing."""
+    subject_words = F.regexp_replace(subject, r"\P{L}+", " ")
+    body_words = passages(flat_body(body), r"\pL+(?: \pL+)*")
+    return F.lower(F.concat_ws(" ", subject_words, body_words))
 
 
 def train(examples: DataFrame, truth: Column, path: str) -> None:
@@ -89,23 +94,20 @@ def train(examples: DataFrame, truth: Column, path: str) -> None:
     labelled = examples.where(truth.isNotNull()).select("text", truth.cast("int").alias("label"))
     # One wordless example of each class keeps the model defined when a class never occurs.
     smoothed = with_blank_rows(labelled, [{"text": "", "label": 0}, {"text": "", "label": 1}])
-    learner = LogisticRegression(maxIter=_MAX_ITERATIONS, regParam=_REGULARIZATION)
-    learner.fit(_with_features(smoothed)).save(path)
+    NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(smoothed)).save(path)
 
 
 def score(messages: DataFrame, path: str) -> DataFrame:
     """Add the ``probability`` that the classifier saved at `path` gives each ``text``."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(messages))
+    scored = NaiveBayesModel.load(path).transform(_with_features(messages))
     return scored.select(*messages.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def _with_features(messages: DataFrame) -> DataFrame:
-    # Numbers are left out: they are nearly all different, and would fill every hash bucket.
-    words = messages.withColumn("words", F.regexp_extract_all("text", F.lit(r"\p{L}{2,}+"), 0))
     hashing = HashingTF(
         inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
     )
-    return hashing.transform(words)
+    return hashing.transform(messages.withColumn("words", F.split("text", " ")))
 
 
 def _learn_and_score(

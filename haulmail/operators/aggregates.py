@@ -25,7 +25,9 @@ def distribution(rows: DataFrame, column: str, count: str) -> DataFrame:
     )
 
 
-def median_and_sums(rows: DataFrame, keys: Sequence[str], value: str, **sums: Column) -> DataFrame:
+def median_and_sums(
+    rows: DataFrame, keys: Sequence[str], value: str, /, **sums: Column
+) -> DataFrame:
     """Per key: the ``count`` and ``median`` of the non-null `value`, and the sum of each of `sums`.
 
     The median is exact and is read off a histogram, so a key's work is bounded by the range of

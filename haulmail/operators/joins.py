@@ -72,17 +72,17 @@ def look_up_elements(
             structs, empty if there are none.
     """
     on = lookup.columns[0]
-    others = [column for column in rows.columns if column != key]
+    others = ", ".join(column for column in rows.columns if column != key)
     # The row travels with its first element only, which spares reading it again to join it back.
     probes = explode_once(rows, elements, on).selectExpr(
-        key, on, *[f"if(is_lead, {column}, null) AS {column}" for column in others]
+        key, on, f"if(is_lead, struct({others}), null) AS _row"
     )
-    hits = lookup.select(on, F.struct(*lookup.columns).alias("_hit"))
     return (
-        lookup_join(probes, hits, [on])
+        lookup_join(probes, lookup.selectExpr(on, "struct(*) AS _hit"), [on])
         .groupBy(key)
         .agg(
-            *[F.expr(f"any_value({column}, true) AS {column}") for column in others],
+            F.any_value("_row", ignoreNulls=True).alias("_row"),
             F.sort_array(F.collect_list("_hit")).alias(into),
         )
+        .select(key, "_row.*", into)
     )

@@ -1,11 +1,11 @@
-"""Graph algorithms over memberships: distinct non-null ``(member, group)`` rows.
+"""Neighbourhoods over memberships: distinct non-null ``(member, group)`` rows.
 
 Two members are neighbours if they share a group. A group of n members stands for n² such pairs,
 so the algorithms work on the memberships and never list the pairs. Each reads its input several
 times; pass a materialized table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmail.operators.joins import lookup_join
@@ -16,71 +16,6 @@ _WORD_BITS = 64
 _STEPS_PER_TABLE = 2
 
 
-def clusters(pairs: DataFrame) -> DataFrame:
-    """``(member, cluster, members, groups)``: the sets of members that chains of groups connect.
-
-    A cluster is named after its smallest member. `pairs` may repeat rows, and lists a member
-    without groups under the null group.
-    """
-    pairs = materialize(pairs.distinct(), "memberships")
-    components = connected_components(pairs.where("group IS NOT NULL"))
-    labelled = lookup_join(pairs, components, ["member"])
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "member")), "labels")
-    totals = labelled.groupBy("component").agg(
-        F.min("member").alias("cluster"),
-        F.count_distinct("member").alias("members"),
-        F.count_distinct("group").alias("groups"),
-    )
-    members = labelled.select("member", "component").distinct()
-    return lookup_join(members, totals, ["component"]).drop("component")
-
-
-def connected_components(memberships: DataFrame) -> DataFrame:
-    """``(member, component)`` for the members that have a neighbour.
-
-    The component is named after one of its members. Each step merges every node into the
-    neighbour with the smallest hash. In a hashed order even a long chain shrinks by a constant
-    factor each time, so the number of steps is logarithmic and their cost falls geometrically
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    hubs = memberships.groupBy("group").agg(F.min_by("member", _ranked("member")).alias("hub"))
-    edges = _distinct_edges(lookup_join(memberships, hubs, ["group"]), "member", "hub")
-    merges = [_leaders(edges)]
-    while not (edges := _contracted(edges, merges[-1])).isEmpty():
-        merges.append(_leaders(edges))
-
-    components = merges.pop()
-    for leaders in reversed(merges):
-        components = lookup_join(leaders, components.toDF("leader", "final"), ["leader"]).select(
-            "node", F.coalesce("final", "leader")
-        )
-    return components.toDF("member", "component")
-
-
-def _ranked(node: str) -> Column:
-    return F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("node"))
-
-
-def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
-    return materialize(pairs.where(F.col(one) != F.col(other)).select(*ends).distinct(), "edges")
-
-
-def _leaders(edges: DataFrame) -> DataFrame:
-    """``(node, leader)``: the first in hashed order among the node and its neighbours."""
-    offers = edges.select(
-        F.explode(F.array("low", "high")).alias("node"),
-        F.least(_ranked("low"), _ranked("high")).alias("offer"),
-    )
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
-
-
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("low", "high"):
-        edges = lookup_join(edges, leaders.toDF(end, f"{end}_leader"), [end])
-    return _distinct_edges(edges, "low_leader", "high_leader")
-
-
 def shared_memberships(memberships: DataFrame) -> DataFrame:
     """The memberships of groups with several members, with that number as ``size``."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
@@ -145,22 +80,23 @@ def propagate_scores(shared: DataFrame, fixed: DataFrame, start: float, steps: i
         ``(member, score)`` for the free members of `shared`.
     """
     scored = lookup_join(shared, fixed, ["member"])
-    settled = scored.groupBy("group").agg(F.sum("score").alias("settled"))
-    free = lookup_join(scored.where(F.col("score").isNull()), settled, ["group"])
-    # A member's own share is taken out through a pool that holds only itself, with a negative
-    # weight. This link also carries the two sums that are the same in every step.
+    groups = scored.groupBy("group").agg(
+        F.zeroifnull(F.sum("score")).alias("settled"),
+        (F.count_if(F.isnull("score")) > 1).alias("is_open"),
+    )
+    free = lookup_join(scored.where("score IS NULL"), groups, ["group"])
+    # Only groups with several free members change from step to step. A member's own share in
+    # them is taken out through a pool that holds just itself, with a negative weight. That link
+    # also carries the two sums that never change.
     own_links = free.groupBy("member").agg(
         F.lit(True).alias("is_own"),
         F.col("member").cast("string").alias("pool"),
-        (-F.count("*")).alias("weight"),
-        F.sum(F.coalesce("settled", F.lit(0.0))).alias("settled"),
+        (-F.count_if("is_open")).alias("weight"),
+        F.sum("settled").alias("settled"),
         F.sum(F.col("size") - 1).alias("degree"),
     )
-    group_links = free.select(
-        "member",
-        F.lit(False).alias("is_own"),
-        F.col("group").cast("string").alias("pool"),
-        F.lit(1).alias("weight"),
+    group_links = free.where("is_open").selectExpr(
+        "member", "false AS is_own", "string(group) AS pool", "1 AS weight"
     )
     links = materialize(own_links.unionByName(group_links, allowMissingColumns=True), "links")
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from haulmail.operators.joins import fan_out_join, lookup_join
 from haulmail.plans.matching import is_matched
+from haulmail.reporting import reported
+from haulmail.sources.workspace import materialize
 
 _INHERITED = ("loadnumbers", "partycodes", "carrier_code", "carrier_name")
 
@@ -38,17 +40,25 @@ def backfill(matched: DataFrame, donors_among: DataFrame | None = None) -> DataF
     return lookup_join(matched, donors, ["conversation_id"])
 
 
-def conversation_loads(matched: DataFrame, owners: DataFrame) -> DataFrame:
-    """The distinct loads of each conversation, with the columns of `owners` as ``<name>_final``.
+def conversation_loads(matched: DataFrame) -> DataFrame:
+    """``(conversation_id, loadnumber, carrier_code)`` for each load that a conversation names."""
+    return matched.select("conversation_id", F.inline("load_carriers")).distinct()
 
-    A load that `owners` lacks keeps its row, without customer and carrier.
-    """
-    loads = F.col("loadnumbers").cast("array<bigint>")
-    named = matched.select("conversation_id", F.explode(loads).alias("loadnumber")).distinct()
-    return lookup_join(named, owners, ["loadnumber"]).select(
-        "conversation_id",
-        *[F.col(name).cast("string").alias(f"{name}_final") for name in owners.columns],
+
+def with_owners(loads: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each load's first ``partycode`` and ``carrier_name``, and report loads without any."""
+    owners = links.groupBy("loadnumber").agg(
+        F.min("partycode").alias("partycode"), F.min("first_carrier_name").alias("carrier_name")
     )
+    lacking = F.when(F.isnull("partycode"), F.col("loadnumber"))
+    with reported(
+        lookup_join(loads, owners, ["loadnumber"]),
+        "matched loads",
+        mentions=F.count("*"),
+        not_in_crosswalk=F.count(lacking),
+        first_not_in_crosswalk=F.min(lacking),
+    ) as rows:
+        return materialize(rows, "loads")
 
 
 def message_scopes(messages: DataFrame) -> DataFrame:
@@ -59,29 +69,27 @@ def message_scopes(messages: DataFrame) -> DataFrame:
 
 def load_scopes(loads: DataFrame) -> DataFrame:
     """Each of `conversation_loads` once for its own carrier and once for any carrier."""
-    return loads.withColumn("scope", F.explode(F.array(F.array("carrier_code_final"), F.array())))
+    return loads.withColumn("scope", F.explode(F.array(F.array("carrier_code"), F.array())))
 
 
 def attribute_to_loads(matched: DataFrame, loads: DataFrame) -> DataFrame:
     """Pair each message with those of its conversation's loads that fit the carriers it names.
 
-    A message of a conversation without loads keeps one row.
+    `loads` comes from `with_owners`. A message of a conversation without loads keeps one row.
     """
     messages = matched.select("message_id", "conversation_id", "loadnumbers", "carrier_codes")
-    is_own = F.array_contains("loadnumbers", F.col("loadnumber_final"))
+    load = F.col("loadnumber").cast("string")
     return fan_out_join(message_scopes(messages), load_scopes(loads), SCOPE).select(
         "message_id",
-        "loadnumber_final",
+        load.alias("loadnumber_final"),
         "conversation_id",
-        "partycode_final",
-        "carrier_code_final",
-        "carrier_name_final",
-        F.coalesce(is_own, F.lit(False)).alias("is_own_load"),
+        *[F.col(name).alias(f"{name}_final") for name in ("partycode", "carrier_code", "carrier_name")],
+        F.coalesce(F.array_contains("loadnumbers", load), F.lit(False)).alias("is_own_load"),
     )
 
 
 def recipients_per_load(messages: DataFrame, loads: DataFrame) -> DataFrame:
-    """``(carrier_code, carrier_name, address, emails)``: recipients, once per attributed load.
+    """``(carrier_code, address, emails)``: the recipients, counted once per attributed load.
 
     This is what counting the rows of `attribute_to_loads` would give. Both sides are counted first
     and the counts multiplied, so a long thread about many loads stays small.
@@ -92,16 +100,9 @@ def recipients_per_load(messages: DataFrame, loads: DataFrame) -> DataFrame:
         .groupBy(*SCOPE, "address")
         .agg(F.count("*").alias("mentions"))
     )
-    per_carrier = loads.groupBy("conversation_id", "carrier_code_final", "carrier_name_final").agg(
-        F.count("*").alias("loads")
-    )
-    known = per_carrier.where("carrier_code_final IS NOT NULL")
+    per_carrier = loads.groupBy("conversation_id", "carrier_code").agg(F.count("*").alias("loads"))
     return (
-        lookup_join(mentions, load_scopes(known), SCOPE, "inner")
-        .groupBy(
-            F.col("carrier_code_final").alias("carrier_code"),
-            F.col("carrier_name_final").alias("carrier_name"),
-            "address",
-        )
+        lookup_join(mentions, load_scopes(per_carrier), SCOPE, "inner")
+        .groupBy("carrier_code", "address")
         .agg(F.sum(F.col("mentions") * F.col("loads")).alias("emails"))
     )

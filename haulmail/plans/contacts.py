@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from haulmail.functions.addresses import OUTBOUND
 from haulmail.functions.expressions import sorted_set
-from haulmail.operators.joins import look_up_elements
-from haulmail.plans.attribution import backfill, recipients_per_load
+from haulmail.operators.joins import look_up_elements, lookup_join
+from haulmail.plans.attribution import backfill, conversation_loads, recipients_per_load
 from haulmail.plans.messages import goes, with_first_outreach
 from haulmail.plans.profiles import count_addresses
-from haulmail.plans.shipments import standing_bookings
+from haulmail.plans.shipments import carriers, standing_bookings
 from haulmail.plans.stages import Stages
 from haulmail.sources.warehouse import Warehouse
 
@@ -33,7 +33,14 @@ def sender_counts(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
 def first_outreach_counts(stages: Stages) -> DataFrame:
     """Per carrier, the recipients of first outreaches, once for each load attributed to them."""
     firsts = with_first_outreach(stages.enriched).where("is_first_outreach")
-    return recipients_per_load(firsts, stages.conversation_loads)
+    return recipients_per_load(firsts, conversation_loads(stages.enriched))
+
+
+def with_first_names(rows: DataFrame, tables: Warehouse) -> DataFrame:
+    """Put ``carrier_code`` and the first of that carrier's names in front of the other columns."""
+    names = carriers(tables).selectExpr("carrier_code", "first_carrier_name AS carrier_name")
+    others = [column for column in rows.columns if column != "carrier_code"]
+    return lookup_join(rows, names, ["carrier_code"]).select(*CARRIER, *others)
 
 
 def customer_counts(stages: Stages) -> DataFrame:

@@ -18,8 +18,6 @@ from haulmail.settings import Settings
 AUTOMATED_SENDER_MARK = "noreply"
 TRACKING_TOPIC_MARK = "tracking"
 
-_ENVELOPE = ("message_id", "conversation_id", "time_sent_utc", "sender")
-
 
 def is_automated() -> Column:
     """Whether an event comes from an address that nobody reads."""
@@ -73,38 +71,36 @@ def merged_events(events: DataFrame, settings: Settings, **derived: Column) -> D
     column of an event but those two.
     """
     tracking = tracking_events(events, settings)
+    values = [value.alias(name) for name, value in derived.items()]
     narrow = (use_all_cores(tracking) if derived else tracking).select(
-        *_ENVELOPE,
+        "message_id",
+        _content_hash().alias("content"),
         "event_id",
         "recipients",
-        _content_hash().alias("content"),
-        *[value.alias(name) for name, value in derived.items()],
+        F.struct("conversation_id", "time_sent_utc", "sender", *values).alias("shared"),
     )
     merged = (
         narrow.withColumn("recipient", F.explode_outer("recipients"))
-        .groupBy(*_ENVELOPE, "content")
+        .groupBy("message_id", "content")
         .agg(
             F.min("event_id").alias("event_id"),
             F.sort_array(F.collect_set("recipient")).alias("recipient"),
-            *[F.any_value(name).alias(name) for name in derived],
+            F.any_value("shared").alias("shared"),
         )
-        .drop("content")
+        .select("message_id", "event_id", "recipient", "shared.*")
     )
     return in_scope(merged, tracking, settings)
 
 
 def _content_hash() -> Column:
-    """Stands in for the wide columns. It is only ever compared among copies of one message."""
+    """Stands in for the columns that must agree. It is compared only among copies of a message."""
     # Spark's hash skips nulls; the JSON text tells them from empty values.
-    details = F.struct(
-        "subject",
-        "mailboxes",
-        "classification",
-        "categories",
-        F.unix_micros("time_received_utc").alias("received"),
-        F.isnull("email_text").alias("no_body"),
+    return F.expr(
+        """xxhash64(
+            conversation_id, time_sent_utc, sender, email_text, email_text IS NULL,
+            time_received_utc, to_json(struct(subject, mailboxes, classification, categories))
+        )"""
     )
-    return F.xxhash64(F.to_json(details), "email_text")
 
 
 def with_event_columns(
@@ -136,8 +132,10 @@ def email_extract(events: DataFrame, calendar: DataFrame, settings: Settings) ->
         merged_events(events, settings), events, settings, "subject", "email_text", *passed_on
     )
     days = working_days(calendar, settings).withColumnRenamed("calendar_date", "sent_date")
+    # The calendar has one row per day, so the length of the period bounds this broadcast.
+    period = F.broadcast(days.where(days.sent_date.between(settings.start_date, settings.end_date)))
     dated = rows.withColumn("sent_date", utc_date("time_sent_utc"))
-    return lookup_join(dated, days, ["sent_date"]).select(
+    return dated.join(period, "sent_date", "left").select(
         "event_id",
         "conversation_id",
         "message_id",

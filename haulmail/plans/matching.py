@@ -41,6 +41,7 @@ def match_shipments(messages: DataFrame, lookup: DataFrame) -> DataFrame:
 
     The lists hold all of them. ``carrier_code`` and ``carrier_name`` single out the carrier of the
     smallest matched number, and ``match_source`` tells whether subject, body or both matched.
+    ``load_carriers`` keeps each load together with its carrier.
 
     Args:
         messages: One row per ``message_id``, with the `identifier_columns`.
@@ -62,6 +63,7 @@ def match_shipments(messages: DataFrame, lookup: DataFrame) -> DataFrame:
         F.get("hits.carrier_name", 0).alias("carrier_name"),
         F.size("hits").alias("match_count"),
         source.alias("match_source"),
+        F.arrays_zip("hits.loadnumber", "hits.carrier_code").alias("load_carriers"),
     )
 
 

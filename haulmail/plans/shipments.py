@@ -139,12 +139,3 @@ def resolve_refnums(references: DataFrame) -> DataFrame:
         "refnum", "loadnumber", "partycode", "carrier_code", "carrier_name"
     )
     return last_per_key(candidates, ["refnum"], ["loadnumber", "partycode"])
-
-
-def load_owners(links: DataFrame) -> DataFrame:
-    """One row per load, with its first customer and its carrier under its first name."""
-    return links.groupBy("loadnumber").agg(
-        F.min("partycode").alias("partycode"),
-        F.min("carrier_code").alias("carrier_code"),
-        F.min("first_carrier_name").alias("carrier_name"),
-    )

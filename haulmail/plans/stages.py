@@ -8,16 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmail.functions.addresses import INBOUND, INTERNAL, OUTBOUND, is_internal
-from haulmail.plans.attribution import conversation_loads
+from haulmail.functions.ratios import percent
 from haulmail.plans.extract import merged_events
-from haulmail.plans.matching import identifier_columns, match_figures, match_shipments
+from haulmail.plans.matching import identifier_columns, match_shipments
 from haulmail.plans.messages import distinct_messages, goes, with_first_outreach
-from haulmail.plans.shipments import load_links, load_owners, load_references, resolve_refnums
+from haulmail.plans.shipments import load_links, load_references, resolve_refnums
 from haulmail.reporting import reported
 from haulmail.settings import Settings
 from haulmail.sources.warehouse import Source, Warehouse, open_source
 from haulmail.sources.workspace import materialize
 
+_EVIDENCE = (
+    "sender",
+    "recipient",
+    "extracted_ids_subject",
+    "extracted_ids_body",
+    "extracted_identifiers",
+    "matched_refnums",
+    "carrier_names",
+    "match_source",
+)
+
 
 class Stages:
     """The intermediate results of one set of tables under one set of settings.
@@ -81,7 +92,7 @@ class Stages:
 
         With a `direction`, messages from the other side may come without identifiers.
         """
-        return self.enriched if self.shared else self._search(direction)
+        return self.enriched_in_full if self.shared else self._search(direction)
 
     def match(self, searched: DataFrame) -> DataFrame:
         """Rows of `searched` with the shipments that they name."""
@@ -93,30 +104,14 @@ class Stages:
         return self.match(searched.where(goes(direction)) if direction else searched)
 
     @cached_property
-    def enriched(self) -> DataFrame:
+    def enriched_in_full(self) -> DataFrame:
         """All `matched` messages as a table. Writing it reports match rates and directions."""
-        figures = match_figures() | {
-            "not_internal": F.count_if(~goes(INTERNAL)),
-            "outbound": F.count_if(goes(OUTBOUND)),
-            "inbound": F.count_if(goes(INBOUND)),
-        }
-        matched = match_shipments(self._search(None), self.lookup)
-        with reported(matched, "matching", **figures) as rows:
-            return materialize(rows, "enriched")
+        return self._write_matched()
 
     @cached_property
-    def conversation_loads(self) -> DataFrame:
-        """Each conversation's loads as a table. Writing it reports those the crosswalk lacks."""
-        loads = conversation_loads(self.enriched, load_owners(self.links))
-        lacking = F.when(F.isnull("carrier_code_final"), F.col("loadnumber_final"))
-        with reported(
-            loads,
-            "matched loads",
-            mentions=F.count("*"),
-            not_in_crosswalk=F.count(lacking),
-            first_not_in_crosswalk=F.min(lacking),
-        ) as rows:
-            return materialize(rows, "loads")
+    def enriched(self) -> DataFrame:
+        """Like `enriched_in_full`, for jobs that need neither identifiers nor raw addresses."""
+        return self.enriched_in_full if self.shared else self._write_matched(*_EVIDENCE)
 
     @cached_property
     def first_outreaches(self) -> DataFrame:
@@ -125,6 +120,20 @@ class Stages:
         to_carriers = self.match(firsts).where("carrier_code IS NOT NULL")
         return to_carriers.withColumn("contacts", F.array_distinct("external_recipients"))
 
+    def _write_matched(self, *left_out: str) -> DataFrame:
+        figures = {
+            "messages": F.count("*"),
+            "with_identifiers": F.expr("count_if(size(extracted_identifiers) > 0)"),
+            "matched": F.count("carrier_code"),
+            "match_rate_pct": percent(F.count("carrier_code"), F.count("*")),
+            "not_internal": F.count_if(~goes(INTERNAL)),
+            "outbound": F.count_if(goes(OUTBOUND)),
+            "inbound": F.count_if(goes(INBOUND)),
+        }
+        matched = match_shipments(self._search(None), self.lookup)
+        with reported(matched, "matching", **figures) as rows:
+            return materialize(rows.drop(*left_out), "enriched")
+
     def _search(self, direction: str | None) -> DataFrame:
         from_staff = is_internal(F.col("sender"), self.settings.own_domain)
         only = {INBOUND: ~from_staff, OUTBOUND: from_staff, INTERNAL: from_staff}.get(direction)

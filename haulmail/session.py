@@ -9,6 +9,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # It may also join by hashing instead of sorting where all partitions prove to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Jobs share most of their generated code, and recording call sites doubles planning time.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs are correct in any zone; this one makes displayed times and ad-hoc SQL agree.
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics that readers can prune by.

@@ -1,7 +1,8 @@
 """Parquet and CSV outputs, and a CSV dialect that reads back exactly what was written.
 
 Every output is a folder of part files, written in parallel. A sorted frame stays sorted when its
-parts are read in the order of their names.
+parts are read in the order of their names. The writers return what the output then holds. They
+refuse a path that exists, unless told to `replace` an earlier output there.
 """
 
 import uuid
@@ -30,23 +31,25 @@ SPREADSHEET_CELL_LENGTH = 32_000
 SPREADSHEET_ROWS = 1_048_575
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write or replace a Parquet output and return what it now holds."""
-    _replacing(rows, path).parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, replace: bool = False
+) -> DataFrame:
+    """Write a Parquet output."""
+    _writer(rows, path, replace).parquet(path, partitionBy=list(partition_by))
+    return _read_parquet(rows, path)
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace those partitions of a Parquet table that `rows` have, and return the whole table."""
+    """Add or replace those partitions of a Parquet table that `rows` have, and no others."""
     writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _read_parquet(rows, path)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write or replace a CSV output and return what it now holds. Nested values become JSON."""
+def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
+    """Write a CSV output with a header. Nested values become JSON."""
     flat = _flattened(rows)
-    _replacing(flat, path).options(**_CSV_DIALECT).csv(path, timestampFormat=_CSV_TIMESTAMP)
+    _writer(flat, path, replace).options(**_CSV_DIALECT).csv(path, timestampFormat=_CSV_TIMESTAMP)
     return read_csv(rows.sparkSession, path, flat.schema)
 
 
@@ -55,22 +58,23 @@ def write_spreadsheet(rows: DataFrame, path: str) -> DataFrame:
     flat = _flattened(rows)
     first, *others = flat.columns
     # Each part begins with the first column name, so that name can carry the mark.
-    marked = flat.toDF(BYTE_ORDER_MARK + first, *others)
-    writer = _replacing(marked, path).options(**_CSV_DIALECT, maxRecordsPerFile=SPREADSHEET_ROWS)
+    writer = flat.toDF(BYTE_ORDER_MARK + first, *others).write
+    writer.options(**_CSV_DIALECT, maxRecordsPerFile=SPREADSHEET_ROWS)
     writer.csv(path, timestampFormat=_CSV_TIMESTAMP)
     return read_csv(rows.sparkSession, path, flat.schema)
 
 
-def write_by_suffix(rows: DataFrame, path: str) -> DataFrame:
+def write_by_suffix(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
     """Write Parquet if `path` ends in ``.parquet``, otherwise CSV."""
     write = write_parquet if path.rstrip("/").endswith(".parquet") else write_csv
-    return write(rows, path)
+    return write(rows, path, replace=replace)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
     """Read a CSV file or folder. A header or a value that does not fit `schema` is an error.
 
-    Without a schema, all columns are text.
+    Without a schema, all columns are text. Values may hold line breaks, so each file is read by
+    one task; a large data set should come in many files.
     """
     return spark.read.options(**_CSV_DIALECT).csv(
         path,
@@ -84,6 +88,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) ->
     )
 
 
+def _read_parquet(like: DataFrame, path: str) -> DataFrame:
+    return like.sparkSession.read.schema(like.schema).parquet(path).to(like.schema.toNullable())
+
+
 def _flattened(rows: DataFrame) -> DataFrame:
     nested = (ArrayType, MapType, StructType)
     as_json = {
@@ -94,9 +102,10 @@ def _flattened(rows: DataFrame) -> DataFrame:
     return rows.withColumns(as_json)
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output, and refuses a path that holds anything else."""
+def _writer(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
+    if not replace:
+        return rows.write
     for name in entry_names(rows.sparkSession, path):
-        if not (name.startswith(("part-", "_", ".spark-staging")) or "=" in name):
+        if not name.startswith(("part-", "_SUCCESS", "_temporary")):
             raise FileExistsError(f"{path} is no earlier output: it holds {name}")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return rows.write.mode("overwrite")

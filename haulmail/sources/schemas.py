@@ -1,7 +1,8 @@
 """The declared schemas of the source tables."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 SCHEMAS = {
     "email_events": (
@@ -36,6 +37,17 @@ SCHEMAS = {
 }
 
 
+def parse_schema(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame without rows, which the optimizer removes from any plan."""
+    no_rows = F.lit(None).cast(ArrayType(parse_schema(schema)))
+    return spark.range(0).select(F.inline(no_rows)).limit(0)
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it in another type."""
 

@@ -1,7 +1,8 @@
 """Parquet tables that incremental jobs extend batch by batch.
 
-A batch writes only its own rows, and repeating it after a stop changes nothing. Each table expects
-one writer at a time.
+Each batch writes one new numbered folder, which counts once Spark has marked it complete. A batch
+therefore applies whole or not at all, and repeating a finished one changes nothing. No folder is
+ever rewritten or removed. Each table expects one writer at a time.
 """
 
 import re
@@ -15,72 +16,72 @@ from pyspark.sql.types import StructType
 from haulmail.operators.joins import lookup_join
 from haulmail.operators.ordering import last_per_key
 from haulmail.sources.files import entry_names, exists
+from haulmail.sources.schemas import empty_frame, parse_schema
 
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_SNAPSHOT})-([\w.+-]+)")
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame without rows, which the optimizer removes from any plan."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _parsed(schema)]
-    return spark.range(0).select(*nulls).limit(0)
 
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    batch: str
 
-def _parsed(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-class AppendOnlyTable:
-    """A plain Parquet table to which numbered batches add rows.
-
-    The batch number is the last level of the layout, so a batch that is repeated after a stop
-    replaces its own files instead of adding its rows twice.
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}-{self.kind}-{self.batch}"
 
-    Args:
-        spark: The session.
-        folder: Where the table is stored.
-        schema: Its columns.
-        partition_by: Columns to lay the table out by.
-    """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> None:
+class _BatchedTable:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self.spark = spark
         self.folder = folder
-        self.schema = schema
-        self.partition_by = list(partition_by)
+        self.schema = parse_schema(schema)
+        found = filter(None, map(_FOLDER_NAME.fullmatch, entry_names(spark, folder)))
+        begun = sorted(_Version(int(name[1]), name[2], name[3]) for name in found)
+        self._next_number = begun[-1].number + 1 if begun else 0
+        self._versions = [each for each in begun if exists(spark, f"{folder}/{each.name}/_SUCCESS")]
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        if not exists(self.spark, self.folder):
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)
+    @property
+    def batches(self) -> list[str]:
+        """The names of the finished batches, oldest first."""
+        return list(dict.fromkeys(version.batch for version in self._versions))
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Add the rows of a batch."""
-        numbered = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
-        if self.partition_by:
-            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            numbered = numbered.hint("rebalance", *self.partition_by)
-        numbered.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder, mode="overwrite", partitionBy=[*self.partition_by, "batch"]
-        )
+    def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
+        paths = [f"{self.folder}/{version.name}" for version in versions]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, batch: str, kind: str, rows: DataFrame, *extra: Column) -> None:
+        version = _Version(self._next_number, kind, batch)
+        if not _FOLDER_NAME.fullmatch(version.name):
+            raise ValueError(f"a batch name takes letters, digits and '._+-' only: {batch!r}")
+        self._next_number += 1
+        writer = rows.select(*self.schema.names, *extra).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.folder}/{version.name}")
+        self._versions.append(version)
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    batch: str
+class AppendOnlyTable(_BatchedTable):
+    """A table with the given schema in `folder`, to which named batches add rows."""
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.batch}"
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._versions, self.schema)
+
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """Add the rows of a batch, unless it is finished already."""
+        if batch not in self.batches:
+            self._write(batch, _CHANGES, rows)
 
 
-class KeyedTable:
-    """A table of one current row per key, changed by named batches that apply whole or not at all.
+class KeyedTable(_BatchedTable):
+    """A table of one current row per key, which named batches insert, update or delete.
 
-    Each batch writes a folder with the rows it inserts, updates or deletes, which counts once
-    Spark has marked it complete. The newest row of a key is its current one. Now and then the
-    table is written out whole, so that a reader never has many folders to merge.
+    A batch stores only the rows that it changes, and the newest row of a key is its current one.
+    Now and then the table is written out whole, so that a reader never has many folders to merge.
 
     Args:
         spark: The session.
@@ -90,9 +91,6 @@ class KeyedTable:
         snapshot_every: How many folders of changes may pile up.
     """
 
-    _CHANGES, _SNAPSHOT = "changes", "snapshot"
-    _FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_SNAPSHOT})-([\w.-]+)")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -101,75 +99,48 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 32,
     ) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = _parsed(schema)
+        super().__init__(spark, folder, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._stored_schema = (
-            StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
-        )
-        self._versions = sorted(
-            _Version(int(found[1]), found[2], found[3])
-            for found in map(self._FOLDER_NAME.fullmatch, entry_names(spark, folder))
-            if found and exists(spark, f"{folder}/{found[0]}/_SUCCESS")
-        )
-
-    @property
-    def batches(self) -> list[str]:
-        """The names of the finished batches, oldest first."""
-        return list(dict.fromkeys(version.batch for version in self._versions))
+        self._stored = StructType(list(self.schema)).add("_version", "long").add("_gone", "boolean")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with it in its key columns."""
         live = self._live_versions()
-        rows = self._scan(live)
+        rows = self._scan(live, self._stored)
         if live and matching is not None:
             keys = [key for key in self.keys if key in matching.columns]
             rows = lookup_join(rows, matching.select(*keys).distinct(), keys, "semi")
         if len(live) > 1:
             rows = last_per_key(rows, self.keys, ["_version"])
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+        return self._present(rows)
 
     def written_by(self, batch: str) -> DataFrame:
         """The rows that a finished batch inserted or updated."""
         version = next(version for version in self._versions if version.batch == batch)
-        return self._scan([version]).where(~F.col("_deleted")).select(*self.schema.names)
+        return self._present(self._scan([version], self._stored))
 
-    def upsert(self, batch: str, rows: DataFrame, delete_where: Column | None = None) -> None:
+    def upsert(self, batch: str, rows: DataFrame, delete_where: Column | bool = False) -> None:
         """Apply a batch of at most one row per key, unless it is finished already.
 
         Rows that meet `delete_where` remove their key; the others insert or update it.
         """
         if batch not in self.batches:
-            self._write(batch, self._CHANGES, rows, delete_where)
+            self._write(batch, _CHANGES, rows, *self._marks(delete_where))
         if len(self._live_versions()) > self.snapshot_every:
-            self._write(batch, self._SNAPSHOT, self.read())
+            self._write(batch, _SNAPSHOT, self.read(), *self._marks(False))
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless the batch is finished already."""
         if batch not in self.batches:
-            self._write(batch, self._SNAPSHOT, rows)
+            self._write(batch, _SNAPSHOT, rows, *self._marks(False))
 
     def _live_versions(self) -> list[_Version]:
-        snapshots = [at for at, each in enumerate(self._versions) if each.kind == self._SNAPSHOT]
+        snapshots = [at for at, each in enumerate(self._versions) if each.kind == _SNAPSHOT]
         return self._versions[max(snapshots, default=0) :]
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        if not versions:
-            return empty_frame(self.spark, self._stored_schema)
-        paths = [f"{self.folder}/{version.name}" for version in versions]
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
-
-    def _write(self, batch: str, kind: str, rows: DataFrame, deleted: Column | None = None) -> None:
-        version = _Version(self._versions[-1].number + 1 if self._versions else 0, kind, batch)
-        if not self._FOLDER_NAME.fullmatch(version.name):
-            raise ValueError(f"a batch name takes letters, digits, '.', '_' and '-': {batch!r}")
-        stored = rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in self.schema],
-            F.lit(version.number).cast("bigint").alias("_version"),
-            (F.lit(False) if deleted is None else deleted).alias("_deleted"),
-        )
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{version.name}", mode="overwrite")
-        self._versions.append(version)
+    def _marks(self, gone: Column | bool) -> tuple[Column, Column]:
+        return F.lit(self._next_number).cast("long").alias("_version"), F.lit(gone).alias("_gone")
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_gone IS NOT TRUE").select(*self.schema.names)

@@ -8,18 +8,20 @@ from haulmail.functions.times import utc_date
 from haulmail.operators.partitions import use_all_cores
 from haulmail.plans.extract import is_about_tracking, is_automated
 from haulmail.settings import DEFAULT_SETTINGS, Settings
-from haulmail.sources.stored_tables import AppendOnlyTable
+from haulmail.sources.files import exists
+from haulmail.sources.schemas import empty_frame
 from haulmail.sources.warehouse import Source, open_source
-from haulmail.sources.workspace import cached, scratch_path
-from haulmail.streaming.runner import CATCH_UP, Pace, for_each_batch, run
+from haulmail.sources.workspace import scratch_path
+from haulmail.streaming.runner import CATCH_UP, Pace, first_sightings, run
 
 ACCEPTED = "accepted"
 
+# Ids rise with arrival, so blocks of them give a quiet day one file and a busy day many writers.
+_IDS_PER_WRITER = 200_000
 
-def classified_events(
-    spark: SparkSession, source: Source, settings: Settings, pace: Pace
-) -> DataFrame:
-    """All arriving events with their ``sent_date``, ``status`` and, if accepted, ``direction``."""
+
+def classify(events: DataFrame, settings: Settings) -> DataFrame:
+    """Add each event's ``sent_date``, its ``status`` and, if it is accepted, its ``direction``."""
     status = (
         F.when(F.isnull("time_sent_utc"), "no_sent_time")
         .when(F.isnull("sender"), "no_sender")
@@ -29,7 +31,6 @@ def classified_events(
         .otherwise(ACCEPTED)
     )
     way = direction(F.col("sender"), F.col("recipients"), settings.own_domain)
-    events = open_source(spark, source).stream("email_events", pace.files_per_batch)
     return events.withColumns(
         {
             "sent_date": utc_date("time_sent_utc"),
@@ -43,8 +44,10 @@ def accepted_events(
     spark: SparkSession, source: Source, settings: Settings, pace: Pace, spread: bool = False
 ) -> DataFrame:
     """The arriving tracking mail, redeliveries included; `spread` readies it for heavy work."""
-    events = classified_events(spark, source, settings, pace).where(F.col("status") == ACCEPTED)
-    return use_all_cores(events, open_source(spark, source)["email_events"]) if spread else events
+    tables = open_source(spark, source)
+    arrivals = classify(tables.stream("email_events", pace.files_per_batch), settings)
+    events = arrivals.where(F.col("status") == ACCEPTED)
+    return use_all_cores(events, tables["email_events"]) if spread else events
 
 
 def stream_email_ingest(
@@ -54,24 +57,26 @@ def stream_email_ingest(
     pace: Pace = CATCH_UP,
     output: str | None = None,
 ) -> DataFrame:
-    """Store each notification once: tracking mail by day, the rest in a quarantine with a status.
+    """Store each notification once and whole, as accepted tracking mail or in the quarantine.
 
-    The tables are the folders ``accepted`` and ``quarantine`` of `output`. The result lists the
-    verdict on every event so far.
+    The two are the partitions ``verdict=accepted`` and ``verdict=quarantined`` of the table
+    ``<output>/events``, each laid out by ``sent_date``, so one pass commits both. The result
+    lists the status of every event so far.
     """
     output = output or scratch_path(spark, "ingest")
-    events = classified_events(spark, source, settings, pace).dropDuplicates(["event_id"])
-    accepted = AppendOnlyTable(spark, f"{output}/accepted", events.schema, ["sent_date"])
-    quarantine = AppendOnlyTable(spark, f"{output}/quarantine", events.schema)
-
-    def store(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            quarantine.append(number, batch.where(F.col("status") != ACCEPTED))
-            accepted.append(number, batch.where(F.col("status") == ACCEPTED))
-
-    run(pace, for_each_batch(events, f"{output}/checkpoint", store))
-    return (
-        accepted.read()
-        .unionByName(quarantine.read())
-        .select("event_id", "message_id", "conversation_id", "sent_date", "status", "direction")
+    verdict = F.when(F.col("status") == ACCEPTED, ACCEPTED).otherwise("quarantined")
+    layout = ["verdict", "sent_date"]
+    arrivals = open_source(spark, source).stream("email_events", pace.files_per_batch)
+    events = (
+        classify(first_sightings(arrivals, "event_id"), settings)
+        .withColumn("verdict", verdict)
+        .repartition(*layout, F.floor(F.col("event_id") / _IDS_PER_WRITER))
+    )
+    writer = events.writeStream.format("parquet").partitionBy(*layout)
+    run(pace, writer.options(path=f"{output}/events", checkpointLocation=f"{output}/checkpoint"))
+    stored = empty_frame(spark, events.schema)
+    if exists(spark, f"{output}/events"):
+        stored = spark.read.schema(events.schema).parquet(f"{output}/events")
+    return stored.select(
+        "event_id", "message_id", "conversation_id", "sent_date", "status", "direction"
     )

@@ -14,9 +14,16 @@ from haulmail.settings import DEFAULT_SETTINGS, DEFAULT_THRESHOLDS, Settings, Th
 from haulmail.sources.files import escape_glob
 from haulmail.sources.stored_tables import AppendOnlyTable, KeyedTable
 from haulmail.sources.warehouse import Source
-from haulmail.sources.workspace import materialize, scratch_path
+from haulmail.sources.workspace import cached, materialize, scratch_path
 from haulmail.streaming.events import accepted_events
-from haulmail.streaming.runner import CATCH_UP, Pace, for_each_batch, run, upsert_batch
+from haulmail.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_sightings,
+    for_each_batch,
+    run,
+    upsert_batch,
+)
 
 _CONTACTS = "carrier_code string, message_id string, address string"
 
@@ -31,11 +38,11 @@ def stream_email_matching(
     """Append a row to a stored table for every number in arriving mail that names a shipment."""
     output = output or scratch_path(spark, "matching")
     lookup = materialize(Stages.open(spark, source, settings).lookup, "lookup")
-    searched = (
+    searched = first_sightings(
         accepted_events(spark, source, settings, pace, spread=True)
         .withColumns(identifier_columns(settings))
-        .select("event_id", "message_id", "extracted_ids_subject", "extracted_ids_body")
-        .dropDuplicates(["event_id"])
+        .select("event_id", "message_id", "extracted_ids_subject", "extracted_ids_body"),
+        "event_id",
     )
 
     def matches(events: DataFrame) -> DataFrame:
@@ -53,7 +60,10 @@ def stream_email_matching(
     table = AppendOnlyTable(spark, f"{output}/matches", matches(searched).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        table.append(number, matches(batch))
+        with cached(batch):
+            # Spark saves the state only of a batch that was read, and a join may skip one side.
+            batch.count()
+            table.append(str(number), matches(batch))
 
     run(pace, for_each_batch(searched, f"{output}/checkpoint", store))
     return table.read()
@@ -92,7 +102,7 @@ def stream_carrier_top_contact(
         contacts = first_per_key(hits, ["event_id"], ["refnum"]).select(
             "carrier_code", "message_id", F.explode("addresses").alias("address")
         )
-        contacts.write.parquet(f"{output}/contacts", mode="append")
+        contacts.distinct().write.parquet(f"{output}/contacts", mode="append")
 
     counted = (
         spark.readStream.schema(_CONTACTS)

@@ -15,7 +15,14 @@ from haulmail.sources.stored_tables import KeyedTable
 from haulmail.sources.warehouse import Source
 from haulmail.sources.workspace import cached, scratch_path
 from haulmail.streaming.events import accepted_events
-from haulmail.streaming.runner import CATCH_UP, Pace, for_each_batch, run, upsert_batch
+from haulmail.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_sightings,
+    for_each_batch,
+    run,
+    upsert_batch,
+)
 
 _REQUEST_KEYS = ["conversation_id", "message_id"]
 _REQUESTS = (
@@ -65,7 +72,7 @@ def stream_hourly_volume(
     # A stream cannot count distinct values. So each event is sighted twice, as a notification and
     # as a message, and only the first sighting of either is counted.
     as_event = F.col("as_event")
-    counts = (
+    sightings = (
         accepted_events(spark, source, settings, pace)
         .withColumn("as_event", F.explode(F.lit([True, False])))
         .select(
@@ -75,7 +82,9 @@ def stream_hourly_volume(
             F.when(~as_event, F.col("message_id")).alias("message_id"),
             (as_event & is_late).alias("is_late"),
         )
-        .dropDuplicates()
+    )
+    counts = (
+        first_sightings(sightings)
         .groupBy(*keys)
         .agg(
             F.count("event_id").alias("notifications"),

@@ -1,8 +1,10 @@
 """Starting streams and handing their batches to stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,6 +30,23 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each distinct key once, however much later it comes again. Without `keys`, whole rows.
+
+    Spark's streaming deduplication shuffles every row, which would send a storm of redeliveries
+    to one task. Repeats are therefore first dropped inside each Arrow batch.
+    """
+    names = list(keys or stream.columns)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("_at", [np.arange(len(batch))])
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(names)
+
+
 def for_each_batch(
     stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -6,6 +6,8 @@ All mail here is invented, and much of it is corrupted on purpose.
 from datetime import UTC, date, datetime, timedelta
 from random import Random
 
+from tests.helpers import event, reply
+
 LOADS = [99_999_990 + n for n in range(24)]
 ORDERS = [3_000_000 + n for n in range(26)]
 CARRIERS = ["T1", "T2", "T3", "T4", "T5"]
@@ -60,7 +62,7 @@ def odd_tables(seed):
     random = Random(seed)
     days = [date(2026, 1, 1) + timedelta(n) for n in range(151) if n != 39]
     return {
-        "email_events": _events(random),
+        "email_events": _events(random) + _habits(),
         **_shipments(random),
         "party_type": [(1, "Customers"), (2, "Carriers"), (3, "Carrier Agents")],
         "party": [
@@ -145,6 +147,19 @@ def _shipments(random):
     }
 
 
+def _habits():
+    """Tidy requests with a reply, which make candidates. One carrier changes its desk in April."""
+    events = []
+    for n in range(720):
+        load, days = LOADS[n % len(LOADS)], n * 125 // 720 - 30
+        desk = "eve" if load % 3 == 1 and days >= 58 else "ops"
+        address = f"{desk}@t{load % 3 + 1}.example"
+        thread = {"conversation_id": f"habit{n}", "subject": str(load)}
+        events.append(event(2 * n, 24 * days, recipients=[address], **thread))
+        events.append(reply(2 * n + 1, 24 * days + n % 7, sender=address, **thread))
+    return events
+
+
 def _events(random):
     def fill(template, load):
         order, reference = ORDERS[LOADS.index(load)], random.choice(REFERENCES)
@@ -163,7 +178,7 @@ def _events(random):
         partner = f"ops@t{load % 3 + 1}.example" if random.random() < 0.8 else random.choice(OUTSIDE)
         staff = random.choice(STAFF)
         sender, recipient = random.choice([(staff, partner)] * 3 + [(partner, staff)] * 2 + [STAFF[:2]])
-        event = {
+        row = {
             "conversation_id": f"c{thread}",
             "message_id": f"m{random.randrange(10**9)}",
             "subject": fill(random.choice(SUBJECTS), load),
@@ -187,9 +202,9 @@ def _events(random):
                 {"time_sent_utc": sent - timedelta(hours=4)},
                 {"mailboxes": random.choice(MAILBOXES)},
                 {"classification": random.choice(["TRACKING UPDATE", "Billing", ""])},
-                {random.choice(list(event)[2:]): None},
+                {random.choice(list(row)[2:]): None},
             ]
-            event = event | random.choices(changes, [8] + [1] * 8)[0]
-            events += [event | {"event_id": random.randrange(10**12)}] * random.choice([1, 1, 1, 2])
+            row = row | random.choices(changes, [8] + [1] * 8)[0]
+            events += [row | {"event_id": random.randrange(10**12)}] * random.choice([1, 1, 1, 2])
     random.shuffle(events)
     return events
