@@ -16,7 +16,7 @@ from haulmail.plans.contacts import (
     first_outreach_counts,
     with_first_names,
 )
-from haulmail.plans.profiles import automation_score, is_candidate, leading_recipients, profile
+from haulmail.plans.profiles import automation_score, is_candidate, profile, short_profile
 from haulmail.plans.stages import Stages
 from haulmail.reporting import reported
 from haulmail.settings import DEFAULT_SETTINGS, DEFAULT_THRESHOLDS, Settings, Thresholds
@@ -99,7 +99,7 @@ def candidate_summary(
         for level, counts in levels.items()
     )
     profiles = with_blank_rows(
-        per_carrier.unionByName(per_pair.drop("partycode")),
+        per_carrier.unionByName(per_pair.select(*per_carrier.columns)),
         [{"analysis_level": level} for level in levels],
     )
 
@@ -140,7 +140,7 @@ def automation_tiers(
     Requests to a 'high' carrier can go out unattended. For 'medium', the other candidates, a
     person approves the address, and for 'low' picks one of the three. 'too_few' lacks history.
     """
-    leading = leading_recipients(first_outreach_counts(Stages.open(spark, source, settings)), 3)
+    leading = short_profile(first_outreach_counts(Stages.open(spark, source, settings)), 3)
     share, total = F.col("top_recipient_pct"), F.col("total_emails")
     tier = (
         F.when((share > HIGH_TIER_PCT) & (total >= HIGH_TIER_TOTAL), "high")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmail.functions.addresses import OUTBOUND
+from haulmail.functions.addresses import INBOUND, OUTBOUND
 from haulmail.functions.expressions import sum_or_zero
 from haulmail.operators.aggregates import summary_rows
 from haulmail.operators.joins import lookup_join
@@ -17,9 +17,9 @@ from haulmail.plans import contacts
 from haulmail.plans.attribution import backfill, conversation_loads, with_owners
 from haulmail.plans.contacts import CARRIER
 from haulmail.plans.messages import report_funnel
-from haulmail.plans.profiles import RECIPIENT, SENDER, leading_recipients, profile
+from haulmail.plans.profiles import RECIPIENT, SENDER, profile, short_profile
 from haulmail.plans.stages import Stages
-from haulmail.reporting import report
+from haulmail.reporting import report, reported
 from haulmail.settings import DEFAULT_SETTINGS, Settings
 from haulmail.sources.flat_files import write_csv
 from haulmail.sources.warehouse import Source
@@ -41,7 +41,7 @@ def carrier_recipient_analysis(
 ) -> DataFrame:
     """Per carrier, the outside addresses that staff write to about its loads, follow-ups too."""
     counts = contacts.recipient_counts(Stages.open(spark, source, settings).enriched, CARRIER)
-    profiles = _publish(_short_profile(counts, RECIPIENT), RECIPIENT, CARRIER, output)
+    profiles = _publish(_listing(counts, RECIPIENT), RECIPIENT, CARRIER, output)
     _report_busiest(profiles)
     return profiles
 
@@ -55,7 +55,7 @@ def carrier_sender_analysis(
     """Per carrier, the outside addresses that write in about its loads, whoever they work for."""
     stages = Stages.open(spark, source, settings, internal_senders_only=False)
     counts = contacts.sender_counts(stages.enriched, CARRIER)
-    profiles = _publish(_short_profile(counts, SENDER), SENDER, CARRIER, output)
+    profiles = _publish(_listing(counts, SENDER), SENDER, CARRIER, output)
     _report_busiest(profiles)
     return profiles
 
@@ -70,7 +70,7 @@ def customer_set_recipient_analysis(
     keys = (*CARRIER, "partycode")
     messages = _with_customer_set(Stages.open(spark, source, settings).enriched)
     counts = contacts.recipient_counts(messages, keys)
-    return _publish(_short_profile(counts, RECIPIENT), RECIPIENT, keys, output)
+    return _publish(_listing(counts, RECIPIENT), RECIPIENT, keys, output)
 
 
 def customer_set_sender_analysis(
@@ -83,7 +83,7 @@ def customer_set_sender_analysis(
     keys = (*CARRIER, "partycode")
     stages = Stages.open(spark, source, settings, internal_senders_only=False)
     counts = contacts.sender_counts(_with_customer_set(stages.enriched), keys)
-    return _publish(_short_profile(counts, SENDER), SENDER, keys, output)
+    return _publish(_listing(counts, SENDER), SENDER, keys, output)
 
 
 def first_outreach_carrier_analysis(
@@ -96,7 +96,7 @@ def first_outreach_carrier_analysis(
     stages = Stages.open(spark, source, settings)
     with_owners(conversation_loads(stages.enriched), stages.links)
     report_funnel(stages.enriched)
-    profiles = _short_profile(contacts.first_outreach_counts(stages), RECIPIENT)
+    profiles = _listing(contacts.first_outreach_counts(stages), RECIPIENT)
     return _publish(contacts.with_first_names(profiles, stages.tables), RECIPIENT, CARRIER, output)
 
 
@@ -126,23 +126,34 @@ def top_carrier_contacts(
     source: Source,
     settings: Settings = DEFAULT_SETTINGS,
     top: int = 20,
-    recipients: int = 10,
+    addresses: int = 10,
 ) -> DataFrame:
-    """The `top` carriers most concentrated on one inbox, each with its main `recipients`."""
+    """The `top` carriers most concentrated on one inbox, each with its main recipients."""
     messages = Stages.open(spark, source, settings).matched(OUTBOUND)
-    leading = leading_recipients(contacts.recipient_counts(messages, ["carrier_code"]), recipients)
-    order = [-F.col("top_recipient_pct"), -F.col("total_emails"), "carrier_code"]
-    return (
-        top_rows(leading, order, top, "carrier_rank")
-        .select("*", F.posexplode(F.arrays_zip("recipients", "recipient_percentages")))
-        .select(
-            "carrier_rank",
-            (F.col("pos") + 1).alias("recipient_rank"),
-            "carrier_code",
-            "total_emails",
-            F.col("col.recipients").alias("recipient_email"),
-            F.col("col.recipient_percentages").alias("recipient_pct"),
-        )
+    counts = contacts.recipient_counts(messages, ["carrier_code"])
+    return _most_concentrated(counts, RECIPIENT, top, addresses)
+
+
+def top_carrier_senders(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULT_SETTINGS,
+    top: int = 20,
+    addresses: int = 10,
+) -> DataFrame:
+    """The `top` carriers whose incoming mail most comes from one sender, with their main ones."""
+    messages = Stages.open(spark, source, settings, internal_senders_only=False).matched(INBOUND)
+    counts = contacts.sender_counts(messages, ["carrier_code"])
+    return _most_concentrated(counts, SENDER, top, addresses)
+
+
+def high_concentration_pairs(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The carrier-customer pairs that have a dedicated contact, however little mail shows it."""
+    pairs = profile(contacts.customer_counts(Stages.open(spark, source, settings)))
+    return pairs.where(_is_dedicated()).select(
+        *CARRIER, "partycode", "top_recipient_email", "top_recipient_pct", "total_emails"
     )
 
 
@@ -176,17 +187,35 @@ def _is_dedicated() -> Column:
     return F.col("top_recipient_pct") >= DEDICATED_PCT
 
 
+def _most_concentrated(counts: DataFrame, role: str, top: int, addresses: int) -> DataFrame:
+    order = [-F.col(f"top_{role}_pct"), -F.col("total_emails"), "carrier_code"]
+    return (
+        top_rows(short_profile(counts, addresses, role), order, top, "carrier_rank")
+        .select("*", F.posexplode(F.arrays_zip(f"{role}s", f"{role}_percentages")))
+        .select(
+            "carrier_rank",
+            (F.col("pos") + 1).alias(f"{role}_rank"),
+            "carrier_code",
+            "total_emails",
+            F.col(f"col.{role}s").alias(f"{role}_email"),
+            F.col(f"col.{role}_percentages").alias(f"{role}_pct"),
+        )
+    )
+
+
 def _with_customer_set(matched: DataFrame) -> DataFrame:
     customers = F.nullif(F.concat_ws(",", "partycodes_final"), F.lit(""))
     return backfill(matched).withColumn("partycode", F.coalesce(customers, F.lit(NO_CUSTOMER)))
 
 
-def _short_profile(counts: DataFrame, role: str) -> DataFrame:
+def _listing(counts: DataFrame, role: str) -> DataFrame:
     return profile(counts, role).drop(f"top_{role}_email", "top_emails")
 
 
 def _publish(profiles: DataFrame, role: str, keys: Sequence[str], output: str | None) -> DataFrame:
-    profiles = materialize(profiles, "profiles")
+    totals = {"profiles": F.count("*"), "total_emails": sum_or_zero("total_emails")}
+    with reported(profiles, f"{role} profiles", **totals) as rows:
+        profiles = materialize(rows, "profiles")
     by_concentration = profiles.orderBy(F.desc(f"top_{role}_pct"), F.desc("total_emails"), *keys)
     write_csv(by_concentration, output or scratch_path(profiles.sparkSession, "profiles.csv"))
     return profiles

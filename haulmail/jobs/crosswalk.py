@@ -29,6 +29,20 @@ def load_crosswalk(
     )
 
 
+def crosswalk_profile(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """One row on the size of the crosswalk and on how many numbers its entries have."""
+    return load_crosswalk(spark, source, settings).agg(
+        F.count("*").alias("entries"),
+        F.count_distinct("loadnumber").alias("loads"),
+        F.count_distinct("partycode").alias("customers"),
+        F.count_distinct("carrier_code").alias("carriers"),
+        F.avg(F.size("refnums")).alias("avg_refnums"),
+        F.max(F.size("refnums")).alias("max_refnums"),
+    )
+
+
 def refnum_lookup(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -109,7 +123,9 @@ def time_aware_reference_match(
     """
     stages = Stages.open(spark, source, settings)
     mentions = stages.searched().select(
-        "message_id", F.col("time_sent_utc").alias("time"), F.explode(all_identifiers()).alias("refnum")
+        "message_id",
+        F.col("time_sent_utc").alias("time"),
+        F.explode(all_identifiers()).alias("refnum"),
     )
     greatest = stages.lookup.selectExpr("refnum", "loadnumber AS lookup_loadnumber")
     matches = lookup_join(mentions, greatest, ["refnum"], "inner")

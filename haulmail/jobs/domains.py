@@ -69,8 +69,9 @@ def cross_carrier_recipients(
     domains = F.array_distinct(F.transform("external_recipients", domain_of))
     sent = stages.matched(OUTBOUND).where("carrier_code IS NOT NULL")
     owners = address_book.carrier_domains(stages.tables)
+    per_domain = sent.withColumn("domain_name", F.explode(domains))
     return (
-        lookup_join(sent.withColumn("domain_name", F.explode(domains)), owners, ["domain_name"], "inner")
+        lookup_join(per_domain, owners, ["domain_name"], "inner")
         .where(~F.array_contains("carrier_codes", F.col("owner_code")))
         .groupBy("carrier_code", "domain_name", "owner_code")
         .agg(

@@ -7,6 +7,7 @@ from haulmail.functions.expressions import sum_or_zero
 from haulmail.functions.ratios import percent
 from haulmail.operators.aggregates import distribution, explode_once
 from haulmail.plans import attribution
+from haulmail.plans.extract import with_event_columns
 from haulmail.plans.matching import is_matched, match_figures
 from haulmail.plans.messages import in_thread_order
 from haulmail.plans.stages import Stages
@@ -80,6 +81,28 @@ def match_count_distribution(
     return distribution(matched.where(is_matched()), "match_count", "messages")
 
 
+def unmatched_messages(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The messages that name no known shipment, with their subjects, to see what is being missed.
+
+    The ``reason`` is 'unknown_number' if something with a digit was found, which points to a typo
+    or a gap in the crosswalk, and otherwise 'no_number'.
+    """
+    stages = Stages.open(spark, source, settings)
+    found = F.col("extracted_identifiers")
+    unmatched = stages.matched().where(~is_matched())
+    has_number = F.exists(found, lambda identifier: identifier.rlike(r"\p{Nd}"))
+    return with_event_columns(unmatched, stages.events, settings, "subject").select(
+        "message_id",
+        "conversation_id",
+        "direction",
+        "subject",
+        found,
+        F.when(has_number, "unknown_number").otherwise("no_number").alias("reason"),
+    )
+
+
 def conversation_backfill(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

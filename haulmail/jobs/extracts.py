@@ -16,7 +16,12 @@ from haulmail.plans.stages import Stages
 from haulmail.reporting import report, reported
 from haulmail.settings import DEFAULT_SETTINGS, Settings
 from haulmail.sources import flat_files
-from haulmail.sources.sql_files import EMAIL_EXTRACT_SQL, run_sql_file, standard_parameters
+from haulmail.sources.sql_files import (
+    EMAIL_EXTRACT_SQL,
+    REFERENCE_EXTRACT_SQL,
+    run_sql_file,
+    standard_parameters,
+)
 from haulmail.sources.warehouse import Source, open_source
 from haulmail.sources.workspace import scratch_path
 
@@ -110,6 +115,16 @@ def sql_file_export(
         return flat_files.write_by_suffix(rows, output, replace=True)
 
 
+def reference_sql_export(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULT_SETTINGS,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the stored SQL form of `load_reference_extract` through `sql_file_export`."""
+    return sql_file_export(spark, source, settings, REFERENCE_EXTRACT_SQL, output=output)
+
+
 def spreadsheet_export(
     spark: SparkSession,
     source: Source,

@@ -6,13 +6,14 @@ These jobs include conversations of a single message: mail that nobody answered
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmail.functions.addresses import OUTBOUND
+from haulmail.functions.addresses import INBOUND, OUTBOUND
 from haulmail.functions.ratios import percent
 from haulmail.functions.times import hours_after, whole_seconds_between
 from haulmail.operators.aggregates import median_and_sums
 from haulmail.operators.joins import look_up_elements, lookup_join
 from haulmail.operators.ordering import first_per_key, join_next
 from haulmail.plans.address_book import CARRIER_ROLE, CUSTOMER_ROLE, listed_roles
+from haulmail.plans.messages import goes, with_first_outreach
 from haulmail.plans.replies import pair_with_replies
 from haulmail.plans.stages import Stages
 from haulmail.settings import DEFAULT_SETTINGS, Settings
@@ -52,6 +53,48 @@ def contact_response_rates(
     )
 
 
+def fallback_contact_outcomes(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Which addresses staff turn to when a first outreach stays unanswered, and if that works.
+
+    An attempt is a conversation in which staff first wrote to the address after the first
+    outreach, while nobody outside had answered yet. It succeeds if that address writes later.
+    """
+    stages = Stages.open(spark, source, settings, multi_message_only=False)
+    messages = with_first_outreach(stages.enriched)
+    sent = F.col("time_sent_utc")
+    is_answer = goes(INBOUND) & (sent > F.col("first_outreach_utc"))
+    threads = messages.groupBy("conversation_id").agg(
+        F.min(F.when(F.col("is_first_outreach"), F.col("carrier_code"))).alias("carrier_code"),
+        F.min("first_outreach_utc").alias("opened"),
+        F.min(F.when(is_answer, sent)).alias("answered"),
+    )
+    partners = F.when(goes(OUTBOUND), F.col("external_recipients")).otherwise(
+        F.array_compact(F.array("external_sender"))
+    )
+    addresses = (
+        stages.enriched.withColumn("fallback_email", F.explode(partners))
+        .groupBy("conversation_id", "fallback_email")
+        .agg(
+            F.min(F.when(goes(OUTBOUND), sent)).alias("asked"),
+            F.max(F.when(goes(INBOUND), sent)).alias("last_heard"),
+        )
+    )
+    replies = F.count_if(F.col("last_heard") > F.col("asked"))
+    return (
+        lookup_join(addresses, threads, ["conversation_id"], "inner")
+        .where("carrier_code IS NOT NULL AND asked > opened")
+        .where("answered IS NULL OR answered > asked")
+        .groupBy("carrier_code", "fallback_email")
+        .agg(
+            F.count("*").alias("attempts"),
+            replies.alias("replies"),
+            percent(replies, F.count("*")).alias("success_pct"),
+        )
+    )
+
+
 def customer_request_handoffs(
     spark: SparkSession,
     source: Source,
@@ -75,13 +118,9 @@ def customer_request_handoffs(
         load = F.explode("loadnumbers").alias("loadnumber")
         return rows.select(load, "time_sent_utc", "message_id", "conversation_id")
 
-    openers = first_per_key(
-        messages.selectExpr(
-            "conversation_id", "time_sent_utc", "message_id", "loadnumbers", "external_sender address"
-        ),
-        ["conversation_id"],
-        ["time_sent_utc", "message_id"],
-    )
+    order = ["time_sent_utc", "message_id"]
+    slim = messages.selectExpr("conversation_id", *order, "loadnumbers", "external_sender address")
+    openers = first_per_key(slim, ["conversation_id"], order)
     requests = per_load(lookup_join(openers, customers, ["address"], "inner"))
     outreaches = messages.where("is_outreach AND match_count > 0")
     addressed = look_up_elements(outreaches, "message_id", "external_recipients", carriers, "to")

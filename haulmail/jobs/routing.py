@@ -4,10 +4,12 @@ A contact here is one outside address of one first outreach that names a carrier
 """
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulmail.functions.expressions import sum_or_zero
 from haulmail.functions.ratios import confidence_score, percent
 from haulmail.functions.times import (
     midnight,
@@ -17,7 +19,7 @@ from haulmail.functions.times import (
     utc_month,
     utc_weekday,
 )
-from haulmail.operators.aggregates import explode_once
+from haulmail.operators.aggregates import RowSpec, explode_once, summary_rows
 from haulmail.operators.joins import lookup_join
 from haulmail.plans.contacts import with_equipment
 from haulmail.plans.profiles import count_addresses, is_routable, most_used, profile
@@ -145,7 +147,48 @@ def routing_backtest(
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
     """Choose addresses from the mail before `holdout_start` and see if staff used them later."""
-    outreaches = Stages.open(spark, source, settings).first_outreaches
+    carriers = _backtest(Stages.open(spark, source, settings).first_outreaches, holdout_start)
+    return carriers.where(is_routable(thresholds)).select(
+        "carrier_code",
+        "routed_email",
+        F.col("total_emails").alias("history_contacts"),
+        "later_outreaches",
+        "hits",
+        percent(F.col("hits"), F.col("later_outreaches")).alias("accuracy_pct"),
+    )
+
+
+def threshold_backtest(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULT_SETTINGS,
+    holdout_start: date = HOLDOUT_START,
+    min_totals: tuple[int, ...] = (5, 10, 20),
+    min_top_pcts: tuple[int, ...] = (50, 70, 80, 90),
+) -> DataFrame:
+    """For each pair of thresholds, how much later mail `routing_backtest` covers and gets right.
+
+    Stricter thresholds buy accuracy with coverage; this shows the price.
+    """
+
+    def outcome(min_total: int, min_top_pct: int) -> RowSpec:
+        routable = is_routable(Thresholds(min_total, min_top_pct))
+        routed = sum_or_zero(F.when(routable, F.col("later_outreaches")))
+        return {
+            "min_total": min_total,
+            "min_top_pct": min_top_pct,
+            "carriers": F.count_if(routable),
+            "routed_outreaches": routed,
+            "coverage_pct": percent(routed, F.sum("later_outreaches")),
+            "accuracy_pct": percent(F.sum(F.when(routable, F.col("hits"))), routed),
+        }
+
+    carriers = _backtest(Stages.open(spark, source, settings).first_outreaches, holdout_start)
+    return summary_rows(carriers, [outcome(*pair) for pair in product(min_totals, min_top_pcts)])
+
+
+def _backtest(outreaches: DataFrame, holdout_start: date) -> DataFrame:
+    """Per carrier, the profile of its history and how its top address fared afterwards."""
     is_later = F.col("time_sent_utc") >= midnight(holdout_start)
     addresses = (
         explode_once(outreaches, "contacts", "address")
@@ -157,7 +200,7 @@ def routing_backtest(
             F.count_if(is_later & F.col("is_lead")).alias("later_outreaches"),
         )
     )
-    carriers = addresses.groupBy("carrier_code").agg(
+    return addresses.groupBy("carrier_code").agg(
         most_used().alias("routed_email"),
         F.max("emails").alias("top_emails"),
         F.sum("emails").alias("total_emails"),
@@ -165,14 +208,6 @@ def routing_backtest(
         F.sum("later_outreaches").alias("later_outreaches"),
         most_used("later_contacts").alias("hits"),
     )
-    return carriers.where(is_routable(thresholds)).select(
-        "carrier_code",
-        "routed_email",
-        F.col("total_emails").alias("history_contacts"),
-        "later_outreaches",
-        "hits",
-        percent(F.col("hits"), F.col("later_outreaches")).alias("accuracy_pct"),
-    )
 
 
 def candidate_monthly_refresh(
@@ -210,13 +245,14 @@ def _refresh_routes(
     )
     new = profile(so_far).where(is_routable(thresholds)).alias("new")
     qualifies = F.isnotnull("new.total_emails")
+    address = F.coalesce("new.top_recipient_email", "old.top_recipient_email")
     routes = new.join(table.read().alias("old"), "carrier_code", "full").select(
         "carrier_code",
         F.when(qualifies, "active").otherwise("removed").alias("status"),
         F.coalesce("first_month", F.lit(month)).alias("first_month"),
         F.when(qualifies, month).otherwise(F.col("last_month")).alias("last_month"),
         (F.zeroifnull("months_qualified") + qualifies.cast("int")).alias("months_qualified"),
-        F.coalesce("new.top_recipient_email", "old.top_recipient_email").alias("top_recipient_email"),
+        address.alias("top_recipient_email"),
         F.coalesce("top_emails", "top_contacts").alias("top_contacts"),
         F.coalesce("total_emails", "total_contacts").alias("total_contacts"),
     )

@@ -15,6 +15,8 @@ from haulmail.sources.workspace import materialize
 # The kernel below travels with the plan, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ENDS = ("one", "other")
+
 
 def clusters(memberships: DataFrame) -> DataFrame:
     """``(member, cluster, members, groups)``: the sets of members that chains of groups connect.
@@ -65,9 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """``(node, leader)``: the best of what each partition of the edges can offer the node."""
-    ranked = edges.selectExpr(
-        "one", "other", f"xxhash64({step}, one) AS one_rank", f"xxhash64({step}, other) AS other_rank"
-    )
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(step), end) for end in _ENDS})
     offers = ranked.mapInArrow(_local_leaders, "node string, leader string, rank bigint")
     best = offers.groupBy("node").agg(F.expr("min(struct(rank, leader)).leader AS leader"))
     return materialize(best, "leaders")
@@ -100,7 +100,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("one", "other"):
+    for end in _ENDS:
         edges = lookup_join(edges, leaders.toDF(end, f"{end}_leader"), [end])
     remaining = edges.where("one_leader != other_leader").selectExpr(
         "least(one_leader, other_leader) AS one", "greatest(one_leader, other_leader) AS other"

@@ -4,6 +4,7 @@ None of them asks for a broadcast. Spark chooses one when it has measured a side
 shuffles otherwise.
 """
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +25,13 @@ def lookup_join(
 
     The key columns must have the same types on both sides.
     """
-    route = F.xxhash64(F.lit(" ".join(lookup.columns)), *keys).alias("_route")
-    joined = rows.select("*", route).join(lookup.select("*", route), ["_route", *keys], how)
-    return joined.drop("_route")
+    # The seed differs between lookups, so two joins in a row share no partitioning either.
+    seed = zlib.crc32(" ".join(lookup.columns).encode())
+    theirs = {key: f"_{key}_there" for key in keys}
+    hashes = [f"xxhash64({seed}, {', '.join(side)})" for side in (keys, theirs.values())]
+    condition = " AND ".join(f"{left} = {right}" for left, right in [hashes, *theirs.items()])
+    joined = rows.join(lookup.withColumnsRenamed(theirs), F.expr(condition), how)
+    return joined.drop(*theirs.values())
 
 
 def fan_out_join(

@@ -83,7 +83,9 @@ def attribute_to_loads(matched: DataFrame, loads: DataFrame) -> DataFrame:
         "message_id",
         load.alias("loadnumber_final"),
         "conversation_id",
-        *[F.col(name).alias(f"{name}_final") for name in ("partycode", "carrier_code", "carrier_name")],
+        F.col("partycode").alias("partycode_final"),
+        F.col("carrier_code").alias("carrier_code_final"),
+        F.col("carrier_name").alias("carrier_name_final"),
         F.coalesce(F.array_contains("loadnumbers", load), F.lit(False)).alias("is_own_load"),
     )
 

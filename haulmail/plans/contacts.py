@@ -61,8 +61,6 @@ def with_equipment(matched: DataFrame, tables: Warehouse) -> DataFrame:
         .groupBy(F.struct("loadnumber", "carrier_code").alias("booking"))
         .agg(F.collect_set("equipment_type").alias("types"))
     )
-    bookings = F.transform(
-        "loadnumbers", lambda load: F.struct(load.cast("bigint").alias("loadnumber"), "carrier_code")
-    )
+    bookings = F.expr("filter(load_carriers, named -> named.carrier_code = carrier_code)")
     found = look_up_elements(matched, "message_id", bookings, booked, "equipment_types")
     return found.withColumn("equipment_types", sorted_set(F.flatten("equipment_types.types")))

@@ -57,8 +57,8 @@ def profile(counts: DataFrame, role: str = RECIPIENT) -> DataFrame:
     )
 
 
-def leading_recipients(counts: DataFrame, length: int) -> DataFrame:
-    """A short profile: ``total_emails`` and only the first `length` elements of the two lists."""
+def short_profile(counts: DataFrame, length: int, role: str = RECIPIENT) -> DataFrame:
+    """The total and top share of `profile`, and only the first `length` entries of its lists."""
     keys = _group_columns(counts)
     # A group's total is ranked along with its addresses, and comes first.
     with_totals = counts.groupingSets([[*keys, "address"], keys], *keys, "address").agg(
@@ -76,10 +76,10 @@ def leading_recipients(counts: DataFrame, length: int) -> DataFrame:
     )
     return groups.select(
         *keys,
-        F.col("ranking.address").alias("recipients"),
-        F.transform("ranking.emails", _share).alias("recipient_percentages"),
+        F.col("ranking.address").alias(f"{role}s"),
+        F.transform("ranking.emails", _share).alias(f"{role}_percentages"),
         "total_emails",
-        _share(F.get("ranking.emails", 0)).alias("top_recipient_pct"),
+        _share(F.get("ranking.emails", 0)).alias(f"top_{role}_pct"),
     )
 
 

@@ -112,17 +112,18 @@ def load_references(tables: Warehouse, links: DataFrame) -> DataFrame:
     typed_in = (
         live(tables["reference_number"])
         .where(F.col("entityid") == ORDER_PARTY_ENTITY)
-        .select("foreignid", "ref_value")
+        .selectExpr("foreignid AS orderpartyid", "ref_value")
     )
-    numbers = [F.col("loadnumber").cast("string"), F.col("ordernumber").cast("string")]
-    refnums = F.when(F.isnull("foreignid"), F.array(*numbers)).otherwise(
-        F.array(*numbers, "ref_value")
-    )
-    return links.join(typed_in, F.col("orderpartyid") == F.col("foreignid"), "left").select(
+    # One extra row per order party stands for its load and order numbers. That keeps the join an
+    # inner one, in which Spark can split a hot key on either side.
+    numbered = live(tables["order_party"]).selectExpr("orderpartyid", "true AS for_numbers")
+    refnums = "if(for_numbers, array(string(loadnumber), string(ordernumber)), array(ref_value))"
+    sources = typed_in.unionByName(numbered, allowMissingColumns=True)
+    return links.join(sources, "orderpartyid").selectExpr(
         "loadnumber",
         "partycode",
         "partyname",
-        F.explode(refnums).alias("refnum"),
+        f"explode({refnums}) AS refnum",
         "carrier_code",
         "carrier_name",
     )

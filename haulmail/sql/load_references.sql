@@ -18,19 +18,23 @@ order_customers AS (
         AND customer_order.is_deleted = 0
 ),
 
-typed_in AS (
-    SELECT foreignid AS orderpartyid, array(ref_value) AS own_reference
+-- The second branch stands for an order party's load and order numbers.
+reference_sources AS (
+    SELECT foreignid AS orderpartyid, array(ref_value) AS typed_in
     FROM reference_number
     WHERE entityid = 2 AND is_deleted = 0
+    UNION ALL
+    SELECT orderpartyid, NULL
+    FROM order_party
 ),
 
 numbers AS (
     SELECT DISTINCT loadnumber, partycode, partyname, refnum
     FROM orders_on_loads
     JOIN order_customers USING (customerordernumber)
-    LEFT JOIN typed_in USING (orderpartyid)
+    JOIN reference_sources USING (orderpartyid)
     LATERAL VIEW explode(
-        array(STRING(loadnumber), STRING(customerordernumber)) || coalesce(own_reference, array())
+        coalesce(typed_in, array(STRING(loadnumber), STRING(customerordernumber)))
     ) AS refnum
 ),
 

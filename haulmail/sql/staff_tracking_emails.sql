@@ -42,6 +42,7 @@ described AS (
     JOIN (SELECT /*+ REBALANCE */ * FROM exchanges) USING (conversation_id)
 ),
 
+-- One row per day, which bounds the broadcast below.
 calendar AS (
     SELECT
         calendar_date AS sent_date,
@@ -54,7 +55,7 @@ calendar AS (
     FROM dim_date
 )
 
-SELECT
+SELECT /*+ BROADCAST(calendar) */
     event_id,
     conversation_id,
     message_id,

@@ -54,6 +54,10 @@ def _top(contacts):
     return ranked(contact.address for contact in contacts)[0]
 
 
+def _later_outreaches(contacts):
+    return {c.message_id: c.external_recipients for c in contacts if c.time_sent_utc >= HOLDOUT}
+
+
 def _median(values):
     return float(median(values)) if values else None
 
@@ -125,22 +129,26 @@ def candidate_summary(model):
         )
 
 
+def _most_concentrated(profiles, role):
+    names = f"carrier_rank {role}_rank carrier_code total_emails {role}_email {role}_pct".split()
+    best = sorted(profiles, key=lambda p: (-p[f"top_{role}_pct"], -p.total_emails, p.carrier_code))
+    for rank, p in enumerate(best[:20], 1):
+        for at, entry in enumerate(zip(p[f"{role}s"][:10], p[f"{role}_percentages"]), 1):
+            yield Row(zip(names, (rank, at, p.carrier_code, p.total_emails, *entry)))
+
+
 def top_carrier_contacts(model):
-    profiles = sorted(
-        carrier_recipient_analysis(model),
-        key=lambda p: (-p.top_recipient_pct, -p.total_emails, p.carrier_code),
-    )
-    return [
-        Row(
-            carrier_rank=rank,
-            recipient_rank=at + 1,
-            **p.pick("carrier_code total_emails"),
-            recipient_email=address,
-            recipient_pct=p.recipient_percentages[at],
-        )
-        for rank, p in enumerate(profiles[:20], 1)
-        for at, address in enumerate(p.recipients[:10])
-    ]
+    return _most_concentrated(carrier_recipient_analysis(model), "recipient")
+
+
+def top_carrier_senders(model):
+    return _most_concentrated(carrier_sender_analysis(model), "sender")
+
+
+def high_concentration_pairs(model):
+    columns = f"{CARRIER} partycode top_recipient_email top_recipient_pct total_emails"
+    pairs = carrier_customer_recipient_analysis(model)
+    return [pair.pick(columns) for pair in pairs if pair.top_recipient_pct >= 80]
 
 
 def concentration_bands(model):
@@ -282,11 +290,11 @@ def outreach_time_patterns(model):
             )
 
 
-def routing_backtest(model):
+def routing_backtest(model, min_total=10, min_top_pct=70):
     for carrier, contacts in grouped(model.contacts, "carrier_code").items():
         history = [contact for contact in contacts if contact.time_sent_utc < HOLDOUT]
-        later = {c.message_id: c.external_recipients for c in contacts if c.time_sent_utc >= HOLDOUT}
-        if len(history) >= 10 and 10 * _top(history)[1] >= 7 * len(history):
+        later = _later_outreaches(contacts)
+        if len(history) >= min_total and 100 * _top(history)[1] >= min_top_pct * len(history):
             routed = _top(history)[0]
             hits = sum(routed in recipients for recipients in later.values())
             yield Row(
@@ -299,6 +307,20 @@ def routing_backtest(model):
             )
 
 
+def threshold_backtest(model):
+    for total, share in product((5, 10, 20), (50, 70, 80, 90)):
+        carriers = list(routing_backtest(model, total, share))
+        routed = sum(carrier.later_outreaches for carrier in carriers)
+        yield Row(
+            min_total=total,
+            min_top_pct=share,
+            carriers=len(carriers),
+            routed_outreaches=routed,
+            coverage_pct=pct(routed, len(_later_outreaches(model.contacts))),
+            accuracy_pct=pct(sum(carrier.hits for carrier in carriers), routed),
+        )
+
+
 def outreach_replies(model):
     model = model.with_single_messages
     written_by = grouped(model.messages, "conversation_id external_sender")
@@ -333,6 +355,28 @@ def contact_response_rates(model):
         )
 
 
+def fallback_contact_outcomes(model):
+    attempts = []
+    for thread in grouped(model.with_single_messages.enriched, "conversation_id").values():
+        ways, opened = grouped(thread, "direction"), thread[0].first_outreach_utc
+        requests = [m.plus(to=to) for m in ways["outbound"] for to in m.external_recipients]
+        for carrier in distinct(m.carrier_code for m in thread if m.is_first_outreach)[:1]:
+            for address, rows in grouped(requests, "to").items():
+                asked = min(m.time_sent_utc for m in rows)
+                answered = any(opened < m.time_sent_utc <= asked for m in ways["inbound"])
+                heard = address in {m.external_sender for m in thread if m.time_sent_utc > asked}
+                if asked > opened and not answered:
+                    attempts.append(Row(carrier_code=carrier, fallback_email=address, heard=heard))
+    for rows in grouped(attempts, "carrier_code fallback_email").values():
+        replies = sum(row.heard for row in rows)
+        yield rows[0].pick(
+            "carrier_code fallback_email",
+            attempts=len(rows),
+            replies=replies,
+            success_pct=pct(replies, len(rows)),
+        )
+
+
 def customer_request_handoffs(model):
     messages = model.with_single_messages.enriched
     handoffs = [

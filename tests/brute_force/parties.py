@@ -55,7 +55,8 @@ def cross_carrier_recipients(model):
 
 def external_sender_roles(model):
     listed = grouped([address for address in model.roles if "@" in address], text.domain)
-    for sender, n in Counter(m.external_sender for m in model.messages if m.external_sender).items():
+    senders = Counter(m.external_sender for m in model.messages if m.external_sender)
+    for sender, n in senders.items():
         colleagues = {model.roles[address] for address in listed[text.domain(sender)]}
         if sender in model.roles:
             role, basis = model.roles[sender], "address"

@@ -18,6 +18,10 @@ def sql_file_export(model):
     return [row for row in model.extract if row.sender_is_org]
 
 
+def reference_sql_export(model):
+    return model.references
+
+
 def newline_free_extract(model):
     texts = "conversation_id message_id subject email_text sender sender_domain classification"
     return [
@@ -168,6 +172,18 @@ def load_crosswalk(model):
     ]
 
 
+def crosswalk_profile(model):
+    rows = load_crosswalk(model)
+    yield Row(
+        entries=len(rows),
+        loads=count_distinct(rows, "loadnumber"),
+        customers=count_distinct(rows, "partycode"),
+        carriers=count_distinct(rows, "carrier_code"),
+        avg_refnums=mean(len(row.refnums) for row in rows),
+        max_refnums=max((len(row.refnums) for row in rows), default=None),
+    )
+
+
 def refnum_lookup(model):
     for refnum, row in model.lookup.items():
         yield Row(refnum=refnum, **row.pick("loadnumber partycode carrier_code carrier_name"))
@@ -194,8 +210,7 @@ def multi_carrier_loads(model):
 
 
 def missing_crosswalk_loads(model):
-    mentions = [m.pick("conversation_id", x=x) for m in model.enriched for x in m.extracted_identifiers]
-    mentions = grouped(mentions, "x")
+    mentions = grouped([m.plus(x=x) for m in model.enriched for x in m.extracted_identifiers], "x")
     known = {row.loadnumber for row in model.references}
     for load in distinct(row.loadnumber for row in model.table("activity")):
         if load not in known and (rows := mentions[str(load)]):
@@ -289,6 +304,16 @@ def match_count_distribution(model):
         yield Row(match_count=value, messages=n, share_pct=pct(n, counts.total()))
 
 
+def unmatched_messages(model):
+    for m in model.enriched:
+        if not m.match_count:
+            has_number = any(map(str.isdecimal, "".join(m.extracted_identifiers)))
+            yield m.pick(
+                "message_id conversation_id direction subject extracted_identifiers",
+                reason="unknown_number" if has_number else "no_number",
+            )
+
+
 def conversation_backfill(model):
     columns = """message_id conversation_id time_sent_utc match_count carrier_code donor_message_id
         loadnumbers_final partycodes_final carrier_code_final carrier_name_final"""

@@ -6,9 +6,10 @@ All mail here is invented, and much of it is corrupted on purpose.
 from datetime import UTC, date, datetime, timedelta
 from random import Random
 
-from tests.helpers import event, reply
+from tests.helpers import NOON, event, reply
 
 LOADS = [99_999_990 + n for n in range(24)]
+TIDY_LOAD = 90_000_000
 ORDERS = [3_000_000 + n for n in range(26)]
 CARRIERS = ["T1", "T2", "T3", "T4", "T5"]
 REFERENCES = ["PO-1000001", "po-1000002", "BOL2000003", " BOL2000004", "OAD", "N/A", "", None]
@@ -34,7 +35,7 @@ MALFORMED = [
 ]
 BODIES = [
     "<p>Load&nbsp;#: {load}</p><!-- {other} --><script>{other}</script>",
-    'Hi,\r\nref {reference}, "quoted", back\\slash 🚚\r\nThis message is confidential {other}\r\nBye',
+    'ref {reference}, "quoted", back\\slash 🚚\r\nThis message is confidential {other}\r\nBye',
     "From: a@b.example\n{load}",
     "<HEAD><title>{other}</title></HEAD>order {order}<br>To: x<a href='{other}",
     "a < b &amp;lt; BRK{load}\nL-{other}",
@@ -44,7 +45,7 @@ BODIES = [
     "thanks",
     "thanks",
 ]
-SUBJECTS = ["#{load}", "RE: {load}", "{order}", "Load {load}", "{reference}\n ", "a,\r\"b\"", "", " "]
+SUBJECTS = ["#{load}", "RE: {load}", "{order}", "Load {load}", "{reference}\n ", 'a,\r"b"', "", " "]
 MAILBOXES = [
     None,
     [],
@@ -80,7 +81,7 @@ def odd_tables(seed):
             (14, "T3", "Tow", 2, 0),
             (15, "T3", "Tow", 2, 0),
             (16, "T4", "Agent", 3, 0),
-            (17, "T6", "Idle", 2, 0),
+            (17, "T6", "Tidy", 2, 0),
         ],
         "party_contact": [
             (" OPS@t1.example ", "T1"),
@@ -119,40 +120,45 @@ def _shipments(random):
     def created():
         return mostly(datetime(*random.choice(DAYS[:4]), tzinfo=UTC) + timedelta(hours=24), None)
 
+    def party():
+        return random.choice([1, 1, 1, 2, 3, 3, 4, 5, 6, 7, None])
+
+    activity = [
+        (mostly(load, None), mostly(order, None, *ORDERS), created(), deleted())
+        for load, order in list(zip(LOADS, ORDERS)) * 2
+    ]
+    orders = [(n, order, deleted()) for n, order in enumerate([*ORDERS, ORDERS[0], None])]
+    parties = [(n, mostly(n % 28, None, 99), party(), deleted()) for n in range(70)]
+    references = [
+        (mostly(random.randrange(75), None), mostly(2, 3, None), reference, deleted())
+        for reference in REFERENCES * 6
+    ]
+    bookings = [
+        (
+            mostly(load, None, 5),
+            mostly(CARRIERS[load % 3], None, *CARRIERS),
+            mostly(False, True, None),
+            mostly(True, False, None),
+            random.choice(["Van", "Van", "van", "Reefer", None]),
+        )
+        for load in LOADS * 3
+    ]
+    backdated = (LOADS[0], ORDERS[1], datetime(2025, 12, 1, tzinfo=UTC), 0)
     return {
-        "activity": [
-            (mostly(load, None), mostly(order, None, *ORDERS), created(), deleted())
-            for load, order in list(zip(LOADS, ORDERS)) * 2
-        ]
-        + [(LOADS[0], ORDERS[1], datetime(2025, 12, 1, tzinfo=UTC), 0)],
-        "customer_order": [(n, order, deleted()) for n, order in enumerate([*ORDERS, ORDERS[0], None])],
-        "order_party": [
-            (n, mostly(n % 28, None, 99), random.choice([1, 1, 1, 2, 3, 3, 4, 5, 6, 7, None]), deleted())
-            for n in range(70)
-        ],
-        "reference_number": [
-            (mostly(random.randrange(75), None), mostly(2, 3, None), reference, deleted())
-            for reference in REFERENCES * 6
-        ],
-        "load_book": [
-            (
-                mostly(load, None, 5),
-                mostly(CARRIERS[load % 3], None, *CARRIERS),
-                mostly(False, True, None),
-                mostly(True, False, None),
-                random.choice(["Van", "Van", "van", "Reefer", None]),
-            )
-            for load in LOADS * 3
-        ],
+        "activity": [*activity, backdated, (TIDY_LOAD, 1, NOON, 0)],
+        "customer_order": [*orders, (100, 1, 0)],
+        "order_party": [*parties, (100, 100, 4, 0)],
+        "reference_number": references,
+        "load_book": [*bookings, (TIDY_LOAD, "T6", False, True, None)],
     }
 
 
 def _habits():
-    """Tidy requests with a reply, which make candidates. One carrier changes its desk in April."""
+    """Tidy requests with a reply, which make candidates. One carrier changes its desk in March."""
     events = []
     for n in range(720):
-        load, days = LOADS[n % len(LOADS)], n * 125 // 720 - 30
-        desk = "eve" if load % 3 == 1 and days >= 58 else "ops"
+        load, days = [*LOADS, TIDY_LOAD][n % 25], n * 125 // 720 - 30
+        desk = "eve" if load % 3 == 1 and days >= 45 else "ops"
         address = f"{desk}@t{load % 3 + 1}.example"
         thread = {"conversation_id": f"habit{n}", "subject": str(load)}
         events.append(event(2 * n, 24 * days, recipients=[address], **thread))
@@ -162,8 +168,8 @@ def _habits():
 
 def _events(random):
     def fill(template, load):
-        order, reference = ORDERS[LOADS.index(load)], random.choice(REFERENCES)
-        return template.format(load=load, other=random.choice(LOADS), order=order, reference=reference)
+        unrelated = {"reference": random.choice(REFERENCES), "other": random.choice(LOADS)}
+        return template.format(load=load, order=ORDERS[LOADS.index(load)], **unrelated)
 
     def instant(day):
         shift = timedelta(hours=random.choice(HOURS), microseconds=random.choice([0] * 6 + [-1, 1]))
@@ -175,9 +181,11 @@ def _events(random):
         thread = 0 if number % 3 == 0 else random.randrange(220)
         load = LOADS[thread % len(LOADS)] if thread else random.choice(LOADS)
         sent = instant(DAYS[thread // len(LOADS) % len(DAYS)] if thread else random.choice(DAYS))
-        partner = f"ops@t{load % 3 + 1}.example" if random.random() < 0.8 else random.choice(OUTSIDE)
+        usual = f"ops@t{load % 3 + 1}.example"
+        partner = usual if random.random() < 0.8 else random.choice(OUTSIDE)
         staff = random.choice(STAFF)
-        sender, recipient = random.choice([(staff, partner)] * 3 + [(partner, staff)] * 2 + [STAFF[:2]])
+        pairs = [(staff, partner)] * 3 + [(partner, staff)] * 2 + [STAFF[:2]]
+        sender, recipient = random.choice(pairs)
         row = {
             "conversation_id": f"c{thread}",
             "message_id": f"m{random.randrange(10**9)}",

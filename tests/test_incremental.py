@@ -31,7 +31,7 @@ def test_staging_loads_only_csv_and_replaces_an_earlier_load(spark, tmp_path):
     loading.stage_csv_folder(spark, str(folder), staging)
     (folder / "party_type.csv").write_text('partytypeid,type_description\n1,""\n,\n3," a,\n""b"\n')
     measured = loading.stage_csv_folder(spark, str(folder), staging)
-    assert sorted(map(tuple, measured.collect())) == [("extra", 1, 1, 0, 1), ("party_type", 3, 2, 2, 6)]
+    assert sorted(measured.collect()) == [("extra", 1, 1, 0, 1), ("party_type", 3, 2, 2, 6)]
     staged = FolderWarehouse(spark, staging)["party_type"]
     assert dict(staged.collect()) == {1: "", None: None, 3: ' a,\n"b'}
     with pytest.raises(FileNotFoundError):

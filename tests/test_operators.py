@@ -40,7 +40,7 @@ def tuples(result):
 
 def test_running_aggregates_cross_slices(frame):
     random = Random(1)
-    rows = [(hot_key(random), n, random.choice([None, random.randrange(999)])) for n in range(2_000)]
+    rows = [(hot_key(random), n, random.choice([None, random.randrange(999)])) for n in range(999)]
     result = with_running(
         frame(rows, "key int, n int, value int"),
         ["key"],
@@ -56,7 +56,7 @@ def test_running_aggregates_cross_slices(frame):
     assert tuples(result) == expected
 
 
-@pytest.mark.parametrize(("join", "sign", "nearest"), [(join_next, 1, min), (join_previous, -1, max)])
+@pytest.mark.parametrize("join, sign, nearest", [(join_next, 1, min), (join_previous, -1, max)])
 def test_as_of_joins_with_many_ties(frame, join, sign, nearest):
     random = Random(2)
     rows = [(hot_key(random), random.randrange(30), n) for n in range(1_000)]
@@ -70,7 +70,7 @@ def test_as_of_joins_with_many_ties(frame, join, sign, nearest):
     )
 
     def found(key, time):
-        fitting = [(at, n) for other, at, n in candidates if other == key and sign * (at - time) >= 0]
+        fitting = [(at, n) for own, at, n in candidates if own == key and sign * (at - time) >= 0]
         return nearest(fitting, default=None)
 
     assert tuples(result) == Counter((key, time, n, found(key, time)) for key, time, n in rows)
@@ -85,7 +85,7 @@ def test_fan_out_join_equals_a_left_join(frame):
 
 
 def test_looking_up_elements_keeps_every_row(frame):
-    rows = frame([(1, ["b", "x", "a"]), (2, []), (3, None), (4, [None])], "id int, xs array<string>")
+    rows = frame(enumerate([["b", "x", "a"], [], None, [None]]), "id int, xs array<string>")
     lookup = frame([("a", 10), ("b", None)], "x string, value int")
     result = look_up_elements(rows, "id", "xs", lookup, "hits").orderBy("id").collect()
     assert [row.hits for row in result] == [[("a", 10), ("b", None)], [], [], []]

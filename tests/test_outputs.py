@@ -12,7 +12,6 @@ import pytest
 from haulmail import FolderWarehouse, Settings, Thresholds
 from haulmail.jobs import automation, concentration, enrichment, extracts, quality, routing, threads
 from haulmail.sources.schemas import SchemaMismatch
-from haulmail.sources.sql_files import REFERENCE_EXTRACT_SQL
 from tests.brute_force import EXPECTED
 from tests.helpers import assert_same_rows, column, event, reply, rows_of, shipments, write_tables
 
@@ -92,7 +91,8 @@ def test_profiles_are_written_by_concentration_and_reported(
 
 
 def test_sender_analysis_keeps_outside_senders(spark, small):
-    result = concentration.carrier_sender_analysis(spark, small, Settings(internal_senders_only=True))
+    staff_only = Settings(internal_senders_only=True)
+    result = concentration.carrier_sender_analysis(spark, small, staff_only)
     assert column(result, "carrier_code") == ["T2"]
 
 
@@ -119,11 +119,6 @@ def test_half_life_is_a_parameter(spark, small):
     assert column(result, "weight") == [0.25]
 
 
-def test_stored_reference_statement_equals_the_job(spark, odd_warehouse, odd_model):
-    result = extracts.sql_file_export(spark, odd_warehouse, sql_file=REFERENCE_EXTRACT_SQL)
-    assert_same_rows(result, odd_model.references)
-
-
 def test_sql_parameters_are_data_and_combine_with_a_limit(spark, small, tmp_path, reports):
     statement = tmp_path / "thread.sql"
     statement.write_text("SELECT message_id FROM email_events WHERE conversation_id = :thread;\n")
@@ -164,7 +159,7 @@ def test_threads_can_be_pulled_up_by_any_key(spark, small, tmp_path, by, value):
     assert [row["message_id"] for row in csv_rows(tmp_path / "out")] == ["m3", "m4"]
 
 
-def test_validation_stores_each_event_whole_and_once(spark, odd_folder, odd_model, tmp_path, reports):
+def test_validation_stores_each_event_once(spark, odd_folder, odd_model, tmp_path, reports):
     quarantine = rows_of(quality.email_event_validation(spark, odd_folder, str(tmp_path / "out")))
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(stored.drop("reasons", "deliveries", "verdict"), odd_model.events)

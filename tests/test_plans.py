@@ -70,4 +70,5 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, configure):
     )
     rows = spark.range(0, 400_000, 1, 16).selectExpr("if(id % 2 = 0, 0, id % 997) AS key", "id")
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
-    assert "skew=true" in final_plan(lookup_join(rows, sizes, ["key"]).agg(F.sum(rows.id * sizes.size)))
+    joined = lookup_join(rows, sizes, ["key"])
+    assert "skew=true" in final_plan(joined.selectExpr("sum(id * size)"))
