@@ -1,8 +1,8 @@
 """Cleaning of HTML and plain-text e-mail bodies.
 
-Spark cannot decode HTML5 character references, so this is the one step that leaves the JVM. It
-runs as Arrow kernels over whole batches. Their regular expressions never backtrack, so long bodies
-and broken markup can neither stall a task nor fail it. White space is Unicode's throughout.
+Spark cannot decode HTML5 character references, so this step leaves the JVM. It runs as Arrow
+kernels over whole batches. Their regular expressions never backtrack, so long bodies and broken
+markup can neither stall a task nor fail it. White space is Unicode's throughout.
 """
 
 import html
@@ -34,8 +34,6 @@ DISCLAIMERS = (
 HIDDEN_ELEMENTS = ("script", "style", "head")
 LINE_BREAK_TAGS = ("br", "p", "div", "tr", "li", "hr", "blockquote")
 
-TEXT, BLANK, HEADER, DISCLAIMER = "text", "blank", "header", "disclaimer"
-
 _HEADER = f"(?i)^(?:{'|'.join(HEADER_FIELDS)}):"
 _DISCLAIMER = f"(?is){'|'.join(DISCLAIMERS)}"
 
@@ -54,27 +52,29 @@ def flat_body(body: Column | str) -> Column:
 
     Line feeds are deleted first. A body that opens with a header field therefore counts as one
     long header line and becomes '', and a disclaimer goes only if a carriage return ends it.
-    `body_lines` has neither limitation.
+    `structured_body` has neither limitation.
     """
     return F.arrow_udf(_flatten, "string")(_valid_text(body))
 
 
-def body_lines(body: Column | str) -> Column:
-    """The lines that a reader of a raw body sees, as an array of ``(text, kind)``.
+def structured_body(body: Column | str, keep_layout: bool = False) -> Column:
+    """A raw body cleaned line by line.
 
-    The kind is 'blank', 'header' for a quoted header field, 'disclaimer', or else 'text'.
+    Returns a struct. ``email_text_clean`` holds the non-empty lines that are neither quoted
+    headers nor disclaimers; ``header_lines`` and ``disclaimer_lines`` count those two kinds. With
+    `keep_layout`, empty lines and headers stay, as they show where signature and history begin.
     """
-    return F.arrow_udf(_split_lines, "array<struct<text:string,kind:string>>")(_valid_text(body))
 
+    def clean_lines(bodies: pa.Array) -> pa.Array:
+        return _clean_lines(bodies, keep_layout)
 
-def lines_of_kind(lines: Column | str, kind: str) -> Column:
-    """The texts of those `body_lines` that are of one kind."""
-    return F.filter(lines, lambda line: line["kind"] == kind)["text"]
+    result = "email_text_clean string, header_lines int, disclaimer_lines int"
+    return F.arrow_udf(clean_lines, result)(_valid_text(body))
 
 
 def clean_body(body: Column | str, by_line: bool = False) -> Column:
     """The readable text of a raw body, flattened or line by line."""
-    return F.array_join(lines_of_kind(body_lines(body), TEXT), "\n") if by_line else flat_body(body)
+    return structured_body(body)["email_text_clean"] if by_line else flat_body(body)
 
 
 def passages(clean: Column, pattern: str) -> Column:
@@ -98,9 +98,7 @@ def _flatten(bodies: pa.Array) -> pa.Array:
     marked = pc.replace_substring_regex(unbroken, rf"(?:{_MARKUP}\s*)+", "\n")
     pieces = pc.split_pattern(marked, "\n")
     stripped = pc.utf8_trim_whitespace(_decode(pieces.values))
-    filled = pc.not_equal(stripped, "").to_numpy(zero_copy_only=False)
-    offsets = np.concatenate([[0], filled.cumsum()])[pieces.offsets.to_numpy()]
-    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, stripped.filter(filled)), " ")
+    texts = pc.binary_join(_sublists(pieces, stripped, pc.not_equal(stripped, "")), " ")
     texts = pc.if_else(pc.match_substring_regex(texts, _HEADER), "", texts)
 
     disclaimed = pc.match_substring_regex(texts, _DISCLAIMER)
@@ -110,7 +108,7 @@ def _flatten(bodies: pa.Array) -> pa.Array:
     return _collapse(pc.replace_with_mask(texts, disclaimed, shortened))
 
 
-def _split_lines(bodies: pa.Array) -> pa.Array:
+def _clean_lines(bodies: pa.Array, keep_layout: bool) -> pa.Array:
     # Tags inside comments and scripts break no line. The first pass therefore reads all markup
     # from left to right, and leaves only the real line breaks for the second.
     breaks_or_other = f"({_LINE_BREAK})|{_MARKUP}"
@@ -118,14 +116,23 @@ def _split_lines(bodies: pa.Array) -> pa.Array:
     broken = pc.replace_substring_regex(only_breaks, _LINE_BREAK, "\n")
     lines = pc.split_pattern(pc.replace_substring_regex(_decode(broken), r"\r\n?", "\n"), "\n")
     texts = _collapse(lines.values)
-    tests = pc.make_struct(
-        pc.equal(texts, ""),
-        pc.match_substring_regex(texts, _HEADER),
-        pc.match_substring_regex(texts, _DISCLAIMER),
+    is_header = pc.match_substring_regex(texts, _HEADER)
+    is_disclaimer = pc.and_not(pc.match_substring_regex(texts, _DISCLAIMER), is_header)
+    kept = pc.invert(is_disclaimer)
+    if not keep_layout:
+        kept = pc.and_not(kept, pc.or_(is_header, pc.equal(texts, "")))
+    return pc.make_struct(
+        pc.binary_join(_sublists(lines, texts, kept), "\n"),
+        _sublists(lines, texts, is_header).value_lengths(),
+        _sublists(lines, texts, is_disclaimer).value_lengths(),
+        field_names=["email_text_clean", "header_lines", "disclaimer_lines"],
     )
-    kinds = pc.case_when(tests, BLANK, HEADER, DISCLAIMER, TEXT)
-    described = pc.make_struct(texts, kinds, field_names=["text", "kind"])
-    return pa.ListArray.from_arrays(lines.offsets, described)
+
+
+def _sublists(lists: pa.ListArray, values: pa.Array, kept: pa.Array) -> pa.ListArray:
+    """`lists` with `values` in place of their elements, and of those only the `kept` ones."""
+    kept_before = np.concatenate([[0], kept.to_numpy(zero_copy_only=False).cumsum()])
+    return pa.ListArray.from_arrays(kept_before[lists.offsets.to_numpy()], values.filter(kept))
 
 
 def _decode(texts: pa.Array) -> pa.Array:

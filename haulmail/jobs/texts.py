@@ -34,16 +34,8 @@ def structured_email_bodies(spark: SparkSession, source: Source) -> DataFrame:
     Unlike `clean_email_bodies`, this keeps words on neighbouring lines apart and finds quoted
     headers anywhere in the body.
     """
-
-    def sort_out(lines: Column) -> Column:
-        return F.struct(
-            F.array_join(bodies.lines_of_kind(lines, bodies.TEXT), "\n").alias("email_text_clean"),
-            F.size(bodies.lines_of_kind(lines, bodies.HEADER)).alias("header_lines"),
-            F.size(bodies.lines_of_kind(lines, bodies.DISCLAIMER)).alias("disclaimer_lines"),
-        )
-
     events = open_source(spark, source)["email_events"]
-    cleaned = distinct_events(events, body=let(bodies.body_lines("email_text"), sort_out))
+    cleaned = distinct_events(events, body=bodies.structured_body("email_text"))
     return cleaned.select("event_id", "body.*")
 
 
@@ -67,9 +59,9 @@ def new_text_of_replies(spark: SparkSession, source: Source) -> DataFrame:
             lambda own: let(without_signature(own), lambda new: sort_out(text, own, new)),
         )
 
-    lines = F.filter(bodies.body_lines("email_text"), lambda x: x["kind"] != bodies.DISCLAIMER)
+    text = bodies.structured_body("email_text", keep_layout=True)["email_text_clean"]
     events = open_source(spark, source)["email_events"]
-    parts = distinct_events(events, "message_id", body=let(F.array_join(lines["text"], "\n"), cut))
+    parts = distinct_events(events, "message_id", body=let(text, cut))
     return parts.select("event_id", "message_id", "body.*")
 
 

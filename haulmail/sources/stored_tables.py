@@ -87,7 +87,7 @@ class KeyedTable(_BatchedTable):
         spark: The session.
         folder: Where the table is stored.
         schema: Its columns.
-        keys: The non-null columns that identify a row.
+        keys: The columns that identify a row.
         snapshot_every: How many folders of changes may pile up.
     """
 

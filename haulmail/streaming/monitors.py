@@ -1,6 +1,6 @@
 """Running views of the mail: first outreaches, hourly volume and requests without an answer."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from haulmail.plans.messages import goes
 from haulmail.settings import DEFAULT_SETTINGS, Settings
 from haulmail.sources.stored_tables import KeyedTable
 from haulmail.sources.warehouse import Source
-from haulmail.sources.workspace import cached, scratch_path
+from haulmail.sources.workspace import scratch_path
 from haulmail.streaming.events import accepted_events
 from haulmail.streaming.runner import (
     CATCH_UP,
@@ -29,7 +29,7 @@ _REQUESTS = (
     "conversation_id string, message_id string, time_sent_utc timestamp, deadline_utc timestamp"
 )
 _ANSWER_KEYS = ["conversation_id", "period"]
-_ANSWERS = "conversation_id string, period bigint, earliest timestamp, latest timestamp"
+_TIME_KEYS = ["conversation_id", "message_id", "period"]
 
 
 def stream_first_outreach(
@@ -112,44 +112,48 @@ def stream_unanswered_outreach(
     """Keep an alert for each staff message that nobody outside answered within `wait_hours`.
 
     Time is that of the newest accepted mail. A request stays in the table ``waiting`` until that
-    passes its deadline, and then moves to ``alerts``. A reply that was sent in time withdraws the
-    alert, however late it arrives.
+    passes its deadline, and then moves to ``alerts`` unless it was answered. A reply that was sent
+    in time withdraws the alert, however late it arrives.
     """
     output = output or scratch_path(spark, "unanswered")
-    answers = KeyedTable(spark, f"{output}/answers", _ANSWERS, _ANSWER_KEYS)
+    extremes = _sent_times(accepted_events(spark, source, settings, pace), wait_hours)
+    times = KeyedTable(spark, f"{output}/times", extremes.schema, _TIME_KEYS)
     waiting = KeyedTable(spark, f"{output}/waiting", _REQUESTS, _REQUEST_KEYS)
     alerts = KeyedTable(spark, f"{output}/alerts", _REQUESTS, _REQUEST_KEYS)
 
-    def review(changes: DataFrame, batch: str) -> None:
+    def review(changes: DataFrame, number: int) -> None:
+        batch = str(number)
+        upsert_batch(times, changes, number)
+        changes = times.written_by(batch)
         clock = changes.where("conversation_id IS NULL").select(F.unix_micros("latest")).collect()
         if not clock:
             return
-        answers.upsert(batch, changes.where("period IS NOT NULL"))
-        requests = (
-            changes.where("message_id IS NOT NULL")
-            .select(*_REQUEST_KEYS, F.col("earliest").alias("time_sent_utc"))
-            .unionByName(waiting.read().drop("deadline_utc"))
-            .unionByName(alerts.read(matching=answers.written_by(batch)).drop("deadline_utc"))
-            .groupBy(*_REQUEST_KEYS)
-            .agg(F.min("time_sent_utc").alias("time_sent_utc"))
-            .withColumn("deadline_utc", hours_after("time_sent_utc", wait_hours))
-            .withColumn("period", _period(wait_hours))
-        )
-        is_answered = F.expr("(latest > time_sent_utc OR earliest <= deadline_utc) IS TRUE")
         is_due = F.unix_micros("deadline_utc") <= clock[0][0]
-        with cached(lookup_join(requests, answers.read(matching=requests), _ANSWER_KEYS)) as judged:
-            alerts.upsert(batch, judged, delete_where=is_answered | ~is_due)
-            waiting.replace(batch, judged.where(~is_answered & ~is_due))
+        new = changes.where("message_id IS NOT NULL").withColumnRenamed("earliest", "time_sent_utc")
+        replied_to = alerts.read(matching=changes.where("period IS NOT NULL").drop("message_id"))
 
-    def store(changes: DataFrame, number: int) -> None:
-        with cached(changes):
-            review(changes, str(number))
+        due = _requests(wait_hours, new, waiting.read(), replied_to).where(is_due)
+        answers = times.read(matching=due.select(*_ANSWER_KEYS)).drop("message_id")
+        is_answered = F.expr("latest > time_sent_utc OR earliest <= deadline_utc")
+        alerts.upsert(batch, lookup_join(due, answers, _ANSWER_KEYS), delete_where=is_answered)
+        waiting.replace(batch, _requests(wait_hours, new, waiting.read()).where(~is_due))
 
-    times = _sent_times(accepted_events(spark, source, settings, pace), wait_hours)
-    run(pace, for_each_batch(times, f"{output}/checkpoint", store))
+    run(pace, for_each_batch(extremes, f"{output}/checkpoint", review))
     return alerts.read()
 
 
+def _requests(wait_hours: int, *sightings: DataFrame) -> DataFrame:
+    """Each request with its earliest sent time, and the deadline and period that follow from it."""
+    alike = [rows.select(*_REQUEST_KEYS, "time_sent_utc") for rows in sightings]
+    return (
+        reduce(DataFrame.unionByName, alike)
+        .groupBy(*_REQUEST_KEYS)
+        .agg(F.min("time_sent_utc").alias("time_sent_utc"))
+        .withColumn("deadline_utc", hours_after("time_sent_utc", wait_hours))
+        .withColumn("period", _period(wait_hours))
+    )
+
+
 def _period(hours: int) -> Column:
     return F.floor(epoch_hour("time_sent_utc") / hours)
 
@@ -164,7 +168,7 @@ def _sent_times(events: DataFrame, wait_hours: int) -> DataFrame:
     """
 
     def offer(**values: Column) -> Column:
-        fields = ("conversation_id", "message_id", "period", "earliest", "latest")
+        fields = (*_TIME_KEYS, "earliest", "latest")
         return F.struct(*[values.get(field, F.lit(None)).alias(field) for field in fields])
 
     thread, sent, period = F.col("conversation_id"), F.col("time_sent_utc"), _period(wait_hours)
@@ -179,6 +183,6 @@ def _sent_times(events: DataFrame, wait_hours: int) -> DataFrame:
     )
     return (
         events.select(F.inline(offers))
-        .groupBy("conversation_id", "message_id", "period")
+        .groupBy(*_TIME_KEYS)
         .agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
     )
