@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -75,17 +76,18 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="haulmail", description="Freight mail analytics.")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
+    add_command = partial(
+        commands.add_parser, parents=[common], formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, parents=[common], help=summary, description=text)
+        command = add_command(name, help=summary, description=text)
         command.add_argument("--output", help="where to write; without it, show the first rows")
         for parameter in _parameters(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
 
-    several = commands.add_parser(
-        _SEVERAL, parents=[common], help="Run several jobs on one search of the mail."
-    )
+    several = add_command(_SEVERAL, help="Run several jobs on one search of the mail.")
     several.add_argument("jobs", nargs="+", choices=jobs, metavar="JOB")
     several.add_argument("--output", required=True, help="folder to hold one output per job")
     _add_option(several, "settings", Settings, None)
@@ -93,11 +95,12 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: object) -> None:
+def _add_option(command: Any, name: str, kind: Any, default: object) -> None:
     """Add the option for a parameter; a group of settings gets one for each of its fields."""
     if dataclasses.is_dataclass(kind):
+        group = command.add_argument_group(name, inspect.getdoc(kind))
         for field in dataclasses.fields(kind):
-            _add_option(command, field.name, field.type, field.default)
+            _add_option(group, field.name, field.type, field.default)
         return
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]

@@ -94,9 +94,9 @@ def first_outreach_carrier_analysis(
 ) -> DataFrame:
     """Per carrier, whom staff write to first. A message about three loads counts three times."""
     stages = Stages.open(spark, source, settings)
-    with_owners(conversation_loads(stages.enriched), stages.links)
+    loads = with_owners(conversation_loads(stages.enriched), stages.links)
     report_funnel(stages.enriched)
-    profiles = _listing(contacts.first_outreach_counts(stages), RECIPIENT)
+    profiles = _listing(contacts.first_outreach_counts(stages, loads), RECIPIENT)
     return _publish(contacts.with_first_names(profiles, stages.tables), RECIPIENT, CARRIER, output)
 
 

@@ -24,6 +24,8 @@ THREAD_KEYS = {
     "loadnumber": "loadnumbers",
     "carrier": "carrier_codes",
     "refnum": "matched_refnums",
+    "recipient": "array_distinct(external_recipients)",
+    "domain": "array_distinct(transform(external_recipients, to -> substring_index(to, '@', -1)))",
     "conversation": "array(conversation_id)",
     "message": "array(message_id)",
 }
@@ -157,9 +159,9 @@ def customer_email_history(
 ) -> DataFrame:
     """Write all threads about one customer as CSV, in reading order.
 
-    `by` can name any other of `THREAD_KEYS` to pull up the threads of a load, a carrier, a
-    reference number, a conversation or a message instead. Without a `value`, the one that most
-    messages have is taken. ``names_customer`` marks the messages that have it themselves.
+    `by` can name any other of `THREAD_KEYS` instead: loadnumber, carrier, refnum, recipient,
+    domain, conversation or message. Without a `value`, the one that most messages have is taken.
+    ``names_customer`` marks the messages that have it themselves.
     """
     if by not in THREAD_KEYS:
         raise ValueError(f"by must be one of {', '.join(THREAD_KEYS)}, got {by!r}")

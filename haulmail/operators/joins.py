@@ -1,7 +1,7 @@
 """Joins that survive hot keys.
 
-None of them asks for a broadcast. Spark chooses one when it has measured a side to be small, and
-shuffles otherwise.
+None of them asks for a broadcast. Spark chooses one only if the size of a side's files, or of its
+finished shuffle, is below the session's threshold, and shuffles otherwise.
 """
 
 import zlib

@@ -104,9 +104,8 @@ def propagate_scores(shared: DataFrame, fixed: DataFrame, start: float, steps: i
     mean = (F.sum(F.col("weight") * F.col("total")) + F.sum("settled")) / F.sum("degree")
     scores = links.where("is_own").select("member", F.lit(start).alias("score"))
     for step in range(1, steps + 1):
-        totals = lookup_join(links, scores, ["member"]).groupBy(*pool).agg(
-            F.sum("score").alias("total")
-        )
+        offered = lookup_join(links, scores, ["member"])
+        totals = offered.groupBy(*pool).agg(F.sum("score").alias("total"))
         scores = lookup_join(links, totals, pool).groupBy("member").agg(mean.alias("score"))
         if step % _STEPS_PER_TABLE == 0:
             scores = materialize(scores, "scores")

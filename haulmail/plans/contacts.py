@@ -30,10 +30,14 @@ def sender_counts(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
     return count_addresses(received, keys, F.array("external_sender"))
 
 
-def first_outreach_counts(stages: Stages) -> DataFrame:
-    """Per carrier, the recipients of first outreaches, once for each load attributed to them."""
+def first_outreach_counts(stages: Stages, loads: DataFrame | None = None) -> DataFrame:
+    """Per carrier, the recipients of first outreaches, once for each load attributed to them.
+
+    A caller that has the `conversation_loads` at hand can pass them as `loads`.
+    """
+    loads = conversation_loads(stages.enriched) if loads is None else loads
     firsts = with_first_outreach(stages.enriched).where("is_first_outreach")
-    return recipients_per_load(firsts, conversation_loads(stages.enriched))
+    return recipients_per_load(firsts, loads)
 
 
 def with_first_names(rows: DataFrame, tables: Warehouse) -> DataFrame:

@@ -18,6 +18,7 @@ from haulmail.settings import Settings
 from haulmail.sources.warehouse import Source, Warehouse, open_source
 from haulmail.sources.workspace import materialize
 
+# The columns of a matched message that only show how the match came about.
 _EVIDENCE = (
     "sender",
     "recipient",

@@ -36,14 +36,14 @@ def write_parquet(
 ) -> DataFrame:
     """Write a Parquet output."""
     _writer(rows, path, replace).parquet(path, partitionBy=list(partition_by))
-    return _read_parquet(rows, path)
+    return read_parquet(path, like=rows)
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Add or replace those partitions of a Parquet table that `rows` have, and no others."""
     writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return _read_parquet(rows, path)
+    return read_parquet(path, like=rows)
 
 
 def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
@@ -88,7 +88,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) ->
     )
 
 
-def _read_parquet(like: DataFrame, path: str) -> DataFrame:
+def read_parquet(path: str, like: DataFrame) -> DataFrame:
+    """Read a Parquet output, even an empty one, with the columns of `like` in their order."""
     return like.sparkSession.read.schema(like.schema).parquet(path).to(like.schema.toNullable())
 
 

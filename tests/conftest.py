@@ -47,6 +47,14 @@ def odd_model(odd_folder):
     return Model(odd_folder)
 
 
+@pytest.fixture(scope="session", params=["odd", "sf0.1"])
+def model(request, odd_folder):
+    """The odd tables and the large sample. The former are too few and too random to learn from."""
+    tables = Model(odd_folder if request.param == "odd" else sample(request.param))
+    tables.is_learnable = request.param != "odd"
+    return tables
+
+
 @pytest.fixture
 def reports(caplog):
     """A function that gives the figures of the run reports so far, by title."""

@@ -90,6 +90,14 @@ def test_new_text_by_example(spark, tmp_path):
     assert [row["event_id"] for row in rows if row["has_quoted_history"]] == [2, 3, 4, 8]
 
 
+def test_new_text_of_long_hostile_bodies_is_read_to_its_end(spark, tmp_path):
+    fillers = ["\n", "\n\nAnn Lee", "\nOn and on ", "\nFrom: here", "a | ", "\nRegards\nx", "\n>"]
+    bodies = [f"Hi,{filler * 30_000}\nThis is the end." for filler in fillers]
+    events = [event(n, email_text=body) for n, body in enumerate(bodies)]
+    result = rows_of(new_text_of_replies(spark, write_tables(tmp_path, email_events=events)))
+    assert [row["new_text"][-16:] for row in result] == ["This is the end."] * len(bodies)
+
+
 def test_new_text_of_the_sample_keeps_openings_and_drops_the_rest(
     spark, sample_warehouse, sample_model
 ):

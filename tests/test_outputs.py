@@ -16,6 +16,7 @@ from tests.brute_force import EXPECTED
 from tests.helpers import assert_same_rows, column, event, reply, rows_of, shipments, write_tables
 
 LOAD, OTHER_LOAD = 70_000_001, 70_000_002
+OTHER = "desk@tow.example"
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def small(spark, tmp_path_factory):
     events = [
         event(1, subject=f"Load {LOAD}", email_text="🚚" * 40_000),
         reply(2, 1),
-        event(3, 48, conversation_id="c2", email_text=f"About\n{OTHER_LOAD}"),
+        event(3, 48, conversation_id="c2", email_text=f"About\n{OTHER_LOAD}", recipients=[OTHER]),
         reply(4, 49, conversation_id="c2", email_text=f"<b>{OTHER_LOAD}</b>"),
         event(5, 72, conversation_id="c3"),
     ]
@@ -150,6 +151,8 @@ def test_spreadsheet_has_a_mark_and_cells_that_fit(spark, small, tmp_path):
         ("loadnumber", str(OTHER_LOAD)),
         ("carrier", "T2"),
         ("refnum", str(OTHER_LOAD)),
+        ("recipient", OTHER),
+        ("domain", "tow.example"),
         ("conversation", "c2"),
         ("message", "m4"),
     ],
