@@ -54,7 +54,7 @@ def carrier_sender_analysis(
 ) -> DataFrame:
     """Per carrier, the outside addresses that write in about its loads, whoever they work for."""
     stages = Stages.open(spark, source, settings, internal_senders_only=False)
-    counts = contacts.sender_counts(stages.enriched, CARRIER)
+    counts = contacts.sender_counts(stages.matched(INBOUND), CARRIER)
     profiles = _publish(_listing(counts, SENDER), SENDER, CARRIER, output)
     _report_busiest(profiles)
     return profiles

@@ -12,6 +12,7 @@ from haulmail.plans.messages import goes
 from haulmail.plans.stages import Stages
 from haulmail.settings import DEFAULT_SETTINGS, Settings
 from haulmail.sources.warehouse import Source, open_source
+from haulmail.sources.workspace import materialize
 
 
 def load_crosswalk(
@@ -122,23 +123,23 @@ def time_aware_reference_match(
     ``differs`` marks the matches in which that is the wrong one, or one that did not exist yet.
     """
     stages = Stages.open(spark, source, settings)
-    mentions = stages.searched().select(
-        "message_id",
-        F.col("time_sent_utc").alias("time"),
-        F.explode(all_identifiers()).alias("refnum"),
-    )
-    greatest = stages.lookup.selectExpr("refnum", "loadnumber AS lookup_loadnumber")
-    matches = lookup_join(mentions, greatest, ["refnum"], "inner")
-
     created = (
         shipments.live(stages.tables["activity"])
         .groupBy("loadnumber")
         .agg(F.min("createdatetime").alias("time"))
     )
-    named = shipments.searchable(stages.references).select("refnum", "loadnumber", "carrier_code")
-    candidates = lookup_join(named.distinct(), created, ["loadnumber"], "inner").select(
-        "refnum", "time", "loadnumber", "carrier_code"
+    dated = lookup_join(stages.links, created, ["loadnumber"], "inner")
+    named = shipments.searchable(shipments.load_references(stages.tables, dated))
+    candidates = named.select("refnum", "time", "loadnumber", "carrier_code").distinct()
+    candidates = materialize(candidates, "candidates")
+
+    mentions = stages.searched().select(
+        "message_id",
+        F.col("time_sent_utc").alias("time"),
+        F.explode(all_identifiers()).alias("refnum"),
     )
+    greatest = candidates.groupBy("refnum").agg(F.max("loadnumber").alias("lookup_loadnumber"))
+    matches = lookup_join(mentions, greatest, ["refnum"], "inner")
     return join_previous(matches, candidates, ["refnum"], "time", "current").select(
         "message_id",
         "refnum",

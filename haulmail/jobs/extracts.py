@@ -61,11 +61,11 @@ def load_reference_extract(
     record of the carrier. Of the settings only the start date applies.
     """
     stages = Stages.open(spark, source, settings)
-    references = stages.references.drop("carrier_code", "carrier_name").distinct()
+    numbers = stages.references.select("loadnumber", "partycode", "partyname", "refnum").distinct()
     bookings = shipments.standing_bookings(stages.tables).join(
         shipments.carrier_records(stages.tables), "carrier_code"
     )
-    extract = references.join(bookings, "loadnumber").drop("equipment_type")
+    extract = numbers.join(bookings, "loadnumber").drop("equipment_type")
     with reported(extract, "reference extract", rows=F.count("*")) as rows:
         return flat_files.write_parquet(rows, output or scratch_path(spark, "references"))
 

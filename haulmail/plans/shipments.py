@@ -119,14 +119,8 @@ def load_references(tables: Warehouse, links: DataFrame) -> DataFrame:
     numbered = live(tables["order_party"]).selectExpr("orderpartyid", "true AS for_numbers")
     refnums = "if(for_numbers, array(string(loadnumber), string(ordernumber)), array(ref_value))"
     sources = typed_in.unionByName(numbered, allowMissingColumns=True)
-    return links.join(sources, "orderpartyid").selectExpr(
-        "loadnumber",
-        "partycode",
-        "partyname",
-        f"explode({refnums}) AS refnum",
-        "carrier_code",
-        "carrier_name",
-    )
+    numbers = links.join(sources, "orderpartyid")
+    return numbers.selectExpr(*links.columns, f"explode({refnums}) AS refnum")
 
 
 def searchable(references: DataFrame) -> DataFrame:

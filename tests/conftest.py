@@ -1,11 +1,14 @@
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from haulmail import FolderWarehouse
+from haulmail.catalog import all_jobs
 from haulmail.session import build_session
+from tests.brute_force import EXPECTED
 from tests.brute_force.model import Model
-from tests.helpers import sample, write_tables
+from tests.helpers import rows_of, sample, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -27,11 +30,37 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def run_jobs(request, spark):
+    """A function that runs jobs on a source and gives each one's rows as a finished future.
+
+    On small tables a job mostly waits for the planner, so several run side by side. Jobs that no
+    selected test names are left out.
+    """
+    selected = {item.name.partition("[")[2].rstrip("]") for item in request.session.items}
+    jobs = all_jobs()
+
+    def run(source, names):
+        with ThreadPoolExecutor(4) as pool:
+            return {
+                name: pool.submit(lambda job: rows_of(job(spark, source)), jobs[name])
+                for name in names
+                if name in selected
+            }
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_warehouse(spark):
     return FolderWarehouse(spark, sample("sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def sample_results(run_jobs, sample_warehouse):
+    return run_jobs(sample_warehouse, EXPECTED)
+
+
 @pytest.fixture(scope="session")
 def sample_model():
     return Model(sample("sf0.01"))

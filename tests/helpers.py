@@ -93,9 +93,9 @@ def evaluate(spark, expression, values, kind="string"):
     return [row["result"] for row in sorted(results, key=lambda row: row["at"])]
 
 
-def assert_same_rows(frame, expected):
+def assert_same_rows(result, expected):
     """Compare as multisets: names and order of columns, types and values, floats to 9 digits."""
-    actual = sorted(rows_of(frame), key=_exact_part)
+    actual = sorted(result if isinstance(result, list) else rows_of(result), key=_exact_part)
     expected = sorted(expected, key=_exact_part)
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted)

@@ -8,27 +8,35 @@ from tests.brute_force import EXPECTED
 from tests.brute_force.model import Model
 from tests.helpers import assert_same_rows, write_tables
 
-JOBS = all_jobs()
+
+@pytest.fixture(scope="module")
+def odd_results(run_jobs, odd_folder):
+    return run_jobs(odd_folder, EXPECTED)
+
+
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="module")
-def empty_warehouse(spark, tmp_path_factory):
-    return FolderWarehouse(spark, write_tables(tmp_path_factory.mktemp("empty")))
+def empty_results(spark, run_jobs, empty_folder):
+    return run_jobs(FolderWarehouse(spark, empty_folder), all_jobs())
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_alone_on_odd_rows(spark, odd_folder, odd_model, name):
+def test_alone_on_odd_rows(odd_results, odd_model, name):
     expected = list(EXPECTED[name](odd_model))
     assert expected, "the odd tables must give every job something to find"
-    assert_same_rows(JOBS[name](spark, odd_folder), expected)
+    assert_same_rows(odd_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_sharing_a_warehouse_on_the_sample(spark, sample_warehouse, sample_model, name):
-    assert_same_rows(JOBS[name](spark, sample_warehouse), EXPECTED[name](sample_model))
+def test_sharing_a_warehouse_on_the_sample(sample_results, sample_model, name):
+    assert_same_rows(sample_results[name].result(), EXPECTED[name](sample_model))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_without_any_rows(spark, empty_warehouse, name):
-    expected = EXPECTED[name](Model(empty_warehouse.folder)) if name in EXPECTED else []
-    assert_same_rows(JOBS[name](spark, empty_warehouse), expected)
+@pytest.mark.parametrize("name", all_jobs())
+def test_without_any_rows(empty_results, empty_folder, name):
+    expected = EXPECTED[name](Model(empty_folder)) if name in EXPECTED else []
+    assert_same_rows(empty_results[name].result(), expected)
