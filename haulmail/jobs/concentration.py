@@ -1,6 +1,7 @@
 """Reports on how concentrated each carrier's mail is on a few addresses.
 
-The six analyses write their profiles as CSV, from the most to the least concentrated.
+The six analyses write their profiles as CSV, from the most to the least concentrated. Those on
+recipients also report the match rates and how many messages each filter leaves.
 """
 
 from collections.abc import Sequence

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulmail.functions.addresses import INBOUND, INTERNAL, OUTBOUND, is_internal
 from haulmail.functions.ratios import percent
 from haulmail.plans.extract import merged_events
-from haulmail.plans.matching import identifier_columns, match_shipments
+from haulmail.plans.matching import identifier_columns, is_matched, match_shipments
 from haulmail.plans.messages import distinct_messages, goes, with_first_outreach
 from haulmail.plans.shipments import load_links, load_references, resolve_refnums
 from haulmail.reporting import reported
@@ -106,7 +106,7 @@ class Stages:
 
     @cached_property
     def enriched_in_full(self) -> DataFrame:
-        """All `matched` messages as a table. Writing it reports match rates and directions."""
+        """All `matched` messages as a table. Writing it reports match rates and filter counts."""
         return self._write_matched()
 
     @cached_property
@@ -129,6 +129,7 @@ class Stages:
             "match_rate_pct": percent(F.count("carrier_code"), F.count("*")),
             "not_internal": F.count_if(~goes(INTERNAL)),
             "outbound": F.count_if(goes(OUTBOUND)),
+            "outbound_matched": F.count_if(goes(OUTBOUND) & is_matched()),
             "inbound": F.count_if(goes(INBOUND)),
         }
         matched = match_shipments(self._search(None), self.lookup)

@@ -30,7 +30,10 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Without `master`, that of ``spark-submit`` applies."""
+    """Get or create a session with `SESSION_DEFAULTS`, which only `config` overrides.
+
+    Without `master`, that of ``spark-submit`` applies.
+    """
     builder = SparkSession.builder.appName("haulmail")
     if master:
         builder = builder.master(master)

@@ -130,7 +130,9 @@ def stream_unanswered_outreach(
             return
         is_due = F.unix_micros("deadline_utc") <= clock[0][0]
         new = changes.where("message_id IS NOT NULL").withColumnRenamed("earliest", "time_sent_utc")
-        replied_to = alerts.read(matching=changes.where("period IS NOT NULL").drop("message_id"))
+        replies = changes.where("period IS NOT NULL").select(*_ANSWER_KEYS)
+        raised = alerts.read(matching=replies).withColumn("period", _period(wait_hours))
+        replied_to = lookup_join(raised, replies, _ANSWER_KEYS, "inner")
 
         due = _requests(wait_hours, new, waiting.read(), replied_to).where(is_due)
         answers = times.read(matching=due.select(*_ANSWER_KEYS)).drop("message_id")

@@ -10,7 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from haulmail import FolderWarehouse, Settings, Thresholds
-from haulmail.jobs import automation, concentration, enrichment, extracts, quality, routing, threads
+from haulmail.jobs import (
+    automation,
+    concentration,
+    domains,
+    enrichment,
+    extracts,
+    quality,
+    routing,
+    threads,
+)
 from haulmail.sources.schemas import SchemaMismatch
 from tests.brute_force import EXPECTED
 from tests.helpers import assert_same_rows, column, event, reply, rows_of, shipments, write_tables
@@ -105,6 +114,21 @@ def test_first_outreach_analysis_reports_its_funnel(spark, odd_warehouse, odd_mo
     assert "some conversations keep more than one staff message" in reports()
 
 
+def test_reports_agree_with_the_results(spark, odd_warehouse, reports):
+    pairs = rows_of(concentration.carrier_customer_recipient_analysis(spark, odd_warehouse))
+    totals = [pair["total_emails"] for pair in pairs if pair["top_recipient_pct"] >= 80]
+    dedicated = reports()["pairs with a top share of 80% or more"]
+    assert dedicated == {"pairs": len(totals), "avg_total_emails": sum(totals) / len(totals)}
+
+    overlap = domains.domain_overlap_by_sender_type(spark, odd_warehouse)
+    assert reports()["recipient domains"]["from_both"] == sum(column(overlap, "in_both"))
+
+    check = threads.outreach_per_conversation_check(spark, odd_warehouse)
+    kept = reports()["staff messages per conversation"]
+    assert kept["maximum"] == max(column(check, "messages_per_conversation"))
+    assert kept["always_one"] is False
+
+
 def test_candidates_are_written_only_if_there_are_any(spark, odd_warehouse, tmp_path, reports):
     job, output = automation.carrier_customer_automation_candidates, tmp_path / "out"
     job(spark, odd_warehouse, thresholds=Thresholds(min_unique=999), output=str(output))
