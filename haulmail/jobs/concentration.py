@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmail.functions.addresses import INBOUND, OUTBOUND
 from haulmail.functions.expressions import sum_or_zero
 from haulmail.operators.aggregates import summary_rows
 from haulmail.operators.joins import lookup_join
@@ -55,7 +54,7 @@ def carrier_sender_analysis(
 ) -> DataFrame:
     """Per carrier, the outside addresses that write in about its loads, whoever they work for."""
     stages = Stages.open(spark, source, settings, internal_senders_only=False)
-    counts = contacts.sender_counts(stages.matched(INBOUND), CARRIER)
+    counts = contacts.sender_counts(stages.without_recipients().matched_inbound(), CARRIER)
     profiles = _publish(_listing(counts, SENDER), SENDER, CARRIER, output)
     _report_busiest(profiles)
     return profiles
@@ -83,7 +82,7 @@ def customer_set_sender_analysis(
     """The outside senders per carrier and combination of customers that a thread is about."""
     keys = (*CARRIER, "partycode")
     stages = Stages.open(spark, source, settings, internal_senders_only=False)
-    counts = contacts.sender_counts(_with_customer_set(stages.enriched), keys)
+    counts = contacts.sender_counts(_with_customer_set(stages.without_recipients().enriched), keys)
     return _publish(_listing(counts, SENDER), SENDER, keys, output)
 
 
@@ -130,7 +129,7 @@ def top_carrier_contacts(
     addresses: int = 10,
 ) -> DataFrame:
     """The `top` carriers most concentrated on one inbox, each with its main recipients."""
-    messages = Stages.open(spark, source, settings).matched(OUTBOUND)
+    messages = Stages.open(spark, source, settings).matched_outbound()
     counts = contacts.recipient_counts(messages, ["carrier_code"])
     return _most_concentrated(counts, RECIPIENT, top, addresses)
 
@@ -143,8 +142,8 @@ def top_carrier_senders(
     addresses: int = 10,
 ) -> DataFrame:
     """The `top` carriers whose incoming mail most comes from one sender, with their main ones."""
-    messages = Stages.open(spark, source, settings, internal_senders_only=False).matched(INBOUND)
-    counts = contacts.sender_counts(messages, ["carrier_code"])
+    stages = Stages.open(spark, source, settings, internal_senders_only=False)
+    counts = contacts.sender_counts(stages.without_recipients().matched_inbound(), ["carrier_code"])
     return _most_concentrated(counts, SENDER, top, addresses)
 
 

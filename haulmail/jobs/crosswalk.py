@@ -85,7 +85,7 @@ def missing_crosswalk_loads(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Real loads that mail mentions but the crosswalk lacks, with the reason why."""
-    stages = Stages.open(spark, source, settings)
+    stages = Stages.open(spark, source, settings).without_recipients()
     loads = stages.tables["activity"].select("loadnumber").distinct()
     missing = loads.join(stages.links.select("loadnumber").distinct(), "loadnumber", "anti")
     as_written = missing.withColumn("identifier", F.col("loadnumber").cast("string"))
@@ -122,7 +122,7 @@ def time_aware_reference_match(
     Customers reuse their references, and the plain lookup always picks the greatest load.
     ``differs`` marks the matches in which that is the wrong one, or one that did not exist yet.
     """
-    stages = Stages.open(spark, source, settings)
+    stages = Stages.open(spark, source, settings).without_recipients()
     created = (
         shipments.live(stages.tables["activity"])
         .groupBy("loadnumber")

@@ -67,7 +67,7 @@ def cross_carrier_recipients(
     """
     stages = Stages.open(spark, source, settings)
     domains = F.array_distinct(F.transform("external_recipients", domain_of))
-    sent = stages.matched(OUTBOUND).where("carrier_code IS NOT NULL")
+    sent = stages.matched_outbound().where("carrier_code IS NOT NULL")
     owners = address_book.carrier_domains(stages.tables)
     per_domain = sent.withColumn("domain_name", F.explode(domains))
     return (
@@ -89,7 +89,7 @@ def external_sender_roles(
     The address book decides by the address itself, or else by its listed colleagues in the same
     domain, if they all agree.
     """
-    stages = Stages.open(spark, source, settings)
+    stages = Stages.open(spark, source, settings).without_recipients()
     senders = (
         stages.messages.where("external_sender IS NOT NULL")
         .groupBy(F.col("external_sender").alias("address"))

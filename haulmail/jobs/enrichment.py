@@ -18,9 +18,10 @@ from haulmail.sources.warehouse import Source
 def subject_only_enrichment(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Match messages to shipments by their subjects alone, which spares cleaning the bodies."""
+    """Match messages to shipments by their subjects alone, without reading the bodies."""
     return (
         Stages.open(spark, source, settings, search_bodies=False)
+        .without_recipients()
         .matched()
         .select(
             "message_id",
@@ -69,7 +70,7 @@ def enrichment_summary(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One row on how many messages yield identifiers and matches, from subject, body or both."""
-    matched = Stages.open(spark, source, settings).matched()
+    matched = Stages.open(spark, source, settings).without_recipients().matched()
     return matched.agg(*[figure.alias(name) for name, figure in match_figures().items()])
 
 
@@ -77,7 +78,7 @@ def match_count_distribution(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """How many of the matched messages have one, two or more matching numbers."""
-    matched = Stages.open(spark, source, settings).matched()
+    matched = Stages.open(spark, source, settings).without_recipients().matched()
     return distribution(matched.where(is_matched()), "match_count", "messages")
 
 
@@ -107,7 +108,8 @@ def conversation_backfill(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Give every message the shipments of its conversation's first matched message."""
-    return attribution.backfill(Stages.open(spark, source, settings).enriched).select(
+    stages = Stages.open(spark, source, settings).without_recipients()
+    return attribution.backfill(stages.enriched).select(
         "message_id",
         "conversation_id",
         "time_sent_utc",
@@ -127,6 +129,7 @@ def backfill_gain_summary(
     """One row that compares the match rate before and after `conversation_backfill`."""
     conversations = (
         Stages.open(spark, source, settings)
+        .without_recipients()
         .matched()
         .groupBy("conversation_id")
         .agg(
@@ -160,7 +163,7 @@ def multi_load_attribution(
     A message that names no carrier fits all loads, and one in a conversation without loads keeps
     a single row.
     """
-    stages = Stages.open(spark, source, settings)
+    stages = Stages.open(spark, source, settings).without_recipients()
     loads = attribution.with_owners(attribution.conversation_loads(stages.enriched), stages.links)
     return attribution.attribute_to_loads(stages.enriched, loads)
 
@@ -169,7 +172,7 @@ def multi_load_summary(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One row on how far `multi_load_attribution` multiplies rows, found without building them."""
-    matched = Stages.open(spark, source, settings).enriched
+    matched = Stages.open(spark, source, settings).without_recipients().enriched
     messages = attribution.message_scopes(matched).select(*attribution.SCOPE, "message_id")
     loads = attribution.load_scopes(attribution.conversation_loads(matched))
     scopes = (

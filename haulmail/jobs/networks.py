@@ -23,7 +23,7 @@ def shipment_case_clusters(
 
     A customer's thread and the carrier's thread about one shipment can then be read together.
     """
-    matched = Stages.open(spark, source, settings).matched()
+    matched = Stages.open(spark, source, settings).without_recipients().matched()
     loads = matched.select("conversation_id", F.explode_outer("loadnumbers"))
     return clusters(loads.toDF("member", "group")).toDF(
         "conversation_id", "case_id", "case_conversations", "case_loads"

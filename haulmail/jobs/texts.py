@@ -100,7 +100,7 @@ def identifier_pattern_yield(
     """
     prefixes = settings.load_prefixes
     patterns = {"subject": subject_patterns(prefixes), "body": body_patterns(prefixes)}
-    stages = Stages.open(spark, source, settings)
+    stages = Stages.open(spark, source, settings).without_recipients()
     in_body = body_finds(bodies.clean_body("email_text", settings.clean_by_line), prefixes)
     messages = stages.messages_with(
         finds=F.concat(

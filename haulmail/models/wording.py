@@ -65,7 +65,7 @@ def sender_role_classifier(
 
     The address book supplies the examples only, so the score also works for unlisted senders.
     """
-    stages = Stages.open(spark, source, settings)
+    stages = Stages.open(spark, source, settings).without_recipients()
     from_outside = ~is_internal(F.col("sender"), settings.own_domain)
     text = wording(*(F.when(from_outside, F.col(name)) for name in ("subject", "email_text")))
     incoming = (

@@ -62,23 +62,25 @@ def in_scope(rows: DataFrame, tracking: DataFrame, settings: Settings) -> DataFr
     return rows
 
 
+def narrow_events(events: DataFrame, settings: Settings, **derived: Column) -> DataFrame:
+    """The events of the extract without texts and recipients, redeliveries included.
+
+    A row has ``event_id``, ``message_id``, ``conversation_id``, ``time_sent_utc``, ``sender`` and
+    the `derived` values, which may use any column of an event but its id and recipients.
+    """
+    tracking = tracking_events(events, settings)
+    narrow = _narrowed(tracking, derived).select("message_id", "event_id", "shared.*")
+    return in_scope(narrow, tracking, settings)
+
+
 def merged_events(events: DataFrame, settings: Settings, **derived: Column) -> DataFrame:
-    """The rows of the extract in narrow form.
+    """The rows of the extract, with the columns of `narrow_events` and ``recipient``.
 
     Notifications that differ only in their id and recipients merge into one row with the smallest
-    ``event_id`` and all distinct recipients as ``recipient``. The row also has ``message_id``,
-    ``conversation_id``, ``time_sent_utc``, ``sender`` and the `derived` values, which may use any
-    column of an event but those two.
+    id and all distinct recipients.
     """
     tracking = tracking_events(events, settings)
-    values = [value.alias(name) for name, value in derived.items()]
-    narrow = (use_all_cores(tracking) if derived else tracking).select(
-        "message_id",
-        _content_hash().alias("content"),
-        "event_id",
-        "recipients",
-        F.struct("conversation_id", "time_sent_utc", "sender", *values).alias("shared"),
-    )
+    narrow = _narrowed(tracking, derived, "recipients", _content_hash().alias("content"))
     merged = (
         narrow.withColumn("recipient", F.explode_outer("recipients"))
         .groupBy("message_id", "content")
@@ -92,6 +94,13 @@ def merged_events(events: DataFrame, settings: Settings, **derived: Column) -> D
     return in_scope(merged, tracking, settings)
 
 
+def _narrowed(tracking: DataFrame, derived: dict[str, Column], *extra: Column | str) -> DataFrame:
+    values = [value.alias(name) for name, value in derived.items()]
+    shared = F.struct("conversation_id", "time_sent_utc", "sender", *values).alias("shared")
+    spread = use_all_cores(tracking) if derived else tracking
+    return spread.select("message_id", "event_id", shared, *extra)
+
+
 def _content_hash() -> Column:
     """Stands in for the columns that must agree. It is compared only among copies of a message."""
     # Spark's hash skips nulls; the JSON text tells them from empty values.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmail.functions import addresses
-from haulmail.functions.addresses import INBOUND, INTERNAL, OUTBOUND
+from haulmail.functions.addresses import INTERNAL, OUTBOUND
 from haulmail.functions.expressions import sum_or_zero
 from haulmail.functions.ratios import percent
 from haulmail.operators.aggregates import summary_rows
@@ -15,24 +15,30 @@ from haulmail.operators.ordering import Running, first_per_key, with_running
 from haulmail.reporting import report
 
 
-def distinct_messages(merged: DataFrame, own_domain: str) -> DataFrame:
-    """Each message's earliest row of the extract, with its direction and outside addresses.
+def distinct_messages(events: DataFrame, own_domain: str) -> DataFrame:
+    """Each message's earliest event, with its ``external_sender`` if it comes from outside."""
+    sender = F.col("sender")
+    first_address = F.get(addresses.external_addresses(sender, own_domain), 0)
+    chosen = first_per_key(events, ["message_id"], ["time_sent_utc", "event_id"])
+    return chosen.withColumn(
+        "external_sender", F.when(~addresses.is_internal(sender, own_domain), first_address)
+    )
+
+
+def with_direction(messages: DataFrame, own_domain: str) -> DataFrame:
+    """Add ``direction``, ``external_recipients`` and ``is_outreach`` from the ``recipient`` list.
 
     An outreach is a message in which staff write to someone outside.
     """
-    sender, recipients = F.col("sender"), F.col("recipient")
-    first_address = F.get(addresses.external_addresses(sender, own_domain), 0)
+    recipients = F.col("recipient")
+    direction = addresses.direction(F.col("sender"), recipients, own_domain)
     to_outside = addresses.has_external_recipient(recipients, own_domain)
-    return (
-        first_per_key(merged, ["message_id"], ["time_sent_utc", "event_id"])
-        .withColumn("direction", addresses.direction(sender, recipients, own_domain))
-        .withColumns(
-            {
-                "external_sender": F.when(goes(INBOUND), first_address),
-                "external_recipients": addresses.external_recipients(recipients, own_domain),
-                "is_outreach": goes(OUTBOUND) & to_outside,
-            }
-        )
+    return messages.withColumns(
+        {
+            "direction": direction,
+            "external_recipients": addresses.external_recipients(recipients, own_domain),
+            "is_outreach": (direction == OUTBOUND) & to_outside,
+        }
     )
 
 

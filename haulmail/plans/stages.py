@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from haulmail.functions.addresses import INBOUND, INTERNAL, OUTBOUND, is_internal
 from haulmail.functions.ratios import percent
-from haulmail.plans.extract import merged_events
+from haulmail.plans.extract import merged_events, narrow_events
 from haulmail.plans.matching import identifier_columns, is_matched, match_shipments
-from haulmail.plans.messages import distinct_messages, goes, with_first_outreach
+from haulmail.plans.messages import distinct_messages, goes, with_direction, with_first_outreach
 from haulmail.plans.shipments import load_links, load_references, resolve_refnums
 from haulmail.reporting import reported
 from haulmail.settings import Settings
@@ -43,12 +43,16 @@ class Stages:
         tables: The source tables.
         settings: Which mail to analyse and how.
         shared: Whether several jobs will use these stages.
+        recipients: Whether messages come with their recipients and direction.
     """
 
-    def __init__(self, tables: Warehouse, settings: Settings, shared: bool = False) -> None:
+    def __init__(
+        self, tables: Warehouse, settings: Settings, shared: bool = False, recipients: bool = True
+    ) -> None:
         self.tables = tables
         self.settings = settings
         self.shared = shared
+        self.recipients = recipients
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, settings: Settings, **changes: bool) -> Self:
@@ -58,6 +62,13 @@ class Stages:
             return source.shared.setdefault(settings, cls(source, settings, shared=True))
         return cls(open_source(spark, source), settings)
 
+    def without_recipients(self) -> "Stages":
+        """The stages for a job that needs neither recipients nor directions.
+
+        Merging the copies of a message changes nothing else, so such a job is spared that step.
+        """
+        return self if self.shared else Stages(self.tables, self.settings, recipients=False)
+
     @property
     def events(self) -> DataFrame:
         """The raw notification log."""
@@ -80,8 +91,11 @@ class Stages:
 
     def messages_with(self, **derived: Column) -> DataFrame:
         """One row per tracking message, with values derived from its raw event."""
+        domain = self.settings.own_domain
+        if not self.recipients:
+            return distinct_messages(narrow_events(self.events, self.settings, **derived), domain)
         merged = merged_events(self.events, self.settings, **derived)
-        return distinct_messages(merged, self.settings.own_domain)
+        return with_direction(distinct_messages(merged, domain), domain)
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -99,10 +113,17 @@ class Stages:
         """Rows of `searched` with the shipments that they name."""
         return searched if self.shared else match_shipments(searched, self.lookup)
 
-    def matched(self, direction: str | None = None) -> DataFrame:
-        """The messages, or those of one direction, with the shipments that they name."""
-        searched = self.searched(direction)
-        return self.match(searched.where(goes(direction)) if direction else searched)
+    def matched(self) -> DataFrame:
+        """All messages with the shipments that they name."""
+        return self.match(self.searched())
+
+    def matched_outbound(self) -> DataFrame:
+        """The messages that staff sent to the outside, with the shipments that they name."""
+        return self.match(self.searched(OUTBOUND).where(goes(OUTBOUND)))
+
+    def matched_inbound(self) -> DataFrame:
+        """The messages with an outside sender's address, with the shipments that they name."""
+        return self.match(self.searched(INBOUND).where("external_sender IS NOT NULL"))
 
     @cached_property
     def enriched_in_full(self) -> DataFrame:
@@ -127,18 +148,20 @@ class Stages:
             "with_identifiers": F.expr("count_if(size(extracted_identifiers) > 0)"),
             "matched": F.count("carrier_code"),
             "match_rate_pct": percent(F.count("carrier_code"), F.count("*")),
-            "not_internal": F.count_if(~goes(INTERNAL)),
-            "outbound": F.count_if(goes(OUTBOUND)),
-            "outbound_matched": F.count_if(goes(OUTBOUND) & is_matched()),
-            "inbound": F.count_if(goes(INBOUND)),
         }
+        if self.recipients:
+            figures |= {
+                "not_internal": F.count_if(~goes(INTERNAL)),
+                "outbound": F.count_if(goes(OUTBOUND)),
+                "outbound_matched": F.count_if(goes(OUTBOUND) & is_matched()),
+            }
         matched = match_shipments(self._search(None), self.lookup)
         with reported(matched, "matching", **figures) as rows:
             return materialize(rows.drop(*left_out), "enriched")
 
     def _search(self, direction: str | None) -> DataFrame:
         from_staff = is_internal(F.col("sender"), self.settings.own_domain)
-        only = {INBOUND: ~from_staff, OUTBOUND: from_staff, INTERNAL: from_staff}.get(direction)
+        only = {INBOUND: ~from_staff, OUTBOUND: from_staff}.get(direction)
         return self.messages_with(**identifier_columns(self.settings, only))
 
     def _kept_if_shared(self, rows: DataFrame, name: str) -> DataFrame:

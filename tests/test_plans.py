@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulmail import FolderWarehouse, Settings
-from haulmail.jobs import automation, responses, routing, texts, threads
+from haulmail.jobs import automation, enrichment, responses, routing, texts, threads
 from haulmail.operators.joins import lookup_join
 from haulmail.plans.extract import email_extract
 from tests.helpers import sample
@@ -49,6 +49,11 @@ def test_subject_search_reads_two_columns(spark):
     assert scan.endswith("ReadSchema: struct<event_id:bigint,subject:string>")
 
 
+def test_matching_by_subject_reads_no_bodies(spark):
+    scans = mail_scans(final_plan(enrichment.subject_only_enrichment(spark, sample("sf0.01"))))
+    assert scans and not any("email_text" in scan for scan in scans)
+
+
 def test_the_extract_shuffles_bodies_once(spark):
     tables = FolderWarehouse(spark, sample("sf0.01"))
     plan = final_plan(email_extract(tables["email_events"], tables["dim_date"], Settings()))
