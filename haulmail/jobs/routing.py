@@ -222,6 +222,7 @@ def candidate_monthly_refresh(
 
     Every month that the table has not seen yet is judged in turn, on all contacts up to its end.
     Carriers that qualify are inserted or updated; those that no longer do stay as 'removed'.
+    A month is judged only once, so mail that arrives for it later counts from the next month on.
     """
     table = KeyedTable(spark, output or scratch_path(spark, "routes"), _ROUTES, ["carrier_code"])
     months = month_starts(settings.start_date, month or settings.end_date)

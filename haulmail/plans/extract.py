@@ -124,7 +124,7 @@ def working_days(calendar: DataFrame, settings: Settings) -> DataFrame:
     """Each ``calendar_date`` with its ``monthstartdate`` and that month's ``workdays`` so far."""
     day = F.col("calendar_date")
     worked = (F.col("workdayflag") == "TRUE") & (day >= settings.calendar_start)
-    workdays = F.count_if(worked & (day < settings.run_date))
+    workdays = F.count_if(worked & (day < settings.calendar_end))
     return calendar.select(
         day, "monthstartdate", workdays.over(Window.partitionBy("monthstartdate")).alias("workdays")
     )

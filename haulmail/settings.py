@@ -1,7 +1,7 @@
 """Parameters that the jobs share."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 # Models and backtests learn from mail sent before this day and are judged on the rest.
 HOLDOUT_START = date(2026, 4, 1)
@@ -14,7 +14,7 @@ class Settings:
     Attributes:
         start_date: First day of mail and of shipment activity.
         end_date: Last day of mail, included.
-        run_date: Working days are counted up to the day before this one.
+        run_date: Working days are counted before this day; without it, through `end_date`.
         calendar_start: Working days are counted from this day on.
         own_domain: The broker's mail domain; every other domain is outside.
         load_prefixes: What people write in front of a load number, as in ``BRK123456``.
@@ -28,7 +28,7 @@ class Settings:
 
     start_date: date = date(2026, 1, 1)
     end_date: date = date(2026, 5, 11)
-    run_date: date = date(2026, 5, 12)
+    run_date: date | None = None
     calendar_start: date = date(2024, 1, 1)
     own_domain: str = "internal.example"
     load_prefixes: tuple[str, ...] = ("BRK", "L")
@@ -48,6 +48,11 @@ class Settings:
         if self.body_identifier_limit < 0:
             raise ValueError("body_identifier_limit must not be negative")
 
+    @property
+    def calendar_end(self) -> date:
+        """The first day that no longer counts as a working day so far."""
+        return self.run_date or self.end_date + timedelta(days=1)
+
 
 @dataclass(frozen=True)
 class Thresholds:

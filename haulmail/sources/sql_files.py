@@ -21,7 +21,7 @@ def standard_parameters(settings: Settings) -> dict[str, object]:
     return {
         "startdate": settings.start_date,
         "enddate": settings.end_date,
-        "rundate": settings.run_date,
+        "rundate": settings.calendar_end,
         "calendarstart": settings.calendar_start,
         "owndomain": settings.own_domain,
     }

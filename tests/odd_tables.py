@@ -61,7 +61,8 @@ HOURS = [20, 20, 22, 23, 24, 24, 28, 44]
 def odd_tables(seed):
     """All source tables, by name."""
     random = Random(seed)
-    days = [date(2026, 1, 1) + timedelta(n) for n in range(151) if n != 39]
+    days = [date(2026, 1, 1) + timedelta(n) for n in range(151)]
+    days.remove(date(2026, 2, 9))
     return {
         "email_events": _events(random) + _habits(),
         **_shipments(random),

@@ -72,6 +72,14 @@ def test_extract_follows_its_settings(spark, small, tmp_path, reports, changes,
     assert reports()["mail extract"]["rows"] == len(events)
 
 
+@pytest.mark.parametrize(("run_date", "workdays"), [(None, 2), (date(2026, 2, 10), 5)])
+def test_working_days_end_before_the_run_date(spark, odd_warehouse, run_date, workdays):
+    # The odd calendar lacks Monday, 9 February, so only the week before it counts.
+    settings = Settings(date(2026, 2, 1), date(2026, 2, 3), run_date)
+    for job in (extracts.tracking_email_extract, extracts.sql_file_export):
+        assert set(column(job(spark, odd_warehouse, settings), "workdays")) == {workdays}
+
+
 @pytest.mark.parametrize(
     ("changes", "matched"),
     [
