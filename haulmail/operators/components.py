@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from haulmail.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENDS = ("one", "other")
+# A task holds this many Arrow batches at a time, which is a million edges by default.
+_BATCHES_PER_BLOCK = 100
 
 
 def clusters(memberships: DataFrame) -> DataFrame:
@@ -66,19 +69,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """``(node, leader)``: the best of what each partition of the edges can offer the node."""
+    """``(node, leader)``: the best of what each block of the edges can offer the node."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(step), end) for end in _ENDS})
-    offers = ranked.mapInArrow(_local_leaders, "node string, leader string, rank bigint")
+    offers = ranked.mapInArrow(_offers, "node string, leader string, rank bigint")
     best = offers.groupBy("node").agg(F.expr("min(struct(rank, leader)).leader AS leader"))
     return materialize(best, "leaders")
 
 
-def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of one file split, the lowest-ranked node that the split's edges lead to."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+        yield _block_leaders(pa.Table.from_batches(block))
+
+
+def _block_leaders(edges: pa.Table) -> pa.RecordBatch:
+    """For each node of a block of edges, the lowest-ranked node that those edges lead to."""
     ends = pa.chunked_array(edges["one"].chunks + edges["other"].chunks).combine_chunks()
     encoded = ends.dictionary_encode()
     codes = encoded.indices.to_numpy()
@@ -96,7 +100,8 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             root = root[root]
 
     nodes = encoded.dictionary.take(by_rank)
-    yield pa.record_batch({"node": nodes, "leader": nodes.take(root), "rank": ranks[by_rank][root]})
+    offers = {"node": nodes, "leader": nodes.take(root), "rank": ranks[by_rank][root]}
+    return pa.record_batch(offers)
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

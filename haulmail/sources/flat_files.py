@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from haulmail.sources.files import entry_names
+from haulmail.sources.schemas import parse_schema
 
 # RFC 4180: quotes are doubled, a null is an empty field and an empty string is "".
 _CSV_DIALECT = {
@@ -50,7 +51,7 @@ def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame
     """Write a CSV output with a header. Nested values become JSON."""
     flat = _flattened(rows)
     _writer(flat, path, replace).options(**_CSV_DIALECT).csv(path, timestampFormat=_CSV_TIMESTAMP)
-    return read_csv(rows.sparkSession, path, flat.schema)
+    return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def write_spreadsheet(rows: DataFrame, path: str) -> DataFrame:
@@ -61,7 +62,7 @@ def write_spreadsheet(rows: DataFrame, path: str) -> DataFrame:
     writer = flat.toDF(BYTE_ORDER_MARK + first, *others).write
     writer.options(**_CSV_DIALECT, maxRecordsPerFile=SPREADSHEET_ROWS)
     writer.csv(path, timestampFormat=_CSV_TIMESTAMP)
-    return read_csv(rows.sparkSession, path, flat.schema)
+    return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def write_by_suffix(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
@@ -73,12 +74,11 @@ def write_by_suffix(rows: DataFrame, path: str, *, replace: bool = False) -> Dat
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
     """Read a CSV file or folder. A header or a value that does not fit `schema` is an error.
 
-    Without a schema, all columns are text. Values may hold line breaks, so each file is read by
-    one task; a large data set should come in many files.
+    Nested columns are read from JSON. Without a schema, all columns are text. Values may hold line
+    breaks, so each file is read by one task; a large data set should come in many files.
     """
-    return spark.read.options(**_CSV_DIALECT).csv(
-        path,
-        schema=schema,
+    reader = spark.read.options(
+        **_CSV_DIALECT,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
@@ -86,6 +86,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) ->
         # that no value can equal.
         nullValue=uuid.uuid4().hex,
     )
+    if schema is None:
+        return reader.csv(path)
+    schema = parse_schema(schema)
+    nested = _nested_fields(schema)
+    flat = [StructField(field.name, StringType()) if field in nested else field for field in schema]
+    strict = {"mode": "FAILFAST"}
+    return reader.csv(path, StructType(flat)).withColumns(
+        {field.name: F.from_json(f"`{field.name}`", field.dataType, strict) for field in nested}
+    )
 
 
 def read_parquet(path: str, like: DataFrame) -> DataFrame:
@@ -93,14 +102,13 @@ def read_parquet(path: str, like: DataFrame) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(path).to(like.schema.toNullable())
 
 
+def _nested_fields(schema: StructType) -> list[StructField]:
+    return [each for each in schema if isinstance(each.dataType, ArrayType | MapType | StructType)]
+
+
 def _flattened(rows: DataFrame) -> DataFrame:
-    nested = (ArrayType, MapType, StructType)
-    as_json = {
-        field.name: F.to_json(F.col(f"`{field.name}`"), {"timeZone": "UTC"})
-        for field in rows.schema
-        if isinstance(field.dataType, nested)
-    }
-    return rows.withColumns(as_json)
+    names = [field.name for field in _nested_fields(rows.schema)]
+    return rows.withColumns({name: F.to_json(f"`{name}`", {"timeZone": "UTC"}) for name in names})
 
 
 def _writer(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:

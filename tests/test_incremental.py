@@ -7,6 +7,7 @@ import pytest
 from haulmail import FolderWarehouse
 from haulmail.jobs import loading
 from haulmail.jobs.routing import candidate_monthly_refresh
+from haulmail.sources.flat_files import write_csv
 from tests.brute_force import EXPECTED
 from tests.helpers import (
     add_file,
@@ -38,6 +39,14 @@ def test_staging_loads_only_csv_and_replaces_an_earlier_load(spark, tmp_path):
         loading.stage_csv_folder(spark, str(tmp_path / "missing"))
 
 
+def test_mail_survives_export_and_staging_with_its_lists(spark, odd_folder, odd_model, tmp_path):
+    events = FolderWarehouse(spark, odd_folder)["email_events"]
+    write_csv(events, str(tmp_path / "processed" / "email_events.csv"))
+    loading.stage_csv_folder(spark, str(tmp_path / "processed"), str(tmp_path / "staging"))
+    staged = FolderWarehouse(spark, str(tmp_path / "staging"))["email_events"]
+    assert_same_rows(staged, odd_model.table("email_events"))
+
+
 def test_message_batches_can_come_in_any_order_and_twice(spark, odd_folder, odd_model, tmp_path):
     events = FolderWarehouse(spark, odd_folder)["email_events"]
     for batch, part in enumerate([2, 0, 2, 1]):
