@@ -41,7 +41,11 @@ def enriched_emails(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every tracking message with the numbers in its subject and body and what they name."""
-    return in_thread_order(Stages.open(spark, source, settings).enriched_in_full).select(
+    matched = Stages.open(spark, source, settings).enriched_in_full
+    # Ordering narrow rows and joining the result back costs less than ordering the wide ones.
+    inputs = ("conversation_id", "time_sent_utc", "is_outreach")
+    places = in_thread_order(matched.select("message_id", *inputs)).drop(*inputs)
+    return matched.join(places, "message_id").select(
         "message_id",
         "conversation_id",
         "conversation_row_num",

@@ -4,6 +4,7 @@ import html
 import re
 
 OWN_DOMAIN = "internal.example"
+# Quoted header fields, and legal boilerplate.
 HEADER = re.compile(r"(from|to|sent|date|subject|cc|bcc):", re.I)
 DISCLAIMERS = [
     "This email.*?confidential.*?intended recipient",
@@ -12,6 +13,7 @@ DISCLAIMERS = [
     "If you are not the intended recipient",
     "Please consider the environment before printing this email",
 ]
+# The numbered ways to write a shipment number, and what counts as an address.
 PATTERNS = {
     1: r"\b\d{8,12}\b",
     2: r"\b[A-Z]{2,4}-?\d{6,10}\b",
