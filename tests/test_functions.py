@@ -53,6 +53,13 @@ def test_body_identifiers_by_example(spark):
     check(spark, distinct_finds(body_finds(flat_body("value"), PREFIXES)), examples)
 
 
+def test_long_hostile_bodies_are_searched_to_their_end(spark):
+    fillers = ["ref ", "ref:", "load", "# ", "l-", "12345 ", "9", "ß ", "a"]
+    bodies = [f"{filler * 100_000}. 12345678" for filler in fillers]
+    found = evaluate(spark, distinct_finds(body_finds(flat_body("value"), PREFIXES)), bodies)
+    assert found == [["12345678"]] * len(bodies)
+
+
 def test_load_prefixes_are_a_parameter(spark):
     for finds in (subject_finds, body_finds):
         found = distinct_finds(finds(F.col("value"), ("trip", "n.o")))
