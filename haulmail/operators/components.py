@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ENDS = ("one", "other")
 # A task holds this many Arrow batches at a time, which is a million edges by default.
 _BATCHES_PER_BLOCK = 100
+# Full blocks settle more in one step, so a task gets about this many edges at least.
+_EDGES_PER_TASK = 250_000
 
 
 def clusters(memberships: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def clusters(memberships: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the text columns ``(one, other)``; a component is one of its nodes.
+    """``(node, component)`` for the columns ``(one, other)``; a component is one of its nodes.
 
     Each step merges every node into the one with the smallest hash that it is known to reach. In
     hashed order even a long chain shrinks by a constant factor each time, so the number of steps
@@ -70,8 +72,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """``(node, leader)``: the best of what each block of the edges can offer the node."""
-    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(step), end) for end in _ENDS})
-    offers = ranked.mapInArrow(_offers, "node string, leader string, rank bigint")
+    blocks = edges.coalesce(edges.count() // _EDGES_PER_TASK + 1)
+    ranked = blocks.withColumns({f"{end}_rank": F.xxhash64(F.lit(step), end) for end in _ENDS})
+    kind = edges.schema["one"].dataType.simpleString()
+    offers = ranked.mapInArrow(_offers, f"node {kind}, leader {kind}, rank bigint")
     best = offers.groupBy("node").agg(F.expr("min(struct(rank, leader)).leader AS leader"))
     return materialize(best, "leaders")
 

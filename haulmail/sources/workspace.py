@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +19,15 @@ _run_folders: dict[tuple[str, str], str] = {}
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session in a single process may leave it unset, and then uses the temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulmail-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -41,7 +41,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_run_folders[run]}/{uuid.uuid4().hex[:12]}-{name}"
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Compute `rows` now and return them as a Parquet table with no lineage.
 
     Use it where several branches read a costly result. Unlike a cache, the table survives the
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     # These tables are short-lived and mostly ids, for which dictionaries only cost time.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
