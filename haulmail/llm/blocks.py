@@ -68,22 +68,19 @@ def with_text_columns(
     """
     added = StructType.fromDDL(schema)
     left_out = {name.lower() for name in added.names} | (set() if keep_text else {"text"})
-    source = docs.select(
-        *[
-            valid_text() if name.lower() == "text" else column_named(name)
-            for name in docs.columns
-            if name.lower() == "text" or name.lower() not in left_out
-        ]
-    )
-    kept = [field for field in source.schema if field.name not in left_out]
-    result = StructType([*kept, *added])
+    kept = [name for name in docs.columns if name.lower() not in left_out]
+    # Other columns travel under their position, as `mapInArrow` cannot take every name.
+    stand_ins = ["text" if name.lower() == "text" else f"_{at}" for at, name in enumerate(kept)]
+    others = [column_named(name).alias(own) for name, own in zip(kept, stand_ins) if own != "text"]
+    source = docs.select(valid_text(), *others)
+    result = StructType([*(source.schema[name] for name in stand_ins), *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes):
-            passed = [block[field.name] for field in kept]
+            passed = block.select(stand_ins).columns
             yield pa.record_batch([*passed, *kernel(texts_of(block))], names=result.names)
 
-    return source.mapInArrow(run, result)
+    return source.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
 def count_keys(
