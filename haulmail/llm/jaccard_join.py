@@ -135,9 +135,8 @@ def _leading_cells(matrix: DataFrame, rule: LinkRule) -> DataFrame:
 
 def _likely_pairs(cells: DataFrame) -> DataFrame:
     """Each group with a few hubs of its columns: the most accommodating cell and a random one."""
-    cell = F.struct("group", "size", "reach")
-    most_room = F.max_by(cell, F.struct(F.col("reach") - F.col("size"), "group"))
-    random = F.max_by(cell, F.xxhash64("token", "group"))
+    most_room = F.max_by(_cell(), F.struct(F.col("reach") - F.col("size"), "group"))
+    random = F.max_by(_cell(), F.xxhash64("token", "group"))
     hubs = cells.groupBy("token").agg(F.array(most_room, random).alias("hubs"))
     votes = (
         lookup_join(cells, hubs, ["token"], "inner")
@@ -164,11 +163,15 @@ def _pairs_across(cells: DataFrame) -> DataFrame:
         .where((F.col("target") != F.col("component")) & _may_link("summary"))
         .drop("component", "summary")
     )
-    partners = cells.selectExpr("token", "component AS target", "struct(group, size, reach) AS cell")
+    partners = cells.select("token", F.col("component").alias("target"), _cell().alias("cell"))
     met = fan_out_join(materialize(probes, "probes"), partners, ["token", "target"])
     return _as_pairs(met.where(_may_link("cell")), "cell.group")
 
 
+def _cell() -> Column:
+    return F.struct("group", "size", "reach")
+
+
 def _may_link(cell: str) -> Column:
     return F.expr(f"size <= {cell}.reach AND {cell}.size <= reach")
 

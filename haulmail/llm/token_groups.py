@@ -163,8 +163,8 @@ def leading_cells(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator
     partner: that is the set's reach. A cell gives the least size and greatest reach in its group.
     """
     for batch in batches:
-        cells = []
-        for group, tokens, bits, shared in zip(*batch.select(["group", "tokens", "bits", "shared"])):
+        cells, rows = [], batch.select(["group", "tokens", "bits", "shared"])
+        for group, tokens, bits, shared in zip(*rows.columns):
             row = TokenGroup.unpacked(tokens, bits)
             places, spreads = (values.to_numpy() for values in shared.values.flatten())
             places = places[np.lexsort((places, spreads))]

@@ -66,7 +66,7 @@ def tokenize(texts: Ragged) -> Tokens:
 class FeatureSpace:
     """Numbers for the attribute values that occur `min_count` times in `tokens`.
 
-    All rarer values of an attribute share a number, so that a model learns what to make of new ones.
+    All rarer values of an attribute share a number, which teaches a model to handle new ones.
     """
 
     def __init__(self, tokens: Tokens, min_count: int = 3) -> None:

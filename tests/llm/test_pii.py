@@ -60,7 +60,8 @@ def tagger(spark):
 @pytest.mark.parametrize("background_bias", [0, 2])
 def test_decoding_finds_the_best_of_all_paths(background_bias):
     chance = np.random.default_rng(0)
-    model = Crf(2 * chance.normal(size=(9, 3)) + [background_bias, 0, 0], chance.normal(size=(3, 3)))
+    weights = 2 * chance.normal(size=(9, 3)) + [background_bias, 0, 0]
+    model = Crf(weights, chance.normal(size=(3, 3)))
     offsets = np.cumsum([0, *chance.integers(1, 6, 40)])
     features = chance.integers(9, size=(2, offsets[-1]))
     labels = model.decode(features, offsets)
