@@ -1,6 +1,10 @@
-"""Folder listings on any file system that Spark can read."""
+"""Listing and swapping folders on any file system that Spark can read."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,3 +49,42 @@ def create_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def finished_outputs(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the folders in `folder` that Spark has marked as completely written."""
+    file_system, pattern = _resolve(spark, f"{escape_glob(folder)}/*/_SUCCESS")
+    return {mark.getPath().getParent().getName() for mark in file_system.globStatus(pattern) or ()}
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove_own_parts(spark: SparkSession, folder: str) -> None:
+    """Remove the part files of a folder that the caller has itself created in this run."""
+    file_system, pattern = _resolve(spark, f"{escape_glob(folder)}/part-*")
+    for part in file_system.globStatus(pattern) or ():
+        file_system.delete(part.getPath(), False)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new path to write to, and put it in the place of `path` if the block succeeds.
+
+    Nothing is deleted. An earlier version is kept in the folder ``_versions`` beside `path`, which
+    Spark's readers ignore.
+    """
+    file_system, target = _resolve(spark, path)
+    target = file_system.makeQualified(target)
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    stem = f"{target.getParent().toString()}/_versions/{target.getName()}-{stamp}"
+    new, replaced = (_resolve(spark, f"{stem}-{state}")[1] for state in ("new", "replaced"))
+    yield new.toString()
+
+    if file_system.exists(target) and not file_system.rename(target, replaced):
+        raise OSError(f"cannot set {path} aside; its new version is in {stem}-new")
+    if not file_system.rename(new, target):
+        raise OSError(f"cannot move {stem}-new to {path}")

@@ -2,17 +2,19 @@
 
 Every output is a folder of part files, written in parallel. A sorted frame stays sorted when its
 parts are read in the order of their names. The writers return what the output then holds. They
-refuse a path that exists, unless told to `replace` an earlier output there.
+refuse a path that exists, unless told to `replace` an earlier output there, which then stays in
+place until the new one is complete.
 """
 
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from haulmail.sources.files import entry_names
+from haulmail.sources.files import entry_names, replacing
 from haulmail.sources.schemas import parse_schema
 
 # RFC 4180: quotes are doubled, a null is an empty field and an empty string is "".
@@ -36,7 +38,8 @@ def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, replace: bool = False
 ) -> DataFrame:
     """Write a Parquet output."""
-    _writer(rows, path, replace).parquet(path, partitionBy=list(partition_by))
+    with _target(rows.sparkSession, path, replace) as target:
+        rows.write.parquet(target, partitionBy=list(partition_by))
     return read_parquet(path, like=rows)
 
 
@@ -49,9 +52,9 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
     """Write a CSV output with a header. Nested values become JSON."""
-    flat = _flattened(rows)
-    _writer(flat, path, replace).options(**_CSV_DIALECT).csv(path, timestampFormat=_CSV_TIMESTAMP)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    with _target(rows.sparkSession, path, replace) as target:
+        _flattened(rows).write.options(**_CSV_DIALECT).csv(target, timestampFormat=_CSV_TIMESTAMP)
+    return read_csv(rows.sparkSession, path, rows.schema, record_end="\n")
 
 
 def write_spreadsheet(rows: DataFrame, path: str) -> DataFrame:
@@ -62,7 +65,7 @@ def write_spreadsheet(rows: DataFrame, path: str) -> DataFrame:
     writer = flat.toDF(BYTE_ORDER_MARK + first, *others).write
     writer.options(**_CSV_DIALECT, maxRecordsPerFile=SPREADSHEET_ROWS)
     writer.csv(path, timestampFormat=_CSV_TIMESTAMP)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return read_csv(rows.sparkSession, path, rows.schema, record_end="\n")
 
 
 def write_by_suffix(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
@@ -71,21 +74,31 @@ def write_by_suffix(rows: DataFrame, path: str, *, replace: bool = False) -> Dat
     return write(rows, path, replace=replace)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None,
+    *,
+    splittable: bool = False,
+    record_end: str | None = None,
+) -> DataFrame:
     """Read a CSV file or folder. A header or a value that does not fit `schema` is an error.
 
-    Nested columns are read from JSON. Without a schema, all columns are text. Values may hold line
-    breaks, so each file is read by one task; a large data set should come in many files.
+    Nested columns are read from JSON. Without a schema, all columns are text. Records end in
+    `record_end`, by default in whatever ends the first line, and line breaks within values stay as
+    they are. Because of those, each file is read by one task. A data set without any can be
+    declared `splittable`, and its large files are then shared among tasks.
     """
     reader = spark.read.options(
         **_CSV_DIALECT,
-        multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
         # An empty field is null in any case. By default "" would be too, so name a null marker
         # that no value can equal.
         nullValue=uuid.uuid4().hex,
     )
+    if not splittable:
+        reader.options(multiLine=True, lineSep=record_end or _first_line_end(spark, path))
     if schema is None:
         return reader.csv(path)
     schema = parse_schema(schema)
@@ -111,10 +124,17 @@ def _flattened(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(f"`{name}`", {"timeZone": "UTC"}) for name in names})
 
 
-def _writer(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
+def _first_line_end(spark: SparkSession, path: str) -> str:
+    line = spark.read.text(path, lineSep="\n").first()
+    if line is None or "\r" not in line.value:
+        return "\n"
+    return "\r\n" if line.value.index("\r") == len(line.value) - 1 else "\r"
+
+
+def _target(spark: SparkSession, path: str, replace: bool) -> AbstractContextManager[str]:
     if not replace:
-        return rows.write
-    for name in entry_names(rows.sparkSession, path):
+        return nullcontext(path)
+    for name in entry_names(spark, path):
         if not name.startswith(("part-", "_SUCCESS", "_temporary")):
             raise FileExistsError(f"{path} is no earlier output: it holds {name}")
-    return rows.write.mode("overwrite")
+    return replacing(spark, path)

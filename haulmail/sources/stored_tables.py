@@ -2,11 +2,12 @@
 
 Each batch writes one new numbered folder, which counts once Spark has marked it complete. A batch
 therefore applies whole or not at all, and repeating a finished one changes nothing. No folder is
-ever rewritten or removed. Each table expects one writer at a time.
+ever rewritten. Each table expects one writer at a time.
 """
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +16,14 @@ from pyspark.sql.types import StructType
 
 from haulmail.operators.joins import lookup_join
 from haulmail.operators.ordering import last_per_key
-from haulmail.sources.files import entry_names, exists
+from haulmail.sources import files
 from haulmail.sources.schemas import empty_frame, parse_schema
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_SNAPSHOT})-([\w.+-]+)")
+# A folder holds the changes of its batch, all changes since an earlier number, or the whole table.
+_CHANGES, _SINCE, _SNAPSHOT = "changes", "since", "snapshot"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_SINCE}\d+|{_SNAPSHOT})-([\w.+-]+)")
+_BUCKETS = 1 << 16
+_RANGES_PER_READ = 32
 
 
 class _Version(NamedTuple):
@@ -31,37 +35,47 @@ class _Version(NamedTuple):
     def name(self) -> str:
         return f"{self.number:08d}-{self.kind}-{self.batch}"
 
+    @property
+    def first_covered(self) -> int:
+        """The number from which on this folder supersedes all earlier ones."""
+        fixed = {_CHANGES: self.number, _SNAPSHOT: 0}
+        return fixed[self.kind] if self.kind in fixed else int(self.kind.removeprefix(_SINCE))
+
 
 class _BatchedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = parse_schema(schema)
-        found = filter(None, map(_FOLDER_NAME.fullmatch, entry_names(spark, folder)))
+        found = filter(None, map(_FOLDER_NAME.fullmatch, files.entry_names(spark, folder)))
         begun = sorted(_Version(int(name[1]), name[2], name[3]) for name in found)
+        finished = files.finished_outputs(spark, folder)
         self._next_number = begun[-1].number + 1 if begun else 0
-        self._versions = [each for each in begun if exists(spark, f"{folder}/{each.name}/_SUCCESS")]
+        self._versions = [version for version in begun if version.name in finished]
+        self._written_here: list[_Version] = []
 
     @property
     def batches(self) -> list[str]:
         """The names of the finished batches, oldest first."""
         return list(dict.fromkeys(version.batch for version in self._versions))
 
+    def _path(self, version: _Version) -> str:
+        return f"{self.folder}/{version.name}"
+
     def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
-        paths = [f"{self.folder}/{version.name}" for version in versions]
-        if not paths:
+        if not versions:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(self._path, versions))
 
-    def _write(self, batch: str, kind: str, rows: DataFrame, *extra: Column) -> None:
+    def _write(self, batch: str, kind: str, rows: DataFrame) -> None:
         version = _Version(self._next_number, kind, batch)
         if not _FOLDER_NAME.fullmatch(version.name):
             raise ValueError(f"a batch name takes letters, digits and '._+-' only: {batch!r}")
         self._next_number += 1
-        writer = rows.select(*self.schema.names, *extra).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{version.name}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._path(version))
         self._versions.append(version)
+        self._written_here.append(version)
 
 
 class AppendOnlyTable(_BatchedTable):
@@ -74,21 +88,26 @@ class AppendOnlyTable(_BatchedTable):
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows of a batch, unless it is finished already."""
         if batch not in self.batches:
-            self._write(batch, _CHANGES, rows)
+            self._write(batch, _CHANGES, rows.select(*self.schema.names))
 
 
 class KeyedTable(_BatchedTable):
     """A table of one current row per key, which named batches insert, update or delete.
 
     A batch stores only the rows that it changes, and the newest row of a key is its current one.
-    Now and then the table is written out whole, so that a reader never has many folders to merge.
+    Rows are sorted by a bucket of their key, so a small batch skips most of a large table. When
+    folders pile up, the newest are merged, and a folder is rewritten only once the later ones have
+    half its size. A writer removes the superseded rows that it has written itself; what earlier
+    runs have left is listed by `superseded_folders`.
 
     Args:
         spark: The session.
         folder: Where the table is stored.
         schema: Its columns.
         keys: The columns that identify a row.
-        snapshot_every: How many folders of changes may pile up.
+        bucket: A whole number that follows from the keys by which rows are looked up. By default,
+            a hash of the first key.
+        most_folders: How many folders a reader may have to merge.
     """
 
     def __init__(
@@ -97,12 +116,16 @@ class KeyedTable(_BatchedTable):
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 32,
+        bucket: Column | None = None,
+        most_folders: int = 16,
     ) -> None:
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._stored = StructType(list(self.schema)).add("_version", "long").add("_gone", "boolean")
+        self.most_folders = most_folders
+        bucket = F.xxhash64(self.keys[0]) if bucket is None else bucket
+        self._bucket = F.pmod(F.zeroifnull(bucket), _BUCKETS).cast("int")
+        marks = parse_schema("_bucket int, _version bigint, _gone boolean")
+        self._stored = StructType([*self.schema, *marks])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with it in its key columns."""
@@ -110,13 +133,14 @@ class KeyedTable(_BatchedTable):
         rows = self._scan(live, self._stored)
         if live and matching is not None:
             keys = [key for key in self.keys if key in matching.columns]
+            rows = rows.where(self._near(matching))
             rows = lookup_join(rows, matching.select(*keys).distinct(), keys, "semi")
         if len(live) > 1:
             rows = last_per_key(rows, self.keys, ["_version"])
         return self._present(rows)
 
     def written_by(self, batch: str) -> DataFrame:
-        """The rows that a finished batch inserted or updated."""
+        """The rows that the latest batch, named here, inserted or updated."""
         version = next(version for version in self._versions if version.batch == batch)
         return self._present(self._scan([version], self._stored))
 
@@ -125,22 +149,61 @@ class KeyedTable(_BatchedTable):
 
         Rows that meet `delete_where` remove their key; the others insert or update it.
         """
-        if batch not in self.batches:
-            self._write(batch, _CHANGES, rows, *self._marks(delete_where))
-        if len(self._live_versions()) > self.snapshot_every:
-            self._write(batch, _SNAPSHOT, self.read(), *self._marks(False))
+        self._apply(batch, _CHANGES, rows, delete_where)
+        if len(self._live_versions()) > self.most_folders:
+            self._merge_newest(batch)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless the batch is finished already."""
-        if batch not in self.batches:
-            self._write(batch, _SNAPSHOT, rows, *self._marks(False))
+        self._apply(batch, _SNAPSHOT, rows, False)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose part files neither a reader nor a resumed job needs any more."""
+        return [self._path(old) for old in self._superseded() if old.batch != self.batches[-1]]
+
+    def _apply(self, batch: str, kind: str, rows: DataFrame, gone: Column | bool) -> None:
+        if batch in self.batches:
+            return
+        # Readers that began before the last batch have had until now. The emptied folders stay
+        # as the record of their batches.
+        for version in set(self._superseded()) & set(self._written_here):
+            files.remove_own_parts(self.spark, self._path(version))
+            self._written_here.remove(version)
+        marks = (self._bucket, F.lit(self._next_number).cast("bigint"), F.lit(gone))
+        marked = rows.select(*self.schema.names, *marks).toDF(*self._stored.names)
+        self._write(batch, kind, marked.sortWithinPartitions("_bucket"))
+
+    def _merge_newest(self, batch: str) -> None:
+        live = self._live_versions()
+        sizes = [files.size_in_bytes(self.spark, self._path(version)) for version in live]
+        outgrown = (at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))
+        first = next(outgrown, len(live) - 2)
+        rows = last_per_key(self._scan(live[first:], self._stored), self.keys, ["_version"])
+        kind = f"{_SINCE}{live[first].first_covered}"
+        if first == 0:
+            kind, rows = _SNAPSHOT, rows.where("_gone IS NOT TRUE")
+        self._write(batch, kind, rows.orderBy("_bucket", *self.keys))
 
     def _live_versions(self) -> list[_Version]:
-        snapshots = [at for at, each in enumerate(self._versions) if each.kind == _SNAPSHOT]
-        return self._versions[max(snapshots, default=0) :]
-
-    def _marks(self, gone: Column | bool) -> tuple[Column, Column]:
-        return F.lit(self._next_number).cast("long").alias("_version"), F.lit(gone).alias("_gone")
+        live: list[_Version] = []
+        for version in reversed(self._versions):
+            if not live or version.number < live[-1].first_covered:
+                live.append(version)
+        return live[::-1]
+
+    def _superseded(self) -> list[_Version]:
+        live = set(self._live_versions())
+        return [version for version in self._versions if version not in live]
+
+    def _near(self, matching: DataFrame) -> str:
+        """A few ranges of buckets that hold all of `matching`, for Parquet to skip the rest by."""
+        found = matching.select(self._bucket).distinct().toArrow()
+        buckets = sorted(found.column(0).to_pylist())
+        widest_first = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])
+        gaps = sorted(widest_first[: _RANGES_PER_READ - 1])
+        ends = [*buckets[:1], *(end for gap in gaps for end in gap), *buckets[-1:]]
+        ranges = map("_bucket >= {} AND _bucket <= {}".format, ends[::2], ends[1::2])
+        return " OR ".join(["_bucket IS NULL", *ranges])
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where("_gone IS NOT TRUE").select(*self.schema.names)

@@ -1,8 +1,9 @@
 """The broker's source tables, wherever they are stored."""
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Hashable
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,12 @@ class Warehouse(ABC):
             self._tables[name] = self._declared(name)
         return self._tables[name]
 
+    def reopened(self) -> Self:
+        """A warehouse for the same tables as they are now, with no intermediate results."""
+        fresh = copy.copy(self)
+        Warehouse.__init__(fresh, self.spark)
+        return fresh
+
     def check(self, name: str) -> None:
         """Raise `SchemaMismatch` unless the stored table has its declared columns and types."""
         check_schema(self._stored(name), name)
@@ -85,6 +92,7 @@ class CatalogWarehouse(Warehouse):
         return self.spark.table(f"{self.namespace}.{name}")
 
     def _declared(self, name: str) -> DataFrame:
+        self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
         self.check(name)
         return self._stored(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
 

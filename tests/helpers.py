@@ -18,6 +18,8 @@ STAFF, CARRIER = "rep@internal.example", "ops@haul.example"
 
 def sample(scale):
     """The folder of the sample tables at one scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -6,7 +6,7 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from haulmail import CatalogWarehouse, FolderWarehouse, Settings
@@ -37,6 +37,31 @@ def test_csv_gives_back_any_text(spark, tmp_path):
     assert_same_rows(stored, table.to_pylist())
 
 
+@pytest.mark.parametrize("end", ["\r\n", "\n", "\r"])
+def test_line_breaks_in_values_stay_whatever_ends_the_records(spark, tmp_path, end):
+    records = ["a,b", '"x\r\ny","z\r"', '"\n", padded ', ',""', '"\r",', ""]
+    (tmp_path / "in.csv").write_bytes(end.join(records).encode())
+    rows = flat_files.read_csv(spark, str(tmp_path / "in.csv"), "a string, b string").collect()
+    assert rows == [("x\r\ny", "z\r"), ("\n", " padded "), (None, ""), ("\r", None)]
+
+
+def test_a_splittable_file_is_read_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    (tmp_path / "in.csv").write_text("key,value\r\n" + "".join(f'"",{n}\r\n' for n in range(4000)))
+    rows = flat_files.read_csv(spark, str(tmp_path / "in.csv"), PAIRS, splittable=True)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 3
+    assert sorted(rows.collect()) == [("", n) for n in range(4000)]
+
+
+@pytest.mark.parametrize("name", ["out.parquet", "out 100%.csv"])
+def test_a_failed_replacement_leaves_the_earlier_output(pairs, tmp_path, name):
+    earlier = flat_files.write_by_suffix(pairs(a=1), str(tmp_path / name), replace=True)
+    failing = pairs(b=2).repartition(2).where("assert_true(value < rand()) IS NULL")
+    with pytest.raises(PySparkException):
+        flat_files.write_by_suffix(failing, str(tmp_path / name), replace=True)
+    assert column(earlier, "key") == ["a"]
+
+
 def test_an_output_is_replaced_only_on_request_and_only_if_it_is_one(pairs, tmp_path):
     path = str(tmp_path / "out.parquet")
     flat_files.write_by_suffix(pairs(a=1), path)
@@ -49,7 +74,7 @@ def test_an_output_is_replaced_only_on_request_and_only_if_it_is_one(pairs, tmp_
 
 def test_keyed_table_applies_each_batch_once(spark, pairs, tmp_path):
     def reopened():
-        return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=2)
+        return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], most_folders=2)
 
     reopened().upsert("one", pairs(a=1, b=2, c=3))
     reopened().upsert("two", pairs(a=None, b=-1), delete_where=F.col("value") < 0)
@@ -62,6 +87,26 @@ def test_keyed_table_applies_each_batch_once(spark, pairs, tmp_path):
     assert all("snapshot" in name for name in table.read().inputFiles())
 
 
+def test_small_batches_neither_read_nor_copy_a_large_table(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], most_folders=3)
+    table.upsert("base", spark.range(0, 400_000, 1, 1).withColumn("value", F.xxhash64("id")))
+    base_size = sum(part.stat().st_size for part in tmp_path.rglob("part-*"))
+    for n in range(9):
+        table.upsert(str(n), spark.range(n, n + 1).withColumn("value", F.col("id")), n == 1)
+
+    assert sum(part.stat().st_size for part in tmp_path.rglob("part-*")) < 1.01 * base_size
+    assert len({part.parent for part in tmp_path.rglob("part-*")}) <= 5
+    reopened = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    assert reopened.batches == ["base", *"012345678"]
+    assert len(reopened.superseded_folders()) >= 8
+
+    found = reopened.read(matching=spark.range(3))
+    assert sorted(found.collect()) == [(0, 0), (2, 2)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_a_stopped_batch_stays_invisible_and_can_be_repeated(spark, pairs, tmp_path):
     table = AppendOnlyTable(spark, str(tmp_path), PAIRS)
     table.append("one", pairs(a=1))
