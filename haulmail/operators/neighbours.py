@@ -8,10 +8,11 @@ times; pass a materialized table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmail.operators.joins import lookup_join
+from haulmail.operators.joins import fan_out_join, lookup_join
 from haulmail.sources.workspace import materialize
 
 _WORD_BITS = 64
+_LARGE_GROUP = 64
 # Score propagation cuts its lineage after this many steps, to keep the plans small.
 _STEPS_PER_TABLE = 2
 
@@ -27,41 +28,59 @@ def count_neighbours(shared: DataFrame) -> DataFrame:
 
     A member's largest group is its home, and everybody there is counted by the group's size alone.
     Only the visitors that its other groups add need to be told apart. They are held in bit sets,
-    with members of one home on adjacent bits.
+    with members of one home on adjacent bits. Members with the same home and the same large groups
+    form a class, for which the visitors from those groups are counted once.
     """
-    homes = shared.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
+    is_large = F.col("size") > _LARGE_GROUP
+    homes = shared.groupBy("member").agg(
+        F.max(F.struct("size", "group")).alias("largest"),
+        F.bit_xor(F.when(is_large, F.xxhash64("group"))).alias("large_groups"),
+    )
     seats = materialize(
         homes.orderBy("largest.group", "member").select(
             "member",
             F.col("largest.group").alias("home"),
             F.col("largest.size").alias("home_size"),
+            F.xxhash64("largest.group", "large_groups").alias("class"),
             F.monotonically_increasing_id().alias("seat"),
         ),
         "seats",
     )
     seated = lookup_join(shared, seats, ["member"], "inner")
+    away = materialize(seated.where(F.col("group") != F.col("home")), "away")
+    visitors = materialize(_visitors(seated, away), "visitors")
+
+    def united(visits: DataFrame, *keys: str) -> DataFrame:
+        return visits.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
+
+    place = ["home", "group"]
+    large_visits = away.where(is_large).select("class", *place).distinct()
+    of_classes = united(fan_out_join(large_visits, visitors, place), "class")
+    of_classes = materialize(of_classes.toDF("class", "word", "class_bits"), "class-visitors")
+    per_class = of_classes.groupBy("class").agg(F.sum(F.bit_count("class_bits")).alias("common"))
+    of_members = united(lookup_join(away.where(~is_large), visitors, place), "member", "class")
+
+    own = lookup_join(of_members, of_classes, ["class", "word"]).selectExpr(
+        "member", "bit_count(bits & ~coalesce(class_bits, 0)) AS neighbours"
+    )
+    common = lookup_join(seats, per_class, ["class"]).selectExpr(
+        "member", "home_size - 1 + coalesce(common, 0) AS neighbours"
+    )
+    return common.unionByName(own).groupBy("member").agg(F.sum("neighbours").alias("neighbours"))
+
+
+def _visitors(seated: DataFrame, away: DataFrame) -> DataFrame:
+    """``(home, group, word, bits)``: the members of a group whom its guests lack at home."""
     words = seated.groupBy("group", F.expr(f"seat div {_WORD_BITS}").alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, int(seat % {_WORD_BITS}))")).alias("bits")
     )
-
-    away = seated.where(F.col("group") != F.col("home")).select("member", "home", "group")
-    met = lookup_join(away.select("home", "group").distinct(), words, ["group"], "inner")
-    not_at_home = F.bitwise_not(F.coalesce("home_bits", F.lit(0)))
-    visitors = (
+    words = materialize(words, "words")
+    met = fan_out_join(away.select("home", "group").distinct(), words, ["group"])
+    return (
         lookup_join(met, words.toDF("home", "word", "home_bits"), ["home", "word"])
-        .select("home", "group", "word", F.col("bits").bitwiseAND(not_at_home).alias("bits"))
+        .selectExpr("home", "group", "word", "bits & ~coalesce(home_bits, 0) AS bits")
         .where("bits != 0")
     )
-    counted = (
-        lookup_join(away, visitors, ["home", "group"], "inner")
-        .groupBy("member", "word")
-        .agg(F.bit_count(F.bit_or("bits")).cast("bigint").alias("neighbours"))
-        .drop("word")
-    )
-    at_home = seats.select("member", (F.col("home_size") - 1).alias("neighbours"))
-    return (
-        at_home.unionByName(counted).groupBy("member").agg(F.sum("neighbours").alias("neighbours"))
-    )
 
 
 def propagate_scores(shared: DataFrame, fixed: DataFrame, start: float, steps: int) -> DataFrame:

@@ -121,7 +121,7 @@ def test_clusters_follow_long_chains_and_large_groups(frame):
 
 def test_neighbourhoods_equal_those_of_all_pairs(frame):
     random = Random(6)
-    groups = [random.sample(range(400), size) for size in [250, 150, 1, *[2, 3, 5] * 60]]
+    groups = [random.sample(range(400), size) for size in [250, 150, 100, 70, 1, *[2, 3, 5] * 60]]
     weights = defaultdict(Counter)
     for one, other in (pair for group in groups for pair in permutations(group, 2)):
         weights[one][other] += 1
@@ -143,3 +143,10 @@ def test_neighbourhoods_equal_those_of_all_pairs(frame):
     seeds = frame(fixed.items(), "member int, score double")
     propagated = neighbours.propagate_scores(shared, seeds, start=0.5, steps=3)
     assert dict(propagated.collect()) == pytest.approx(scores)
+
+
+def test_two_huge_groups_that_overlap_cost_no_square(spark):
+    members = spark.range(100_000).selectExpr("id - id DIV 50000 * 25000", "id DIV 50000")
+    shared = materialize(neighbours.shared_memberships(members.toDF("member", "group")), "shared")
+    counted = neighbours.count_neighbours(shared).groupBy("neighbours").count()
+    assert dict(counted.collect()) == {49_999: 50_000, 74_999: 25_000}
