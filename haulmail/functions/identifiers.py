@@ -83,7 +83,9 @@ def _finds(text: Column, patterns: Sequence[Pattern]) -> Column:
     def search(upper: Column) -> Column:
         return F.array(*[F.regexp_extract_all(upper, F.lit(f"(?U){p.regex}")) for p in patterns])
 
-    return let(F.upper(text), search)
+    # Java takes the mark that ends many emoji for a letter, which would hide a number after it.
+    unmarked = F.replace(text, F.lit("\N{VARIATION SELECTOR-16}"), F.lit("\N{BULLET}"))
+    return let(F.upper(unmarked), search)
 
 
 def _promising_passage(patterns: Sequence[Pattern]) -> str:

@@ -60,6 +60,12 @@ def test_long_hostile_bodies_are_searched_to_their_end(spark):
     assert found == [["12345678"]] * len(bodies)
 
 
+def test_a_number_right_after_an_emoji_is_found(spark):
+    subject = "\N{WARNING SIGN}\N{VARIATION SELECTOR-16}70000001 is stuck"
+    for finds in (subject_finds("value", PREFIXES), body_finds(flat_body("value"), PREFIXES)):
+        assert evaluate(spark, distinct_finds(finds), [subject]) == [["70000001"]]
+
+
 def test_load_prefixes_are_a_parameter(spark):
     for finds in (subject_finds, body_finds):
         found = distinct_finds(finds(F.col("value"), ("trip", "n.o")))
