@@ -13,6 +13,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from haulmail.catalog import Job, all_jobs
+from haulmail.plans.saved import SavedEnrichment
 from haulmail.session import build_session
 from haulmail.settings import Settings, Thresholds
 from haulmail.sources.flat_files import write_by_suffix
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("haulmail").setLevel(logging.INFO)
     spark = build_session(options["master"], dict(options["conf"]))
-    source = options["source"] or CatalogWarehouse(spark, options["catalog"])
+    source = _source(spark, options)
     if several:
         source = open_source(spark, source)
     for name, job_arguments in calls.items():
@@ -46,6 +47,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _run(jobs[name], spark, source, job_arguments, output)
 
 
+def _source(spark: SparkSession, options: Mapping[str, Any]) -> Source:
+    if options["from_saved"]:
+        settings = Settings(**_job_arguments(Settings, options))
+        return SavedEnrichment(spark, options["from_saved"], settings)
+    return options["source"] or CatalogWarehouse(spark, options["catalog"])
+
+
 def _run(
     job: Job, spark: SparkSession, source: Source, arguments: dict[str, Any], output: str | None
 ) -> None:
@@ -71,6 +79,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     tables = common.add_mutually_exclusive_group(required=True)
     tables.add_argument("--source", help="folder that holds the tables as <name>.parquet")
     tables.add_argument("--catalog", metavar="NAMESPACE", help="namespace that holds the tables")
+    tables.add_argument("--from-saved", metavar="FOLDER", help="output of save_enrichment")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     common.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
 
@@ -103,7 +112,7 @@ def _add_option(command: Any, name: str, kind: Any, default: object) -> None:
             _add_option(group, field.name, field.type, field.default)
         return
     if isinstance(kind, UnionType):
-        kind = get_args(kind)[0]
+        kind = _number_or_none if kind == int | None else get_args(kind)[0]
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is tuple:
@@ -126,7 +135,8 @@ def _job_arguments(job: Job, options: Mapping[str, Any]) -> dict[str, Any]:
     for parameter in _parameters(job):
         name, kind = parameter.name, parameter.annotation
         if dataclasses.is_dataclass(kind):
-            arguments[name] = kind(**_job_arguments(kind, options))
+            given = _job_arguments(kind, options)
+            arguments[name] = dataclasses.replace(parameter.default, **given)
         elif isinstance(options.get(name), list):
             arguments[name] = (tuple if get_origin(kind) is tuple else dict)(options[name])
         elif name in options:
@@ -134,6 +144,10 @@ def _job_arguments(job: Job, options: Mapping[str, Any]) -> dict[str, Any]:
     return arguments
 
 
+def _number_or_none(text: str) -> int | None:
+    return None if text.lower() == "none" else int(text)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

@@ -1,52 +1,115 @@
 """Separation of what an author newly wrote from the signature and the quoted history.
 
-The functions work on text whose lines are trimmed and end in line feeds.
+The functions work on text whose lines are trimmed and end in line feeds. Terse status mail can look
+much like a signature, so lines go only on evidence, and stay when in doubt.
 """
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulmail.functions.bodies import HEADER_FIELDS
+from haulmail.functions.expressions import let
+
 # Lines with which mail programs introduce the message that is answered or forwarded. A "From:"
-# without an address counts only if another header field follows, since it may name a town.
+# without an address counts only if another header field follows, since it may name a town. An
+# attribution may wrap once if it begins with a date.
+_ON, _WROTE = "(?:On|El|Le|Am) ", r"(?:wrote|escribió|a écrit|schrieb[^:\n]{0,200}) ?:"
 _HISTORY_OPENERS = (
     r"(?:From|De|Von) ?:[^@\n]*@.*",
     r"From:.*\n+(?:(?:Sent|Date|Subject|Cc):|To:[^@\n]*@).*",
-    r"(?:On|El|Le|Am) .{5,300}(?:wrote|escribió|a écrit|schrieb[^:\n]{0,200}) ?:",
+    rf"{_ON}.{{5,300}}{_WROTE}",
+    rf"{_ON}(?=.{{0,30}}(?:\b20\d\d\b|\d/\d)).{{5,300}}\n(?!{_ON}).{{0,200}}{_WROTE}",
     r"-{2,20} ?(?:Original Message|Forwarded message|Mensaje original) ?-{2,20}",
     r"Begin forwarded message:",
 )
+_LEADING_HEADER = rf"(?di)\A\n*+From:(.*)(?:\n++(?:{'|'.join(HEADER_FIELDS[1:])}):.*)*+"
 
-# Lines that can only be the start of a signature.
-_CLOSINGS = (
-    r"--",
-    r"(?:(?:Best|Kind|Warm) )?regards[,.]?",
-    r"(?:Thanks|Thank you|Best|Cheers|Sincerely|Saludos|Gracias|Cordialement),",
-    r"Sent (?:from my|by a) .{1,60}",
+# The kinds of line that make up a signature, each with the letter that stands for it below.
+_NAME = r"\p{Lu}[\p{L}'’-]{1,30}(?: \p{Lu}\.| \p{Lu}[\p{L}'’-]{1,30}){0,3}"
+_LINE_KINDS = {
+    "b": "",
+    "c": r"(?iu)--|(?:(?:Best|Kind|Warm) )?regards[,.]?|(?:Best|Cheers|Sincerely|Saludos),",
+    "t": r"(?iu)(?:Thanks|Thank you|Gracias|Cordialement),",
+    "m": r"(?i)Sent (?:from my|by a machine).{1,60}",
+    "d": (
+        r"(?i)(?:Tel|Phone|Fax|Cell|Mobile|Office|Direct)[.:]? ?"
+        r"\+?[\d ().-]{7,}(?:(?:ext|x)\W*\d+)?"
+        r"|(?:Permit|MC|DOT)[ #:]+\w{4,12}"
+        r"|\p{L}[\p{L} &/-]{1,40} \| [\p{L} &,.'’-]{2,60}"
+    ),
+    "n": _NAME,
+}
+# b: blank, c: closing, t: thanks, m: a mail program's note, d: a title, phone or permit line,
+# n: what could be a name, a: the author's name, w: any other words.
+_SIGNATURE = (
+    "(?:[ct]b*+|(?<=b))(?:a(?:b*+d)*+|n(?:b*+d)++)"
+    "|c(?:b*+n)?(?:b*+d)*+"
+    "|[ta](?:(?:b*+d)++|(?=[bm]*+$))"
+    "|m"
 )
+_DESK_WORDS = ["desk", "team"]
+_ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüý"
+
 
-# A person's or a desk's name that stands alone after an empty line.
-_LONE_NAME = r"\n\p{Lu}[\p{L}'’-]{1,30}(?: \p{Lu}\.| \p{Lu}[\p{L}'’-]{1,30}){1,3}$"
+def has_own_header(raw_body: Column, sender: Column) -> Column:
+    """Whether the first ``From:`` of a raw body gives the address of its sender; never null."""
+    address = r"([\w.%+-]{1,64}@[\w.-]+)"
+    field = F.regexp_extract(raw_body, r"(?is)\bFrom:(.{0,300})", 1)
+    field = F.split(field, rf"(?i)\b(?:{'|'.join(HEADER_FIELDS)}):", 2)[0]
+    named, own = (F.lower(F.regexp_substr(text, F.lit(address))) for text in (field, sender))
+    return F.coalesce(named == own, F.lit(False))
 
-# What no signature holds: a sentence, unless it is "title | firm, Inc.", or a row about a load.
-_CONTENT = r"(?!.{0,60} \| [^|\n]*$)\S++ \S++ \S.*[.?!]$|\d{8,12} |P\.?S\b"
+
+def split_off_own_header(text: Column, is_own: Column) -> Column:
+    """A struct of the ``text`` below a leading header that `is_own`, and the ``name`` in that."""
+    return F.when(
+        is_own,
+        F.struct(
+            F.regexp_replace(text, _LEADING_HEADER, "").alias("text"),
+            F.regexp_extract(text, _LEADING_HEADER, 1).alias("name"),
+        ),
+    ).otherwise(F.struct(text.alias("text"), F.lit("").alias("name")))
 
 
 def before_history(text: Column) -> Column:
-    """The text up to the first quoted header or attribution line, without lines marked by '>'."""
+    """The text up to the first quoted header or attribution, without lines marked by '>'.
+
+    A '>' right before a number means "more than", and its line stays.
+    """
     own = F.split(text, f"(?dimu)^(?:{'|'.join(_HISTORY_OPENERS)})$", 2)[0]
-    return F.regexp_replace(own, r"(?dm)^>.*\n?", "")
+    return F.regexp_replace(own, r"(?dm)^>(?![=$.-]?\d).*\n?", "")
 
 
-def without_signature(text: Column) -> Column:
-    """Cut from a closing formula, or from the last lone name, to where content resumes.
+def lines_without_signature(text: Column, author: Column) -> Column:
+    """The non-empty lines of a text that are no part of a signature.
 
-    A postscript or a table below the signature therefore stays.
+    A name counts as a signature after a closing formula, above a title or phone number, or if all
+    its words occur in `author`, the sender's name and address. The first line always stays.
     """
-    last_name = f"{_LONE_NAME}(?!(?s:.*?)\n{_LONE_NAME})"
-    opening = f"\n(?:(?iu:{'|'.join(_CLOSINGS)})$|{last_name})"
-    return F.regexp_replace(text, f"(?dm){opening}(?:\n(?!{_CONTENT}).*)*+", "")
+
+    def unmarked(lines: Column, names: Column) -> Column:
+        kinds = F.array_join(F.transform(lines, lambda line: _kind(line, names)), "")
+        runs = F.regexp_extract_all(kinds, F.lit(f"(?<=.)({_SIGNATURE})|."))
+        marks = F.flatten(F.transform(runs, lambda run: F.split(run, "")))
+        kept = F.zip_with(lines, marks, lambda line, mark: F.when(mark == "", line))
+        return F.filter(kept, lambda line: line != "")
+
+    lines = F.split(F.ltrim(text, F.lit("\n")), "\n")
+    names = F.concat(_plain_words(author), F.lit(_DESK_WORDS))
+    return let(lines, lambda each: let(names, lambda known: unmarked(each, known)))
+
+
+def _kind(line: Column, names: Column) -> Column:
+    is_author = line.rlike(f"^{_NAME}$") & (F.size(F.array_except(_plain_words(line), names)) == 0)
+    kind = F.when(is_author, "a")
+    for letter, pattern in _LINE_KINDS.items():
+        kind = kind.when(line.rlike(f"^(?:{pattern})$"), letter)
+    return kind.otherwise("w")
 
 
-def without_empty_lines(text: Column) -> Column:
-    """The non-empty lines, joined by line feeds."""
-    return F.array_join(F.array_remove(F.split(text, "\n"), ""), "\n")
+def _plain_words(text: Column) -> Column:
+    """The words of two letters or more, in lower case and without accents."""
+    bare = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+    return F.regexp_extract_all(F.translate(F.lower(text), _ACCENTED, bare), F.lit(r"\p{L}{2,}"), 0)

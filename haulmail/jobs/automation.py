@@ -40,7 +40,7 @@ def carrier_automation_candidates(
     They are written as CSV, best first, unless there are none.
     """
     stages = Stages.open(spark, source, settings)
-    profiles = with_first_names(profile(first_outreach_counts(stages)), stages.tables)
+    profiles = with_first_names(profile(first_outreach_counts(stages)), stages)
     return _publish_candidates(profiles, CARRIER, thresholds, output)
 
 

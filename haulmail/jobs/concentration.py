@@ -97,7 +97,7 @@ def first_outreach_carrier_analysis(
     loads = with_owners(conversation_loads(stages.enriched), stages.links)
     report_funnel(stages.enriched)
     profiles = _listing(contacts.first_outreach_counts(stages, loads), RECIPIENT)
-    return _publish(contacts.with_first_names(profiles, stages.tables), RECIPIENT, CARRIER, output)
+    return _publish(contacts.with_first_names(profiles, stages), RECIPIENT, CARRIER, output)
 
 
 def carrier_customer_recipient_analysis(

@@ -27,9 +27,9 @@ merged AS (
 months AS (
     SELECT
         monthstartdate,
-        count(*) FILTER (
-            workdayflag = 'TRUE' AND calendar_date BETWEEN '2024-01-01' AND '2026-05-11'
-        ) AS workdays
+        (sum((workdayflag = 'TRUE')::INT) FILTER (
+            calendar_date BETWEEN '2024-01-01' AND '2026-05-11'
+        ))::BIGINT AS workdays
     FROM dim_date
     GROUP BY 1
 ),

@@ -9,7 +9,7 @@ from haulmail.operators.aggregates import distribution, explode_once
 from haulmail.plans import attribution
 from haulmail.plans.extract import with_event_columns
 from haulmail.plans.matching import is_matched, match_figures
-from haulmail.plans.messages import in_thread_order
+from haulmail.plans.messages import with_thread_places
 from haulmail.plans.stages import Stages
 from haulmail.settings import DEFAULT_SETTINGS, Settings
 from haulmail.sources.warehouse import Source
@@ -42,10 +42,7 @@ def enriched_emails(
 ) -> DataFrame:
     """Every tracking message with the numbers in its subject and body and what they name."""
     matched = Stages.open(spark, source, settings).enriched_in_full
-    # Ordering narrow rows and joining the result back costs less than ordering the wide ones.
-    inputs = ("conversation_id", "time_sent_utc", "is_outreach")
-    places = in_thread_order(matched.select("message_id", *inputs)).drop(*inputs)
-    return matched.join(places, "message_id").select(
+    return with_thread_places(matched).select(
         "message_id",
         "conversation_id",
         "conversation_row_num",

@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmail.functions.addresses import domain_of
-from haulmail.functions.bodies import clean_body
+from haulmail.functions.expressions import sum_or_zero
 from haulmail.functions.text import without_line_feeds
 from haulmail.plans import shipments
 from haulmail.plans.attribution import backfill
-from haulmail.plans.extract import email_extract, merged_events, with_event_columns
+from haulmail.plans.extract import (
+    email_extract,
+    merged_events,
+    narrow_events,
+    with_clean_bodies,
+    with_event_columns,
+)
+from haulmail.plans.matching import cut_figures, identifiers_in, limit_identifiers, match_shipments
+from haulmail.plans.messages import distinct_messages
 from haulmail.plans.stages import Stages
 from haulmail.reporting import report, reported
 from haulmail.settings import DEFAULT_SETTINGS, Settings
@@ -23,7 +31,7 @@ from haulmail.sources.sql_files import (
     standard_parameters,
 )
 from haulmail.sources.warehouse import Source, open_source
-from haulmail.sources.workspace import scratch_path
+from haulmail.sources.workspace import materialize, scratch_path
 
 
 def tracking_email_extract(
@@ -129,21 +137,35 @@ def spreadsheet_export(
     spark: SparkSession,
     source: Source,
     settings: Settings = DEFAULT_SETTINGS,
+    cell_length: int | None = flat_files.SPREADSHEET_CELL_LENGTH,
     output: str | None = None,
 ) -> DataFrame:
     """Write every message with its readable text and its thread's shipments for a spreadsheet.
 
-    The raw body stays out, and the text is cut to what one cell can hold.
+    The raw body stays out. The text is cut to `cell_length` characters, about what one cell can
+    hold, and the run reports what that leaves out. With None, texts stay whole.
     """
     stages = Stages.open(spark, source, settings)
-    text = clean_body("email_text", settings.clean_by_line)
-    sheet = with_event_columns(
-        backfill(stages.enriched),
-        stages.events,
-        settings,
-        subject=without_line_feeds("subject"),
-        email_text_clean=F.substring(text, 1, flat_files.SPREADSHEET_CELL_LENGTH),
-    ).select(
+    cleaned = with_clean_bodies(stages.events, settings)
+    clean = F.col("email_text_clean")
+    found = narrow_events(cleaned, settings, **identifiers_in(F.col("subject"), clean, settings))
+    messages = limit_identifiers(distinct_messages(found, settings.own_domain), settings)
+    with reported(match_shipments(messages, stages.lookup), "body search", **cut_figures()) as rows:
+        matched = materialize(rows, "enriched")
+
+    whole = with_event_columns(
+        backfill(matched), cleaned, settings, subject=without_line_feeds("subject"), text=clean
+    )
+    cell = F.col("text") if cell_length is None else F.substring("text", 1, cell_length)
+    lost = F.length("text") - F.length(cell)
+    figures = {"rows_cut": F.count_if(lost > 0), "characters_cut": sum_or_zero(lost)}
+    with reported(whole, "spreadsheet", rows=F.count("*"), **figures) as rows:
+        sheet = _sheet_columns(rows.withColumn("email_text_clean", cell))
+        return flat_files.write_spreadsheet(sheet, output or scratch_path(spark, "messages.csv"))
+
+
+def _sheet_columns(messages: DataFrame) -> DataFrame:
+    return messages.select(
         "message_id",
         "conversation_id",
         "time_sent_utc",
@@ -154,4 +176,3 @@ def spreadsheet_export(
             for name in ("loadnumbers_final", "partycodes_final", "carrier_code_final")
         ],
     )
-    return flat_files.write_spreadsheet(sheet, output or scratch_path(spark, "messages.csv"))

@@ -11,9 +11,9 @@ from haulmail.functions.ratios import percent
 from haulmail.functions.times import hours_after, whole_seconds_between
 from haulmail.operators.aggregates import median_and_sums
 from haulmail.operators.joins import look_up_elements, lookup_join
-from haulmail.operators.ordering import first_per_key, join_next
-from haulmail.plans.address_book import CARRIER_ROLE, CUSTOMER_ROLE, listed_roles
-from haulmail.plans.messages import goes, with_first_outreach
+from haulmail.operators.ordering import join_next
+from haulmail.plans.address_book import CARRIER_ROLE, CUSTOMER_ROLE, listed_addresses
+from haulmail.plans.messages import goes, opened_by, with_first_outreach
 from haulmail.plans.replies import pair_with_replies
 from haulmail.plans.stages import Stages
 from haulmail.settings import DEFAULT_SETTINGS, Settings
@@ -60,27 +60,31 @@ def fallback_contact_outcomes(
 
     An attempt is a conversation in which staff first wrote to the address after the first
     outreach, while nobody outside had answered yet. It succeeds if that address writes later.
+    Listed customers are left out: mail to them is no outreach or attempt, and theirs no answer.
     """
     stages = Stages.open(spark, source, settings, multi_message_only=False)
-    messages = with_first_outreach(stages.enriched)
-    sent = F.col("time_sent_utc")
-    is_answer = goes(INBOUND) & (sent > F.col("first_outreach_utc"))
-    threads = messages.groupBy("conversation_id").agg(
-        F.min(F.when(F.col("is_first_outreach"), F.col("carrier_code"))).alias("carrier_code"),
-        F.min("first_outreach_utc").alias("opened"),
-        F.min(F.when(is_answer, sent)).alias("answered"),
-    )
     partners = F.when(goes(OUTBOUND), F.col("external_recipients")).otherwise(
         F.array_compact(F.array("external_sender"))
     )
-    addresses = (
-        stages.enriched.withColumn("fallback_email", F.explode(partners))
-        .groupBy("conversation_id", "fallback_email")
+    customers = listed_addresses(stages.tables, CUSTOMER_ROLE).toDF("fallback_email")
+    with_anyone = stages.enriched.withColumn("fallback_email", F.explode(partners))
+    mail = lookup_join(with_anyone, customers, ["fallback_email"], "anti")
+
+    sent = F.col("time_sent_utc")
+    is_answer = goes(INBOUND) & (sent > F.col("first_outreach_utc"))
+    threads = (
+        with_first_outreach(mail)
+        .groupBy("conversation_id")
         .agg(
-            F.min(F.when(goes(OUTBOUND), sent)).alias("asked"),
-            F.max(F.when(goes(INBOUND), sent)).alias("last_heard"),
+            F.min(F.when(F.col("is_first_outreach"), F.col("carrier_code"))).alias("carrier_code"),
+            F.min("first_outreach_utc").alias("opened"),
+            F.min(F.when(is_answer, sent)).alias("answered"),
         )
     )
+    addresses = mail.groupBy("conversation_id", "fallback_email").agg(
+        F.min(F.when(goes(OUTBOUND), sent)).alias("asked"),
+        F.max(F.when(goes(INBOUND), sent)).alias("last_heard"),
+    )
     replies = F.count_if(F.col("last_heard") > F.col("asked"))
     return (
         lookup_join(addresses, threads, ["conversation_id"], "inner")
@@ -108,20 +112,15 @@ def customer_request_handoffs(
     """
     stages = Stages.open(spark, source, settings, multi_message_only=False)
     messages = stages.enriched
-    roles = listed_roles(stages.tables)
     customers, carriers = (
-        roles.where(F.col("listed_role") == role).select("address")
-        for role in (CUSTOMER_ROLE, CARRIER_ROLE)
+        listed_addresses(stages.tables, role) for role in (CUSTOMER_ROLE, CARRIER_ROLE)
     )
 
     def per_load(rows: DataFrame) -> DataFrame:
         load = F.explode("loadnumbers").alias("loadnumber")
         return rows.select(load, "time_sent_utc", "message_id", "conversation_id")
 
-    order = ["time_sent_utc", "message_id"]
-    slim = messages.selectExpr("conversation_id", *order, "loadnumbers", "external_sender address")
-    openers = first_per_key(slim, ["conversation_id"], order)
-    requests = per_load(lookup_join(openers, customers, ["address"], "inner"))
+    requests = per_load(opened_by(messages, customers, "loadnumbers"))
     outreaches = messages.where("is_outreach AND match_count > 0")
     addressed = look_up_elements(outreaches, "message_id", "external_recipients", carriers, "to")
     handoffs = per_load(addressed.where(F.size("to") > 0))

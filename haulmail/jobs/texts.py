@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmail.functions import bodies
+from haulmail.functions import bodies, replies
 from haulmail.functions.expressions import let, sum_or_zero
 from haulmail.functions.identifiers import (
     Pattern,
@@ -13,13 +13,15 @@ from haulmail.functions.identifiers import (
     subject_finds,
     subject_patterns,
 )
-from haulmail.functions.replies import before_history, without_empty_lines, without_signature
 from haulmail.operators.aggregates import with_blank_rows
 from haulmail.operators.joins import lookup_join
 from haulmail.plans.extract import distinct_events
+from haulmail.plans.matching import IDENTIFIER_COLUMNS, cut_figures, limit_identifiers, within_limit
 from haulmail.plans.stages import Stages
+from haulmail.reporting import reported
 from haulmail.settings import DEFAULT_SETTINGS, Settings
 from haulmail.sources.warehouse import Source, open_source
+from haulmail.sources.workspace import materialize
 
 
 def clean_email_bodies(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,25 +45,30 @@ def new_text_of_replies(spark: SparkSession, source: Source) -> DataFrame:
     """What the author of each event newly wrote, without signature, disclaimer and quoted mail.
 
     ``new_text`` keeps its line breaks and is '' if nothing is new. ``has_signature`` and
-    ``has_quoted_history`` tell what was cut.
+    ``has_quoted_history`` tell what was cut. A header at the very top is the message's own, and no
+    sign of quoted mail, if it names the sender.
     """
 
-    def sort_out(text: Column, own: Column, new: Column) -> Column:
+    def sort_out(body: Column, own: Column, new: Column) -> Column:
         return F.struct(
-            without_empty_lines(new).alias("new_text"),
-            (new != own).alias("has_signature"),
-            (own != text).alias("has_quoted_history"),
+            F.array_join(new, "\n").alias("new_text"),
+            (F.size(new) < F.regexp_count(own, F.lit("[^\n]+"))).alias("has_signature"),
+            (own != body["text"]).alias("has_quoted_history"),
         )
 
-    def cut(text: Column) -> Column:
-        return let(
-            before_history(text),
-            lambda own: let(without_signature(own), lambda new: sort_out(text, own, new)),
-        )
+    def cut(body: Column) -> Column:
+        def without_signature(own: Column) -> Column:
+            author = F.concat_ws(" ", F.substring_index("sender", "@", 1), body["name"])
+            new = replies.lines_without_signature(own, author)
+            return let(new, lambda lines: sort_out(body, own, lines))
+
+        return let(replies.before_history(body["text"]), without_signature)
 
     text = bodies.structured_body("email_text", keep_layout=True)["email_text_clean"]
+    is_own = replies.has_own_header(F.col("email_text"), F.col("sender"))
+    body = let(text, lambda lines: replies.split_off_own_header(lines, is_own))
     events = open_source(spark, source)["email_events"]
-    parts = distinct_events(events, "message_id", body=let(text, cut))
+    parts = distinct_events(events, "message_id", body=let(body, cut))
     return parts.select("event_id", "message_id", "body.*")
 
 
@@ -86,7 +93,7 @@ def body_identifiers(
     found = distinct_events(events, found=distinct_finds(body_finds(text, settings.load_prefixes)))
     return found.select(
         "event_id",
-        F.slice("found", 1, settings.body_identifier_limit).alias("identifiers"),
+        within_limit(F.col("found"), settings).alias("identifiers"),
         F.size("found").alias("found_count"),
     )
 
@@ -101,14 +108,15 @@ def identifier_pattern_yield(
     prefixes = settings.load_prefixes
     patterns = {"subject": subject_patterns(prefixes), "body": body_patterns(prefixes)}
     stages = Stages.open(spark, source, settings).without_recipients()
+    in_subject = subject_finds("subject", prefixes)
     in_body = body_finds(bodies.clean_body("email_text", settings.clean_by_line), prefixes)
     messages = stages.messages_with(
-        finds=F.concat(
-            _credited(subject_finds("subject", prefixes), "subject", patterns["subject"]),
-            _credited(in_body, "body", patterns["body"], settings.body_identifier_limit),
-        )
+        extracted_ids_subject=_credited(in_subject, "subject", patterns["subject"]),
+        extracted_ids_body=_credited(in_body, "body", patterns["body"]),
     )
-    finds = messages.select(F.inline("finds")).groupBy("text_source", "refnum", "finders").count()
+    with reported(limit_identifiers(messages, settings), "body search", **cut_figures()) as rows:
+        found = materialize(rows.select(F.inline(F.concat(*IDENTIFIER_COLUMNS))), "finds")
+    finds = found.groupBy("text_source", "refnum", "finders").count()
     known = stages.lookup.select("refnum", F.lit(True).alias("is_known"))
     credits = lookup_join(finds, known, ["refnum"]).withColumn("pattern_no", F.explode("finders"))
     every_pattern = [
@@ -128,9 +136,7 @@ def identifier_pattern_yield(
     )
 
 
-def _credited(
-    finds: Column, text_source: str, patterns: list[Pattern], limit: int | None = None
-) -> Column:
+def _credited(finds: Column, text_source: str, patterns: list[Pattern]) -> Column:
     """The identifiers of one text, each with the numbers of the patterns that found it."""
 
     def credit(found: Column) -> Column:
@@ -143,7 +149,6 @@ def _credited(
                 finders.alias("finders"),
             )
 
-        distinct = distinct_finds(found)
-        return F.transform(distinct if limit is None else F.slice(distinct, 1, limit), describe)
+        return F.transform(distinct_finds(found), describe)
 
     return let(finds, credit)

@@ -1,15 +1,19 @@
 """Conversations: their order, their openings, and lookups of whole threads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmail.functions.addresses import OUTBOUND
+from haulmail.functions.bodies import clean_body
 from haulmail.functions.expressions import sorted_set
+from haulmail.functions.text import without_line_feeds
 from haulmail.operators.aggregates import distribution
 from haulmail.operators.joins import look_up_elements, lookup_join
 from haulmail.operators.ordering import top_rows
 from haulmail.plans.address_book import carrier_entries
-from haulmail.plans.extract import in_scope, tracking_events
+from haulmail.plans.extract import in_scope, tracking_events, with_event_columns
 from haulmail.plans.messages import funnel, goes, in_thread_order, opening_messages, report_funnel
 from haulmail.plans.stages import Stages
 from haulmail.reporting import reported
@@ -155,23 +159,34 @@ def customer_email_history(
     settings: Settings = DEFAULT_SETTINGS,
     by: str = "partycode",
     value: str | None = None,
+    with_text: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Write all threads about one customer as CSV, in reading order.
 
     `by` can name any other of `THREAD_KEYS` instead: loadnumber, carrier, refnum, recipient,
-    domain, conversation or message. Without a `value`, the one that most messages have is taken.
-    ``names_customer`` marks the messages that have it themselves.
+    domain, conversation or message. For the last two, only that thread is searched. Without a
+    `value`, the one that most messages have is taken. ``names_customer`` marks the messages that
+    have it themselves, and `with_text` adds the sender, subject and cleaned body.
     """
     if by not in THREAD_KEYS:
         raise ValueError(f"by must be one of {', '.join(THREAD_KEYS)}, got {by!r}")
     stages = Stages.open(spark, source, settings)
-    messages = stages.enriched_in_full if by == "refnum" else stages.enriched
+    if by in ("conversation", "message") and value is not None:
+        messages = stages.enriched_where(_in_threads(stages, **{f"{by}s": [value]}))
+    else:
+        messages = stages.enriched_in_full if by == "refnum" else stages.enriched
     values = F.expr(THREAD_KEYS[by])
     wanted = F.lit(_most_frequent(messages, values) if value is None else value).cast("string")
     has_value = F.array_contains(values, F.upper(wanted) if by == "refnum" else wanted)
     chosen = messages.where(has_value).select("conversation_id").distinct()
-    threads = in_thread_order(lookup_join(messages, chosen, ["conversation_id"], "inner")).select(
+    threads = in_thread_order(lookup_join(messages, chosen, ["conversation_id"], "inner"))
+
+    texts = {"sender": F.col("sender"), **_readable(settings)} if with_text else {}
+    if with_text:
+        shown = stages.events.join(materialize(threads.select("event_id"), "shown"), "event_id")
+        threads = with_event_columns(threads.drop("sender"), shown, settings, **texts)
+    history = threads.select(
         "message_id",
         wanted.alias(by),
         "conversation_id",
@@ -180,10 +195,67 @@ def customer_email_history(
         "direction",
         "loadnumbers",
         has_value.alias("names_customer"),
+        *texts,
     )
-    in_reading_order = threads.orderBy("conversation_id", "conversation_row_num")
-    write_csv(in_reading_order, output or scratch_path(spark, "history.csv"))
-    return threads
+    return _write_in_reading_order(history, output)
+
+
+def thread_transcripts(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULT_SETTINGS,
+    conversations: tuple[str, ...] | None = None,
+    messages: tuple[str, ...] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Write who wrote what to whom as CSV, in reading order and with the whole cleaned texts.
+
+    Given `conversations` or `messages`, only those threads and the threads of those messages are
+    read; an unknown id selects nothing. Otherwise all tracking conversations are written.
+    """
+    stages = Stages.open(spark, source, settings)
+    events = stages.events
+    if conversations is not None or messages is not None:
+        is_selected = _in_threads(stages, conversations or (), messages or ())
+        stages, events = stages.selecting(is_selected), events.where(is_selected)
+    narrow = stages.messages.withColumn("recipients", F.array_join("recipient", "; "))
+    placed = in_thread_order(narrow.drop("recipient", "external_recipients", "external_sender"))
+    lengths = placed.groupBy("conversation_id").agg(F.count("*").alias("conversation_messages"))
+    counted = lookup_join(placed, lengths, ["conversation_id"])
+    transcripts = with_event_columns(counted, events, settings, **_readable(settings)).select(
+        "message_id",
+        "conversation_id",
+        "conversation_row_num",
+        "conversation_messages",
+        "time_sent_utc",
+        "direction",
+        "sender",
+        "recipients",
+        "subject",
+        "email_text_clean",
+    )
+    return _write_in_reading_order(transcripts, output)
+
+
+def _in_threads(
+    stages: Stages, conversations: Sequence[str] = (), messages: Sequence[str] = ()
+) -> Column:
+    """Whether a row is in one of `conversations` or in the conversation of one of `messages`."""
+    wanted = list(conversations)
+    if messages:
+        named = stages.without_recipients().messages.where(F.col("message_id").isin(*messages))
+        wanted += [row.conversation_id for row in named.select("conversation_id").collect()]
+    return F.col("conversation_id").isin(wanted)
+
+
+def _readable(settings: Settings) -> dict[str, Column]:
+    clean = clean_body("email_text", settings.clean_by_line)
+    return {"subject": without_line_feeds("subject"), "email_text_clean": clean}
+
+
+def _write_in_reading_order(threads: DataFrame, output: str | None) -> DataFrame:
+    ordered = threads.orderBy("conversation_id", "conversation_row_num")
+    return write_csv(ordered, output or scratch_path(threads.sparkSession, "threads.csv"))
 
 
 def _most_frequent(messages: DataFrame, values: Column) -> str | None:

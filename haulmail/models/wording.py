@@ -19,7 +19,7 @@ from haulmail.models.evaluation import evaluated
 from haulmail.operators.aggregates import with_blank_rows
 from haulmail.operators.joins import lookup_join
 from haulmail.operators.ordering import first_per_key
-from haulmail.operators.partitions import use_all_cores
+from haulmail.operators.partitions import spread_texts
 from haulmail.plans.address_book import CARRIER_ROLE, listed_roles
 from haulmail.plans.extract import is_about_tracking
 from haulmail.plans.stages import Stages
@@ -39,7 +39,7 @@ def tracking_topic_classifier(
 ) -> DataFrame:
     """How likely each later message is tracking mail, to check or fill in the upstream label."""
     events = open_source(spark, source)["email_events"]
-    notifications = use_all_cores(events).select(
+    notifications = spread_texts(events).select(
         "message_id",
         "event_id",
         "time_sent_utc",

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+TEXT_PARTITIONS_SETTING = "spark.haulmail.textPartitions"
 
-def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows that come from too few splits to keep even half of the cores busy.
 
-    A large table already has enough splits and passes through without a shuffle. For a stream,
-    `scan` must give the same table as a batch.
+def spread_texts(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly before their texts are worked on, if the session asks for that.
+
+    By default texts are worked on where they are read. For a log in fewer splits than there are
+    cores, set ``spark.haulmail.textPartitions``, at the price of one shuffle of the texts.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * splits <= cores else rows
+    partitions = rows.sparkSession.conf.get(TEXT_PARTITIONS_SETTING, None)
+    return rows.repartition(int(partitions)) if partitions else rows

@@ -34,6 +34,11 @@ def listed_roles(tables: Warehouse) -> DataFrame:
     return _unanimous(claims, "address", "listed_role")
 
 
+def listed_addresses(tables: Warehouse, role: str) -> DataFrame:
+    """Each ``address`` that has the given one of the `listed_roles`."""
+    return listed_roles(tables).where(F.col("listed_role") == role).select("address")
+
+
 def domain_roles(roles: DataFrame) -> DataFrame:
     """``(domain_name, domain_role)`` for the domains whose `listed_roles` all agree."""
     agreed = _unanimous(_with_domain(roles), "domain_name", "listed_role")

@@ -11,7 +11,7 @@ from haulmail.operators.joins import look_up_elements, lookup_join
 from haulmail.plans.attribution import backfill, conversation_loads, recipients_per_load
 from haulmail.plans.messages import goes, with_first_outreach
 from haulmail.plans.profiles import count_addresses
-from haulmail.plans.shipments import carriers, standing_bookings
+from haulmail.plans.shipments import standing_bookings
 from haulmail.plans.stages import Stages
 from haulmail.sources.warehouse import Warehouse
 
@@ -40,9 +40,9 @@ def first_outreach_counts(stages: Stages, loads: DataFrame | None = None) -> Dat
     return recipients_per_load(firsts, loads)
 
 
-def with_first_names(rows: DataFrame, tables: Warehouse) -> DataFrame:
+def with_first_names(rows: DataFrame, stages: Stages) -> DataFrame:
     """Put ``carrier_code`` and the first of that carrier's names in front of the other columns."""
-    names = carriers(tables).selectExpr("carrier_code", "first_carrier_name AS carrier_name")
+    names = stages.carriers.selectExpr("carrier_code", "first_carrier_name AS carrier_name")
     others = [column for column in rows.columns if column != "carrier_code"]
     return lookup_join(rows, names, ["carrier_code"]).select(*CARRIER, *others)
 

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmail.functions.addresses import domain_of, has_recipient, is_internal
+from haulmail.functions.bodies import clean_body
 from haulmail.functions.expressions import sorted_set
 from haulmail.functions.times import utc_date, utc_hour, within_days
 from haulmail.operators.joins import lookup_join
-from haulmail.operators.partitions import use_all_cores
+from haulmail.operators.partitions import spread_texts
 from haulmail.settings import Settings
+from haulmail.sources.workspace import materialize
 
 # Words that mark a machine's address and the upstream label of tracking mail, in lower case.
 AUTOMATED_SENDER_MARK = "noreply"
@@ -36,7 +38,7 @@ def distinct_events(events: DataFrame, *columns: str, **derived: Column) -> Data
     keeps the texts they come from out of the shuffle.
     """
     values = [value.alias(name) for name, value in derived.items()]
-    return use_all_cores(events).select("event_id", *columns, *values).dropDuplicates(["event_id"])
+    return spread_texts(events).select("event_id", *columns, *values).dropDuplicates(["event_id"])
 
 
 def tracking_events(events: DataFrame, settings: Settings) -> DataFrame:
@@ -73,14 +75,17 @@ def narrow_events(events: DataFrame, settings: Settings, **derived: Column) -> D
     return in_scope(narrow, tracking, settings)
 
 
-def merged_events(events: DataFrame, settings: Settings, **derived: Column) -> DataFrame:
+def merged_events(
+    events: DataFrame, settings: Settings, selection: Column | None = None, /, **derived: Column
+) -> DataFrame:
     """The rows of the extract, with the columns of `narrow_events` and ``recipient``.
 
     Notifications that differ only in their id and recipients merge into one row with the smallest
-    id and all distinct recipients.
+    id and all distinct recipients. With a `selection`, only the bodies of those events are read.
     """
     tracking = tracking_events(events, settings)
-    narrow = _narrowed(tracking, derived, "recipients", _content_hash().alias("content"))
+    selected = tracking if selection is None else tracking.where(selection)
+    narrow = _narrowed(selected, derived, "recipients", _content_hash().alias("content"))
     merged = (
         narrow.withColumn("recipient", F.explode_outer("recipients"))
         .groupBy("message_id", "content")
@@ -97,7 +102,7 @@ def merged_events(events: DataFrame, settings: Settings, **derived: Column) -> D
 def _narrowed(tracking: DataFrame, derived: dict[str, Column], *extra: Column | str) -> DataFrame:
     values = [value.alias(name) for name, value in derived.items()]
     shared = F.struct("conversation_id", "time_sent_utc", "sender", *values).alias("shared")
-    spread = use_all_cores(tracking) if derived else tracking
+    spread = spread_texts(tracking) if derived else tracking
     return spread.select("message_id", "event_id", shared, *extra)
 
 
@@ -120,11 +125,24 @@ def with_event_columns(
     return rows.join(wide, "event_id")
 
 
+def with_clean_bodies(events: DataFrame, settings: Settings) -> DataFrame:
+    """Store the `tracking_events` with ``email_text_clean`` in place of the raw body.
+
+    A job that both searches and shows the texts then cleans them only once.
+    """
+    tracking = spread_texts(tracking_events(events, settings))
+    clean = clean_body("email_text", settings.clean_by_line)
+    return materialize(tracking.withColumn("email_text_clean", clean).drop("email_text"), "cleaned")
+
+
 def working_days(calendar: DataFrame, settings: Settings) -> DataFrame:
-    """Each ``calendar_date`` with its ``monthstartdate`` and that month's ``workdays`` so far."""
+    """Each ``calendar_date`` with its ``monthstartdate`` and that month's ``workdays`` so far.
+
+    That number is null for a month without any day between the calendar's start and the run date.
+    """
     day = F.col("calendar_date")
-    worked = (F.col("workdayflag") == "TRUE") & (day >= settings.calendar_start)
-    workdays = F.count_if(worked & (day < settings.calendar_end))
+    counts = (day >= settings.calendar_start) & (day < settings.calendar_end)
+    workdays = F.sum(F.when(counts, (F.col("workdayflag") == "TRUE").cast("int")))
     return calendar.select(
         day, "monthstartdate", workdays.over(Window.partitionBy("monthstartdate")).alias("workdays")
     )

@@ -10,9 +10,11 @@ from haulmail.functions.ratios import percent
 from haulmail.operators.joins import look_up_elements
 from haulmail.settings import Settings
 
+IDENTIFIER_COLUMNS = ("extracted_ids_subject", "extracted_ids_body")
+
 
 def identifier_columns(settings: Settings, only: Column | None = None) -> dict[str, Column]:
-    """``extracted_ids_subject`` and ``extracted_ids_body`` of a raw event.
+    """The `IDENTIFIER_COLUMNS` of a raw event, before `limit_identifiers`.
 
     The search is the costliest step of all. With `only`, events that fail that condition are
     spared it and get empty lists.
@@ -21,14 +23,37 @@ def identifier_columns(settings: Settings, only: Column | None = None) -> dict[s
         F.col(text) if only is None else F.when(only, F.col(text))
         for text in ("subject", "email_text")
     )
+    return identifiers_in(subject, clean_body(body, settings.clean_by_line), settings)
+
+
+def identifiers_in(subject: Column, clean: Column, settings: Settings) -> dict[str, Column]:
+    """Like `identifier_columns`, for a subject and a body that is already `clean`."""
+    in_subject = distinct_finds(subject_finds(subject, settings.load_prefixes))
     in_body = no_strings()
     if settings.search_bodies:
-        finds = body_finds(clean_body(body, settings.clean_by_line), settings.load_prefixes)
-        in_body = F.slice(distinct_finds(finds), 1, settings.body_identifier_limit)
-    return {
-        "extracted_ids_subject": distinct_finds(subject_finds(subject, settings.load_prefixes)),
-        "extracted_ids_body": in_body,
-    }
+        in_body = distinct_finds(body_finds(clean, settings.load_prefixes))
+    return dict(zip(IDENTIFIER_COLUMNS, (in_subject, in_body)))
+
+
+def within_limit(identifiers: Column, settings: Settings) -> Column:
+    """As many of a body's identifiers as the settings allow, from the first on."""
+    limit = settings.body_identifier_limit
+    return identifiers if limit is None else F.slice(identifiers, 1, limit)
+
+
+def limit_identifiers(searched: DataFrame, settings: Settings) -> DataFrame:
+    """Keep a body's identifiers `within_limit`, and count the others in ``identifiers_cut``."""
+    found = F.col("extracted_ids_body")
+    kept = within_limit(found, settings)
+    return searched.withColumns(
+        {"extracted_ids_body": kept, "identifiers_cut": F.size(found) - F.size(kept)}
+    )
+
+
+def cut_figures() -> dict[str, Column]:
+    """Aggregates that tell what `limit_identifiers` has left out."""
+    cut = F.col("identifiers_cut")
+    return {"bodies_cut": F.count_if(cut > 0), "identifiers_cut": sum_or_zero(cut)}
 
 
 def all_identifiers() -> Column:

@@ -78,6 +78,21 @@ def in_thread_order(messages: DataFrame) -> DataFrame:
     ).drop("first_outreach_utc")
 
 
+def with_thread_places(messages: DataFrame) -> DataFrame:
+    """`in_thread_order` for wide rows, which cost less to join back than to put in order."""
+    inputs = ("conversation_id", "time_sent_utc", "is_outreach")
+    places = in_thread_order(messages.select("message_id", *inputs)).drop(*inputs)
+    return messages.join(places, "message_id")
+
+
+def opened_by(messages: DataFrame, addresses: DataFrame, *columns: str) -> DataFrame:
+    """Ids, time and `columns` of the first messages of conversations that an ``address`` began."""
+    order = ["time_sent_utc", "message_id"]
+    slim = messages.selectExpr("conversation_id", *order, *columns, "external_sender AS address")
+    openers = first_per_key(slim, ["conversation_id"], order)
+    return lookup_join(openers, addresses, ["address"], "inner")
+
+
 def _is_first_outreach() -> Column:
     return F.col("is_outreach") & (F.col("time_sent_utc") == F.col("first_outreach_utc"))
 

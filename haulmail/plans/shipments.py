@@ -100,7 +100,7 @@ def load_links(tables: Warehouse, start_date: date) -> DataFrame:
             "party_name AS partyname",
         )
     )
-    carried = lookup_join(orders_on_loads, sole_carriers(tables), ["loadnumber"], "inner")
+    carried = orders_on_loads.join(sole_carriers(tables), "loadnumber")
     return carried.join(order_customers, "ordernumber")
 
 

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from haulmail.functions.addresses import INBOUND, INTERNAL, OUTBOUND, is_internal
 from haulmail.functions.ratios import percent
-from haulmail.plans.extract import merged_events, narrow_events
-from haulmail.plans.matching import identifier_columns, is_matched, match_shipments
+from haulmail.plans.extract import in_scope, merged_events, narrow_events
+from haulmail.plans.matching import (
+    cut_figures,
+    identifier_columns,
+    is_matched,
+    limit_identifiers,
+    match_shipments,
+)
 from haulmail.plans.messages import distinct_messages, goes, with_direction, with_first_outreach
-from haulmail.plans.shipments import load_links, load_references, resolve_refnums
+from haulmail.plans.shipments import carriers, load_links, load_references, resolve_refnums
 from haulmail.reporting import reported
 from haulmail.settings import Settings
 from haulmail.sources.warehouse import Source, Warehouse, open_source
@@ -25,6 +31,7 @@ _EVIDENCE = (
     "extracted_ids_subject",
     "extracted_ids_body",
     "extracted_identifiers",
+    "identifiers_cut",
     "matched_refnums",
     "carrier_names",
     "match_source",
@@ -53,6 +60,8 @@ class Stages:
         self.settings = settings
         self.shared = shared
         self.recipients = recipients
+        self._selection: Column | None = None
+        self._searched_events: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, settings: Settings, **changes: bool) -> Self:
@@ -69,11 +78,29 @@ class Stages:
         """
         return self if self.shared else Stages(self.tables, self.settings, recipients=False)
 
+    def selecting(self, condition: Column) -> "Stages":
+        """The stages of only the messages whose conversation or sent time meets a condition.
+
+        No other body is read. Where all messages are matched anyway, filter those instead.
+        """
+        stages = Stages(self.tables, self.settings)
+        stages._selection = condition
+        return stages
+
+    def enriched_where(self, condition: Column) -> DataFrame:
+        """The `enriched` messages whose conversation or sent time meets a condition."""
+        return self.enriched.where(condition) if self.shared else self.selecting(condition).enriched
+
     @property
     def events(self) -> DataFrame:
         """The raw notification log."""
         return self.tables["email_events"]
 
+    @cached_property
+    def carriers(self) -> DataFrame:
+        """Each carrier with its names."""
+        return carriers(self.tables)
+
     @cached_property
     def links(self) -> DataFrame:
         """Loads with their orders, customers and carrier."""
@@ -94,8 +121,12 @@ class Stages:
         domain = self.settings.own_domain
         if not self.recipients:
             return distinct_messages(narrow_events(self.events, self.settings, **derived), domain)
-        merged = merged_events(self.events, self.settings, **derived)
-        return with_direction(distinct_messages(merged, domain), domain)
+        merged = merged_events(self.events, self.settings, self._selection, **derived)
+        if self._selection is not None:
+            # A message belongs where its earliest copy is, which may lie outside the selection.
+            earliest = distinct_messages(narrow_events(self.events, self.settings), domain)
+            merged = merged.join(earliest.select("event_id"), "event_id", "semi")
+        return self._as_messages(merged)
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -109,6 +140,17 @@ class Stages:
         """
         return self.enriched_in_full if self.shared else self._search(direction)
 
+    def searched_with_singles(self) -> DataFrame:
+        """All messages with their identifiers, whatever their sender and their thread's length.
+
+        The search is stored, and the later steps of these stages start from it.
+        """
+        if self._searched_events is None:
+            widest = replace(self.settings, multi_message_only=False, internal_senders_only=False)
+            found = merged_events(self.events, widest, **identifier_columns(widest))
+            self._searched_events = materialize(limit_identifiers(found, widest), "searched")
+        return self._as_messages(self._searched_events)
+
     def match(self, searched: DataFrame) -> DataFrame:
         """Rows of `searched` with the shipments that they name."""
         return searched if self.shared else match_shipments(searched, self.lookup)
@@ -148,6 +190,7 @@ class Stages:
             "with_identifiers": F.expr("count_if(size(extracted_identifiers) > 0)"),
             "matched": F.count("carrier_code"),
             "match_rate_pct": percent(F.count("carrier_code"), F.count("*")),
+            **cut_figures(),
         }
         if self.recipients:
             figures |= {
@@ -160,9 +203,16 @@ class Stages:
             return materialize(rows.drop(*left_out), "enriched")
 
     def _search(self, direction: str | None) -> DataFrame:
+        if (stored := self._searched_events) is not None:
+            return self._as_messages(in_scope(stored, stored, self.settings))
         from_staff = is_internal(F.col("sender"), self.settings.own_domain)
         only = {INBOUND: ~from_staff, OUTBOUND: from_staff}.get(direction)
-        return self.messages_with(**identifier_columns(self.settings, only))
+        found = self.messages_with(**identifier_columns(self.settings, only))
+        return limit_identifiers(found, self.settings)
+
+    def _as_messages(self, merged: DataFrame) -> DataFrame:
+        domain = self.settings.own_domain
+        return with_direction(distinct_messages(merged, domain), domain)
 
     def _kept_if_shared(self, rows: DataFrame, name: str) -> DataFrame:
         return materialize(rows, name) if self.shared else rows

@@ -19,7 +19,8 @@ class Settings:
         own_domain: The broker's mail domain; every other domain is outside.
         load_prefixes: What people write in front of a load number, as in ``BRK123456``.
         search_bodies: Look for shipment numbers in bodies as well as in subjects.
-        body_identifier_limit: How many shipment numbers one body may contribute.
+        body_identifier_limit: How many shipment numbers one body may contribute, so that a daily
+            sheet is not credited to all its loads; None for all. Runs report what it cuts.
         clean_by_line: Clean bodies line by line instead of flattening them into one line.
         multi_message_only: Leave out conversations that consist of a single message.
         internal_senders_only: Keep only mail from staff. Outside mail still counts towards
@@ -33,7 +34,7 @@ class Settings:
     own_domain: str = "internal.example"
     load_prefixes: tuple[str, ...] = ("BRK", "L")
     search_bodies: bool = True
-    body_identifier_limit: int = 20
+    body_identifier_limit: int | None = 20
     clean_by_line: bool = False
     multi_message_only: bool = True
     internal_senders_only: bool = False
@@ -45,7 +46,7 @@ class Settings:
             raise ValueError(f"own_domain must be a bare domain, got {self.own_domain!r}")
         if not self.load_prefixes or not all(self.load_prefixes):
             raise ValueError("load_prefixes needs at least one prefix, and none may be empty")
-        if self.body_identifier_limit < 0:
+        if (self.body_identifier_limit or 0) < 0:
             raise ValueError("body_identifier_limit must not be negative")
 
     @property

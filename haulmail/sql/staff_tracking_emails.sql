@@ -20,26 +20,50 @@ exchanges AS (
 ),
 
 from_staff AS (
-    SELECT
-        message_id, conversation_id, time_sent_utc, time_received_utc, sender, subject,
-        classification, categories, mailboxes, email_text,
-        min(event_id) AS event_id,
-        sort_array(collect_set(address)) AS recipient
+    SELECT *
     FROM tracking
-    LATERAL VIEW explode(recipients) AS address
     WHERE lower(substr(sender, instr(sender, '@') + 1)) = lower(:owndomain)
-    GROUP BY ALL
+),
+
+-- Copies of a message are merged on narrow rows. A hash stands in for the columns that must agree;
+-- it skips nulls, which the JSON text tells from empty values.
+merged AS (
+    SELECT conversation_id, min(event_id) AS event_id, sort_array(collect_set(address)) AS recipient
+    FROM (
+        SELECT
+            event_id, message_id, conversation_id, recipients,
+            xxhash64(
+                time_sent_utc, sender, email_text, email_text IS NULL, time_received_utc,
+                to_json(struct(subject, mailboxes, classification, categories))
+            ) AS content
+        FROM from_staff
+    )
+    LATERAL VIEW explode(recipients) AS address
+    GROUP BY message_id, conversation_id, content
 ),
 
 -- The rebalancing gives the join shuffles of its own, in which Spark can split a huge conversation.
+chosen AS (
+    SELECT event_id, recipient
+    FROM merged
+    JOIN (SELECT /*+ REBALANCE */ * FROM exchanges) USING (conversation_id)
+),
+
+-- The only shuffle of bodies. Each task drops its own redeliveries first.
+delivered AS (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY message_id) AS delivery
+    FROM from_staff
+),
+
 described AS (
     SELECT
         *,
         transform(recipient, address -> substr(address, instr(address, '@') + 1)) AS domains,
         floor(unix_seconds(time_sent_utc) / 3600) AS epoch_hour,
         date_from_unix_date(INT(floor(epoch_hour / 24))) AS sent_date
-    FROM from_staff
-    JOIN (SELECT /*+ REBALANCE */ * FROM exchanges) USING (conversation_id)
+    FROM delivered
+    JOIN chosen USING (event_id)
+    WHERE delivery = 1
 ),
 
 -- One row per day, which bounds the broadcast below.
@@ -47,10 +71,9 @@ calendar AS (
     SELECT
         calendar_date AS sent_date,
         monthstartdate,
-        count_if(
-            workdayflag = 'TRUE'
-            AND calendar_date >= DATE(:calendarstart)
-            AND calendar_date < DATE(:rundate)
+        sum(
+            CASE WHEN calendar_date >= DATE(:calendarstart) AND calendar_date < DATE(:rundate)
+            THEN INT(workdayflag = 'TRUE') END
         ) OVER (PARTITION BY monthstartdate) AS workdays
     FROM dim_date
 )

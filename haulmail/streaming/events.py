@@ -5,20 +5,16 @@ from pyspark.sql import functions as F
 
 from haulmail.functions.addresses import direction, has_recipient
 from haulmail.functions.times import utc_date
-from haulmail.operators.partitions import use_all_cores
 from haulmail.plans.extract import is_about_tracking, is_automated
 from haulmail.settings import DEFAULT_SETTINGS, Settings
 from haulmail.sources.files import exists
 from haulmail.sources.schemas import empty_frame
 from haulmail.sources.warehouse import Source, open_source
 from haulmail.sources.workspace import scratch_path
-from haulmail.streaming.runner import CATCH_UP, Pace, first_sightings, run
+from haulmail.streaming.runner import CATCH_UP, Pace, run
 
 ACCEPTED = "accepted"
 
-# Ids rise with arrival, so blocks of them give a quiet day one file and a busy day many writers.
-_IDS_PER_WRITER = 200_000
-
 
 def classify(events: DataFrame, settings: Settings) -> DataFrame:
     """Add each event's ``sent_date``, its ``status`` and, if it is accepted, its ``direction``."""
@@ -41,13 +37,11 @@ def classify(events: DataFrame, settings: Settings) -> DataFrame:
 
 
 def accepted_events(
-    spark: SparkSession, source: Source, settings: Settings, pace: Pace, spread: bool = False
+    spark: SparkSession, source: Source, settings: Settings, pace: Pace
 ) -> DataFrame:
-    """The arriving tracking mail, redeliveries included; `spread` readies it for heavy work."""
-    tables = open_source(spark, source)
-    arrivals = classify(tables.stream("email_events", pace.files_per_batch), settings)
-    events = arrivals.where(F.col("status") == ACCEPTED)
-    return use_all_cores(events, tables["email_events"]) if spread else events
+    """The arriving tracking mail, redeliveries included."""
+    arrivals = open_source(spark, source).stream("email_events", pace.files_per_batch)
+    return classify(arrivals, settings).where(F.col("status") == ACCEPTED)
 
 
 def stream_email_ingest(
@@ -55,22 +49,24 @@ def stream_email_ingest(
     source: Source,
     settings: Settings = DEFAULT_SETTINGS,
     pace: Pace = CATCH_UP,
+    writers: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Store each notification once and whole, as accepted tracking mail or in the quarantine.
 
     The two are the partitions ``verdict=accepted`` and ``verdict=quarantined`` of the table
-    ``<output>/events``, each laid out by ``sent_date``, so one pass commits both. The result
-    lists the status of every event so far.
+    ``<output>/events``, each laid out by ``sent_date``, so one pass commits both. Events are
+    shuffled once. At most `writers` tasks, by default one per core, each add a file per batch and
+    day. The result lists the status of every event so far.
     """
     output = output or scratch_path(spark, "ingest")
     verdict = F.when(F.col("status") == ACCEPTED, ACCEPTED).otherwise("quarantined")
     layout = ["verdict", "sent_date"]
     arrivals = open_source(spark, source).stream("email_events", pace.files_per_batch)
     events = (
-        classify(first_sightings(arrivals, "event_id"), settings)
+        classify(arrivals.dropDuplicates(["event_id"]), settings)
         .withColumn("verdict", verdict)
-        .repartition(*layout, F.floor(F.col("event_id") / _IDS_PER_WRITER))
+        .coalesce(writers or spark.sparkContext.defaultParallelism)
     )
     writer = events.writeStream.format("parquet").partitionBy(*layout)
     run(pace, writer.options(path=f"{output}/events", checkpointLocation=f"{output}/checkpoint"))

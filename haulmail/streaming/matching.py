@@ -1,4 +1,8 @@
-"""Matching of arriving mail against the shipment tables as they stand when the job starts."""
+"""Matching of arriving mail against the shipment tables, which are read anew from time to time."""
+
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,15 +10,23 @@ from pyspark.sql import functions as F
 from haulmail.functions.addresses import OUTBOUND, external_recipients
 from haulmail.operators.joins import lookup_join
 from haulmail.operators.ordering import first_per_key
-from haulmail.plans.matching import all_identifiers, identifier_columns
+from haulmail.operators.partitions import spread_texts
+from haulmail.plans.matching import (
+    IDENTIFIER_COLUMNS,
+    all_identifiers,
+    cut_figures,
+    identifier_columns,
+    limit_identifiers,
+)
 from haulmail.plans.messages import goes
 from haulmail.plans.profiles import is_routable, profile
 from haulmail.plans.stages import Stages
+from haulmail.reporting import report
 from haulmail.settings import DEFAULT_SETTINGS, DEFAULT_THRESHOLDS, Settings, Thresholds
 from haulmail.sources.files import escape_glob
 from haulmail.sources.stored_tables import AppendOnlyTable, KeyedTable
-from haulmail.sources.warehouse import Source
-from haulmail.sources.workspace import cached, materialize, scratch_path
+from haulmail.sources.warehouse import Source, Warehouse, open_source
+from haulmail.sources.workspace import cached, scratch_path
 from haulmail.streaming.events import accepted_events
 from haulmail.streaming.runner import (
     CATCH_UP,
@@ -26,6 +38,34 @@ from haulmail.streaming.runner import (
 )
 
 _CONTACTS = "carrier_code string, message_id string, address string"
+_MATCHES = (
+    "event_id bigint, refnum string, message_id string, in_subject boolean, in_body boolean, "
+    "loadnumber bigint, partycode string, carrier_code string"
+)
+
+
+class _RecentLookup:
+    """The shipment lookup as a table that batches can read in part, rebuilt when it grows old."""
+
+    def __init__(self, tables: Warehouse, settings: Settings, refresh_minutes: float) -> None:
+        self._tables, self._settings, self._lifetime = tables, settings, 60 * refresh_minutes
+        schema = Stages(tables, settings).lookup.schema
+        folder = scratch_path(tables.spark, "lookup")
+        self._stored = KeyedTable(tables.spark, folder, schema, ["refnum"])
+        self._expires = time.monotonic()
+
+    @contextmanager
+    def hits(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """Read a whole batch of searched events, and yield each with each shipment it names."""
+        if time.monotonic() >= self._expires:
+            current = Stages(self._tables.reopened(), self._settings).lookup
+            self._stored.replace(str(len(self._stored.batches)), current)
+            self._expires = time.monotonic() + self._lifetime
+        with cached(limit_identifiers(batch, self._settings)) as events:
+            figures = [figure.alias(name) for name, figure in cut_figures().items()]
+            report("body search", **events.agg(*figures).first().asDict())
+            finds = events.withColumn("refnum", F.explode(all_identifiers()))
+            yield lookup_join(finds, self._stored.read(matching=finds), ["refnum"], "inner")
 
 
 def stream_email_matching(
@@ -33,37 +73,30 @@ def stream_email_matching(
     source: Source,
     settings: Settings = DEFAULT_SETTINGS,
     pace: Pace = CATCH_UP,
+    refresh_minutes: float = 15,
     output: str | None = None,
 ) -> DataFrame:
-    """Append a row to a stored table for every number in arriving mail that names a shipment."""
+    """Append a row to a stored table for every number in arriving mail that names a shipment.
+
+    A batch sees the shipment tables as they were at most `refresh_minutes` earlier.
+    """
     output = output or scratch_path(spark, "matching")
-    lookup = materialize(Stages.open(spark, source, settings).lookup, "lookup")
+    lookup = _RecentLookup(open_source(spark, source), settings, refresh_minutes)
     searched = first_sightings(
-        accepted_events(spark, source, settings, pace, spread=True)
+        spread_texts(accepted_events(spark, source, settings, pace))
         .withColumns(identifier_columns(settings))
-        .select("event_id", "message_id", "extracted_ids_subject", "extracted_ids_body"),
+        .select("event_id", "message_id", *IDENTIFIER_COLUMNS),
         "event_id",
     )
-
-    def matches(events: DataFrame) -> DataFrame:
-        return _hits(events, lookup).select(
-            "event_id",
-            "refnum",
-            "message_id",
-            F.array_contains("extracted_ids_subject", F.col("refnum")).alias("in_subject"),
-            F.array_contains("extracted_ids_body", F.col("refnum")).alias("in_body"),
-            "loadnumber",
-            "partycode",
-            "carrier_code",
-        )
-
-    table = AppendOnlyTable(spark, f"{output}/matches", matches(searched).schema)
+    table = AppendOnlyTable(spark, f"{output}/matches", _MATCHES)
+    places = {
+        "in_subject": F.array_contains("extracted_ids_subject", F.col("refnum")),
+        "in_body": F.array_contains("extracted_ids_body", F.col("refnum")),
+    }
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Spark saves the state only of a batch that was read, and a join may skip one side.
-            batch.count()
-            table.append(str(number), matches(batch))
+        with lookup.hits(batch) as hits:
+            table.append(str(number), hits.withColumns(places))
 
     run(pace, for_each_batch(searched, f"{output}/checkpoint", store))
     return table.read()
@@ -75,34 +108,31 @@ def stream_carrier_top_contact(
     settings: Settings = DEFAULT_SETTINGS,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     pace: Pace = CATCH_UP,
+    refresh_minutes: float = 15,
     output: str | None = None,
 ) -> DataFrame:
     """Keep each carrier's most used address, and whether it can be automated, in a stored table.
 
     One stream matches staff mail to carriers and logs the contacts. A second one counts the
     distinct contacts of that log, so it does no harm if the first repeats itself after a stop.
+    A batch sees the shipment tables as they were at most `refresh_minutes` earlier.
     """
     output = output or scratch_path(spark, "top-contacts")
-    lookup = materialize(Stages.open(spark, source, settings).lookup, "lookup")
+    lookup = _RecentLookup(open_source(spark, source), settings, refresh_minutes)
     sent = (
-        accepted_events(spark, source, settings, pace, spread=True)
-        .where(goes(OUTBOUND))
-        .select(
-            "event_id",
-            "message_id",
-            external_recipients(F.col("recipients"), settings.own_domain).alias("addresses"),
-            *[found.alias(name) for name, found in identifier_columns(settings).items()],
-        )
+        spread_texts(accepted_events(spark, source, settings, pace).where(goes(OUTBOUND)))
+        .withColumns(identifier_columns(settings))
+        .withColumn("addresses", external_recipients(F.col("recipients"), settings.own_domain))
+        .select("event_id", "message_id", "addresses", *IDENTIFIER_COLUMNS)
     )
 
     def log_contacts(batch: DataFrame, _: int) -> None:
-        hits = _hits(batch, lookup).select(
-            "event_id", "refnum", "carrier_code", "message_id", "addresses"
-        )
-        contacts = first_per_key(hits, ["event_id"], ["refnum"]).select(
-            "carrier_code", "message_id", F.explode("addresses").alias("address")
-        )
-        contacts.distinct().write.parquet(f"{output}/contacts", mode="append")
+        with lookup.hits(batch) as hits:
+            slim = hits.select("event_id", "refnum", "carrier_code", "message_id", "addresses")
+            contacts = first_per_key(slim, ["event_id"], ["refnum"]).select(
+                "carrier_code", "message_id", F.explode("addresses").alias("address")
+            )
+            contacts.distinct().write.parquet(f"{output}/contacts", mode="append")
 
     counted = (
         spark.readStream.schema(_CONTACTS)
@@ -128,11 +158,6 @@ def stream_carrier_top_contact(
     return carriers.read()
 
 
-def _hits(events: DataFrame, lookup: DataFrame) -> DataFrame:
-    finds = events.withColumn("refnum", F.explode(all_identifiers()))
-    return lookup_join(finds, lookup, ["refnum"], "inner")
-
-
 def _standings(counts: DataFrame, thresholds: Thresholds) -> DataFrame:
     return profile(counts).select(
         "carrier_code",

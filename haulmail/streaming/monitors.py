@@ -13,7 +13,7 @@ from haulmail.plans.messages import goes
 from haulmail.settings import DEFAULT_SETTINGS, Settings
 from haulmail.sources.stored_tables import KeyedTable
 from haulmail.sources.warehouse import Source
-from haulmail.sources.workspace import scratch_path
+from haulmail.sources.workspace import cached, scratch_path
 from haulmail.streaming.events import accepted_events
 from haulmail.streaming.runner import (
     CATCH_UP,
@@ -117,7 +117,7 @@ def stream_unanswered_outreach(
     """
     output = output or scratch_path(spark, "unanswered")
     extremes = _sent_times(accepted_events(spark, source, settings, pace), wait_hours)
-    times = KeyedTable(spark, f"{output}/times", extremes.schema, _TIME_KEYS)
+    times = KeyedTable(spark, f"{output}/times", extremes.schema, _TIME_KEYS, F.col("period"))
     waiting = KeyedTable(spark, f"{output}/waiting", _REQUESTS, _REQUEST_KEYS)
     alerts = KeyedTable(spark, f"{output}/alerts", _REQUESTS, _REQUEST_KEYS)
 
@@ -134,10 +134,10 @@ def stream_unanswered_outreach(
         raised = alerts.read(matching=replies).withColumn("period", _period(wait_hours))
         replied_to = lookup_join(raised, replies, _ANSWER_KEYS, "inner")
 
-        due = _requests(wait_hours, new, waiting.read(), replied_to).where(is_due)
-        answers = times.read(matching=due.select(*_ANSWER_KEYS)).drop("message_id")
         is_answered = F.expr("latest > time_sent_utc OR earliest <= deadline_utc")
-        alerts.upsert(batch, lookup_join(due, answers, _ANSWER_KEYS), delete_where=is_answered)
+        with cached(_requests(wait_hours, new, waiting.read(), replied_to).where(is_due)) as due:
+            answers = times.read(matching=due.select(*_ANSWER_KEYS)).drop("message_id")
+            alerts.upsert(batch, lookup_join(due, answers, _ANSWER_KEYS), delete_where=is_answered)
         waiting.replace(batch, _requests(wait_hours, new, waiting.read()).where(~is_due))
 
     run(pace, for_each_batch(extremes, f"{output}/checkpoint", review))

@@ -358,12 +358,17 @@ def contact_response_rates(model):
 def fallback_contact_outcomes(model):
     attempts = []
     for thread in grouped(model.with_single_messages.enriched, "conversation_id").values():
-        ways, opened = grouped(thread, "direction"), thread[0].first_outreach_utc
+        ways = grouped(thread, "direction")
         requests = [m.plus(to=to) for m in ways["outbound"] for to in m.external_recipients]
-        for carrier in distinct(m.carrier_code for m in thread if m.is_first_outreach)[:1]:
+        requests = [m for m in requests if model.roles.get(m.to) != "customer"]
+        answers = [m for m in thread if m.external_sender]
+        answers = [m for m in answers if model.roles.get(m.external_sender) != "customer"]
+        opened = min((m.time_sent_utc for m in requests if m.is_outreach), default=None)
+        firsts = [m for m in requests if m.is_outreach and m.time_sent_utc == opened]
+        for carrier in distinct(m.carrier_code for m in firsts)[:1]:
             for address, rows in grouped(requests, "to").items():
                 asked = min(m.time_sent_utc for m in rows)
-                answered = any(opened < m.time_sent_utc <= asked for m in ways["inbound"])
+                answered = any(opened < m.time_sent_utc <= asked for m in answers)
                 heard = address in {m.external_sender for m in thread if m.time_sent_utc > asked}
                 if asked > opened and not answered:
                     attempts.append(Row(carrier_code=carrier, fallback_email=address, heard=heard))
@@ -402,3 +407,45 @@ def customer_request_handoffs(model):
                 delay_seconds=wait // SECOND if in_time else None,
                 same_conversation=same,
             )
+
+
+def saved_enrichment_reanalysis(model):
+    whole = [p.plus(partycode="ALL") for p in first_outreach_carrier_analysis(model)]
+    for p in carrier_customer_recipient_analysis(model) + whole:
+        if p.total_emails >= 5 and p.top_recipient_pct >= 80:
+            yield p.pick(
+                "carrier_code partycode carrier_name",
+                top_recipient_email=p.recipients[0],
+                **p.pick("top_recipient_pct total_emails unique_recipients"),
+                automation_confidence_score=p.top_recipient_pct * min(p.total_emails / 100, 1),
+            )
+
+
+def tracking_request_routing(model):
+    def route(name, addresses=(), score=None):
+        return {"route": name, "addresses": list(addresses), "automation_confidence_score": score}
+
+    def automatic(name, candidate):
+        return route(name, [candidate.top_recipient_email], candidate.automation_confidence_score)
+
+    routes = {None: route("no_load")}
+    for p in first_outreach_carrier_analysis(model):
+        routes[p.carrier_code] = route("manual", p.recipients[:3])
+    for c in carrier_automation_candidates(model):
+        routes[c.carrier_code] = automatic("carrier", c)
+    for c in carrier_customer_automation_candidates(model):
+        routes[c.carrier_code, c.partycode] = automatic("carrier_customer", c)
+
+    by_load = grouped(model.references, lambda row: str(row.loadnumber))
+    for m in model.with_single_messages.enriched:
+        if m.conversation_row_num == 1 and model.roles.get(m.external_sender) == "customer":
+            for load in m.loadnumbers or [None]:
+                owners = [(row.partycode, row.carrier_code) for row in by_load[load]]
+                customer, carrier = min(owners, default=(None, None))
+                yield Row(
+                    request_message_id=m.message_id,
+                    loadnumber=load,
+                    partycode=customer,
+                    carrier_code=carrier,
+                    **routes.get((carrier, customer)) or routes.get(carrier, route("no_contact")),
+                )

@@ -63,12 +63,10 @@ class Model:
 
     @cached_property
     def workdays(self):
+        days = [d for d in self.table("dim_date") if date(2024, 1, 1) <= d.calendar_date < RUN_DATE]
         return {
-            month: sum(
-                day.workdayflag == "TRUE" and date(2024, 1, 1) <= day.calendar_date < RUN_DATE
-                for day in days
-            )
-            for month, days in grouped(self.table("dim_date"), "monthstartdate").items()
+            month: sum(day.workdayflag == "TRUE" for day in own)
+            for month, own in grouped(days, "monthstartdate").items()
         }
 
     @cached_property

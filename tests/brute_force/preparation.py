@@ -430,3 +430,16 @@ def customer_email_history(model):
             if m.conversation_id in threads:
                 named = code in m.partycodes
                 yield m.pick("message_id", partycode=code, **m.pick(columns), names_customer=named)
+
+
+def thread_transcripts(model):
+    for thread in grouped(model.messages, "conversation_id").values():
+        for m in thread:
+            yield m.pick(
+                "message_id conversation_id conversation_row_num",
+                conversation_messages=len(thread),
+                **m.pick("time_sent_utc direction sender"),
+                recipients="; ".join(m.recipient),
+                subject=(m.subject or "").replace("\n", ""),
+                email_text_clean=text.flat_body(m.email_text),
+            )

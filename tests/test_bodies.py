@@ -90,6 +90,26 @@ def test_new_text_by_example(spark, tmp_path):
     assert [row["event_id"] for row in rows if row["has_quoted_history"]] == [2, 3, 4, 8]
 
 
+def test_new_text_keeps_terse_status_lines_and_the_text_below_an_own_header(spark, tmp_path):
+    header = "From: Bo Vale <{}>\r\nSent: 19:37\r\nTo: x@y.example\r\nSubject: Late\r\n\r\n"
+    examples = {
+        "Hi,\n\nIn Transit\nETA 14:00\nTrailer 5521": "Hi,\nIn Transit\nETA 14:00\nTrailer 5521",
+        "Now at:\n\nSalt Lake City\nETA tomorrow 8am": "Now at:\nSalt Lake City\nETA tomorrow 8am",
+        "Hi Bo,\nThanks,\ntruck broke down, ETA 6pm": "Hi Bo,\nThanks,\ntruck broke down, ETA 6pm",
+        "Reefer temp:\n>40F since noon, please call": "Reefer temp:\n>40F since noon, please call",
+        "Yes.\nOn Mon, 2 Feb 2026 at 09:00, Bo Vale\nwrote:\nOld.": "Yes.",
+        "On site since 2/2\nOn Mon, 2 Feb 2026, Bo wrote:\nOld.": "On site since 2/2",
+        header.format("Ann.Lee@haul.example") + "Flat tire.\r\n\r\nBo Vale\r\n": "Flat tire.",
+        header.format("other@haul.example") + "Forwarded only.": "",
+        "From: Bo Vale\nTo: ann.lee@haul.example\nSubject: Late\n\nForwarded only.": "",
+        "Loaded.\nThanks,\nÁnn Lee\nETA 14:00": "Loaded.\nETA 14:00",
+        "Loaded.\n\nLee Summit": "Loaded.\nLee Summit",
+    }
+    events = [event(n, email_text=b, sender="ann.lee@haul.example") for n, b in enumerate(examples)]
+    result = new_text_of_replies(spark, write_tables(tmp_path, email_events=events))
+    assert [row["new_text"] for row in rows_of(result.sort("event_id"))] == list(examples.values())
+
+
 def test_new_text_of_long_hostile_bodies_is_read_to_its_end(spark, tmp_path):
     fillers = ["\n", "\n\nAnn Lee", "\nOn and on ", "\nFrom: here", "a | ", "\nRegards\nx", "\n>"]
     bodies = [f"Hi,{filler * 30_000}\nThis is the end." for filler in fillers]
@@ -105,8 +125,7 @@ def test_new_text_of_the_sample_keeps_openings_and_drops_the_rest(
     new = {row["event_id"]: row["new_text"] for row in result}
     assert len(result) == len(sample_model.events)
     for each in sample_model.events:
-        if text.flat_body(each.email_text):
-            opening = text.structured_body(each.email_text)[0].split("\n")[0]
-            assert new[each.event_id].startswith(opening)
+        opening = text.structured_body(each.email_text)[0].split("\n")[0]
+        assert new[each.event_id].startswith(opening)
     assert not any("\nSent: " in body or "confidential" in body for body in new.values())
     assert sum("\nTel 555" in body for body in new.values()) < 0.01 * len(new)

@@ -45,6 +45,13 @@ def test_several_jobs_share_one_search(source, tmp_path, caplog):
     assert [getattr(record, "title", None) for record in caplog.records].count("matching") == 1
 
 
+def test_a_job_can_start_from_a_saved_result(source, tmp_path, capsys):
+    saved, no_limit = str(tmp_path / "saved"), ["--body-identifier-limit", "none"]
+    main(["save_enrichment", *source, *no_limit, "--output", saved])
+    main(["automation_tiers", "--from-saved", saved, *no_limit, "--min-total", "1"])
+    assert "medium" in capsys.readouterr().out
+
+
 def test_wrong_settings_are_a_usage_error(source, capsys):
     with pytest.raises(SystemExit):
         main(["filter_funnel", *source, "--end-date", "2020-01-01"])

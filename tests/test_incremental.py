@@ -1,5 +1,7 @@
 """Jobs that keep stored tables: repeated runs, stops and data that grows."""
 
+import json
+import re
 from datetime import date
 
 import pytest
@@ -8,9 +10,13 @@ from haulmail import FolderWarehouse
 from haulmail.jobs import loading
 from haulmail.jobs.routing import candidate_monthly_refresh
 from haulmail.sources.flat_files import write_csv
+from haulmail.sources.schemas import SCHEMAS
 from tests.brute_force import EXPECTED
 from tests.helpers import (
+    CARRIER,
+    STAFF,
     add_file,
+    arrow_table,
     assert_same_rows,
     column,
     event,
@@ -59,13 +65,57 @@ def test_upsert_takes_up_stopped_and_grown_months_only(spark, tmp_path):
     events = [event(1), event(2, 24 * 30), event(3, 24 * 60)]
     folder, output = write_tables(tmp_path / "in", email_events=events), tmp_path / "out"
     loading.email_warehouse_upsert(spark, folder, str(output))
-    next(output.glob("*2026-04*/_SUCCESS")).unlink()
+    for unwritten in ("*2026-04*/_SUCCESS", "deliveries/*/_SUCCESS"):
+        next(output.glob(unwritten)).unlink()
     add_file(folder, "email_events", [event(4, 1, message_id="m1")])
     result = loading.email_warehouse_upsert(spark, folder, str(output))
     assert column(result, "event_id") == [2, 3, 4]
     assert [len(list(output.glob(f"*2026-0{month}*"))) for month in (2, 3, 4)] == [2, 1, 2]
 
 
+def test_upsert_tells_alike_deliveries_apart_and_merges_only_a_late_file(spark, tmp_path):
+    output = tmp_path / "out"
+    for first in (1, 3):
+        folder = write_tables(tmp_path / str(first), email_events=[event(first), event(5)])
+        result = loading.email_warehouse_upsert(spark, folder, str(output))
+    assert column(result, "message_id") == ["m1", "m3", "m5"]
+
+    add_file(folder, "email_events", [event(4)])
+    result = loading.email_warehouse_upsert(spark, folder, str(output))
+    assert column(result, "message_id") == ["m1", "m3", "m4", "m5"]
+    assert column(spark.read.parquet(str(max(output.glob("0*")))), "message_id") == ["m4"]
+
+
+def test_an_export_with_printed_lists_becomes_a_source(spark, tmp_path, reports):
+    strange = ["o'b@x.example", None, 'say "hi"', "a\\b\r\n\x7f\U000e0001", " é ", " é ", ""]
+    broken = ["['a', ", "[1, 2]", "[['a']]", "['a'] + 1", "Bo [ops] <bo@x.example>", "None", ""]
+    lists = {repr(strange): strange, json.dumps(strange, indent=2): strange, "[]": [], None: None}
+    lists |= {text: [text] for text in broken}
+    rows = [
+        event(n, recipients=text, categories=text, mailboxes="[{", email_text="\0 ")
+        for n, text in enumerate(lists)
+    ]
+    as_text = re.sub(r"array<\S+>", "string", SCHEMAS["email_events"])
+    write_csv(spark.createDataFrame(arrow_table(rows * 2, as_text)), str(tmp_path / "mail.csv"))
+
+    loading.import_mail_export(spark, str(tmp_path / "mail.csv"), str(tmp_path / "tables"))
+    expected = [
+        event(n, recipients=found, categories=found, email_text="\0 ")
+        for n, found in enumerate(lists.values())
+    ]
+    stored = FolderWarehouse(spark, str(tmp_path / "tables"))["email_events"]
+    assert_same_rows(stored, arrow_table(expected, SCHEMAS["email_events"]).to_pylist())
+    assert reports()["mail import"] == {"rows_read": 2 * len(lists), "rows_stored": len(lists)}
+
+
+def test_recipient_lists_are_restored_and_flagged(spark):
+    texts = [None, CARRIER, f'["{STAFF}", null]', f"['{CARRIER}']"]
+    exported = spark.createDataFrame(arrow_table(enumerate(texts), "at int, recipients string"))
+    restored = sorted(loading.restore_recipient_lists(exported, single_quotes=True).collect())
+    assert [row.recipients for row in restored] == [[], [CARRIER], [STAFF], [CARRIER]]
+    assert [row.has_external_recipient for row in restored] == [False, True, False, True]
+
+
 def test_routing_table_resumes_and_ignores_a_repeated_month(spark, odd_folder, odd_model, tmp_path):
     warehouse = FolderWarehouse(spark, odd_folder)
 
@@ -82,7 +132,7 @@ def test_routing_table_resumes_and_ignores_a_repeated_month(spark, odd_folder, o
         refresh(6)
 
 
-def test_publishing_a_month_again_replaces_only_that_month(spark, tmp_path):
+def test_publishing_a_month_again_replaces_only_that_month(spark, tmp_path, reports):
     def requests(first_id):
         return [event(first_id + n, 24 * 30 * n, subject=str(LOAD)) for n in (0, 1)]
 
@@ -93,3 +143,4 @@ def test_publishing_a_month_again_replaces_only_that_month(spark, tmp_path):
     table = loading.carrier_feature_store(spark, folder, month=date(2026, 3, 15), output=output)
     sent = dict(table.select("month_start", "outbound_messages").collect())
     assert sent == {date(2026, 2, 1): 1, date(2026, 3, 1): 2}
+    assert reports()["matching"]["messages"] == 2

@@ -17,6 +17,7 @@ from haulmail.jobs import (
     enrichment,
     extracts,
     quality,
+    responses,
     routing,
     threads,
 )
@@ -80,6 +81,24 @@ def test_working_days_end_before_the_run_date(spark, odd_warehouse, run_date, wo
         assert set(column(job(spark, odd_warehouse, settings), "workdays")) == {workdays}
 
 
+def test_a_month_after_the_run_date_has_no_count_of_working_days(spark, odd_warehouse):
+    settings = Settings(date(2026, 2, 1), date(2026, 2, 3), run_date=date(2026, 2, 1))
+    for job in (extracts.tracking_email_extract, extracts.sql_file_export):
+        assert {row["workdays"] for row in rows_of(job(spark, odd_warehouse, settings))} == {None}
+
+
+@pytest.mark.parametrize(("limit", "matched"), [(20, 20), (None, 40)])
+def test_the_identifier_limit_is_reported_and_optional(spark, tmp_path, reports, limit, matched):
+    loads = range(LOAD, LOAD + 40)
+    events = [event(1, email_text=" ".join(map(str, loads))), reply(2, 1)]
+    tables = shipments(*[(load, "C1", "T1") for load in loads])
+    folder = write_tables(tmp_path, email_events=events, **tables)
+    result = enrichment.enriched_emails(spark, folder, Settings(body_identifier_limit=limit))
+    assert column(result, "match_count") == [0, matched]
+    figures = reports()["matching"]
+    assert (figures["bodies_cut"], figures["identifiers_cut"]) == (matched < 40, 40 - matched)
+
+
 @pytest.mark.parametrize(
     ("changes", "matched"),
     [
@@ -147,6 +166,22 @@ def test_candidates_are_written_only_if_there_are_any(spark, odd_warehouse, tmp_
     assert reports()["automation candidates"]["coverage_pct"] == 100
 
 
+def test_customers_are_neither_a_fallback_nor_an_answer(spark, tmp_path):
+    buyer = "buyer@shop.example"
+    events = [
+        event(1, 0, recipients=[buyer]),
+        event(2, 1, subject=f"Load {LOAD}"),
+        event(3, 2, recipients=["boss@shop.example"]),
+        reply(4, 3, sender=buyer),
+        event(5, 4, recipients=[OTHER]),
+        reply(6, 5, sender=OTHER),
+    ]
+    book = [(buyer, "C1"), ("boss@shop.example", "C1")]
+    tables = {"email_events": events, "party_contact": book, **shipments((LOAD, "C1", "T1"))}
+    result = responses.fallback_contact_outcomes(spark, write_tables(tmp_path, **tables))
+    assert result.collect() == [("T1", OTHER, 1, 1, 100.0)]
+
+
 def test_half_life_is_a_parameter(spark, small):
     result = routing.recency_weighted_contacts(spark, small, half_life_days=49)
     assert column(result, "weight") == [0.25]
@@ -169,11 +204,14 @@ def test_sql_parameters_are_data_and_combine_with_a_limit(spark, small, tmp_path
         extracts.sql_file_export(spark, small, sql_file=tmp_path / "missing.sql")
 
 
-def test_spreadsheet_has_a_mark_and_cells_that_fit(spark, small, tmp_path):
+def test_spreadsheet_has_a_mark_and_cells_that_fit(spark, small, tmp_path, reports):
     extracts.spreadsheet_export(spark, small, output=str(tmp_path / "out"))
     for part in (tmp_path / "out").glob("part-*"):
         assert part.read_bytes().startswith(b"\xef\xbb\xbfmessage_id,")
     assert max(row["email_text_clean"] for row in csv_rows(tmp_path / "out")) == "🚚" * 32_000
+    assert reports()["spreadsheet"] == {"rows": 4, "rows_cut": 1, "characters_cut": 8_000}
+    whole = extracts.spreadsheet_export(spark, small, cell_length=None)
+    assert max(column(whole, "email_text_clean")) == "🚚" * 40_000
 
 
 @pytest.mark.parametrize(
@@ -194,6 +232,27 @@ def test_threads_can_be_pulled_up_by_any_key(spark, small, tmp_path, by, value):
     assert [row["message_id"] for row in csv_rows(tmp_path / "out")] == ["m3", "m4"]
 
 
+def test_one_thread_is_searched_alone_and_can_show_its_text(spark, small, reports):
+    job = threads.customer_email_history
+    result = job(spark, small.folder, by="message", value="m4", with_text=True)
+    assert reports()["matching"]["messages"] == 2
+    assert column(result, "email_text_clean") == [str(OTHER_LOAD), f"About{OTHER_LOAD}"]
+    assert result.columns[-3:] == ["sender", "subject", "email_text_clean"]
+
+
+def test_a_selected_transcript_is_a_part_of_the_whole_even_if_copies_stray(spark, tmp_path):
+    events = [
+        *(event(1), reply(2, 1), event(3, 2, conversation_id="c2")),
+        reply(4, 3, conversation_id="c2", message_id="m2"),
+    ]
+    folder, output = write_tables(tmp_path / "in", email_events=events), str(tmp_path / "out")
+    threads.thread_transcripts(spark, folder, messages=("m2", "unknown"), output=output)
+    assert [row["message_id"] for row in csv_rows(output)] == ["m1", "m2"]
+    (only,) = threads.thread_transcripts(spark, folder, conversations=("c2",)).collect()
+    assert (only.message_id, only.conversation_messages) == ("m3", 1)
+    assert threads.thread_transcripts(spark, folder, messages=("unknown",)).isEmpty()
+
+
 def test_validation_stores_each_event_once(spark, odd_folder, odd_model, tmp_path, reports):
     quarantine = rows_of(quality.email_event_validation(spark, odd_folder, str(tmp_path / "out")))
     stored = spark.read.parquet(str(tmp_path / "out"))

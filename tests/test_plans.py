@@ -6,10 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulmail import FolderWarehouse, Settings
-from haulmail.jobs import automation, enrichment, responses, routing, texts, threads
+from haulmail.functions import bodies
+from haulmail.jobs import automation, enrichment, extracts, responses, routing, texts, threads
 from haulmail.operators.joins import lookup_join
+from haulmail.operators.partitions import TEXT_PARTITIONS_SETTING
 from haulmail.plans.extract import email_extract
-from tests.helpers import sample
+from haulmail.plans.stages import Stages
+from haulmail.sources.sql_files import EMAIL_EXTRACT_SQL, run_sql_file, standard_parameters
+from haulmail.streaming import events
+from tests.helpers import event, reply, sample, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -24,12 +29,23 @@ def like_a_cluster(configure):
     )
 
 
+def first_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().executedPlan()
+
+
 def final_plan(frame):
     frame.collect()
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
 
 
+def steps_carrying(plan, name):
+    """The names of the steps of a physical plan that pass a column on."""
+    children = [plan.children().apply(at) for at in range(plan.children().size())]
+    own = [plan.nodeName()] if f"{name}#" in plan.output().toString() else []
+    return own + [step for child in children for step in steps_carrying(child, name)]
+
+
 def mail_scans(plan):
     return [line for line in plan.splitlines() if "FileScan" in line and "email_events" in line]
 
@@ -61,6 +77,51 @@ def test_the_extract_shuffles_bodies_once(spark):
     assert "Exchange" not in above_the_bodies
 
 
+def test_the_sql_extract_keeps_bodies_out_of_the_explode_and_shuffles_them_once(spark):
+    tables = FolderWarehouse(spark, sample("sf0.01"))
+    extract = run_sql_file(tables, EMAIL_EXTRACT_SQL, standard_parameters(Settings()))
+    steps = steps_carrying(first_plan(extract), "email_text")
+    assert "Generate" not in steps and steps.count("Exchange") == 1
+
+
+def test_matching_needs_fewer_than_26_shuffles_and_moves_no_body(spark):
+    plan = first_plan(Stages.open(spark, sample("sf0.001"), Settings()).matched())
+    assert plan.toString().count("Exchange") < 26
+    assert "Exchange" not in steps_carrying(plan, "email_text")
+
+
+def test_texts_are_dealt_out_only_on_request(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1g"})
+    assert "RoundRobin" not in final_plan(texts.subject_identifiers(spark, sample("sf0.001")))
+    configure({TEXT_PARTITIONS_SETTING: "3"})
+    assert "RoundRobin" in final_plan(texts.subject_identifiers(spark, sample("sf0.001")))
+
+
+def test_the_spreadsheet_cleans_each_body_once(spark, tmp_path, monkeypatch):
+    cleaned, flatten = spark.sparkContext.accumulator(0), bodies._flatten
+
+    def counting(batch):
+        cleaned.add(len(batch))
+        return flatten(batch)
+
+    monkeypatch.setattr(bodies, "_flatten", counting)
+    extracts.spreadsheet_export(spark, write_tables(tmp_path, email_events=[event(1), reply(2, 1)]))
+    assert cleaned.value == 2
+
+
+def test_the_ingest_shuffles_events_once_and_without_python(spark, monkeypatch):
+    plans = []
+
+    def run_and_note_plan(_, writer):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        plans.append(query._jsq.explainInternal(False))
+
+    monkeypatch.setattr(events, "run", run_and_note_plan)
+    events.stream_email_ingest(spark, sample("sf0.001"), writers=1)
+    assert plans[0].count("Exchange") == 1 and not re.search("Arrow|Python", plans[0])
+
+
 def test_jobs_that_need_only_the_top_address_gather_no_lists(spark):
     assert "collect_list" not in final_plan(automation.threshold_sweep(spark, sample("sf0.001")))
 
