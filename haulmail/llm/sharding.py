@@ -92,6 +92,7 @@ def assign_shards(
     range_bits = (_RANGES_PER_PARTITION * partitions // max(len(layout), 1) + 1).bit_length()
     placed = rows.select(
         F.struct(*map(column_named, rows.drop("shard", "slot").columns)).alias("row"),
+        # Known not to be null, the draws are not repeated in a null check before the join.
         F.coalesce(shard_of(F.col(key), layout), F.lit(-1)).alias("shard"),
         F.shiftright(F.xxhash64(row_id), 64 - range_bits).alias("range"),
         F.xxhash64(row_id).alias("turn"),

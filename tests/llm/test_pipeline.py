@@ -1,8 +1,10 @@
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from haulmail.llm import queries
+from haulmail.llm.__main__ import main
 from tests.helpers import rows_of
 from tests.llm.corpus import prose, write_corpus
 
@@ -48,3 +50,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert rows_of(query(spark, write_corpus(tmp_path))) == []
+
+
+def test_the_command_line_writes_a_result(tmp_path):
+    source, output = write_corpus(tmp_path, documents=[(1, "two words")]), str(tmp_path / "out")
+    main(["document_token_counts", "--source", source, "--output", output])
+    assert pq.read_table(output)["n_tokens"].to_pylist() == [2]
