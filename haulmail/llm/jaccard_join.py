@@ -1,21 +1,22 @@
-"""An exact Jaccard self-join of shingle sets by a token-group matrix, reduced to components.
+"""An exact Jaccard self-join of shingle sets by a token-group matrix.
 
 1. Documents are partitioned by their smallest token, and those that link with a common leader form
    a group of bounded size. This is the only shuffle of texts; a crowd of copies spans many tasks.
 2. A share of the matrix's columns bounds each group's overlap with all other groups together.
    That rules out most groups, and only the rest store their whole token union.
-3. Groups that meet in a column are opened if the bounds allow a link. Each group first tries a few
-   likely partners, which joins up a crowd of near copies at linear cost. Then all pairs are opened
-   that still lie in different components, so no link that matters is missed.
+3. Groups that meet in a column are opened if the bounds allow a link. Where only components are
+   wanted, each group first tries a few likely partners, which joins up a crowd of near copies at
+   linear cost. Then all pairs are opened that still lie in different components.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmail.llm import token_groups
-from haulmail.llm.blocks import valid_text, with_text_columns
+from haulmail.llm.blocks import with_text_columns
 from haulmail.llm.frames import broadcast_if_small, keyed_rows, row_key
 from haulmail.llm.token_groups import LinkRule
 from haulmail.operators.components import connected_components
@@ -27,6 +28,19 @@ DEFAULT_LINK_RULE = LinkRule()
 
 _LIKELY_PARTNERS = 4
 _ENDS = ["one", "other"]
+_SET_KEYS = ["smallest", "n_shingles", "checksum"]
+
+
+class SimilarPairs(NamedTuple):
+    """All links, without the pairs that copies would repeat.
+
+    Attributes:
+        copies: ``(doc_id, representative_id)`` for documents with the same set as a smaller id.
+        links: ``(doc_id, other_id, overlap, jaccard)`` among all others, the smaller id first.
+    """
+
+    copies: DataFrame
+    links: DataFrame
 
 
 def similar_components(docs: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
@@ -48,8 +62,46 @@ def drop_near_duplicates(docs: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) ->
         .count()
         .where("NOT stays OR count > 1")
     )
-    verdicts = broadcast_if_small(verdicts.drop("count"), "duplicates")
-    rows = keyed_rows(docs)
+    return _only_staying(docs, verdicts.drop("count"))
+
+
+def similar_pairs(docs: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> SimilarPairs:
+    """Every link between different sets. They are many for a crowd of near copies.
+
+    Null and blank texts take no part, repeated rows count once, and a null id sorts last.
+    """
+    sets = materialize(_keyed(docs, rule).where("n_shingles > 0").drop("text"), "sets")
+    firsts = sets.groupBy(*_SET_KEYS).agg(F.min("row").alias("first"), F.count("*").alias("rows"))
+    copies = lookup_join(sets, firsts.where("rows > 1"), _SET_KEYS, "inner")
+    copies = materialize(copies.select("row", "first").distinct(), "copies")
+    distinct = _only_staying(docs, copies.selectExpr("row", "row = first AS stays"))
+
+    groups = _groups(distinct, rule)
+    several = groups.where("size(members) > 1").select("group")
+    matrix = _matrix(groups, _exposed(groups, rule).union(several).distinct(), rule)
+    across = _pairs_across(_leading_cells(matrix, rule).withColumn("component", F.col("group")))
+    links = _with_rows(across.union(several.select("group", "group")), matrix).mapInArrow(
+        partial(token_groups.list_links, rule),
+        "one bigint, other bigint, one_set bigint, other_set bigint, overlap bigint",
+    )
+    members = groups.select("group", F.posexplode("members"))
+    for end in _ENDS:
+        named = members.selectExpr(f"group AS {end}", f"bigint(pos) {end}_set", f"col {end}_doc")
+        links = lookup_join(links, named, [end, f"{end}_set"], "inner")
+    return SimilarPairs(
+        copies.where("row != first").selectExpr("row.doc_id", "first.doc_id AS representative_id"),
+        links.where("one != other OR one_set < other_set").selectExpr(
+            "least(one_doc.row, other_doc.row).doc_id AS doc_id",
+            "greatest(one_doc.row, other_doc.row).doc_id AS other_id",
+            "overlap",
+            "overlap / (one_doc.n_shingles + other_doc.n_shingles - overlap) AS jaccard",
+        ),
+    )
+
+
+def _only_staying(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents without a verdict, and a single one for each ``row`` that ``stays``."""
+    verdicts, rows = broadcast_if_small(verdicts, "duplicates"), keyed_rows(docs)
     repeated = rows.join(verdicts.where("stays"), "row", "semi")
     once = first_per_key(repeated, ["row"], [F.to_json("doc")])
     return rows.join(verdicts, "row", "anti").unionByName(once).select("doc.*")
@@ -58,7 +110,7 @@ def drop_near_duplicates(docs: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) ->
 def _with_representatives(docs: DataFrame, rule: LinkRule) -> DataFrame:
     """``(row, n_shingles, representative)``, the last being the least `row_key` of a component."""
     groups = _groups(docs, rule)
-    links = _links(_matrix(groups, rule), rule)
+    links = _links(_matrix(groups, _exposed(groups, rule), rule), rule)
     components = connected_components(links).toDF("group", "component")
 
     first = F.array_min("members.row")
@@ -70,16 +122,19 @@ def _with_representatives(docs: DataFrame, rule: LinkRule) -> DataFrame:
     )
 
 
-def _groups(docs: DataFrame, rule: LinkRule) -> DataFrame:
-    """``(group, members, texts, allowance)``. All members of a group are in one component."""
-    keyed = with_text_columns(
-        docs.select(row_key().alias("row"), valid_text()),
+def _keyed(docs: DataFrame, rule: LinkRule) -> DataFrame:
+    return with_text_columns(
+        docs.select(row_key().alias("row"), "text"),
         partial(token_groups.sort_keys, rule),
-        "smallest bigint, n_shingles bigint, checksum bigint",
+        ", ".join(f"{name} bigint" for name in _SET_KEYS),
         keep_text=True,
     )
-    order = ("smallest", "n_shingles", "checksum", "row.doc_id")
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _groups(docs: DataFrame, rule: LinkRule) -> DataFrame:
+    """``(group, members, texts, allowance)``. All members of a group are in one component."""
+    order = (*_SET_KEYS, "row.doc_id")
+    ordered = _keyed(docs, rule).repartitionByRange(*order).sortWithinPartitions(*order)
     members = ordered.select(F.struct("row", "n_shingles").alias("member"), "text")
     groups = members.mapInArrow(
         partial(token_groups.form_groups, rule),
@@ -89,21 +144,26 @@ def _groups(docs: DataFrame, rule: LinkRule) -> DataFrame:
     return materialize(numbered, "groups", compression="zstd")
 
 
-def _matrix(groups: DataFrame, rule: LinkRule) -> DataFrame:
-    """``(group, tokens, bits)`` of the groups that may link with another."""
-    texts = groups.select("group", "texts")
+def _exposed(groups: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each ``group`` that shares enough of its screened tokens to possibly link with another."""
     own_tokens = (
-        texts.mapInArrow(partial(token_groups.screened_cells, rule), "token bigint, group bigint")
+        groups.select("group", "texts")
+        .mapInArrow(partial(token_groups.screened_cells, rule), "token bigint, group bigint")
         .groupBy("token")
         .agg(F.min("group").alias("group"), F.count("*").alias("spread"))
         .where("spread = 1")
         .groupBy("group")
         .count()
     )
-    exposed = groups.join(own_tokens, "group", "left").where("coalesce(count, 0) <= allowance")
-    chosen = texts.join(broadcast_if_small(exposed.select("group"), "exposed-groups"), "group")
+    counted = groups.join(own_tokens, "group", "left")
+    return counted.where("coalesce(count, 0) <= allowance").select("group")
+
+
+def _matrix(groups: DataFrame, chosen: DataFrame, rule: LinkRule) -> DataFrame:
+    """``(group, tokens, bits)``: the stored rows of the `chosen` groups."""
+    texts = groups.select("group", "texts").join(broadcast_if_small(chosen, "chosen"), "group")
     schema = "group bigint, tokens array<bigint>, bits binary"
-    return materialize(chosen.mapInArrow(partial(token_groups.matrix_rows, rule), schema), "matrix")
+    return materialize(texts.mapInArrow(partial(token_groups.matrix_rows, rule), schema), "matrix")
 
 
 def _links(matrix: DataFrame, rule: LinkRule) -> DataFrame:
@@ -181,9 +241,15 @@ def _as_pairs(rows: DataFrame, partner: str) -> DataFrame:
     return rows.select(*ends).toDF(*_ENDS).distinct()
 
 
-def _opened(pairs: DataFrame, matrix: DataFrame, rule: LinkRule) -> DataFrame:
-    """``(one, other, linked)`` for pairs of groups."""
+def _with_rows(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     for end in _ENDS:
         pairs = lookup_join(pairs, matrix.toDF(end, f"{end}_tokens", f"{end}_bits"), [end], "inner")
-    schema = "one bigint, other bigint, linked boolean"
-    return materialize(pairs.mapInArrow(partial(token_groups.open_groups, rule), schema), "opened")
+    return pairs
+
+
+def _opened(pairs: DataFrame, matrix: DataFrame, rule: LinkRule) -> DataFrame:
+    """``(one, other, linked)`` for pairs of groups."""
+    opened = _with_rows(pairs, matrix).mapInArrow(
+        partial(token_groups.open_groups, rule), "one bigint, other bigint, linked boolean"
+    )
+    return materialize(opened, "opened")

@@ -79,21 +79,24 @@ class TokenGroup(NamedTuple):
     def bits(self) -> bytes:
         return np.packbits(self.has, axis=1).tobytes()
 
-    def links_with(self, other: "TokenGroup", rule: LinkRule) -> bool:
-        """Whether any set of this group links with any of the other.
+    def links_with(self, other: "TokenGroup", rule: LinkRule) -> np.ndarray:
+        """Three rows with a column per link: our set, the other group's set, and their overlap.
 
         A set shares no more with a set of the other group than with that group's union. Only sets
         for which that bound suffices are compared.
         """
         _, ours, theirs = np.intersect1d(self.tokens, other.tokens, True, return_indices=True)
-        queries, query_sizes = self._qualifying(ours, rule)
-        members, member_sizes = other._qualifying(theirs, rule)
-        return rule.links(queries @ members.T, query_sizes[:, None] + member_sizes).any()
-
-    def _qualifying(self, shared: np.ndarray, rule: LinkRule) -> tuple[np.ndarray, np.ndarray]:
+        queries, query_tokens, query_sizes = self._qualifying(ours, rule)
+        members, member_tokens, member_sizes = other._qualifying(theirs, rule)
+        overlaps = (query_tokens @ member_tokens.T).astype(np.int64)
+        rows, columns = np.nonzero(rule.links(overlaps, query_sizes[:, None] + member_sizes))
+        return np.stack([queries[rows], members[columns], overlaps[rows, columns]])
+
+    def _qualifying(self, shared: np.ndarray, rule: LinkRule) -> tuple[np.ndarray, ...]:
+        """The sets that have enough of the `shared` tokens, which of them, and their sizes."""
         has, sizes = self.has[:, shared], self.has.sum(axis=1)
-        qualifies = 100 * has.sum(axis=1) >= rule.percent * sizes
-        return has[qualifies].astype(np.float64), sizes[qualifies]
+        sets = np.flatnonzero(100 * has.sum(axis=1) >= rule.percent * sizes)
+        return sets, has[sets].astype(np.float64), sizes[sets]
 
 
 @dataclass
@@ -185,14 +188,29 @@ def leading_cells(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator
 def open_groups(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn pairs of matrix rows into ``(one, other, linked)``."""
     for batch in batches:
-        ones, others = (
-            map(TokenGroup.unpacked, batch[f"{end}_tokens"], batch[f"{end}_bits"])
-            for end in ("one", "other")
-        )
-        linked = [one.links_with(other, rule) for one, other in zip(ones, others)]
+        linked = [links.size > 0 for links in _links_of_pairs(rule, batch)]
         yield batch.select(["one", "other"]).append_column("linked", pa.array(linked, pa.bool_()))
 
 
+def list_links(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn pairs of matrix rows into ``(one, other, one_set, other_set, overlap)`` of all links."""
+    most_bytes = 5 * 8 * _SETS_PER_GROUP**2
+    for batch in batches:
+        for block in blocks_of(batch, np.full(len(batch), most_bytes), 64 * most_bytes):
+            links = list(_links_of_pairs(rule, block))
+            owners = np.repeat(np.arange(len(block)), [own.shape[1] for own in links])
+            columns = [*block.select(["one", "other"]).take(owners).columns, *np.hstack(links)]
+            yield pa.record_batch(columns, ["one", "other", "one_set", "other_set", "overlap"])
+
+
+def _links_of_pairs(rule: LinkRule, pairs: pa.RecordBatch) -> Iterator[np.ndarray]:
+    ones, others = (
+        map(TokenGroup.unpacked, pairs[f"{end}_tokens"], pairs[f"{end}_bits"])
+        for end in ("one", "other")
+    )
+    return (one.links_with(other, rule) for one, other in zip(ones, others))
+
+
 def _gather(sets: Ragged, rule: LinkRule) -> list[_Forming]:
     """Add each set to one of the latest groups whose leader it links with, or let it lead one."""
 

@@ -1,23 +1,27 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from haulmail.llm import frames, jaccard_join
-from haulmail.llm.jaccard_join import drop_near_duplicates, similar_components
+from haulmail.llm.jaccard_join import drop_near_duplicates, similar_components, similar_pairs
 from haulmail.llm.queries import near_duplicate_components
 from haulmail.llm.token_groups import LinkRule
 from tests.helpers import assert_same_rows, column, sample
 from tests.llm.corpus import awkward_docs, frame, prose, sample_rows, words_of
 
 
+def shingles(text, width):
+    words = words_of(text)
+    return frozenset(zip(*[words[skip:] for skip in range(min(width, len(words)))]))
+
+
 def brute_force(rows, width=5, percent=80):
     """Compare every two of ``(doc_id, text)`` that share a shingle."""
     sets, holders, components = [], defaultdict(set), []
     for at, (_, text) in enumerate(rows):
-        words = words_of(text)
-        own = set(zip(*[words[skip:] for skip in range(min(width, len(words)))]))
-        merged = {at}
+        own, merged = shingles(text, width), {at}
         for other in set().union(*[holders[shingle] for shingle in own]):
             if 100 * len(own & sets[other]) >= percent * len(own | sets[other]):
                 merged |= components[other]
@@ -64,6 +68,21 @@ def test_components_equal_brute_force(spark, monkeypatch, width, percent, broadc
     assert_same_rows(found, brute_force(rows, width, percent))
 
 
+def test_links_and_copies_equal_those_of_all_pairs(spark):
+    rows, firsts, copies = list(enumerate(borderline_texts())), {}, []
+    for doc_id, text in rows:
+        if (own := shingles(text, 5)) and firsts.setdefault(own, doc_id) != doc_id:
+            copies.append((doc_id, firsts[own]))
+    links = [
+        (firsts[a], firsts[b], len(a & b), len(a & b) / len(a | b))
+        for a, b in combinations(firsts, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    found = similar_pairs(frame(spark, rows + rows[:50]))
+    assert sorted(found.copies.collect()) == copies
+    assert sorted(found.links.collect()) == links
+
+
 def test_the_last_step_finds_all_links_without_any_likely_partner(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_LIKELY_PARTNERS", 0)
     rows = list(enumerate(borderline_texts()))
