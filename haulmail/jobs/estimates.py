@@ -1,4 +1,4 @@
-"""Figures over the whole log that need only a small, fixed amount of memory per group."""
+"""Figures over the whole log: sketches of fixed size per group, and an exact top list."""
 
 import math
 

@@ -159,7 +159,8 @@ class KeyedTable(_BatchedTable):
 
     def superseded_folders(self) -> list[str]:
         """The folders whose part files neither a reader nor a resumed job needs any more."""
-        return [self._path(old) for old in self._superseded() if old.batch != self.batches[-1]]
+        latest = self.batches[-1:]
+        return [self._path(old) for old in self._superseded() if old.batch not in latest]
 
     def _apply(self, batch: str, kind: str, rows: DataFrame, gone: Column | bool) -> None:
         if batch in self.batches:
