@@ -66,8 +66,8 @@ def train_filters(
 
     Args:
         docs: The labelled documents, of at most `MAX_LANGUAGES` languages.
-        cells: Bits per filter; nothing else that reaches the driver depends on the corpus. So that
-            a large corpus cannot fill a filter, an n-gram must make up ``1 / cells`` of a language.
+        cells: Bits per filter; no more than the filters is ever collected. So that a large
+            corpus cannot fill a filter, an n-gram must make up ``1 / cells`` of a language.
         min_relative_rate: A language must use an n-gram at least this often, relative to the one
             that uses it most. This keeps out quotations and wrong labels.
     """

@@ -28,7 +28,7 @@ _UNKNOWN_PENALTY = 10.0
 
 
 class PieceModel:
-    """A unigram or BPE ``.model`` file, read on the driver.
+    """A unigram or BPE ``.model`` file. Executors need no copy of it.
 
     Models that rewrite characters, mark word ends or have user-defined pieces are refused.
     """

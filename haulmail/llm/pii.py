@@ -82,7 +82,7 @@ class PiiTagger(NamedTuple):
 def train_tagger(examples: DataFrame, max_examples: int = 10_000) -> PiiTagger:
     """Fit the field to sentences or short passages, as in `pii_examples.EXAMPLES_SCHEMA`.
 
-    It is fitted on the driver, on at most `max_examples` rows, chosen by a hash of their texts.
+    It is fitted in one process, on at most `max_examples` rows, chosen by a hash of their texts.
     Null texts and incomplete spans are ignored. Without examples, the tagger adds no span.
     """
     usable = examples.select(valid_text(), "spans").where("text IS NOT NULL")

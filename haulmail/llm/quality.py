@@ -88,7 +88,7 @@ def train_quality_model(
 ) -> AdditiveModel:
     """Learn ``labels.quality`` from the texts of the documents with the same ``doc_id``.
 
-    The model is fitted on the driver, on the features of at most `max_examples` labelled
+    The model is fitted in one process, on the features of at most `max_examples` labelled
     documents, chosen by a hash of their ids. Labels other than 0 and 1, labels without a document
     and documents with both labels are ignored. Repeated rows count once.
     """

@@ -61,7 +61,7 @@ class ByteMerges(NamedTuple):
 
 
 def load_merges(path: str) -> ByteMerges:
-    """Read a ``tokenizer.json`` on the driver. Only plain byte-level BPE is accepted."""
+    """Read a ``tokenizer.json`` of plain byte-level BPE. Executors need no copy of the file."""
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     _check_supported(spec)
     symbols = spec["model"]["vocab"]

@@ -86,8 +86,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 def build_index(vectors: DataFrame, sample_size: int = 16_384, seed: int = 0) -> VectorIndex:
     """Index all `usable_vectors`. Those shorter than the longest count as filled with zeros.
 
-    The centres are fitted on the driver, on at most `sample_size` vectors. There are half as many
-    lists as the square root of the number of vectors, but at most a sixteenth of the sample.
+    The centres are fitted in one process, on at most `sample_size` vectors. There are half as
+    many lists as the square root of the number of vectors, but at most a sixteenth of the sample.
     """
     usable = materialize(usable_vectors(vectors), "vectors")
     count, dimension, longest = usable.selectExpr(
