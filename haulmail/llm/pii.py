@@ -59,7 +59,7 @@ class PiiTagger(NamedTuple):
             yield row, Span(self.kinds[kind], int(start), int(end))
 
     def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
-        """Each text's pattern spans, and those tagged spans that overlap none and are plausible."""
+        """Each text's pattern spans, and the plausible tagged spans that repeat none of them."""
         found: list[list] = [[] for _ in range(len(texts))]
         may_match = pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]"))
         tagged: dict[int, list[Span]] = {row: [] for row in may_match.to_pylist()}
@@ -68,12 +68,14 @@ class PiiTagger(NamedTuple):
 
         for row, offers in tagged.items():
             text = texts[row].as_py()
-            is_taken = np.zeros(len(text), bool)
-            for span in pattern_spans(text):
-                is_taken[span.start : span.end] = True
-                found[row].append((*span, True))
+            taken_by = np.full(len(text), -1, np.int16)
+            for kind, start, end in pattern_spans(text):
+                taken_by[start:end] = self.kinds.index(kind)
+                found[row].append((kind, start, end, True))
             for kind, start, end in offers:
-                if not is_taken[start:end].any() and _is_plausible(kind, text[start:end]):
+                beneath = taken_by[start:end]
+                is_new = -1 in beneath and self.kinds.index(kind) not in beneath
+                if is_new and _is_plausible(kind, text[start:end]):
                     found[row].append((kind, start, end, False))
             found[row].sort(key=lambda span: (self.kinds.index(span[0]), span[1]))
         return found
@@ -105,9 +107,9 @@ def train_tagger(examples: DataFrame, max_examples: int = 10_000) -> PiiTagger:
 def find_personal_data(docs: DataFrame, tagger: PiiTagger, keep_text: bool = False) -> DataFrame:
     """Add the ``spans`` of each whole text: ``(kind, start, end, by_pattern)``, in code points.
 
-    They are ordered by kind, with `PATTERN_KINDS` first, and then by start. Only pattern spans of
-    different kinds can overlap. Null and empty texts have none. Every row gives one row, without a
-    shuffle, and a column named ``spans`` is replaced.
+    They are ordered by kind, with `PATTERN_KINDS` first, and then by start. Only spans of different
+    kinds can overlap. Null and empty texts have none. Every row gives one row, without a shuffle,
+    and a column named ``spans`` is replaced.
     """
     return with_text_columns(
         docs,

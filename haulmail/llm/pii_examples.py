@@ -25,6 +25,9 @@ _ALPHABETS = {
     "p": string.punctuation,
 }
 
+_CREDENTIALS = ("token", "password", "secret", "api_key")
+_ASSIGNMENTS = ("=", ": ", ' = "', ": '")
+
 # The kinds of personal data: what stands before a value, and the forms that it takes.
 _PERSONAL = (
     (
@@ -50,8 +53,8 @@ _PERSONAL = (
     ("phone", ("call ", "Tel. ", "Phone: ", "fax "), ("0{9:2-3} {9:6-8}", "{9:3}-{9:4}", "{9:10}")),
     (
         "secret",
-        ('token = "', "api_key=", "password: ", "secret = '", "Bearer ", "key: "),
-        ("{x:32}", "{x:40}", "{x:64}", "{z:12-48}{9:1}"),
+        ("Bearer ", *(name + sign for name in _CREDENTIALS for sign in _ASSIGNMENTS)),
+        ("{x:12-31}", "{x:32-64}", "{z:8-48}{9:1}"),
     ),
     ("secret", ("", "key "), ("sk_live_{z:24}", "ghp_{z:36}", "AKIA{Z:16}")),
     ("identity", ("", "SSN ", "SSN: "), ("{9:3}-{9:2}-{9:4}",)),

@@ -113,6 +113,7 @@ def test_masks_replace_what_patterns_and_field_find(spark, tagger):
         "Écris à jo@mail.example, 10.0.0.1.": "Écris à [EMAIL], [IP].",
         "😀 ask Dr. Ann Vale on (555) 010-4477 today": "😀 ask Dr. [NAME] on [PHONE] today",
         'set token = "9f3a1c07b2e84d6a5f0c9b1e7d2a4c68" now': 'set token = "[SECRET]" now',
+        "with password=c4111111111111111ab7 set": "with password=[SECRET] set",
         "+1234567890@mail.example twice": "[EMAIL] twice",
         "4111111111111112 and 300.1.2.3 fail": "4111111111111112 and 300.1.2.3 fail",
         "Version 3.10.2 of 2024-05-01 cost 1,200.": "Version 3.10.2 of 2024-05-01 cost 1,200.",
