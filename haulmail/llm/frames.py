@@ -15,12 +15,8 @@ def row_key() -> Column:
 
     Keys sort by id, with null last.
     """
-    doc_id = F.col("doc_id").cast("bigint")
-    return F.struct(
-        doc_id.isNull().alias("lacks_id"),
-        doc_id.alias("doc_id"),
-        F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
-    )
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", text_hash.alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -85,8 +85,9 @@ def test_links_and_copies_equal_those_of_all_pairs(spark):
 
 def test_the_last_step_finds_all_links_without_any_likely_partner(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_LIKELY_PARTNERS", 0)
-    rows = list(enumerate(borderline_texts()))
-    assert_same_rows(similar_components(frame(spark, rows)), brute_force(rows))
+    rows = [(f"page/{number}", text) for number, text in enumerate(borderline_texts())]
+    found = similar_components(frame(spark, rows, "doc_id string, text string"))
+    assert_same_rows(found, brute_force(rows))
 
 
 def test_crowds_of_copies_and_of_templates_open_only_a_linear_number_of_pairs(spark, monkeypatch):
