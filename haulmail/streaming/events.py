@@ -11,7 +11,7 @@ from haulmail.sources.files import exists
 from haulmail.sources.schemas import empty_frame
 from haulmail.sources.warehouse import Source, open_source
 from haulmail.sources.workspace import scratch_path
-from haulmail.streaming.runner import CATCH_UP, Pace, run
+from haulmail.streaming.runner import CATCH_UP, Pace, first_sightings, run
 
 ACCEPTED = "accepted"
 
@@ -50,6 +50,7 @@ def stream_email_ingest(
     settings: Settings = DEFAULT_SETTINGS,
     pace: Pace = CATCH_UP,
     writers: int | None = None,
+    expect_storms: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Store each notification once and whole, as accepted tracking mail or in the quarantine.
@@ -58,13 +59,18 @@ def stream_email_ingest(
     ``<output>/events``, each laid out by ``sent_date``, so one pass commits both. Events are
     shuffled once. At most `writers` tasks, by default one per core, each add a file per batch and
     day. The result lists the status of every event so far.
+
+    With `expect_storms`, repeats are also dropped before the shuffle. That costs a pass through
+    Python, but keeps a flood of redeliveries of one event from all meeting in one task.
     """
     output = output or scratch_path(spark, "ingest")
     verdict = F.when(F.col("status") == ACCEPTED, ACCEPTED).otherwise("quarantined")
     layout = ["verdict", "sent_date"]
     arrivals = open_source(spark, source).stream("email_events", pace.files_per_batch)
+    key = "event_id"
+    once = first_sightings(arrivals, key) if expect_storms else arrivals.dropDuplicates([key])
     events = (
-        classify(arrivals.dropDuplicates(["event_id"]), settings)
+        classify(once, settings)
         .withColumn("verdict", verdict)
         .coalesce(writers or spark.sparkContext.defaultParallelism)
     )
