@@ -21,14 +21,15 @@ _ROUNDING = 1e-5
 
 
 class Vectors(NamedTuple):
-    """Ids, the original vectors in double precision, and their rotated points."""
+    """Ids, the original vectors in double precision, and their rotated points in column blocks."""
 
     ids: np.ndarray
     originals: np.ndarray
-    points: np.ndarray
+    blocks: list[np.ndarray]
 
     def part(self, first: int, size: int) -> "Vectors":
-        return Vectors(*(values[first : first + size] for values in self))
+        rows = slice(first, first + size)
+        return Vectors(self.ids[rows], self.originals[rows], [block[rows] for block in self.blocks])
 
 
 class Matches(NamedTuple):
@@ -72,22 +73,26 @@ class DistanceTest:
         mean = seen / total
         return min(1.0, mean + self.deviations * math.sqrt(2 * mean * (1 - mean) / (total + 2)))
 
+    def column_blocks(self, points: np.ndarray) -> list[np.ndarray]:
+        """Each block of dimensions of all points as a contiguous matrix of its own."""
+        cuts = range(self.block_dims, points.shape[1], self.block_dims)
+        return [block.copy() for block in np.hsplit(points, cuts)]
+
     def survivors(
-        self, queries: np.ndarray, members: np.ndarray, squared_radii: np.ndarray
+        self, queries: list[np.ndarray], members: list[np.ndarray], squared_radii: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of both sides for the pairs of points that pass all tests."""
-        total = queries.shape[1]
-        ours, theirs = queries[:, : self.block_dims], members[:, : self.block_dims]
+        """The rows of both sides for the pairs that pass all tests on their `column_blocks`."""
+        seen = np.cumsum([block.shape[1] for block in queries])
+        allowed = [squared_radii * self.limit(count, seen[-1]) + _ROUNDING for count in seen]
+        ours, theirs = queries[0], members[0]
         distances = _squares(ours)[:, None] + _squares(theirs) - 2 * ours @ theirs.T
-        allowed = squared_radii * self.limit(ours.shape[1], total) + _ROUNDING
-        rows, columns = np.nonzero(distances <= allowed[:, None])
+        rows, columns = np.nonzero(distances <= allowed[0][:, None])
         partial = distances[rows, columns]
 
-        for seen in range(2 * self.block_dims, total, self.block_dims):
-            ours, theirs = (p[:, seen - self.block_dims : seen].copy() for p in (queries, members))
+        # The last block needs no test, as the exact score follows.
+        for ours, theirs, limits in zip(queries[1:-1], members[1:], allowed[1:]):
             partial += _squares(ours.take(rows, axis=0) - theirs.take(columns, axis=0))
-            allowed = squared_radii * self.limit(seen, total) + _ROUNDING
-            passing = np.flatnonzero(partial <= allowed[rows])
+            passing = np.flatnonzero(partial <= limits[rows])
             rows, columns, partial = rows[passing], columns[passing], partial[passing]
         return rows, columns
 
@@ -112,7 +117,7 @@ def scan_list(
         for start in range(0, len(members.ids), _MEMBERS_PER_STEP):
             theirs = members.part(start, _MEMBERS_PER_STEP)
             squared_radii = 2 - 2 * rising_floors / scales
-            rows, columns = test.survivors(ours.points, theirs.points, squared_radii)
+            rows, columns = test.survivors(ours.blocks, theirs.blocks, squared_radii)
             scores = inner_products(ours.originals, rows, theirs.originals, columns)
             offers = Matches(rows, theirs.ids[columns], scores)
             counts = (scores >= rising_floors[rows]) & (offers.ids != ours.ids[rows])

@@ -137,7 +137,7 @@ def _scan(
         return F.explode(F.slice(F.sequence(F.lit(0), groups), 1, groups))
 
     def scan(queries: pa.Table, members: pa.Table) -> pa.Table:
-        ours, theirs = _vectors(queries, space), _vectors(members, space)
+        ours, theirs = _vectors(queries, space, test), _vectors(members, space, test)
         found = scan_list(ours, queries["floor"].to_numpy(), theirs, k, space.longest, test)
         return _match_table(found, ours.ids)
 
@@ -171,9 +171,9 @@ def _exact_search(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
     return _best(index.rows.select("vec_id", "embedding").mapInArrow(compare, _MATCH_SCHEMA), k)
 
 
-def _vectors(rows: pa.Table, space: Space) -> Vectors:
-    originals = space.matrix(rows["embedding"])
-    return Vectors(rows["vec_id"].to_numpy(), originals, unpack_points(rows["point"]))
+def _vectors(rows: pa.Table, space: Space, test: DistanceTest) -> Vectors:
+    blocks = test.column_blocks(unpack_points(rows["point"]))
+    return Vectors(rows["vec_id"].to_numpy(), space.matrix(rows["embedding"]), blocks)
 
 
 def _match_table(found: Matches, query_ids: np.ndarray) -> pa.Table:

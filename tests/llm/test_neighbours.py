@@ -32,8 +32,8 @@ def test_the_tests_abandon_most_far_points_and_hardly_a_near_one():
     queries, members = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [100])
     distances = 2 - 2 * queries @ members.T
     radii = np.sort(distances, axis=1)[:, 9]
-    survives = np.zeros(distances.shape, bool)
-    survives[DistanceTest().survivors(queries, members, radii)] = True
+    survives, test = np.zeros(distances.shape, bool), DistanceTest()
+    survives[test.survivors(test.column_blocks(queries), test.column_blocks(members), radii)] = True
     assert survives[distances <= radii[:, None]].mean() > 0.98
     assert survives.mean() < 0.03
 
@@ -65,6 +65,19 @@ def test_all_lists_give_the_exact_result_with_a_hot_vector_and_unequal_lengths(s
     assert_same_rows(found, brute_force(vectors, range(90), 5))
 
 
+def test_clusters_of_very_unequal_lengths_need_few_lists(spark, reports):
+    chance = np.random.default_rng(2)
+    centres = chance.normal(size=(30, 96))[chance.integers(30, size=3000)]
+    matrix = (centres + 0.5 * chance.normal(size=centres.shape)) * chance.lognormal(size=(3000, 1))
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    rows = frame(spark, vectors.items(), VECTORS)
+    found = rows_of(search(build_index(rows), rows.where("vec_id < 300"), 10))
+    exact = brute_force(vectors, range(300), 10)
+    ours, theirs = ({(r["query_id"], r["vec_id"]) for r in rows} for rows in (found, exact))
+    assert len(ours & theirs) > 0.93 * len(theirs)
+    assert reports()["neighbour search"]["probes"] < reports()["neighbour search"]["lists"] / 2
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     broken = [None, [], [0, 0], [1, None], [math.nan, 1], [1, -math.inf]]
     given = [(1, [1, 0]), (1, [1, 0]), (2, [-1, 0]), (3, [2]), (4, [2, 0]), (None, [5, 5])]
