@@ -70,6 +70,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
+def lowest_reachable(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of so many numbered nodes, the lowest that a block of edges connects it with."""
+    # Union-find over all edges at once: hook each root under a lower one, then flatten the trees.
+    root = np.arange(nodes)
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """``(node, leader)``: the best of what each block of the edges can offer the node."""
     blocks = edges.coalesce(edges.count() // _EDGES_PER_TASK + 1)
@@ -93,16 +105,7 @@ def _block_leaders(edges: pa.Table) -> pa.RecordBatch:
     ranks = np.empty(len(encoded.dictionary), np.int64)
     ranks[codes] = np.concatenate([edges["one_rank"], edges["other_rank"]])
     by_rank = np.argsort(ranks)
-    one, other = np.split(np.argsort(by_rank)[codes], 2)
-
-    # Union-find over all edges at once: hook each root under a lower one, then flatten the trees.
-    root = np.arange(len(ranks))
-    while (apart := root[one] != root[other]).any():
-        one, other = root[one[apart]], root[other[apart]]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root != root[root]).any():
-            root = root[root]
-
+    root = lowest_reachable(*np.split(np.argsort(by_rank)[codes], 2), len(ranks))
     nodes = encoded.dictionary.take(by_rank)
     offers = {"node": nodes, "leader": nodes.take(root), "rank": ranks[by_rank][root]}
     return pa.record_batch(offers)
