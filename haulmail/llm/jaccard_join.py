@@ -4,9 +4,11 @@
    a group of bounded size. This is the only shuffle of texts; a crowd of copies spans many tasks.
 2. A share of the matrix's columns bounds each group's overlap with all other groups together.
    That rules out most groups, and only the rest store their whole token union.
-3. Groups that meet in a column are opened if the bounds allow a link. Where only components are
-   wanted, each group first tries a few likely partners, which joins up a crowd of near copies at
-   linear cost. Then all pairs are opened that still lie in different components.
+3. Where only components are wanted, each group is opened against a few likely partners. That joins
+   up a crowd of near copies at linear cost.
+4. Groups that crowd the same column are merged into larger ones, so that even a crowd of near
+   misses is compared in blocks. All pairs of these are opened that meet in a column, lie in
+   different components and pass the bounds, so no link that matters is missed.
 """
 
 from functools import partial
@@ -15,10 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmail.llm import token_groups
+from haulmail.llm import group_matrix, token_groups
 from haulmail.llm.blocks import with_text_columns
 from haulmail.llm.frames import broadcast_if_small, keyed_rows, row_key
-from haulmail.llm.token_groups import LinkRule
+from haulmail.llm.group_matrix import CELLS_SCHEMA, ROW_SCHEMA
+from haulmail.llm.token_groups import SETS_PER_GROUP, LinkRule
 from haulmail.operators.components import connected_components
 from haulmail.operators.joins import fan_out_join, lookup_join
 from haulmail.operators.ordering import first_per_key, top_per_key
@@ -77,20 +80,14 @@ def similar_pairs(docs: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> Simila
     distinct = _only_staying(docs, copies.selectExpr("row", "row = first AS stays"))
 
     groups = _groups(distinct, rule)
-    several = groups.where("size(members) > 1").select("group")
-    matrix = _matrix(groups, _exposed(groups, rule).union(several).distinct(), rule)
-    across = _pairs_across(_leading_cells(matrix, rule).withColumn("component", F.col("group")))
-    links = _with_rows(across.union(several.select("group", "group")), matrix).mapInArrow(
-        partial(token_groups.list_links, rule),
-        "one bigint, other bigint, one_set bigint, other_set bigint, overlap bigint",
-    )
+    links = _all_links(groups, rule)
     members = groups.select("group", F.posexplode("members"))
     for end in _ENDS:
-        named = members.selectExpr(f"group AS {end}", f"bigint(pos) {end}_set", f"col {end}_doc")
-        links = lookup_join(links, named, [end, f"{end}_set"], "inner")
+        named = members.selectExpr(f"group * {SETS_PER_GROUP} + pos AS {end}", f"col AS {end}_doc")
+        links = lookup_join(links, named, [end], "inner")
     return SimilarPairs(
         copies.where("row != first").selectExpr("row.doc_id", "first.doc_id AS representative_id"),
-        links.where("one != other OR one_set < other_set").selectExpr(
+        links.selectExpr(
             "least(one_doc.row, other_doc.row).doc_id AS doc_id",
             "greatest(one_doc.row, other_doc.row).doc_id AS other_id",
             "overlap",
@@ -110,7 +107,7 @@ def _only_staying(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _with_representatives(docs: DataFrame, rule: LinkRule) -> DataFrame:
     """``(row, n_shingles, representative)``, the last being the least `row_key` of a component."""
     groups = _groups(docs, rule)
-    links = _links(_matrix(groups, _exposed(groups, rule), rule), rule)
+    links = _spanning_links(groups, rule)
     components = connected_components(links).toDF("group", "component")
 
     first = F.array_min("members.row")
@@ -160,37 +157,65 @@ def _exposed(groups: DataFrame, rule: LinkRule) -> DataFrame:
 
 
 def _matrix(groups: DataFrame, chosen: DataFrame, rule: LinkRule) -> DataFrame:
-    """``(group, tokens, bits)``: the stored rows of the `chosen` groups."""
+    """``(group, sets)``: the stored rows of the `chosen` groups."""
     texts = groups.select("group", "texts").join(broadcast_if_small(chosen, "chosen"), "group")
-    schema = "group bigint, tokens array<bigint>, bits binary"
-    return materialize(texts.mapInArrow(partial(token_groups.matrix_rows, rule), schema), "matrix")
-
-
-def _links(matrix: DataFrame, rule: LinkRule) -> DataFrame:
-    """``(one, other)``: enough links between groups to connect all that any links connect."""
-    cells = _leading_cells(matrix, rule)
-    likely = _opened(_likely_pairs(cells), matrix, rule)
-    so_far = connected_components(likely.where("linked").select(*_ENDS)).toDF("group", "component")
-    labelled = cells.join(so_far, "group", "left").selectExpr(
-        *cells.columns, "coalesce(component, group) AS component"
-    )
-    untried = _pairs_across(materialize(labelled, "labelled-cells")).join(likely, _ENDS, "anti")
-    return likely.unionByName(_opened(untried, matrix, rule)).where("linked").select(*_ENDS)
+    schema = f"group bigint, sets {ROW_SCHEMA}"
+    return materialize(texts.mapInArrow(partial(group_matrix.matrix_rows, rule), schema), "matrix")
 
 
-def _leading_cells(matrix: DataFrame, rule: LinkRule) -> DataFrame:
-    cells = matrix.select("group", F.posexplode("tokens").alias("place", "token"))
+def _shared_matrix(groups: DataFrame, rule: LinkRule) -> DataFrame:
+    """``(group, sets, cells)``: the shared tokens of the groups in which one can lead a link."""
+    matrix = _matrix(groups, _exposed(groups, rule), rule)
+    cells = matrix.select("group", F.posexplode("sets.tokens").alias("place", "token"))
     spreads = cells.groupBy("token").agg(F.count("*").alias("spread")).where("spread > 1")
     shared = (
         lookup_join(cells, spreads, ["token"], "inner")
         .groupBy("group")
         .agg(F.collect_list(F.struct("place", "spread")).alias("shared"))
     )
-    leading = matrix.join(shared, "group").mapInArrow(
-        partial(token_groups.leading_cells, rule),
-        "token bigint, group bigint, size bigint, reach bigint",
+    schema = f"group bigint, sets {ROW_SCHEMA}, cells {CELLS_SCHEMA}"
+    rows = matrix.join(shared, "group").mapInArrow(partial(group_matrix.shared_rows, rule), schema)
+    return materialize(rows.where("size(cells) > 0"), "shared-matrix")
+
+
+def _spanning_links(groups: DataFrame, rule: LinkRule) -> DataFrame:
+    """``(one, other)``: enough links between groups to connect all that any links connect."""
+    matrix = _shared_matrix(groups, rule)
+    partners = _likely_pairs(matrix.select("group", F.inline("cells")))
+    likely = _opened(partners, _labelled(matrix, F.col("group")), rule)
+    so_far = matrix.join(connected_components(likely).toDF("group", "component"), "group", "left")
+    merged = _merged(_labelled(so_far, F.coalesce("component", "group")))
+    return likely.union(_opened(_remaining_pairs(merged), merged, rule))
+
+
+def _all_links(groups: DataFrame, rule: LinkRule) -> DataFrame:
+    """``(one, other, overlap)`` for every two sets that link, by their numbers."""
+    listing = partial(group_matrix.all_links, rule), "one bigint, other bigint, overlap bigint"
+    whole = _matrix(groups, groups.where("size(members) > 1").select("group"), rule)
+    within = whole.selectExpr("group one", "group other", "sets one_sets", "sets other_sets")
+    merged = _merged(_shared_matrix(groups, rule))
+    across = _with_rows(_remaining_pairs(merged), merged).mapInArrow(*listing)
+    in_two_groups = f"one DIV {SETS_PER_GROUP} != other DIV {SETS_PER_GROUP}"
+    return within.mapInArrow(*listing).union(across.where(in_two_groups))
+
+
+def _labelled(matrix: DataFrame, label: Column) -> DataFrame:
+    labels = F.array_repeat(label, F.size("sets.sizes"))
+    return matrix.withColumn("sets", F.col("sets").withField("labels", labels))
+
+
+def _merged(matrix: DataFrame) -> DataFrame:
+    """Larger rows, each of groups with the same most widespread leading token, by label."""
+    anchored = matrix.selectExpr(
+        "element_at(cells, -1).token AS anchor", "sets.labels[0] AS label", "group", "sets", "cells"
+    )
+    order = ("anchor", "label", "group")
+    merged = (
+        anchored.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(group_matrix.merge_rows, f"sets {ROW_SCHEMA}, cells {CELLS_SCHEMA}")
     )
-    return materialize(leading, "leading-cells")
+    return materialize(merged.withColumn("group", F.monotonically_increasing_id()), "merged-matrix")
 
 
 def _likely_pairs(cells: DataFrame) -> DataFrame:
@@ -209,12 +234,22 @@ def _likely_pairs(cells: DataFrame) -> DataFrame:
     return _as_pairs(top_per_key(votes, ["group"], order, _LIKELY_PARTNERS, "rank"), "partner")
 
 
-def _pairs_across(cells: DataFrame) -> DataFrame:
-    """All pairs of groups in different components that a token can lead a link between.
+def _remaining_pairs(matrix: DataFrame) -> DataFrame:
+    """All pairs of rows in which a token can lead a link between different labels.
 
+    The rows that have nothing but one label form a component, and each other row is one by itself.
     A cell meets whole components first, so no pairs within one arise. The smaller set of a link
     reaches at least its own size, and only such cells need to search.
     """
+    is_mixed = F.array_min("sets.labels") != F.array_max("sets.labels")
+    component = F.when(is_mixed, -1 - F.col("group")).otherwise(F.array_min("sets.labels"))
+    cells = materialize(
+        matrix.select("group", component.alias("component"), "cells")
+        .select("group", "component", F.inline("cells"))
+        .groupBy("token", "group", "component")
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach")),
+        "leading-cells",
+    )
     summaries = cells.groupBy("token", F.col("component").alias("target")).agg(
         F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("summary")
     )
@@ -225,7 +260,8 @@ def _pairs_across(cells: DataFrame) -> DataFrame:
     )
     partners = cells.select("token", F.col("component").alias("target"), _cell().alias("cell"))
     met = fan_out_join(materialize(probes, "probes"), partners, ["token", "target"])
-    return _as_pairs(met.where(_may_link("cell")), "cell.group")
+    across = _as_pairs(met.where(_may_link("cell")), "cell.group")
+    return across.union(matrix.where(is_mixed).select("group", "group"))
 
 
 def _cell() -> Column:
@@ -243,13 +279,13 @@ def _as_pairs(rows: DataFrame, partner: str) -> DataFrame:
 
 def _with_rows(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     for end in _ENDS:
-        pairs = lookup_join(pairs, matrix.toDF(end, f"{end}_tokens", f"{end}_bits"), [end], "inner")
+        rows = matrix.select("group", "sets").toDF(end, f"{end}_sets")
+        pairs = lookup_join(pairs, rows, [end], "inner")
     return pairs
 
 
 def _opened(pairs: DataFrame, matrix: DataFrame, rule: LinkRule) -> DataFrame:
-    """``(one, other, linked)`` for pairs of groups."""
-    opened = _with_rows(pairs, matrix).mapInArrow(
-        partial(token_groups.open_groups, rule), "one bigint, other bigint, linked boolean"
-    )
-    return materialize(opened, "opened")
+    """``(one, other)``: links between the labels of pairs of rows."""
+    spanning = partial(group_matrix.spanning_links, rule)
+    links = _with_rows(pairs, matrix).mapInArrow(spanning, "one bigint, other bigint")
+    return materialize(links, "links")

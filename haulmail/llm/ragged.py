@@ -1,5 +1,6 @@
 """Rows of different lengths as flat numpy arrays, and hashes of stretches of bytes."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,11 @@ class Ragged(NamedTuple):
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(), offsets_of(lengths))
 
+    @classmethod
+    def of_rows(cls, rows: Sequence[np.ndarray | list]) -> "Ragged":
+        """One row or more, given one by one."""
+        return cls(np.concatenate(rows), offsets_of(np.array([len(row) for row in rows])))
+
     @property
     def size(self) -> int:
         """The number of rows."""

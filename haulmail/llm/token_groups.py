@@ -1,13 +1,11 @@
-"""Groups of similar shingle sets with their token unions: what the Jaccard join does in tasks.
+"""Shingle sets, and their first partition into groups: what the Jaccard join does with texts.
 
 A token is the 64-bit hash of a shingle. A group is a leader and a bounded number of sets that link
-with it. Its row of the token-group matrix is the union of their tokens, and one bit per set and
-token says which set has which (Li, Yu and Koudas, "LES3", 2021).
+with it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +16,8 @@ from haulmail.llm.ragged import Ragged, offsets_of, ranges, row_sums, scramble
 from haulmail.llm.tiling import RunningHash
 from haulmail.llm.words import word_hashes
 
-_SETS_PER_GROUP = 64
+SETS_PER_GROUP = 64
+
 _LEADERS_TRIED = 4
 _GROUPING_BLOCK_BYTES = 1 << 21
 # Screening looks at this many times the share of tokens that two linked sets may differ in.
@@ -57,48 +56,6 @@ class LinkRule:
         return tokens & 1023 <= 1024 * _SCREENING_MARGIN * max(100 - self.percent, 5) / 100
 
 
-class TokenGroup(NamedTuple):
-    """The ascending union of a group's tokens, and for each set which of them it has."""
-
-    tokens: np.ndarray
-    has: np.ndarray
-
-    @classmethod
-    def of_sets(cls, sets: Ragged) -> "TokenGroup":
-        tokens, places = np.unique(sets.values, return_inverse=True)
-        has = np.zeros((sets.size, len(tokens)), bool)
-        has[sets.owners(), places] = True
-        return cls(tokens, has)
-
-    @classmethod
-    def unpacked(cls, tokens: pa.ListScalar, bits: pa.BinaryScalar) -> "TokenGroup":
-        rows = np.frombuffer(bits.as_buffer(), np.uint8).reshape(-1, (len(tokens) + 7) // 8)
-        has = np.unpackbits(rows, axis=1, count=len(tokens)).view(bool)
-        return cls(tokens.values.to_numpy(), has)
-
-    def bits(self) -> bytes:
-        return np.packbits(self.has, axis=1).tobytes()
-
-    def links_with(self, other: "TokenGroup", rule: LinkRule) -> np.ndarray:
-        """Three rows with a column per link: our set, the other group's set, and their overlap.
-
-        A set shares no more with a set of the other group than with that group's union. Only sets
-        for which that bound suffices are compared.
-        """
-        _, ours, theirs = np.intersect1d(self.tokens, other.tokens, True, return_indices=True)
-        queries, query_tokens, query_sizes = self._qualifying(ours, rule)
-        members, member_tokens, member_sizes = other._qualifying(theirs, rule)
-        overlaps = (query_tokens @ member_tokens.T).astype(np.int64)
-        rows, columns = np.nonzero(rule.links(overlaps, query_sizes[:, None] + member_sizes))
-        return np.stack([queries[rows], members[columns], overlaps[rows, columns]])
-
-    def _qualifying(self, shared: np.ndarray, rule: LinkRule) -> tuple[np.ndarray, ...]:
-        """The sets that have enough of the `shared` tokens, which of them, and their sizes."""
-        has, sizes = self.has[:, shared], self.has.sum(axis=1)
-        sets = np.flatnonzero(100 * has.sum(axis=1) >= rule.percent * sizes)
-        return sets, has[sets].astype(np.float64), sizes[sets]
-
-
 @dataclass
 class _Forming:
     """A group within a block: all its rows, and one row for each distinct set, the leader first."""
@@ -128,8 +85,8 @@ def form_groups(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         spare = sets.lengths * (100 - rule.percent) // 100 - (sets.lengths == 0)
         slack = spare - screened.lengths
 
-        members = _ragged([group.rows for group in groups])
-        distinct = _ragged([group.distinct for group in groups])
+        members = Ragged.of_rows([group.rows for group in groups])
+        distinct = Ragged.of_rows([group.distinct for group in groups])
         unions = screened.take(distinct.values).joined(distinct.offsets).distinct()
         most_slack = np.maximum.reduceat(slack[distinct.values], distinct.offsets[:-1])
         yield pa.record_batch(
@@ -143,72 +100,21 @@ def form_groups(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def screened_cells(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn ``(group, texts)`` into the ``(token, group)`` cells of the screened columns."""
-    for groups, sets, offsets in _sets_by_group(rule, batches):
+    for groups, sets, offsets in sets_by_group(rule, batches):
         unions = sets.where(rule.is_screened(sets.values)).joined(offsets).distinct()
         yield pa.record_batch({"token": unions.values, "group": groups.take(unions.owners())})
 
 
-def matrix_rows(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``(group, texts)`` into ``(group, tokens, bits)``, the stored `TokenGroup`."""
-    for groups, sets, offsets in _sets_by_group(rule, batches):
-        own_sets = (sets.take(np.arange(*bounds)) for bounds in zip(offsets, offsets[1:]))
-        rows = list(map(TokenGroup.of_sets, own_sets))
-        tokens = _ragged([row.tokens for row in rows]).to_lists()
-        yield pa.record_batch({"group": groups, "tokens": tokens, "bits": [r.bits() for r in rows]})
-
-
-def leading_cells(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn matrix rows into ``(token, group, size, reach)`` for tokens that can lead a link.
-
-    The column ``shared`` lists the ``place`` and ``spread`` of a row's tokens that other groups
-    have too. With all tokens in the order of their spread, a link is led by the first one that its
-    two sets share. What follows that token in a set bounds the overlap, and so the size of the
-    partner: that is the set's reach. A cell gives the least size and greatest reach in its group.
-    """
-    for batch in batches:
-        cells, rows = [], batch.select(["group", "tokens", "bits", "shared"])
-        for group, tokens, bits, shared in zip(*rows.columns):
-            row = TokenGroup.unpacked(tokens, bits)
-            places, spreads = (values.to_numpy() for values in shared.values.flatten())
-            places = places[np.lexsort((places, spreads))]
-            has, sizes = row.has[:, places], row.has.sum(axis=1, keepdims=True)
-            following = has[:, ::-1].cumsum(axis=1)[:, ::-1]
-            reach = following * (100 + rule.percent) // rule.percent - sizes
-            leads = has & (100 * reach >= rule.percent * sizes)
-            columns = [
-                row.tokens[places],
-                np.full(len(places), group.as_py()),
-                np.where(leads, sizes, sizes.max()).min(axis=0),
-                np.where(leads, reach, 0).max(axis=0),
-            ]
-            cells.append(np.stack(columns)[:, leads.any(axis=0)])
-        yield pa.record_batch(list(np.hstack(cells)), names=["token", "group", "size", "reach"])
-
-
-def open_groups(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn pairs of matrix rows into ``(one, other, linked)``."""
-    for batch in batches:
-        linked = [links.size > 0 for links in _links_of_pairs(rule, batch)]
-        yield batch.select(["one", "other"]).append_column("linked", pa.array(linked, pa.bool_()))
-
-
-def list_links(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn pairs of matrix rows into ``(one, other, one_set, other_set, overlap)`` of all links."""
-    most_bytes = 5 * 8 * _SETS_PER_GROUP**2
+def sets_by_group(
+    rule: LinkRule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, Ragged, np.ndarray]]:
+    """For each block of ``(group, texts)``: the groups, all sets, and the offsets of each group."""
     for batch in batches:
-        for block in blocks_of(batch, np.full(len(batch), most_bytes), 64 * most_bytes):
-            links = list(_links_of_pairs(rule, block))
-            owners = np.repeat(np.arange(len(block)), [own.shape[1] for own in links])
-            columns = [*block.select(["one", "other"]).take(owners).columns, *np.hstack(links)]
-            yield pa.record_batch(columns, ["one", "other", "one_set", "other_set", "overlap"])
-
-
-def _links_of_pairs(rule: LinkRule, pairs: pa.RecordBatch) -> Iterator[np.ndarray]:
-    ones, others = (
-        map(TokenGroup.unpacked, pairs[f"{end}_tokens"], pairs[f"{end}_bits"])
-        for end in ("one", "other")
-    )
-    return (one.links_with(other, rule) for one, other in zip(ones, others))
+        offsets = offsets_of(batch["texts"].value_lengths().to_numpy())
+        sizes = row_sums(pc.binary_length(batch["texts"].flatten()).to_numpy(), offsets)
+        for block in blocks_of(batch, sizes):
+            sets = rule.token_sets(block["texts"].flatten())
+            yield block["group"], sets, offsets_of(block["texts"].value_lengths().to_numpy())
 
 
 def _gather(sets: Ragged, rule: LinkRule) -> list[_Forming]:
@@ -217,7 +123,7 @@ def _gather(sets: Ragged, rule: LinkRule) -> list[_Forming]:
     def accepts(group: _Forming, tokens: np.ndarray) -> bool:
         leader = sets.row(group.distinct[0])
         overlap = len(np.intersect1d(leader, tokens, assume_unique=True))
-        has_room = len(group.distinct) < _SETS_PER_GROUP
+        has_room = len(group.distinct) < SETS_PER_GROUP
         return has_room and rule.links(overlap, len(leader) + len(tokens))
 
     groups: list[_Forming] = []
@@ -238,21 +144,5 @@ def _gather(sets: Ragged, rule: LinkRule) -> list[_Forming]:
     return groups
 
 
-def _sets_by_group(
-    rule: LinkRule, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.Array, Ragged, np.ndarray]]:
-    """For each block of ``(group, texts)``: the groups, all sets, and the offsets of each group."""
-    for batch in batches:
-        offsets = offsets_of(batch["texts"].value_lengths().to_numpy())
-        sizes = row_sums(pc.binary_length(batch["texts"].flatten()).to_numpy(), offsets)
-        for block in blocks_of(batch, sizes):
-            sets = rule.token_sets(block["texts"].flatten())
-            yield block["group"], sets, offsets_of(block["texts"].value_lengths().to_numpy())
-
-
-def _ragged(rows: list) -> Ragged:
-    return Ragged(np.concatenate(rows), offsets_of(np.array([len(row) for row in rows])))
-
-
 def _picked(values: pa.Array, rows: Ragged) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(rows.offsets, pa.int32()), values.take(rows.values))

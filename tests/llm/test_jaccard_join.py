@@ -90,14 +90,32 @@ def test_the_last_step_finds_all_links_without_any_likely_partner(spark, monkeyp
     assert_same_rows(found, brute_force(rows))
 
 
-def test_crowds_of_copies_and_of_templates_open_only_a_linear_number_of_pairs(spark, monkeypatch):
-    opened, open_pairs = [], jaccard_join._opened
+@pytest.fixture
+def opened(monkeypatch):
+    """The frames of pairs that the join has opened."""
+    seen, open_pairs = [], jaccard_join._opened
 
-    def counting(*arguments):
-        opened.append(open_pairs(*arguments))
-        return opened[-1]
+    def noting(pairs, *arguments):
+        seen.append(pairs)
+        return open_pairs(pairs, *arguments)
 
-    monkeypatch.setattr(jaccard_join, "_opened", counting)
+    monkeypatch.setattr(jaccard_join, "_opened", noting)
+    return seen
+
+
+def test_a_crowd_of_near_misses_is_compared_in_blocks(spark, opened):
+    # Each text has words of its own in two of 20 slots. Two link only if those slots are the same.
+    chance, texts, firsts, expected = random.Random(2), [], {}, []
+    for number in range(2000):
+        words, slots = prose(110).split(), frozenset(chance.sample(range(5, 105, 5), 2))
+        texts.append(" ".join(f"{number}" if at in slots else w for at, w in enumerate(words)))
+        expected.append(firsts.setdefault(slots, number))
+    found = similar_components(frame(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.component_id for row in found.collect()] == expected
+    assert sum(pairs.count() for pairs in opened) < 4 * len(texts)
+
+
+def test_crowds_of_copies_and_of_templates_open_only_a_linear_number_of_pairs(spark, opened):
     chance, base, template = random.Random(1), prose(200), prose(84, 1)
     texts = [edited(base, n % 3, chance) for n in range(1500)]
     texts += [f"{template} {prose(15, n)}" for n in range(2, 502)]
