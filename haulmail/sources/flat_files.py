@@ -85,9 +85,9 @@ def read_csv(
     """Read a CSV file or folder. A header or a value that does not fit `schema` is an error.
 
     Nested columns are read from JSON. Without a schema, all columns are text. Records end in
-    `record_end`, by default in whatever ends the first line, and line breaks within values stay as
-    they are. Because of those, each file is read by one task. A data set without any can be
-    declared `splittable`, and its large files are then shared among tasks.
+    `record_end`, by default in whatever ends the first line, and all files must agree on that. Line
+    breaks within values stay as they are. Because of those, each file is read by one task. A data
+    set without any can be declared `splittable`, and its large files are then shared among tasks.
     """
     reader = spark.read.options(
         **_CSV_DIALECT,

@@ -45,6 +45,19 @@ def test_line_breaks_in_values_stay_whatever_ends_the_records(spark, tmp_path, e
     assert rows == [("x\r\ny", "z\r"), ("\n", " padded "), (None, ""), ("\r", None)]
 
 
+def test_any_text_survives_either_record_end_but_a_mix_is_refused(spark, tmp_path):
+    # Made-up text from the characters that CSV readers stumble over.
+    random = Random(2)
+    for name, end in (("lf.csv", "\n"), ("crlf.csv", "\r\n")):
+        texts = ["".join(random.choices([*',"\r\n a', "\r\n"], k=n % 4)) for n in range(900)]
+        rows = [(random.choice(texts), last) for last in texts]
+        quoted = [",".join('"' + text.replace('"', '""') + '"' for text in row) for row in rows]
+        (tmp_path / name).write_bytes(end.join(["a,b", *quoted, ""]).encode())
+        assert flat_files.read_csv(spark, str(tmp_path / name), None).collect() == rows
+    with pytest.raises(Exception, match="CSV header"):
+        flat_files.read_csv(spark, str(tmp_path), "a string, b string").collect()
+
+
 def test_a_splittable_file_is_read_by_several_tasks(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "8k"})
     (tmp_path / "in.csv").write_text("key,value\r\n" + "".join(f'"",{n}\r\n' for n in range(4000)))
