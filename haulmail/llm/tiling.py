@@ -1,6 +1,6 @@
 """Greedy string tiling with running Karp-Rabin matching (Wise, 1993), on arrays of token hashes."""
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from typing import NamedTuple
 
 import numpy as np
@@ -46,16 +46,17 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile
     the item is taken first, at its earliest place in the document.
     """
     ours, theirs, tiles = _Side(item), _Side(doc), []
+    theirs.narrow_to(ours, min_match)
 
     def is_too_long(length: int) -> bool:
-        return not np.isin(ours.unmarked(length)[1], theirs.unmarked(length)[1]).any()
+        return not _is_in(ours.unmarked(length)[1], theirs.unmarked(length)[1]).any()
 
     lengths = range(min_match, min(len(item), len(doc)) + 1)
     while fitting := bisect_left(lengths, True, key=is_too_long):
         length = lengths[fitting - 1]
         item_starts, item_hashes = ours.unmarked(length)
         doc_starts, doc_hashes = theirs.unmarked(length)
-        is_shared = np.isin(item_hashes, doc_hashes)
+        is_shared = _is_in(item_hashes, doc_hashes)
         for start, wanted in zip(item_starts[is_shared], item_hashes[is_shared]):
             if not ours.is_free(start, length):
                 continue
@@ -76,12 +77,20 @@ class _Side:
 
     def __init__(self, tokens: np.ndarray) -> None:
         self._hash = RunningHash(tokens)
+        self._starts = np.arange(len(tokens))
         self._is_marked = np.zeros(len(tokens), bool)
+        self._barriers = [len(tokens)]
+
+    def narrow_to(self, other: "_Side", length: int) -> None:
+        """Look only at places from now on at which a window of `length` is shared with `other`."""
+        starts, hashes = self.unmarked(length)
+        self._starts = starts[_is_in(hashes, other.unmarked(length)[1])]
 
     def unmarked(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The starts and hashes of the windows without a marked token."""
-        marks_before = offsets_of(self._is_marked)
-        starts = np.flatnonzero(marks_before[length:] == marks_before[:-length])
+        starts = self._starts[~self._is_marked[self._starts]]
+        barriers = np.array(self._barriers)
+        starts = starts[starts + length <= barriers[barriers.searchsorted(starts)]]
         return starts, self._hash.windows(starts, length)
 
     def is_free(self, start: int, length: int) -> bool:
@@ -89,3 +98,9 @@ class _Side:
 
     def mark(self, start: int, length: int) -> None:
         self._is_marked[start : start + length] = True
+        insort(self._barriers, start)
+
+
+def _is_in(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return others.searchsorted(hashes) != others.searchsorted(hashes, side="right")
