@@ -25,6 +25,7 @@ from haulmail.llm.split_models import score_texts
 from haulmail.llm.token_counts import count_tokens, load_merges
 from haulmail.llm.unigrams import UnigramModel
 from haulmail.llm.vector_index import build_index
+from haulmail.operators.partitions import spread_texts
 from haulmail.reporting import report
 from haulmail.sources.workspace import materialize
 
@@ -50,7 +51,7 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
     Only the id and the number of shards decide, which the ``law`` named ``key`` stands for. Size
     and checksum let a reader verify a shard; the size includes one byte to end the document.
     """
-    described = _texts(spark, folder).selectExpr(
+    described = read_table(spark, folder, "documents").selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
@@ -78,7 +79,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language by its text, learned from four fifths of the documents."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", in_fold(5, 0))
+    docs = _texts(spark, folder, "lang").withColumn("held_out", in_fold(5, 0))
     filters = train_filters(docs.where("NOT held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), filters)
 
@@ -152,5 +153,5 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return similar_components(_texts(spark, folder))
 
 
-def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+def _texts(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    return spread_texts(read_table(spark, folder, "documents").select("doc_id", "text", *more))
