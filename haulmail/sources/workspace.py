@@ -4,16 +4,44 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulmail.sources.files import create_temporary_folder
+from haulmail.sources.files import create_temporary_folder, remove_own_parts
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folder that each application has made for itself, by application id and shared folder.
 _run_folders: dict[tuple[str, str], str] = {}
+# Where `materialize` notes its tables for the innermost `ScratchTables` block of this thread.
+_noted_tables: ContextVar[list[str] | None] = ContextVar("noted_tables", default=None)
+
+
+class ScratchTables:
+    """The tables that `materialize` writes within a ``with`` block, in the block's own thread.
+
+    They stay readable after the block. A long job can `remove` them once it has stored what it made
+    of them, instead of holding their space until the application ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def __enter__(self) -> Self:
+        self._outer = _noted_tables.set(self._paths)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _noted_tables.reset(self._outer)
+
+    def remove(self) -> None:
+        """Free the space of these tables. Frames that read them can no longer be computed."""
+        while self._paths:
+            remove_own_parts(self._spark, self._paths.pop())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +80,8 @@ def materialize(rows: DataFrame, name: str, compression: str = "snappy") -> Data
     path = scratch_path(spark, name)
     # These tables are short-lived and mostly ids, for which dictionaries only cost time.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
+    if (noted := _noted_tables.get()) is not None:
+        noted.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
