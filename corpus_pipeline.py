@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, mask and encode.
 
 Every stage takes the session, the documents that the stage before has kept, and the folder of the
-source tables. All but the last return the columns that they were given.
+source tables. All but the last return the columns that they were given. Decisions rest on
+``doc_id`` and the whole ``text``, however long; further columns may hold nulls and have any name.
+No documents in means none out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +16,44 @@ from haulmail.llm.pii import redact, train_tagger
 from haulmail.llm.pii_examples import made_up_examples
 from haulmail.llm.quality import keep_good, train_quality_model
 from haulmail.llm.queries import PIECE_MODEL_FILE, read_table, tokenizer_file
-from haulmail.sources.workspace import materialize
+from haulmail.reporting import report
+from haulmail.sources.workspace import ScratchTables, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learned from the folder's labelled documents."""
+    """Drop what a classifier rejects that has learned from the folder's labelled documents.
+
+    A null text is judged like an empty one, repeated rows stay or go together, and a score right on
+    the threshold passes. Without any usable label, all documents stay.
+    """
     labelled = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     return keep_good(docs, train_quality_model(*labelled))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A null id counts as the greatest, and a hash of the text decides between equal ids. A repeated
+    row stays once. Null and blank texts are copies of nothing, so each id keeps its own.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows stay or go together,
+    whereas different texts under one id, null included, are judged one by one.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring ``n_chars`` up to date."""
+    """Replace personal data by its kind, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or not. A null text stays null and keeps its ``n_chars``, an empty one
+    stays empty, and spans that overlap become a single mask.
+    """
     masked = redact(docs, train_tagger(made_up_examples(spark)))
     if "n_chars" not in docs.columns:
         return masked
@@ -42,7 +61,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, which are decoded once to verify them."""
+    """Replace each text by its SentencePiece ids, which are decoded once to verify them.
+
+    Every row gives one row, and null and empty texts have no ids. Columns named ``n_tokens``,
+    ``token_ids`` or ``round_trip`` are replaced.
+    """
     return encode_pieces(docs, PieceModel(tokenizer_file(PIECE_MODEL_FILE)), verify=True)
 
 
@@ -56,8 +79,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents, and report how many each of them keeps.
+
+    Each result is stored as Parquet and reread. The stage's working tables and the result before it
+    are then removed, so the shared folder never holds more than two results.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), ScratchTables(spark)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with ScratchTables(spark) as working:
+            result = stage(spark, docs, sf_dir)
+        with ScratchTables(spark) as stored:
+            kept = materialize(result, name)
+        report(f"corpus stage {name}", read=docs.count(), kept=kept.count())
+        working.remove()
+        previous.remove()
+        docs, previous = kept, stored
     return docs

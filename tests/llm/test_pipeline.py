@@ -1,15 +1,23 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from haulmail.llm import queries
 from haulmail.llm.__main__ import main
-from tests.helpers import rows_of
-from tests.llm.corpus import prose, write_corpus
+from haulmail.sources.workspace import shared_folder
+from tests.helpers import assert_same_rows, rows_of
+from tests.llm.corpus import AWKWARD_ROWS, awkward_docs, in_order, prose, write_corpus
+
 
+def stored_tables(spark):
+    return {part.parent.name for part in Path(shared_folder(spark)).glob("*/*/part-*")}
 
-def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
+
+def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, reports):
     # The junk, the benchmark item and the address are made up for the test.
     clean = {n: prose(120, n) + "." for n in range(30)}
     junk = {n: prose(60, n).replace(" ", "$$$ ").upper() for n in range(30, 50)}
@@ -27,6 +35,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
         labels=[(n, int(n in clean)) for n in range(5, 45)],
         benchmark=[(1, item)],
     )
+    stored_before = stored_tables(spark)
     rows = rows_of(corpus_pipeline.run(spark, folder))
 
     library = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL_FILE))
@@ -34,6 +43,47 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     assert len(rows) == len(expected)
     assert {row["doc_id"]: library.decode(row["token_ids"]) for row in rows} == expected
     assert all(row["n_chars"] == len(expected[row["doc_id"]]) for row in rows)
+    kept = [reports()[f"corpus stage {name}"]["kept"] for name, _ in corpus_pipeline.STAGES]
+    assert kept == [34, 32, 31, 31, 31]
+    assert [name.split("-")[-1] for name in stored_tables(spark) - stored_before] == ["encoding"]
+
+
+@pytest.fixture(scope="module")
+def side_tables(tmp_path_factory):
+    """Made-up labels by which only empty texts are bad, and one awkward text as an item."""
+    good = [text for _, text in AWKWARD_ROWS if text and len(text) < 10_000] + [prose(2000)]
+    texts = (good + [""] * len(good)) * 10
+    return write_corpus(
+        tmp_path_factory.mktemp("corpus"),
+        documents=list(enumerate(texts)),
+        labels=[*enumerate(int(text != "") for text in texts), (None, 1), (0, None), (0, 1)],
+        benchmark=[(None, "another text under a known id"), (1, None), (2, "")],
+    )
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        ("quality", {0, 1, 13}),
+        ("near_duplicates", {7, 10}),
+        ("decontamination", {11}),
+        ("personal_data", set()),
+    ],
+)
+def test_a_stage_leaves_the_awkward_rows_that_it_keeps_alone(spark, side_tables, stage, dropped):
+    docs = awkward_docs(spark).withColumns(
+        {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")}
+    )
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, side_tables)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept, [row for row in rows_of(docs) if row["at"] not in dropped])
+
+
+def test_the_last_stage_encodes_every_awkward_row(spark, side_tables):
+    encoded = corpus_pipeline.encode_texts(spark, awkward_docs(spark), side_tables)
+    counts, round_trips = in_order(encoded, "n_tokens", "round_trip")
+    assert [count > 0 for count in counts] == [bool(text) for _, text in AWKWARD_ROWS]
+    assert all(round_trips)
 
 
 @pytest.mark.parametrize(
@@ -41,11 +91,15 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     [
         corpus_pipeline.run,
         queries.document_shards,
+        queries.personal_data_spans,
         queries.predicted_languages,
+        queries.piece_encodings,
+        queries.benchmark_contamination,
         queries.document_token_counts,
         queries.quality_scores,
         queries.language_model_scores,
         queries.nearest_embeddings,
+        queries.near_duplicate_components,
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
