@@ -1,7 +1,8 @@
 """Token counts under a byte-level BPE vocabulary, by merging all pre-tokens of a block in step.
 
 The distinct pre-tokens of a block are the rows of one ragged array of symbols. In each pass every
-row merges its own lowest-ranked pair, and rows without a known pair leave with their length.
+row merges its own lowest-ranked pair, and rows without a known pair leave. A very long pre-token
+would need thousands of passes over all its bytes, so it is merged as many overlapping rows.
 """
 
 import json
@@ -16,11 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from haulmail.llm.blocks import with_text_columns
-from haulmail.llm.ragged import Ragged, offsets_of, row_sums
+from haulmail.llm.ragged import Ragged, offsets_of, ranges, row_sums
 from haulmail.llm.words import char_offsets
 
 # Large blocks pay here, because each distinct pre-token is merged once per block.
 _BLOCK_BYTES = 1 << 21
+# Pre-tokens of more bytes are merged in windows that start so many bytes apart.
+_LONGEST_WHOLE, _WINDOW_STEP = 4096, 128
 _NO_RANK = np.iinfo(np.int32).max
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 # Arrow counts these control characters as white space, but Unicode does not.
@@ -168,26 +171,57 @@ def _pre_token_starts(texts: Ragged, char_classes: np.ndarray) -> np.ndarray:
 
 def _merged_lengths(pre_tokens: Ragged, merges: ByteMerges) -> np.ndarray:
     """How many symbols are left of each non-empty row of bytes when no merge applies any more."""
-    result = np.zeros(pre_tokens.size, np.int64)
-    rows, lengths = np.arange(pre_tokens.size), pre_tokens.lengths
-    symbols = merges.byte_symbols[pre_tokens.values]
+    result, is_long = np.zeros(pre_tokens.size, np.int64), pre_tokens.lengths > _LONGEST_WHOLE
+    short = pre_tokens.take(np.flatnonzero(~is_long))
+    result[~is_long] = row_sums(_merge_in_step(short, merges), short.offsets)
+    for row in np.flatnonzero(is_long):
+        result[row] = _length_by_windows(pre_tokens.row(row), merges, _WINDOW_STEP)
+    return result
+
+
+def _length_by_windows(data: np.ndarray, merges: ByteMerges, step: int) -> int:
+    """The exact number of tokens of one long pre-token, from windows that overlap.
+
+    Tokens are the encoding of their text if each two neighbours are (Berglund and van der Merwe,
+    "Formalizing BPE tokenization", 2023). Two windows can therefore be spliced at any token that
+    both have in the same place. If some have none, longer windows are tried, at last a single one.
+    """
+    overlap = step // 4
+    firsts = np.arange(0, max(len(data) - overlap, 1), step)
+    lengths = np.minimum(step + overlap, len(data) - firsts)
+    windows = Ragged(data[ranges(firsts, lengths)], offsets_of(lengths))
+    starts = np.flatnonzero(_merge_in_step(windows, merges))
+    sizes = np.zeros(len(windows.values), np.int32)
+    sizes[starts] = np.diff(starts, append=len(sizes))
+
+    heads = windows.offsets[1:-1, None] + np.arange(overlap)
+    is_shared = (sizes[heads] > 0) & (sizes[heads] == sizes[heads - overlap])
+    if not is_shared.any(axis=1).all():
+        return _length_by_windows(data, merges, 4 * step)
+    joints = heads[:, 0] + is_shared.argmax(axis=1)
+    return len(starts) - (starts.searchsorted(joints) - starts.searchsorted(joints - overlap)).sum()
+
+
+def _merge_in_step(rows: Ragged, merges: ByteMerges) -> np.ndarray:
+    """Merge non-empty rows of bytes to the end, and mark the first byte of each symbol left."""
+    symbols, lengths = merges.byte_symbols[rows.values], rows.lengths
+    places, survives = np.arange(len(symbols), dtype=np.uint32), np.ones(len(symbols), bool)
     is_last = np.zeros(len(symbols), bool)
-    is_last[pre_tokens.offsets[1:] - 1] = True
+    is_last[rows.offsets[1:] - 1] = True
     ranks = np.full(len(symbols), _NO_RANK, np.int32)
     is_stale = ~is_last
 
-    while len(rows):
+    while len(lengths):
         stale = np.flatnonzero(is_stale)
         ranks[stale] = merges.ranks(symbols[stale], symbols[stale + 1])
         firsts = offsets_of(lengths)[:-1]
         lowest = np.minimum.reduceat(ranks, firsts)
         goes_on = lowest != _NO_RANK
-        result[rows] = lengths
         keep = np.repeat(goes_on, lengths)
         at = _without_overlaps(np.flatnonzero(keep & (ranks == np.repeat(lowest, lengths))))
 
         symbols[at], ranks[at], is_last[at] = merges.products[ranks[at]], _NO_RANK, is_last[at + 1]
-        keep[at + 1] = False
+        keep[at + 1] = survives[places[at + 1]] = False
         is_stale = np.zeros(len(symbols), bool)
         is_stale[at] = is_stale[at - 1] = True
         lengths = lengths - np.diff(np.searchsorted(at, firsts), append=len(at))
@@ -195,8 +229,8 @@ def _merged_lengths(pre_tokens: Ragged, merges: ByteMerges) -> np.ndarray:
         kept = np.flatnonzero(keep)
         symbols, ranks, is_last = symbols[kept], ranks[kept], is_last[kept]
         is_stale = is_stale[kept] & ~is_last
-        rows, lengths = rows[goes_on], lengths[goes_on]
-    return result
+        places, lengths = places[kept], lengths[goes_on]
+    return survives
 
 
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:

@@ -1,7 +1,11 @@
+import random
+import string
+
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from haulmail.llm import token_counts
 from haulmail.llm.queries import BYTE_BPE_FILE, document_token_counts, tokenizer_file
 from haulmail.llm.token_counts import count_tokens, load_merges
 from tests.helpers import assert_same_rows, sample
@@ -35,6 +39,32 @@ def test_counts_equal_the_library(merges, library_count, parts):
     assert list(merges.count(pa.array(texts))) == list(map(library_count, texts))
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [string.ascii_letters, ["a", "a" * 37, "b"], ["=", "-" * 70], "0019", "日本語é", ["the", "ing"]],
+    ids=["letters", "runs", "rules", "digits", "beyond ASCII", "syllables"],
+)
+@pytest.mark.parametrize("step", [4, 32])
+def test_windows_of_any_size_give_exact_counts(merges, library_count, monkeypatch, parts, step):
+    monkeypatch.setattr(token_counts, "_LONGEST_WHOLE", 8)
+    monkeypatch.setattr(token_counts, "_WINDOW_STEP", step)
+    texts = random_texts(60, parts, 150)
+    assert list(merges.count(pa.array(texts))) == list(map(library_count, texts))
+
+
+def test_a_very_long_word_is_merged_in_short_rows(merges, library_count, monkeypatch):
+    longest, merge = [], token_counts._merge_in_step
+
+    def noting(rows, merges):
+        longest.append(rows.lengths.max(initial=0))
+        return merge(rows, merges)
+
+    monkeypatch.setattr(token_counts, "_merge_in_step", noting)
+    word = "".join(random.Random(0).choices(string.ascii_letters, k=200_000))
+    assert list(merges.count(pa.array([word]))) == [library_count(word)]
+    assert max(longest) < 1000
+
+
 def test_awkward_rows_equal_the_library(spark, merges, library_count):
     sizes, counts = in_order(count_tokens(awkward_docs(spark), merges), "n_bytes", "n_tokens")
     assert sizes == [len((text or "").encode()) for _, text in AWKWARD_ROWS]
