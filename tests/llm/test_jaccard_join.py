@@ -2,14 +2,25 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from haulmail.llm import frames, jaccard_join
+from haulmail.llm.duckdb_sql import NEAR_DUPLICATE_COMPONENTS
 from haulmail.llm.jaccard_join import drop_near_duplicates, similar_components, similar_pairs
 from haulmail.llm.queries import near_duplicate_components
 from haulmail.llm.token_groups import LinkRule
 from tests.helpers import assert_same_rows, column, sample
-from tests.llm.corpus import awkward_docs, frame, prose, sample_rows, words_of
+from tests.llm.corpus import (
+    AWKWARD_ROWS,
+    awkward_docs,
+    frame,
+    prose,
+    sample_rows,
+    words_of,
+    write_corpus,
+)
 
 
 def shingles(text, width):
@@ -129,6 +140,14 @@ def test_the_sample_equals_brute_force(spark):
     assert_same_rows(near_duplicate_components(spark, sample("sf0.001")), brute_force(rows))
 
 
+def test_the_sample_with_awkward_rows_equals_the_sql_statement(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[*sample_rows("documents"), *AWKWARD_ROWS])
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    expected = pa.table(connection.sql(NEAR_DUPLICATE_COMPONENTS)).to_pylist()
+    assert_same_rows(near_duplicate_components(spark, folder), expected)
+
+
 def test_one_awkward_row_of_each_component_stays(spark):
     docs = awkward_docs(spark)
     kept = drop_near_duplicates(docs.union(docs.where("at IN (0, 6)")))
