@@ -1,6 +1,8 @@
 """Running array kernels over the texts of a frame, in blocks of bounded size."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ BLOCK_BYTES = 1 << 19
 _KEYS_PER_TASK = 1 << 18
 
 TextKernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
+KeyKernel = Callable[[pa.RecordBatch], Iterable[pa.Array | np.ndarray]]
 
 
 def valid_text() -> Column:
@@ -54,6 +57,23 @@ def text_blocks(
         yield from blocks_of(batch, sizes, block_bytes)
 
 
+def parts_of(texts: pa.Array, separators: bytes) -> Iterator[pa.Array]:
+    """The texts of a block as they are, or its single long text as consecutive shorter ones.
+
+    A part ends before the first of the ASCII `separators` that follows `BLOCK_BYTES`. A kernel that
+    never looks across those can cover a text of any length with the working memory of one block.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    data, start = memoryview(texts[0].as_buffer()), 0
+    separator = re.compile(b"[%b]" % re.escape(separators))
+    while found := separator.search(data, start + BLOCK_BYTES):
+        yield pa.array([bytes(data[start : found.start()])], pa.string())
+        start = found.start()
+    yield pa.array([bytes(data[start:])], pa.string())
+
+
 def with_text_columns(
     docs: DataFrame,
     kernel: TextKernel,
@@ -83,18 +103,16 @@ def with_text_columns(
     return source.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
-def count_keys(
-    docs: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.Array | np.ndarray], key_type: str
-) -> DataFrame:
-    """``(key, count)``: how often `keys_of` lists each key over all blocks of `docs`.
+def count_keys(docs: DataFrame, keys_of: KeyKernel, key_type: str) -> DataFrame:
+    """``(key, count)``: how often each key is in the arrays that `keys_of` gives for the blocks.
 
     Tasks add up their own counts first, so a frequent key is no heavier in the shuffle than others.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for block in text_blocks(batches):
-            held.append(pa.table(pc.value_counts(keys_of(block)).flatten(), ["key", "count"]))
+        for keys in chain.from_iterable(map(keys_of, text_blocks(batches))):
+            held.append(pa.table(pc.value_counts(keys).flatten(), ["key", "count"]))
             if sum(map(len, held)) > 2 * _KEYS_PER_TASK:
                 held = [_added_up(held)]
                 if len(held[0]) > _KEYS_PER_TASK:

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulmail.llm.blocks import count_keys, texts_of, valid_text, with_text_columns
+from haulmail.llm.blocks import count_keys, parts_of, texts_of, valid_text, with_text_columns
 from haulmail.llm.ragged import Ragged, byte_windows, scramble
-from haulmail.llm.words import translate
+from haulmail.llm.words import WHITE_SPACE, translate
 from haulmail.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -119,7 +119,12 @@ def identify_languages(
 
 
 def _grams(texts: pa.Array) -> Iterator[Ragged]:
-    """For each length in turn, the n-grams of each text as numbers."""
+    """The n-grams of each text as numbers, for one part and one length after the other."""
+    for part in parts_of(texts, WHITE_SPACE):
+        yield from _grams_by_length(part)
+
+
+def _grams_by_length(texts: pa.Array) -> Iterator[Ragged]:
     padded = Ragged.of_bytes(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
     letters = translate(padded.values, _LETTERS_ONLY)
     windows, is_letter = byte_windows(letters), letters != _SPACE
@@ -131,12 +136,11 @@ def _grams(texts: pa.Array) -> Iterator[Ragged]:
         yield Ragged(grams, np.searchsorted(starts, padded.offsets))
 
 
-def _labelled_grams(languages: list[str], block: pa.RecordBatch) -> np.ndarray:
+def _labelled_grams(languages: list[str], block: pa.RecordBatch) -> Iterator[np.ndarray]:
     numbers = pc.index_in(block["lang"], pa.array(languages, pa.string())).to_numpy()
     labels = numbers.astype(np.int64) << _GRAM_BITS
-    return np.concatenate(
-        [g.values.view(np.int64) | np.repeat(labels, g.lengths) for g in _grams(texts_of(block))]
-    )
+    for grams in _grams(texts_of(block)):
+        yield grams.values.view(np.int64) | np.repeat(labels, grams.lengths)
 
 
 def _cells(grams: np.ndarray, cells: int) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmail.llm.blocks import valid_text, with_text_columns
+from haulmail.llm.blocks import parts_of, valid_text, with_text_columns
 from haulmail.llm.crf import Crf, fit_crf
 from haulmail.llm.frames import hash_sample, unused_name
 from haulmail.llm.pii_patterns import (
@@ -43,6 +43,14 @@ class PiiTagger(NamedTuple):
 
     def tagged_spans(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         """The spans on the field's best path, each with the number of its text."""
+        origins = np.zeros(len(texts), np.int64)
+        for lines in parts_of(texts, b"\n"):
+            for row, (kind, start, end) in self._decoded(lines):
+                origin = int(origins[row])
+                yield row, Span(kind, origin + start, origin + end)
+            origins += pc.utf8_length(lines).to_numpy()
+
+    def _decoded(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         data = Ragged.of_bytes(texts)
         tokens = tokenize(data)
         labels = self.field.decode(self.space.features(tokens), tokens.line_offsets)

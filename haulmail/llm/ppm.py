@@ -11,6 +11,7 @@ factor is stored with the node's escape.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulmail.llm.blocks import count_keys, texts_of, valid_text
+from haulmail.llm.blocks import BLOCK_BYTES, count_keys, texts_of, valid_text
 from haulmail.llm.ragged import Ragged, byte_windows, offsets_of, row_sums
 from haulmail.llm.split_models import RESIDENT_ENTRIES, most_frequent, open_lookups
 from haulmail.sources.workspace import materialize
@@ -51,7 +52,7 @@ class PartialMatchModel:
 
         common = most_frequent(trie.drop("correction"), resident)
         keys, weights = pd.Index(common["key"].to_numpy()), np.append(common["weight"], 0.0)
-        self.kernel = partial(_walk, order, keys, weights)
+        self.kernel = partial(_score, order, keys, weights)
 
 
 def bits_per_symbol() -> Column:
@@ -59,19 +60,27 @@ def bits_per_symbol() -> Column:
     return -F.col("score") * math.log2(10) / F.col("n_symbols")
 
 
-def _paths(order: int, texts: pa.Array) -> Ragged:
-    """Each symbol of each text together with the `order` bytes before it, as one number."""
+def _paths(order: int, texts: pa.Array) -> Iterator[Ragged]:
+    """Each symbol of each text together with the `order` bytes before it, as one number.
+
+    A single long text comes in several parts, which bounds the working memory.
+    """
     lowered = pc.ascii_lower(texts).cast(pa.binary())
     framed = pc.binary_join_element_wise(_BOUNDARY * order, lowered, _BOUNDARY, b"")
     data = Ragged.of_bytes(framed)
-    paths = byte_windows(data.values, ">")[:-1] >> np.uint64(8 * (7 - order))
-    overhang = data.offsets[1:, None] - np.arange(1, order + 1)
-    kept = np.delete(paths.view(np.int64), overhang.ravel())
-    return Ragged(kept, offsets_of(data.lengths - order))
+    parts = [data]
+    if data.size == 1:
+        firsts = range(0, len(data.values) - order, BLOCK_BYTES)
+        parts = (Ragged.of_rows([data.values[at : at + BLOCK_BYTES + order]]) for at in firsts)
+    for part in parts:
+        paths = byte_windows(part.values, ">")[:-1] >> np.uint64(8 * (7 - order))
+        overhang = part.offsets[1:, None] - np.arange(1, order + 1)
+        kept = np.delete(paths.view(np.int64), overhang.ravel())
+        yield Ragged(kept, offsets_of(part.lengths - order))
 
 
-def _path_keys(order: int, block: pa.RecordBatch) -> np.ndarray:
-    return _paths(order, texts_of(block)).values
+def _path_keys(order: int, block: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (paths.values for paths in _paths(order, texts_of(block)))
 
 
 def _edges(paths: DataFrame, order: int) -> DataFrame:
@@ -118,11 +127,20 @@ def _trie(edges: DataFrame) -> DataFrame:
     return weighted.selectExpr(f"inline(if(is_first, array({edge}, {node}), array({edge})))")
 
 
-def _walk(
+def _score(
     order: int, keys: pd.Index, weights: np.ndarray, texts: pa.Array
 ) -> list[pa.Array | np.ndarray]:
-    """Code all symbols of a block at once, from the longest context down to the empty one."""
-    paths = _paths(order, texts)
+    walks = [_walk(order, keys, weights, paths) for paths in _paths(order, texts)]
+    symbols, scores, owners, open_keys = zip(*walks)
+    lookups = open_lookups(np.concatenate(owners), np.concatenate(open_keys), len(texts))
+    return [sum(symbols), sum(scores), lookups]
+
+
+def _walk(order: int, keys: pd.Index, weights: np.ndarray, paths: Ragged) -> list[np.ndarray]:
+    """Code all symbols at once, from the longest context down to the empty one.
+
+    Returns each text's symbols and score, and the text and key of each lookup that is left open.
+    """
     scores = np.zeros(len(paths.values))
     pending = np.arange(len(paths.values))
     open_positions, open_keys = [], []
@@ -145,5 +163,4 @@ def _walk(
     scores[pending] -= math.log10(_ALPHABET)
 
     owners = np.searchsorted(paths.offsets, np.concatenate(open_positions), side="right") - 1
-    lookups = open_lookups(owners, np.concatenate(open_keys), len(texts))
-    return [paths.lengths, row_sums(scores, paths.offsets), lookups]
+    return [paths.lengths, row_sums(scores, paths.offsets), owners, np.concatenate(open_keys)]

@@ -61,8 +61,8 @@ def _tokens(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(letters, offsets_of(lengths)), words.offsets + np.arange(len(texts) + 1)
 
 
-def _token_keys(block: pa.RecordBatch) -> pa.Array:
-    return _tokens(texts_of(block))[0].to_binaries()
+def _token_keys(block: pa.RecordBatch) -> list[pa.Array]:
+    return [_tokens(texts_of(block))[0].to_binaries()]
 
 
 def _hashes(tokens: Ragged) -> np.ndarray:
