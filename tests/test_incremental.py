@@ -5,6 +5,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulmail import FolderWarehouse
 from haulmail.jobs import loading
@@ -108,6 +109,25 @@ def test_an_export_with_printed_lists_becomes_a_source(spark, tmp_path, reports)
     assert reports()["mail import"] == {"rows_read": 2 * len(lists), "rows_stored": len(lists)}
 
 
+def test_a_large_export_is_imported_by_several_tasks(spark, configure, tmp_path, monkeypatch):
+    # Made-up bodies with quotes and line breaks.
+    rows = [event(n, email_text=f'Load "{n}",\r\nwhere?\n') for n in range(200)]
+    table = arrow_table(rows, SCHEMAS["email_events"])
+    write_csv(spark.createDataFrame(table).coalesce(1), str(tmp_path / "mail.csv"))
+    shares, read = [], loading.read_csv
+
+    def noting_shares(*arguments):
+        exported = read(*arguments)
+        shares.extend(column(exported.groupBy(F.spark_partition_id()).count(), "count"))
+        return exported
+
+    monkeypatch.setattr(loading, "read_csv", noting_shares)
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    stored = loading.import_mail_export(spark, str(tmp_path / "mail.csv"))
+    assert_same_rows(stored, table.to_pylist())
+    assert max(shares) < len(rows) / 3
+
+
 def test_recipient_lists_are_restored_and_flagged(spark):
     texts = [None, CARRIER, f'["{STAFF}", null]', f"['{CARRIER}']"]
     exported = spark.createDataFrame(arrow_table(enumerate(texts), "at int, recipients string"))

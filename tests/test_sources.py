@@ -1,5 +1,6 @@
 """Flat files, stored tables, warehouses and the shared work folder."""
 
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
@@ -66,6 +67,51 @@ def test_a_splittable_file_is_read_by_several_tasks(spark, configure, tmp_path):
     assert sorted(rows.collect()) == [("", n) for n in range(4000)]
 
 
+@pytest.mark.parametrize("end", ["\r\n", "\n", "\r"])
+def test_a_large_file_gives_back_any_text_in_several_tasks(spark, configure, tmp_path, end):
+    # Made-up text from the characters that CSV readers stumble over.
+    random = Random(3)
+    pieces = [*',"\\\r\n\t\0 #é🚚\ufeff\uffff', "\r\n", '""', '","', "a,b"]
+    texts = ["".join(random.choices(pieces, k=n % 7)) for n in range(300)]
+    bare = ["", "a", "b", " ", "#", '5" pipe', ' "x', "x\uffffy", "\0"]
+    long = [end * 9_000, "x" * 9_000, f"a,b{end}" * 3_000]
+    values = {'"' + text.replace('"', '""') + '"': text for text in texts}
+    fields = [*values, *bare * 20]
+    values |= {text: text or None for text in bare} | {f'"{text}"': text for text in long}
+    expected = []
+    for name in ("one.csv", "two.csv"):
+        records = [random.choices(fields, k=2) for _ in range(2_000)]
+        records += [[]] * 200 + [["a", f'"{text}"'] for text in long]
+        random.shuffle(records)
+        (tmp_path / name).write_bytes(end.join(["\ufeffa,B", *map(",".join, records)]).encode())
+        expected += [tuple(map(values.get, record)) for record in records if record]
+    (tmp_path / "empty.csv").touch()
+
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    rows = flat_files.read_csv(spark, str(tmp_path), "a string, b string")
+    configure({"spark.sql.files.maxPartitionBytes": "1g"})
+    found = rows.select(F.struct("*"), F.spark_partition_id()).collect()
+    assert len({task for _, task in found}) > 8 and rows.sparkSession is spark
+    assert Counter(row for row, _ in found) == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    "first, last, fault",
+    [
+        ("value,key", "a,1", "CSV header"),
+        ("key,value,more", "a,1", "CSV header"),
+        ("key,value", "a,b", "MALFORMED"),
+        ("key,value", "a,1,2", "MALFORMED"),
+    ],
+)
+def test_a_large_file_is_checked_like_a_small_one(spark, configure, tmp_path, first, last, fault):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "in.csv").write_text("\n".join([first, *['"a\nb",1'] * 300, last]))
+    with pytest.raises(Exception, match=fault):
+        flat_files.read_csv(spark, str(tmp_path / "in.csv"), PAIRS).collect()
+
+
 @pytest.mark.parametrize("name", ["out.parquet", "out 100%.csv"])
 def test_a_failed_replacement_leaves_the_earlier_output(pairs, tmp_path, name):
     earlier = flat_files.write_by_suffix(pairs(a=1), str(tmp_path / name), replace=True)
