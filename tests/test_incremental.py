@@ -54,6 +54,17 @@ def test_mail_survives_export_and_staging_with_its_lists(spark, odd_folder, odd_
     assert_same_rows(staged, odd_model.table("email_events"))
 
 
+def test_a_large_data_set_with_line_breaks_is_staged_by_several_tasks(spark, configure, tmp_path):
+    # Made-up values whose second line looks like a record.
+    records = "".join(f'{n},"é ""a""\r\n1,b"\r\n' for n in range(2_000))
+    (tmp_path / "notes.csv").write_bytes(f'id,the.note\r\n{records},""\r\n'.encode())
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    measured = loading.stage_csv_folder(spark, str(tmp_path), str(tmp_path / "staging"))
+    assert measured.collect() == [("notes", 2_001, 2, 1, 26_890)]
+    staged = spark.read.parquet(str(tmp_path / "staging" / "notes.parquet"))
+    assert max(column(staged.groupBy(F.input_file_name()).count(), "count")) < 500
+
+
 def test_message_batches_can_come_in_any_order_and_twice(spark, odd_folder, odd_model, tmp_path):
     events = FolderWarehouse(spark, odd_folder)["email_events"]
     for batch, part in enumerate([2, 0, 2, 1]):
