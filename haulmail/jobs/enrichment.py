@@ -9,7 +9,6 @@ from haulmail.operators.aggregates import distribution, explode_once
 from haulmail.plans import attribution
 from haulmail.plans.extract import with_event_columns
 from haulmail.plans.matching import is_matched, match_figures
-from haulmail.plans.messages import with_thread_places
 from haulmail.plans.stages import Stages
 from haulmail.settings import DEFAULT_SETTINGS, Settings
 from haulmail.sources.warehouse import Source
@@ -41,8 +40,8 @@ def enriched_emails(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every tracking message with the numbers in its subject and body and what they name."""
-    matched = Stages.open(spark, source, settings).enriched_in_full
-    return with_thread_places(matched).select(
+    matched = Stages.open(spark, source, settings).enriched_in_threads()
+    return matched.select(
         "message_id",
         "conversation_id",
         "conversation_row_num",

@@ -10,6 +10,7 @@ from haulmail.functions import bodies
 from haulmail.jobs import automation, enrichment, extracts, responses, routing, texts, threads
 from haulmail.operators.joins import lookup_join
 from haulmail.operators.partitions import TEXT_PARTITIONS_SETTING
+from haulmail.plans import saved
 from haulmail.plans.extract import email_extract
 from haulmail.plans.stages import Stages
 from haulmail.sources.sql_files import EMAIL_EXTRACT_SQL, run_sql_file, standard_parameters
@@ -90,6 +91,21 @@ def test_matching_needs_fewer_than_26_shuffles_and_moves_no_body(spark):
     assert "Exchange" not in steps_carrying(plan, "email_text")
 
 
+def test_saving_neither_copies_nor_reshuffles_the_matches(spark, tmp_path, monkeypatch):
+    plans, write = [], saved.write_parquet
+
+    def write_and_note_plan(rows, path):
+        plans.append(first_plan(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(saved, "write_parquet", write_and_note_plan)
+    folder = write_tables(tmp_path / "in", email_events=[event(1), reply(2, 1)])
+    saved.save_stages(Stages.open(spark, folder, Settings()), str(tmp_path / "saved"))
+    steps = steps_carrying(plans[0], "matched_refnums")
+    assert steps and not re.search("Exchange|Scan", " ".join(steps))
+    assert steps_carrying(plans[0], "recipient").count("Exchange") == 1
+
+
 def test_texts_are_dealt_out_only_on_request(spark, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1g"})
     assert "RoundRobin" not in final_plan(texts.subject_identifiers(spark, sample("sf0.001")))

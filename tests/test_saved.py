@@ -4,12 +4,12 @@ from datetime import date
 
 import pytest
 
-from haulmail import Settings, Thresholds
+from haulmail import FolderWarehouse, Settings, Thresholds
 from haulmail.jobs import enrichment, responses, texts, threads
 from haulmail.jobs.reanalysis import candidates_from_saved, save_enrichment
 from haulmail.plans.saved import SavedEnrichment, UnusableEnrichment
 from tests.brute_force import EXPECTED
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +32,16 @@ def test_other_jobs_give_what_they_give_on_the_source(spark, saved, odd_model, j
     assert_same_rows(job(spark, SavedEnrichment(spark, saved)), EXPECTED[job.__name__](odd_model))
 
 
+@pytest.mark.parametrize("settings", [Settings(), Settings(internal_senders_only=True)])
+def test_saving_gives_the_same_before_and_after_other_jobs(spark, odd_folder, reports, settings):
+    alone = save_enrichment(spark, odd_folder, settings)
+    figures = reports()["matching"]
+    warehouse = FolderWarehouse(spark, odd_folder)
+    enrichment.enriched_emails(spark, warehouse, settings)
+    assert reports()["matching"] == figures
+    assert_same_rows(alone, rows_of(save_enrichment(spark, warehouse, settings)))
+
+
 def test_other_settings_and_unfinished_results_are_refused(spark, saved, tmp_path):
     SavedEnrichment(spark, saved, Settings(run_date=date(2026, 3, 1)))
     with pytest.raises(UnusableEnrichment, match="search_bodies was True, not False"):
