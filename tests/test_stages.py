@@ -4,6 +4,7 @@ import pytest
 
 from haulmail import Settings
 from haulmail.jobs.automation import carrier_automation_candidates
+from haulmail.jobs.responses import contact_response_rates, outreach_replies
 from haulmail.plans import stages
 from haulmail.plans.contacts import FIRST_OUTREACH_COLUMNS
 from haulmail.plans.stages import Stages
@@ -69,3 +70,23 @@ def test_stored_matches_equal_the_lazy_ones(spark, untidy, reports, changes):
     figures = reports()["matching"]
     assert figures["messages"] == len(expected)
     assert figures["with_identifiers"] == sum(bool(m["extracted_identifiers"]) for m in expected)
+
+
+def test_response_rates_choose_among_the_copies_of_a_message_once(spark, untidy, stored_plans):
+    rest = first_plan(contact_response_rates(spark, untidy))
+    plans = [plan.toString() for plan in (*stored_plans.values(), rest)]
+    assert sum(plan.count("functions=[min_by(") for plan in plans) == 1
+    assert "Exchange" not in steps_carrying(rest, "recipient")
+
+
+@pytest.mark.parametrize("changes", [{}, {"internal_senders_only": True}])
+def test_replies_are_the_same_from_stored_messages(spark, untidy, changes):
+    expected = rows_of(outreach_replies(spark, untidy, Settings(**changes)))
+    assert {"m1", "m13", None} <= {row["message_id"] for row in expected}
+    stored = outreach_replies(spark, untidy, Settings(**changes), store_messages=True)
+    assert_same_rows(stored, expected)
+
+
+@pytest.mark.parametrize("job", [carrier_automation_candidates, contact_response_rates])
+def test_an_empty_log_can_be_stored(spark, tmp_path, job):
+    assert rows_of(job(spark, write_tables(tmp_path))) == []
