@@ -1,5 +1,6 @@
 """Flat files, stored tables, warehouses and the shared work folder."""
 
+import re
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -96,6 +97,30 @@ def test_a_large_file_gives_back_any_text_in_several_tasks(spark, configure, tmp
     assert Counter(row for row, _ in found) == Counter(expected)
 
 
+def test_a_large_file_costs_little_per_line(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "in.csv").write_text("\n".join(["key,value", *['"a\nb",1'] * 300]))
+    rows = flat_files.read_csv(spark, str(tmp_path / "in.csv"), PAIRS)
+    plan = re.sub(r"#\d+L?", "", rows._jdf.queryExecution().optimizedPlan().toString())
+    to_python = set(re.findall(r"MapInArrow [^(]*\(([^)]*)\)", plan))
+    assert to_python == {"file, start, line", "line"}
+    assert "_metadata" not in plan
+    assert "CASE WHEN disguised THEN replace(" in plan
+
+
+@pytest.mark.parametrize("end", ["\r\n", "\n"])
+def test_odd_records_survive_when_a_task_has_several_splits(spark, configure, tmp_path, end):
+    # Made-up records: nulls, an empty text, a blank line, and characters that need a disguise.
+    records = [",", '"",1', "", f'"a{end}{end}b",2', "\0,3", '"\uffff\n",', "plain,4"] * 100
+    for name in ("one.csv", "two %20.csv"):
+        (tmp_path / name).write_bytes(end.join(["key,value", *records]).encode())
+    whole = flat_files.read_csv(spark, str(tmp_path), PAIRS).collect()
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.maxPartitionNum": "3"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    in_splits = flat_files.read_csv(spark, str(tmp_path), PAIRS).collect()
+    assert len(whole) == 1_200 and Counter(in_splits) == Counter(whole)
+
+
 @pytest.mark.parametrize(
     "first, last, fault",
     [
